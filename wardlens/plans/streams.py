@@ -1,7 +1,7 @@
 """Streaming jobs, run until they have caught up with their input folder.
 
-Called again with the same ``warehouse``, a job takes in only the files that have arrived since. To
-keep one running, build it from ``wardlens.streaming`` and call its ``start``.
+Called again with the same ``warehouse``, a job takes in only the files that have arrived since.
+:func:`start_monitoring` keeps them running instead.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.plans import risk
 from wardlens.sources.warehouse import Location, Warehouse
@@ -105,6 +106,20 @@ def stream_risk_rescoring(
     return rescoring.rescore_stays(vitals, stays, model, target).catch_up()
 
 
+def start_monitoring(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | str, every: str = "30 seconds"
+) -> list[StreamingQuery]:
+    """Keep landing the bedside messages, and keep every live table current from what lands."""
+    target = Warehouse.at(spark, warehouse)
+    messages = Warehouse.at(spark, data_dir).read_stream("monitor_messages")
+    landing = ingest.land_messages(messages, target)
+    # The history has to exist before it can be the source of other streams.
+    history = target.read_stream(landing.name, landing.catch_up().schema)
+    readings = ingest.landed_readings(history)
+    jobs = [landing, *(build(readings, target) for build in dashboards.LIVE_TABLES)]
+    return [job.start(every) for job in jobs]
+
+
 def _catch_up(
     build: Callable[[DataFrame, Warehouse], StreamJob],
     spark: SparkSession,

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is that of a single file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)

@@ -52,13 +52,14 @@ class Warehouse:
         """A stored table, or an empty one before anything was written to it."""
         return self.read(name, schema) if self.holds(name) else from_rows(self.spark, [], schema)
 
-    def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """An input table as a stream of the files that appear in it."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).format(self.file_format)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream refuses the path of a single file but takes a pattern that matches it.
-        return reader.load(f"{self.root}/{{{name}.{self.file_format}}}")
+    def read_stream(self, name: str, schema: StructType | None = None, **options) -> DataFrame:
+        """A table as a stream of the files that appear in it; ``options`` are the file source's."""
+        path = self.path(name)
+        if files.is_file(self.spark, path):
+            # A file stream refuses the path of a single file but takes a pattern that matches it.
+            path = f"{self.root}/{{{name}.{self.file_format}}}"
+        schema = schema or INPUT_SCHEMAS[name]
+        return self.spark.readStream.load(path, self.file_format, schema, **options)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table, make it readable by name and return what was stored."""

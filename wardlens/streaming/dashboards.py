@@ -102,3 +102,15 @@ def alert_episodes(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
     bursts = monitoring.alert_bursts(readings)
     job = upsert_into(warehouse, "live_alert_bursts", bursts, ["window_start", "patient_id"])
     return job.presented("live_alert_episodes", monitoring.alert_episodes)
+
+
+LIVE_TABLES = (
+    alert_feed,
+    latest_vitals,
+    active_alerts,
+    alert_timeline,
+    spo2_timeline,
+    vital_percentiles,
+    department_census,
+    alert_episodes,
+)
