@@ -58,17 +58,17 @@ def test_top_with_ties(spark, values, n, kept):
 
 
 @pytest.mark.parametrize("include_now", [True, False])
-@pytest.mark.parametrize("slice_seconds", [7, 60, 900])
-def test_trailing_sums_do_not_depend_on_the_slices(spark, include_now, slice_seconds):
+@pytest.mark.parametrize("busy_rows, slices", [(1000, 1000), (150, 1000), (150, 4), (0, 1)])
+def test_trailing_sums_do_not_depend_on_how_keys_are_split(spark, include_now, busy_rows, slices):
     chance = random.Random(3)
     span = timedelta(seconds=60)
     rows = [
-        (n, chance.choice("aab"), moment(chance.randint(0, 40) * 10 + chance.choice([0, 0, 1e-6])))
+        (n, chance.choice("aab"), moment(chance.randint(0, 80) * 5 + chance.choice([-1e-6, 0, 1e-6])))
         for n in range(300)
     ]
-    df = from_rows(spark, rows, "n long, key string, time timestamp").withColumn("sum", F.col("n"))
+    df = from_rows(spark, [*rows, (300, None, moment(0))], "n long, key string, time timestamp")
     result = trailing_sums(
-        df, "key", "time", ["sum"], span, include_now, timedelta(seconds=slice_seconds)
+        df, "key", "time", {"sum": F.sum("n")}, span, include_now, ["n"], busy_rows, slices
     )
 
     def in_span(then, now):
@@ -78,7 +78,7 @@ def test_trailing_sums_do_not_depend_on_the_slices(spark, include_now, slice_sec
         n: sum(m for m, other, then in rows if other == key and in_span(then, now))
         for n, key, now in rows
     }
-    assert keyed(result.fillna(0), "n", "sum") == wanted
+    assert keyed(result, "n", "sum") == wanted
 
 
 def test_lookup_keeps_unmatched_facts_and_their_column_order(spark):

@@ -126,7 +126,7 @@ def test_json_must_be_exactly_one_strict_value(spark):
         None,
     ]
     rows = from_rows(spark, [(body,) for body in valid + invalid], "body string")
-    parsed = strict_json.with_json_value(rows, "value", F.col("body"))
+    parsed = strict_json.with_json(rows, "value", F.col("body"), "variant")
     found = keyed(parsed.withColumn("value", F.to_json("value")), "body", "value")
     assert [json.loads(found[body]) for body in valid] == [json.loads(body) for body in valid]
     assert [found[body] for body in invalid] == [None] * len(invalid)

@@ -18,6 +18,7 @@ from tests.support import (
 )
 from wardlens.operators import monitoring
 from wardlens.plans.catalog import JOBS
+from wardlens.plans.tables import Tables
 
 
 def readings(spark, rows):
@@ -73,6 +74,13 @@ def test_newest_reading_breaks_ties_by_arrival_then_by_value(spark):
     assert (newest["heart_rate"], newest["spo2_percent"]) == (60, None)
 
 
+@pytest.mark.parametrize("name", ["rolling_vitals", "temperature_anomalies"])
+def test_spreading_a_busy_patient_over_many_tasks_changes_nothing(spark, rough_tables, name):
+    history = Tables(spark, rough_tables)["monitor_readings"]
+    result = getattr(monitoring, name)(history, busy_rows=500)
+    assert_same_rows(result, expected(rough_tables, name))
+
+
 def test_baseline_that_has_gone_flat_flags_nothing(spark):
     spike = [reading(0, temperature_f=986.0)]
     flat = [reading(700 + n, temperature_f=98.7) for n in range(20)]

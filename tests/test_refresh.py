@@ -76,7 +76,7 @@ def test_failed_step_is_named_and_a_restart_repairs_the_run(
 
 
 def test_ingest_of_chosen_tables_profiles_what_was_stored(spark, raw_dir, exports, warehouse):
-    profile = refresh.bronze_ingest(spark, raw_dir, warehouse, ["patients"], ["patients"])
+    profile = refresh.bronze_ingest(spark, raw_dir, warehouse, ["patients"])
     rows = keyed(profile, "column_name")
     names = [row["last_name"] for row in exports["patients"]]
     assert rows["last_name"] == {

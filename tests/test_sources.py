@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_same_rows, column, frame, keyed, only
 from wardlens.session import new_run_folder, shared_folder
@@ -33,34 +34,52 @@ AWKWARD_TEXTS = [
     "#hash",
     "null",
     "Ünïcode 通訳 😀",
-    "long " * 40_000,
+    "blank\n\n\r\n\r\nlines",
     None,
 ]
-AWKWARD_NOTES = [{"provider": text, "note_text": text} for text in AWKWARD_TEXTS]
+AWKWARD_NOTES = [
+    {"provider": text, "note_text": text}
+    for text in [*AWKWARD_TEXTS * 50, "long " * 40_000, "many\r\nlines" * 4000]
+]
+
+
+@pytest.fixture(params=["whole files", "files split between tasks"])
+def read(spark, request, settings):
+    """Read a CSV export the way that small files are read, or the way that large ones are."""
+    if request.param == "whole files":
+        return lambda path, schema: read_csv(spark, str(path), schema)
+    settings({"spark.sql.files.maxPartitionBytes": "7001", "spark.sql.files.openCostInBytes": "1"})
+    return lambda path, schema: read_csv(spark, str(path), schema, large_file_bytes=0)
 
 
-def test_csv_round_trip_changes_nothing(spark, tmp_path):
+def test_csv_round_trip_changes_nothing(spark, tmp_path, read):
     notes = frame(spark, "clinical_notes", AWKWARD_NOTES)
     write_csv(notes, str(tmp_path / "notes.csv"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "notes.csv"), notes.schema), notes)
+    assert_same_rows(read(tmp_path / "notes.csv", notes.schema), notes)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
-def test_csv_from_another_writer(spark, tmp_path, line_end, encoding):
-    notes = frame(spark, "clinical_notes", AWKWARD_NOTES)
+@pytest.mark.parametrize("line_end, encoding", [("\n", "utf-8-sig"), ("\r\n", "utf-8")])
+@pytest.mark.parametrize("rows", [AWKWARD_NOTES, [{"note_text": "bare\nfeed\rreturn"}] * 999])
+def test_csv_from_another_writer(spark, tmp_path, read, line_end, encoding, rows):
+    notes = frame(spark, "clinical_notes", rows)
     with open(tmp_path / "notes.csv", "w", newline="", encoding=encoding) as file:
         csv.writer(file, lineterminator=line_end).writerows([notes.columns, *notes.collect()])
-    assert_same_rows(read_csv(spark, str(tmp_path / "notes.csv"), notes.schema), notes)
+    assert_same_rows(read(tmp_path / "notes.csv", notes.schema), notes)
+
+
+def test_stray_quote_in_a_large_file_fails_instead_of_merging_rows(spark, tmp_path):
+    schema = from_rows(spark, [], "id string, text string").schema
+    (tmp_path / "t.csv").write_text('id,text\na,fine\nb,a 5" cut\nc,fine\nd,a 2" cut\n')
+    with pytest.raises(SparkRuntimeException, match="t.csv line 3"):
+        read_csv(spark, str(tmp_path / "t.csv"), schema, large_file_bytes=0).collect()
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_unreadable_values_become_null_and_keep_their_row(spark, tmp_path, multiline):
+def test_unreadable_values_become_null_and_keep_their_row(spark, tmp_path, read):
     schema = from_rows(spark, [], "id string, day date, days int, charges double").schema
     (tmp_path / "t.csv").write_text(
         'id,day,days,charges\na,2025-02-30,three,n/a\n"",2025-1-5,2.5,\nc,2025-01-05,-3,1.50\n'
     )
-    rows = read_csv(spark, str(tmp_path / "t.csv"), schema, multiline).collect()
+    rows = read(tmp_path / "t.csv", schema).collect()
     assert [tuple(row) for row in rows] == [
         ("a", None, None, None),
         (None, None, None, None),

@@ -42,12 +42,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     target = Warehouse(spark, args.warehouse, args.database)
-    return refresh.bronze_ingest(spark, args.raw_dir, target, args.tables, args.single_line)
+    return refresh.bronze_ingest(spark, args.raw_dir, target, args.tables)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     target = Warehouse(spark, args.warehouse, args.database)
-    return refresh.nightly_refresh(spark, args.raw_dir, target, args.single_line)
+    return refresh.nightly_refresh(spark, args.raw_dir, target)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -108,9 +108,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("raw_dir", help="folder of the CSV exports")
     load.add_argument("warehouse", help="folder of the stored tables")
     load.add_argument("--database", help="catalog database to register the tables in")
-    load.add_argument(
-        "--single-line", nargs="+", default=(), help="exports with no line breaks inside fields"
-    )
 
     parser = argparse.ArgumentParser(prog="wardlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns of a mapping, each under the name of its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first ``(condition, value)`` pair whose condition holds."""
     (condition, value), *rest = cases

@@ -1,4 +1,4 @@
-"""JSON that must be exactly one well-formed value, read into Spark's variant type."""
+"""JSON that must be exactly one well-formed value, read through Spark's variant type."""
 
 from __future__ import annotations
 
@@ -6,52 +6,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_json_value(df: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the variant column ``name``: the parsed text, or null unless it is one JSON value.
+def with_json(df: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+    """Add the column ``name``: the text as ``data_type``, or null unless it is one such JSON value.
+
+    A field or element that does not fit its own type is null. An object that repeats a field name
+    is ambiguous and counts as malformed.
 
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore
     parsed as the first element of an array whose second and last element is the text's own hash.
     That element is found in its place only if nothing trailed the value.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.col(name)
-    intact = (F.try_variant_get(parsed, "$[1]", "long") == seal) & element(parsed, 2).isNull()
-    return df.withColumn(name, F.try_parse_json(sealed)).withColumn(
-        name, F.when(intact, element(parsed, 0))
-    )
-
-
-def element(array: Column, index: int) -> Column:
-    """One element of a JSON array, still as a variant."""
-    return F.try_variant_get(array, f"$[{index}]", "variant")
-
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return value.try_cast("map<string,variant>").isNotNull()
+    def element(index: int, kind: str) -> Column:
+        return F.try_variant_get("_sealed", f"$[{index}]", kind)
 
-
-def field(value: Column, name: str, data_type: str = "string") -> Column:
-    """A field converted to ``data_type`` where that is possible, else null."""
-    return F.try_variant_get(value, f"$.{name}", data_type)
-
-
-def string_field(value: Column, name: str) -> Column:
-    """A field that is a JSON string, else null."""
-    return F.when(_json_type(value, name) == "STRING", field(value, name))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    intact = (element(1, "long") == seal) & element(2, "variant").isNull()
+    parsed = df.withColumn("_sealed", F.try_parse_json(sealed))
+    return parsed.withColumn(name, F.when(intact, element(0, data_type))).drop("_sealed")
 
 
-def integer_field(value: Column, name: str) -> Column:
-    """A field that is a JSON integer, else null; ``"88"``, ``88.5`` and ``true`` are not."""
-    return F.when(_json_type(value, name) == "BIGINT", field(value, name, "int"))
+def json_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def number_field(value: Column, name: str) -> Column:
-    """A field that is any JSON number, else null."""
-    kind = F.substring_index(_json_type(value, name), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), field(value, name, "double"))
+def json_integer(value: Column) -> Column:
+    """The value of a variant that is a JSON integer; ``"88"``, ``88.5`` and ``true`` are null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long").try_cast("int"))
 
 
-def _json_type(value: Column, name: str) -> Column:
-    return F.schema_of_variant(field(value, name, "variant"))
+def json_number(value: Column) -> Column:
+    """The value of a variant that is any JSON number, else null."""
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import ColumnOrName
 
-# The look-behind lets a run of blanks be tried once, which keeps trimming linear in the text.
-_OUTER_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
-_WORD = r"[\p{L}\p{N}]+"
+_FIRST_TO_LAST_VISIBLE = r"(?sU)\S(?:.*\S)?"
+_NEITHER_WORD_NOR_BLANK = r"[^ \p{L}\p{N}]"
 _SENTENCE_END = r"(?U)[\r\n]|(?<=[.!?])\s"
 
 
 def strip(text: ColumnOrName) -> Column:
     """Trim all white space, tabs and line breaks included; Spark's ``trim`` only takes blanks."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.regexp_extract(text, _FIRST_TO_LAST_VISIBLE, 0)
 
 
 def restore_line_breaks(text: ColumnOrName) -> Column:
@@ -25,8 +24,8 @@ def restore_line_breaks(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The runs of letters and digits in a text, lower-cased."""
-    found = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    return F.array_remove(F.split(F.lower(F.array_join(found, " ")), " "), "")
+    spaced = F.regexp_replace(text, _NEITHER_WORD_NOR_BLANK, " ")
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
 def sentences(text: ColumnOrName) -> Column:

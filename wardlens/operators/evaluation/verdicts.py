@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import clamp, first_match
+from wardlens.functions.columns import clamp, first_match, named
 from wardlens.functions.exact import rate
 from wardlens.functions.text import strip
 from wardlens.operators.joins import lookup
@@ -100,7 +100,7 @@ def evaluation_summary(outcomes: DataFrame) -> DataFrame:
     }
     return outcomes.groupBy("evaluation_id").agg(
         F.count("*").alias("questions"),
-        *(count.alias(name) for name, count in counts.items()),
+        *named(counts),
         (counts["passed"] / F.count("*")).alias("pass_rate"),
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import VITAL_SIGNS, sirs_alert, sirs_criteria_met
-from wardlens.functions.columns import or_zero
+from wardlens.functions.columns import named
 from wardlens.functions.dates import microseconds
 from wardlens.functions.exact import (
     DEGREE_UNITS,
@@ -23,7 +23,7 @@ from wardlens.functions.exact import (
     sample_variance,
 )
 from wardlens.operators.grouping import OVERALL, breakdowns
-from wardlens.operators.trailing import trailing_sums
+from wardlens.operators.trailing import BUSY_ROWS, trailing_sums
 
 FIVE_MINUTES = timedelta(minutes=5)
 TEN_MINUTES = timedelta(minutes=10)
@@ -145,7 +145,7 @@ def department_census(
     """
     counts = {name: F.count_distinct(patient) for name, patient in census_patients().items()}
     figures = [
-        *(count.alias(name) for name, count in counts.items()),
+        *named(counts),
         percent(counts["sirs_alerts"], counts["patient_count"]).alias("alert_pct"),
         rounded_mean("heart_rate", places=0).alias("avg_hr"),
         rounded_mean("spo2_percent", places=0).alias("avg_spo2"),
@@ -261,59 +261,59 @@ def department_vital_stats(readings: DataFrame) -> DataFrame:
     return per_department.select("department", F.inline("signs"))
 
 
-def rolling_vitals(readings: DataFrame, span: timedelta = FIVE_MINUTES) -> DataFrame:
+def rolling_vitals(
+    readings: DataFrame, span: timedelta = FIVE_MINUTES, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
     """Per patient and reading time, the mean of each sign over the ``span`` up to that time."""
     units = {sign: DEGREE_UNITS if sign == "temperature_f" else 1 for sign in VITAL_SIGNS}
     amounts = {"reading_count": F.count("*")}
     for sign in VITAL_SIGNS:
         value = in_units(sign, units[sign])
-        amounts |= {f"{sign}_total": or_zero(F.sum(value)), f"{sign}_count": F.count(value)}
-
-    instants = (
-        readings.dropna(subset=["patient_id", "reading_time"])
-        .groupBy("patient_id", "reading_time")
-        .agg(*(amount.alias(name) for name, amount in amounts.items()))
-    )
+        amounts |= {f"{sign}_total": F.sum(value), f"{sign}_count": F.count(value)}
     means = [
         F.try_divide(f"{sign}_total", F.col(f"{sign}_count") * units[sign]).alias(f"avg_{sign}")
         for sign in VITAL_SIGNS
     ]
-    return trailing_sums(instants, "patient_id", "reading_time", list(amounts), span).select(
-        "patient_id", "reading_time", "reading_count", *means
-    )
+    sums = trailing_sums(readings, "patient_id", "reading_time", amounts, span, busy_rows=busy_rows)
+    return sums.select("patient_id", "reading_time", "reading_count", *means)
 
 
 def temperature_anomalies(
-    readings: DataFrame, span: timedelta = TEN_MINUTES, z_limit: float = 3.0, min_baseline: int = 10
+    readings: DataFrame,
+    span: timedelta = TEN_MINUTES,
+    z_limit: float = 3.0,
+    min_baseline: int = 10,
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Temperatures more than ``z_limit`` standard deviations from the patient's own baseline.
 
     The baseline is the ``span`` before the reading. It needs ``min_baseline`` values that are not
     all equal.
     """
-    reading = ["patient_id", "reading_time", "temperature_f"]
     count, degrees = F.col("count"), in_units("temperature_f", DEGREE_UNITS)
-    distinct_readings = (
-        readings.dropna(subset=reading)
-        .groupBy(*reading)
-        .count()
-        .withColumn("total", count * degrees)
-        .withColumn("squares", F.col("total").cast("decimal(19,0)") * degrees)
-    )
+    power_sums = {
+        "count": F.count(degrees),
+        "total": F.sum(degrees),
+        "squares": F.sum(degrees.cast("decimal(19,0)") * degrees),
+    }
     baselines = trailing_sums(
-        distinct_readings,
+        readings.dropna(subset="temperature_f"),
         "patient_id",
         "reading_time",
-        ["count", "total", "squares"],
+        power_sums,
         span,
         include_now=False,
+        details=["temperature_f"],
+        busy_rows=busy_rows,
     )
     variance = sample_variance(count, F.col("total"), F.col("squares"))
     z_score = F.try_divide(F.col("temperature_f") - F.col("baseline_mean"), "baseline_stddev")
     return (
         baselines.where(count >= min_baseline)
         .select(
-            *reading,
+            "patient_id",
+            "reading_time",
+            "temperature_f",
             count.alias("baseline_count"),
             F.try_divide("total", count * DEGREE_UNITS).alias("baseline_mean"),
             (F.sqrt(variance) / DEGREE_UNITS).alias("baseline_stddev"),

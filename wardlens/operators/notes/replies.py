@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions import strict_json
-from wardlens.functions.columns import first_match, is_true, or_empty
+from wardlens.functions.columns import first_match, or_empty, or_zero
 from wardlens.functions.exact import rate
+from wardlens.functions.strict_json import with_json
 from wardlens.functions.text import strip
 from wardlens.operators.joins import lookup
 from wardlens.operators.notes.vocabulary import CONFIDENCE_LEVELS
@@ -22,6 +22,13 @@ TASKS = ("codes", "entities", "summary")
 ENTITY_FIELDS = ("diagnoses", "medications", "procedures", "vitals_mentioned", "allergies")
 CODE_FIELDS = ("code", "description", "confidence", "evidence")
 
+_ENTITY_LISTS = ", ".join(f"{name}: array<string>" for name in ENTITY_FIELDS)
+_CODE_TEXTS = ", ".join(f"{name}: string" for name in CODE_FIELDS)
+_REPLY_TYPES = {
+    "entities": f"struct<{_ENTITY_LISTS}, follow_up: string>",
+    "codes": f"array<struct<{_CODE_TEXTS}, error: string>>",
+}
+
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Type every entities and codes reply.
@@ -29,14 +36,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     ``outcome`` is ``call_failed``, ``parsed`` or ``unparsed``; an unparsed reply keeps its
     ``raw_text`` for review.
     """
-    answer = _answer()
-    value, task = F.col("value"), F.col("task")
-    typed = _with_json(replies.where(task.isin("entities", "codes")), "value", answer).withColumns(
-        {
-            "entities": F.when(task == "entities", _entities(value)),
-            "codes": F.when(task == "codes", _codes(value)),
-        }
-    )
+    answer, task = _answer(), F.col("task")
+    structured = replies.where(task.isin(*_REPLY_TYPES))
+    typed = _parse(structured.withColumns({t: F.when(task == t, answer) for t in _REPLY_TYPES}))
     unreadable = F.isnull("entities") & F.isnull("codes")
     outcome = first_match([(answer.isNull(), "call_failed"), (unreadable, "unparsed")], "parsed")
     return typed.select(
@@ -64,16 +66,10 @@ def note_insights(notes: DataFrame, replies: DataFrame) -> DataFrame:
         )
     )
     answered = notes.select("note_id", "patient_id", "note_type").join(latest, "note_id", "left")
-    for task in ("entities", "codes"):
-        answered = _with_json(answered, task, F.col(task))
-    typed = answered.withColumns(
-        {"entities": _entities(F.col("entities")), "codes": _codes(F.col("codes"))}
-    )
-
     details = or_empty("codes")
     codes = F.transform(details, lambda detail: F.coalesce(detail["code"], F.lit("")))
     failed = F.array_compact(F.array(*(F.when(F.isnull(task), task) for task in TASKS)))
-    return typed.select(
+    return _parse(answered).select(
         "note_id",
         "patient_id",
         "note_type",
@@ -116,7 +112,7 @@ def code_agreement(insights: DataFrame, notes: DataFrame, encounters: DataFrame)
         return F.array_distinct(F.array_compact(details["code"]))
 
     def agreement(level: str) -> Column:
-        suggested = F.coalesce(F.sum(F.size(level)), F.lit(0))
+        suggested = or_zero(F.sum(F.size(level)))
         matched = F.count_if(F.array_contains(level, F.col("recorded")))
         return F.struct(
             F.lit(level).alias("confidence"),
@@ -140,29 +136,23 @@ def _answer() -> Column:
     return F.when(F.isnull("error_text"), F.col("reply_text"))
 
 
-def _with_json(df: DataFrame, name: str, answer: Column) -> DataFrame:
-    """Add the JSON value of an answer, which models often wrap in a Markdown code fence."""
-    body = F.col("_body")
-    after_opening = F.regexp_replace(body, r"\A[^\n]*", "")
-    before_closing = F.regexp_replace(after_opening, r"(?s)\A(.*)```.*", "$1")
-    unfenced = df.withColumn("_body", strip(answer)).withColumn(
-        "_body", F.when(body.startswith("```"), before_closing).otherwise(body)
-    )
-    return strict_json.with_json_value(unfenced, name, body).drop("_body")
-
-
-def _entities(value: Column) -> Column:
-    """The fields of an entities reply, or null unless it is an object."""
-    lists = [strict_json.field(value, name, "array<string>").alias(name) for name in ENTITY_FIELDS]
-    follow_up = strict_json.field(value, "follow_up").alias("follow_up")
-    return F.when(strict_json.is_object(value), F.struct(*lists, follow_up))
+def _parse(answers: DataFrame) -> DataFrame:
+    """Replace the texts ``entities`` and ``codes`` by typed values, null where they are unreadable.
 
-
-def _codes(value: Column) -> Column:
-    """The suggestions of a codes reply that report no error; null unless all are objects."""
-    items = value.try_cast("array<variant>")
+    Codes must all be objects, and those that report an error are left out.
+    """
+    for task, data_type in _REPLY_TYPES.items():
+        answers = answers.withColumn(task, strip(task)).withColumn(task, _unfenced(F.col(task)))
+        answers = with_json(answers, task, F.col(task), data_type)
     suggestions = F.transform(
-        F.filter(items, lambda item: strict_json.field(item, "error").isNull()),
-        lambda item: F.struct(*(strict_json.field(item, name).alias(name) for name in CODE_FIELDS)),
+        F.filter("codes", lambda item: item["error"].isNull()),
+        lambda item: item.dropFields("error"),
     )
-    return F.when(is_true(F.forall(items, strict_json.is_object)), suggestions)
+    return answers.withColumn("codes", F.when(F.forall("codes", F.isnotnull), suggestions))
+
+
+def _unfenced(answer: Column) -> Column:
+    """A trimmed answer without the Markdown code fence that models like to put around JSON."""
+    after_opening = F.regexp_replace(answer, r"\A[^\n]*", "")
+    before_closing = F.regexp_replace(after_opening, r"(?s)\A(.*)```.*", "$1")
+    return F.when(answer.startswith("```"), before_closing).otherwise(answer)

@@ -107,18 +107,10 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> D
 
     Null counts as one value and is always an orphan.
     """
-    sightings = stack(
-        [
-            child.select(F.col(column).alias("key"), F.lit(True).alias("in_child")),
-            parent.select(F.col(key).alias("key"), F.lit(False).alias("in_child")).dropna(),
-        ]
-    )
-    return (
-        sightings.groupBy("key")
-        .agg(F.bool_or("in_child").alias("used"), F.bool_and("in_child").alias("orphaned"))
-        .agg(
-            F.count_if("used").alias("distinct_keys"), F.count_if("orphaned").alias("orphan_count")
-        )
+    used = child.select(F.col(column).alias("used")).distinct()
+    known = parent.select(F.col(key).alias("known")).distinct()
+    return used.join(known, F.col("used") == F.col("known"), "left").agg(
+        F.count("*").alias("distinct_keys"), F.count_if(F.isnull("known")).alias("orphan_count")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import EMERGENCY, INPATIENT, is_type, overnight_stay_days
-from wardlens.functions.columns import first_match, is_true, or_zero
+from wardlens.functions.columns import first_match, is_true, named, or_zero
 from wardlens.functions.exact import CENTS, cents, money_sum, percent
 from wardlens.operators.grouping import breakdowns
 from wardlens.operators.joins import lookup, side_by_side
@@ -133,7 +133,7 @@ def cohort_outcomes(matched_stays: DataFrame, population: DataFrame) -> DataFram
     }
     return (
         matched_stays.groupBy("patient_id", "is_weekend")
-        .agg(*(total.alias(name) for name, total in totals.items()))
+        .agg(*named(totals))
         .join(population, "patient_id")
         .withColumns(dimensions)
         .unpivot(["patient_id", *totals], list(dimensions), "dimension", "cohort")

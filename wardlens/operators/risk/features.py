@@ -6,13 +6,14 @@ patient and day, or encounter before they meet the stays, so no stay is lost or
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions import dates
 from wardlens.functions.clinical import EMERGENCY, INPATIENT, OUTPATIENT, is_type
+from wardlens.functions.columns import named
 from wardlens.functions.exact import CENTS, DEGREE_UNITS, cents, exact_mean, money_sum
 from wardlens.operators.gold import chronic_entries
 from wardlens.operators.joins import lookup, stack
@@ -174,10 +175,6 @@ def _labelled(stays: DataFrame, features: Sequence[str]) -> DataFrame:
     return stays.select(*as_features(features), _label(), *IDS)
 
 
-def _named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def _demographics(patients: DataFrame) -> DataFrame:
     insurance = F.col("insurance_type")
     return patients.select(
@@ -228,7 +225,7 @@ def _patient_profiles(
     patients: DataFrame, conditions: DataFrame, medications: DataFrame
 ) -> DataFrame:
     """One row per patient id that has a chart or a history; a history counts without a chart."""
-    counts = _history(conditions, medications).groupBy("patient_id").agg(*_named(_history_counts()))
+    counts = _history(conditions, medications).groupBy("patient_id").agg(*named(_history_counts()))
     return _demographics(patients).join(_history_features(counts), "patient_id", "full")
 
 
@@ -245,7 +242,7 @@ def _history_at_discharge(
         stack([_history(conditions, medications), discharges])
         .dropna(subset=["patient_id", "day"])
         .groupBy("patient_id", "day")
-        .agg(*_named(counts), F.bool_or("discharged").alias("discharged"))
+        .agg(*named(counts), F.bool_or("discharged").alias("discharged"))
         .withColumns({name: F.sum(name).over(so_far) for name in counts})
         .where("discharged")
         .select("patient_id", F.col("day").alias("index_discharge_date"), *counts)

@@ -2,68 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import named, or_zero
 from wardlens.functions.dates import microseconds
 from wardlens.operators.joins import stack
 
+BUSY_ROWS = 200_000
+SLICES_PER_SPAN = 1000
+
+_MAX_LISTED_KEYS = 10_000
+
 
 def trailing_sums(
-    df: DataFrame,
+    rows: DataFrame,
     key: str,
     time: str,
-    amounts: Sequence[str],
+    amounts: Mapping[str, Column],
     span: timedelta,
     include_now: bool = True,
-    slice_length: timedelta = timedelta(minutes=1),
+    details: Sequence[str] = (),
+    busy_rows: int = BUSY_ROWS,
+    slices: int = SLICES_PER_SPAN,
 ) -> DataFrame:
-    """Replace each amount by its sum over the key's rows in the ``span`` before the row's time.
+    """Per distinct key, time and ``details``: each amount over the key's rows in the span before.
 
-    The span is ``(time - span, time]``, or ``[time - span, time)`` without ``include_now``.
-    Amounts must be exact numbers, and rows should already be aggregated per key and time.
+    Amounts are counts or exact sums. The span is ``(time - span, time]``, or ``[time - span,
+    time)`` without ``include_now``. Rows without a key or a time are left out.
 
-    A range window would sort all of a key's rows in one task and add up every span anew. Here a
-    row enters the sum at its time and leaves it one span later, which makes the trailing sum a
-    running total of these changes. The total runs separately in each short slice of time, opening
-    with the balance of the earlier slices, so a busy key spreads over as many tasks as it has
-    slices and each row is added exactly twice.
+    An ordinary key is sorted in one task, where a span's sum is the difference of two running
+    totals. A key with more than ``busy_rows`` rows is spread over ``slices`` tasks: time is cut
+    into that many slices per span, and a task gets the slices that lie whole spans apart. It thus
+    holds both ragged ends of every span that it has to sum, and is handed the whole slices in
+    between as one extra row at the start of each slice.
     """
-    lag = 0 if include_now else 1
-    width = microseconds(slice_length)
-    sign = F.col("_sign")
-    at = F.unix_micros(time) + F.when(sign < 0, microseconds(span)).otherwise(0)
-    changes = df.withColumn("_sign", F.explode(F.lit([1, -1]))).withColumns(
-        {
-            "_at": at,
-            "_slice": at - F.pmod(at, F.lit(width)),
-            **{name: F.when(sign < 0, -F.col(name)).otherwise(F.col(name)) for name in amounts},
-        }
-    )
+    length = microseconds(span)
+    if length % slices:
+        raise ValueError(f"a span of {span} cannot be cut into {slices} equal slices")
+    width, lag = length // slices, 0 if include_now else 1
+    at, start = F.col("_at"), F.col("_slice")
 
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    opening_balances = (
-        changes.groupBy(key, "_slice")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            key,
-            "_slice",
-            (F.col("_slice") - 1).alias("_at"),
-            *(F.sum(name).over(earlier).alias(name) for name in amounts),
-        )
-    )
+    def per_instant(part: DataFrame) -> DataFrame:
+        totals = part.groupBy(key, time, *details).agg(*named(amounts))
+        return totals.withColumn("_at", F.unix_micros(time))
 
-    so_far = (
-        Window.partitionBy(key, "_slice")
-        .orderBy("_at")
-        .rangeBetween(Window.unboundedPreceding, -lag)
-    )
-    return (
-        stack([changes, opening_balances])
-        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
-        .where(sign > 0)
-        .select(*df.columns)
+    def over_spans(instants: DataFrame, *partition: str) -> DataFrame:
+        in_order = Window.partitionBy(*partition).orderBy(at)
+        to_end = in_order.rangeBetween(Window.unboundedPreceding, -lag)
+        to_start = in_order.rangeBetween(Window.unboundedPreceding, -lag - length)
+        sums = {name: _difference(name, to_end, to_start) for name in amounts}
+        return instants.select(key, time, *details, *named(sums))
+
+    rows = rows.dropna(subset=[key, time])
+    is_busy = _busy_keys(rows, key, busy_rows)
+    ordinary = rows if is_busy is None else rows.where(~is_busy)
+    result = over_spans(per_instant(ordinary.repartition(key)), key)
+    if is_busy is None:
+        return result
+
+    busy = rows.where(is_busy)
+    slice_of_row = F.unix_micros(time) - F.pmod(F.unix_micros(time), F.lit(width))
+    by_slice = Window.partitionBy(key).orderBy(start)
+    before = by_slice.rangeBetween(Window.unboundedPreceding, -1)
+    a_span_before = by_slice.rangeBetween(Window.unboundedPreceding, -length)
+    in_between = (
+        busy.groupBy(key, slice_of_row.alias("_slice"))
+        .agg(*named(amounts))
+        .withColumns({name: _difference(name, before, a_span_before) for name in amounts})
+        .withColumn("_at", start - lag)
     )
+    sliced = stack([per_instant(busy).withColumn("_slice", slice_of_row), in_between])
+    spread = over_spans(sliced.withColumn("_phase", F.pmod(start, F.lit(length))), "_phase", key)
+    return result.unionByName(spread.dropna(subset=time))
+
+
+def _difference(amount: str, longer: WindowSpec, shorter: WindowSpec) -> Column:
+    """A sliding frame would add up all of its rows anew at every step; these add each row once."""
+    return or_zero(F.sum(amount).over(longer)) - or_zero(F.sum(amount).over(shorter))
+
+
+def _busy_keys(rows: DataFrame, key: str, busy_rows: int) -> Column | None:
+    """A condition that holds for the busy keys, or for all if they are too many to list."""
+    busy = rows.groupBy(key).count().where(F.col("count") > busy_rows)
+    keys = [row[key] for row in busy.orderBy(key).take(_MAX_LISTED_KEYS + 1)]
+    if len(keys) > _MAX_LISTED_KEYS:
+        return F.lit(True)
+    return F.col(key).isin(keys) if keys else None

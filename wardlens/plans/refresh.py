@@ -7,7 +7,7 @@ repaired by running it again. Tables that do not depend on each other are writte
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,27 +47,20 @@ class RefreshFailed(RuntimeError):
 
 
 def bronze_ingest(
-    spark: SparkSession,
-    raw_dir: str,
-    warehouse: Location = None,
-    names: Sequence[str] = EXPORTS,
-    single_line: Collection[str] = (),
+    spark: SparkSession, raw_dir: str, warehouse: Location = None, names: Sequence[str] = EXPORTS
 ) -> DataFrame:
     """Land the CSV exports unchanged as bronze tables and profile each stored column.
 
-    An export is ``<raw_dir>/<name>.csv``, a file or a folder of parts. Those named in
-    ``single_line`` hold no line breaks inside fields, which lets Spark split their files.
+    An export is ``<raw_dir>/<name>.csv``, a file or a folder of parts.
     """
-    bronze = _land(Warehouse.at(spark, warehouse), raw_dir, names, single_line)
+    bronze = _land(Warehouse.at(spark, warehouse), raw_dir, names)
     return quality.by_table({name: quality.column_profile(df) for name, df in bronze.items()})
 
 
-def nightly_refresh(
-    spark: SparkSession, raw_dir: str, warehouse: Location = None, single_line: Collection[str] = ()
-) -> DataFrame:
+def nightly_refresh(spark: SparkSession, raw_dir: str, warehouse: Location = None) -> DataFrame:
     """Rebuild all bronze, silver and gold tables from the CSV exports and count their rows."""
     target = Warehouse.at(spark, warehouse)
-    stored = _land(target, raw_dir, EXPORTS, single_line)
+    stored = _land(target, raw_dir, EXPORTS)
 
     def from_stored(name: str) -> DataFrame:
         inputs = {table.removeprefix("bronze_"): df for table, df in stored.items()}
@@ -80,13 +73,10 @@ def nightly_refresh(
     )
 
 
-def _land(
-    target: Warehouse, raw_dir: str, names: Sequence[str], single_line: Collection[str]
-) -> dict[str, DataFrame]:
+def _land(target: Warehouse, raw_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     def read_export(table: str) -> DataFrame:
         name = table.removeprefix("bronze_")
-        path = f"{raw_dir}/{name}.csv"
-        return read_csv(target.spark, path, EXPORT_SCHEMAS[name], name not in single_line)
+        return read_csv(target.spark, f"{raw_dir}/{name}.csv", EXPORT_SCHEMAS[name])
 
     return _store_all(target, [f"bronze_{name}" for name in names], read_export)
 

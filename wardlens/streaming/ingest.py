@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions import dates, strict_json
+from wardlens.functions import dates
 from wardlens.functions.clinical import VITAL_SIGNS, sirs_alert, sirs_criteria_met
 from wardlens.functions.columns import first_match
+from wardlens.functions.strict_json import json_integer, json_number, json_string, with_json
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming.sinks import StreamJob, append_to, append_unseen_to
 
@@ -22,6 +23,13 @@ READING_COLUMNS = (
 
 LANDED = "landed"
 
+# Fields whose JSON type has to be checked are read as variants.
+_SIGN_FIELDS = ", ".join(f"{sign}: variant" for sign in VITAL_SIGNS)
+_PAYLOAD_TYPE = (
+    "struct<patient_id: variant, facility_name: string, department: string, condition: string, "
+    f"timestamp: string, {_SIGN_FIELDS}>"
+)
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode and score a table or stream of messages, one row each.
@@ -31,15 +39,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     signs = {
-        sign: strict_json.number_field(payload, sign)
-        if sign == "temperature_f"
-        else strict_json.integer_field(payload, sign)
+        sign: (json_number if sign == "temperature_f" else json_integer)(payload[sign])
         for sign in VITAL_SIGNS
     }
     outcome = first_match(
         [
             (F.col("patient_id").isNotNull() & F.col("reading_time").isNotNull(), LANDED),
-            (~strict_json.is_object(payload), "not_a_json_object"),
+            (payload.isNull(), "not_a_json_object"),
             (F.isnull("patient_id"), "no_patient_id"),
         ],
         "bad_timestamp",
@@ -47,14 +53,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     landed = F.col("outcome") == LANDED
     filed_under = F.when(landed, F.col("reading_time")).otherwise(F.col("received_at"))
     return (
-        strict_json.with_json_value(messages, "payload", F.col("body"))
+        with_json(messages, "payload", F.col("body"), _PAYLOAD_TYPE)
         .withColumns(
             {
-                "patient_id": strict_json.string_field(payload, "patient_id"),
-                "facility_name": strict_json.field(payload, "facility_name"),
-                "department": strict_json.field(payload, "department"),
-                "patient_condition": strict_json.field(payload, "condition"),
-                "reading_time": dates.strict_iso_instant(strict_json.field(payload, "timestamp")),
+                "patient_id": json_string(payload["patient_id"]),
+                "facility_name": payload["facility_name"],
+                "department": payload["department"],
+                "patient_condition": payload["condition"],
+                "reading_time": dates.strict_iso_instant(payload["timestamp"]),
                 **signs,
             }
         )
