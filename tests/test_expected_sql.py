@@ -1,6 +1,9 @@
 """Every job that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from tests.support import assert_same_rows, expected
 from wardlens.plans import expected_sql
@@ -9,8 +12,24 @@ from wardlens.plans.catalog import JOBS
 STATED_JOBS = [name for name in JOBS if name in expected_sql.names()]
 
 
-@pytest.mark.parametrize("tables", ["medium_tables", "rough_tables", "empty_tables"])
+@pytest.fixture(scope="module", params=["medium_tables", "rough_tables", "empty_tables"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folder):
+    """The future result of each selected job. Small jobs mostly wait, so several run at once."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name):
+        return JOBS[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(JOBS[name](spark, folder), expected(folder, name))
+def test_job_matches_its_sql(folder, results, name):
+    assert_same_rows(results[name].result(), expected(folder, name))
