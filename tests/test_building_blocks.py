@@ -62,8 +62,9 @@ def test_top_with_ties(spark, values, n, kept):
 def test_trailing_sums_do_not_depend_on_how_keys_are_split(spark, include_now, busy_rows, slices):
     chance = random.Random(3)
     span = timedelta(seconds=60)
+    nudges = [-1e-6, 0, 1e-6]
     rows = [
-        (n, chance.choice("aab"), moment(chance.randint(0, 80) * 5 + chance.choice([-1e-6, 0, 1e-6])))
+        (n, chance.choice("aab"), moment(chance.randint(0, 80) * 5 + chance.choice(nudges)))
         for n in range(300)
     ]
     df = from_rows(spark, [*rows, (300, None, moment(0))], "n long, key string, time timestamp")

@@ -122,6 +122,7 @@ def test_json_must_be_exactly_one_strict_value(spark):
         '{"a": NaN}',
         '{"a": 1,}',
         '{"a": "line\nbreak"}',
+        '{"a": 1}]}',
         "",
         None,
     ]
@@ -130,3 +131,30 @@ def test_json_must_be_exactly_one_strict_value(spark):
     found = keyed(parsed.withColumn("value", F.to_json("value")), "body", "value")
     assert [json.loads(found[body]) for body in valid] == [json.loads(body) for body in valid]
     assert [found[body] for body in invalid] == [None] * len(invalid)
+
+
+def test_damaged_json_is_judged_as_python_judges_it(spark):
+    # Damaged replies, made up for the test.
+    chance = random.Random(11)
+    whole = '{"names": ["a", "b\\n"], "n": 12, "other": {"x": [1, null]}, "text": "c"}'
+    bodies = set()
+    for _ in range(5000):
+        at, damage = chance.randrange(len(whole)), chance.choices('{}[],:"\\\n\'1e- ', k=2)
+        inserted = "".join(damage[: chance.randint(0, 2)])
+        bodies.add(whole[:at] + inserted + whole[at + chance.randint(0, 6) :])
+
+    def is_object(body):
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    rows = from_rows(spark, [(body,) for body in bodies], "body string")
+    kind = "struct<names: array<string>, n: int, text: string>"
+    parsed = keyed(strict_json.with_json(rows, "value", F.col("body"), kind), "body", "value")
+    assert {body for body in bodies if parsed[body]} == set(filter(is_object, bodies))
+
+
+def test_one_sentence_may_be_very_long(spark):
+    endless = "word " * 200_000 + "end"
+    assert list(apply(spark, text.sentences, [endless]).values()) == [[endless]]

@@ -19,6 +19,7 @@ from tests.support import (
 from wardlens.operators import monitoring
 from wardlens.plans.catalog import JOBS
 from wardlens.plans.tables import Tables
+from wardlens.sources.literals import from_rows
 
 
 def readings(spark, rows):
@@ -104,3 +105,10 @@ def test_episode_limits(spark, times, lengths):
     rows = [reading(at, alerting=True) for at in times] + [reading(45), reading(None, True)]
     episodes = records(monitoring.alert_episodes(monitoring.alert_bursts(readings(spark, rows))))
     assert [(e["episode_end"] - e["episode_start"]).total_seconds() for e in episodes] == lengths
+
+
+def test_watchlist_may_be_a_table_with_repeats(spark):
+    rows = [reading(0), reading(0, patient_id="M2"), reading(0, patient_id=None)]
+    watchlist = from_rows(spark, [("M1",), ("M1",), ("M9",), (None,)], "patient_id string")
+    history = frame(spark, "monitor_readings", rows)
+    assert only(monitoring.watchlist_heart_rate(history, watchlist, NOW))["patient_id"] == "M1"

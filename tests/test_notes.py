@@ -76,7 +76,11 @@ def test_most_confident_term_backs_each_code(spark, terms):
 @pytest.mark.parametrize(
     "text, count, summary",
     [
-        ("Slept. HF again! Ate.\\nHF again! Nut rash? More HF.", 6, "HF again! HF again! Nut rash?"),
+        (
+            "Slept. HF again! Ate.\\nHF again! Nut rash? More HF.",
+            6,
+            "HF again! HF again! Nut rash?",
+        ),
         ("Weak heart. Failure to eat. Slept.", 3, "Weak heart. Failure to eat."),
         (" \\n ", 0, None),
         (None, 0, None),
@@ -92,6 +96,8 @@ def test_each_bad_reply_stays_in_its_own_row(spark):
         (reply("entities", '{"diagnoses": ["a"], "remark": 1}'), "parsed"),
         (reply("entities", '\n```json\n{"diagnoses": ["a"]}\n```\nHope this helps!'), "parsed"),
         (reply("entities", '```\n{"diagnoses": ["a"]}'), "parsed"),
+        (reply("entities", '{"allergies": {"x": [1]}, "diagnoses": ["a"]}'), "parsed"),
+        (reply("entities", '{"procedures": "", "diagnoses": ["a"], "follow_up": [2]}'), "parsed"),
         (reply("entities", '```{"diagnoses": ["a"]}```'), "unparsed"),
         (reply("entities", 'Sure: {"diagnoses": ["a"]}'), "unparsed"),
         (reply("entities", '{"diagnoses": ["a"]} Anything else?'), "unparsed"),
@@ -148,7 +154,9 @@ def test_stand_in_refuses_only_texts_above_its_limit(spark, tmp_path):
 
 
 def test_restart_repeats_only_failed_calls_and_feeds_the_insights(spark, tmp_path, warehouse):
-    notes = [{"note_id": f"N{n}", "note_type": "ED Note", "note_text": "a\\nb"} for n in range(1, 9)]
+    notes = [
+        {"note_id": f"N{n}", "note_type": "ED Note", "note_text": "a\\nb"} for n in range(1, 9)
+    ]
     folder = write_tables(tmp_path, clinical_notes=notes, note_replies=[reply("codes", "[]")])
 
     def flaky(request):
@@ -174,7 +182,8 @@ def test_restart_repeats_only_failed_calls_and_feeds_the_insights(spark, tmp_pat
     }
 
     insights = keyed(jobs.note_insights(spark, folder, warehouse), "note_id")
-    assert {row["ai_summary"] for row in insights.values()} == {"note_type:\nED Note\n\nnote:\na\nb"}
+    summaries = {row["ai_summary"] for row in insights.values()}
+    assert summaries == {"note_type:\nED Note\n\nnote:\na\nb"}
     assert [insights[name]["suggested_icd10_codes"] for name in ("N1", "N2")] == [[], ["Z"]]
 
 
@@ -198,10 +207,41 @@ def test_batches_stored_before_a_crash_are_not_asked_again(spark, tmp_path, ware
     assert len(keyed(warehouse.read(jobs.NEW_REPLIES), "reply_id")) == 60
 
 
-def test_calls_stay_under_the_rate(spark, tmp_path):
+@pytest.mark.parametrize("calls_in_flight", [1, 4])
+def test_calls_stay_under_the_rate(spark, tmp_path, calls_in_flight):
     folder = write_tables(tmp_path, clinical_notes=[{"note_text": "text"}] * 20)
-    limits = CallLimits(calls_per_second=30, workers=3)
+    limits = CallLimits(calls_per_second=30, workers=3, calls_in_flight=calls_in_flight)
     calls = jobs.note_model_enrichment(spark, folder, None, lambda _: str(time.time()), limits)
     starts = [float(text) for text in column(calls, "reply_text")]
     assert len(starts) == 60
     assert max(sum(0 <= other - start < 0.95 for other in starts) for start in starts) <= 30
+
+
+def test_calls_in_flight_overlap_and_keep_their_own_replies(spark, tmp_path):
+    notes = [{"note_id": f"N{n}", "note_text": f"N{n}"} for n in range(4)]
+
+    def slow(request):
+        started = time.time()
+        time.sleep(0.3)
+        return json.dumps([request.inputs["note"], request.task, started, time.time()])
+
+    folder = write_tables(tmp_path, clinical_notes=notes)
+    limits = CallLimits(workers=1, calls_in_flight=4)
+    calls = records(jobs.note_model_enrichment(spark, folder, None, slow, limits))
+    answers = [json.loads(call["reply_text"]) for call in calls]
+    assert [answer[:2] for answer in answers] == [[call["note_id"], call["task"]] for call in calls]
+    spans = [answer[2:] for answer in answers]
+    assert max(sum(start <= at < end for start, end in spans) for at, _ in spans) == 4
+
+
+def test_invented_entities_are_unsupported(spark, tmp_path):
+    notes = [{"note_id": "N1", "note_date": "2025-03-04", "note_text": "HEART\\nfailure, doughnut"}]
+    found = {"diagnoses": ["Heart failure", "gout"], "allergies": ["nut"]}
+    log = [reply("entities", json.dumps(found))]
+    folder = write_tables(tmp_path, clinical_notes=notes, note_replies=log)
+    assert keyed(jobs.entity_grounding(spark, folder), "entity_kind", "unsupported_rate") == {
+        "diagnoses": 0.5,
+        "medications": None,
+        "procedures": None,
+        "allergies": 1.0,
+    }

@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import keyed, only, records
+from tests.support import keyed, only, records, stay, write_tables
 from wardlens.operators import quality
+from wardlens.plans import layers
 from wardlens.plans.quality import gold_quality_audit
 from wardlens.sources.literals import from_rows
 
@@ -40,6 +41,13 @@ def test_unreadable_tables_do_not_stop_the_audit(spark, warehouse):
     }
 
 
+def test_table_missing_from_a_warehouse_is_an_error_even_if_it_could_be_derived(spark, tmp_path):
+    folder = write_tables(tmp_path, encounters=[stay("E1", 0, 2, length_of_stay_days=2)])
+    layers.gold_alos(spark, folder, folder)
+    audit = gold_quality_audit(spark, folder, ["gold_alos", "gold_readmissions"])
+    assert keyed(audit, "table_name", "row_count") == {"gold_alos": 1, "gold_readmissions": None}
+
+
 def test_missing_key_counts_once_and_null_is_an_orphan(spark):
     child = from_rows(spark, [("a",), ("gone",), ("gone",), (None,), (None,)], "ref string")
     parent = from_rows(spark, [("a",), ("unused",), (None,)], "id string")

@@ -1,9 +1,12 @@
 """The nightly refresh from CSV files, and the command line on its result."""
 
 import csv
+import re
 import shutil
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, expected, keyed, read_rows, records, write_tables
 from wardlens import cli
@@ -64,7 +67,8 @@ def test_every_stored_table_holds_the_right_rows(spark, refreshed, source_tables
 def test_failed_step_is_named_and_a_restart_repairs_the_run(
     spark, raw_dir, refreshed, tmp_path, warehouse
 ):
-    incomplete = shutil.copytree(raw_dir, tmp_path / "raw", ignore=shutil.ignore_patterns("claims*"))
+    claims = shutil.ignore_patterns("claims*")
+    incomplete = shutil.copytree(raw_dir, tmp_path / "raw", ignore=claims)
     with pytest.raises(refresh.RefreshFailed, match="bronze_claims") as failure:
         refresh.nightly_refresh(spark, str(incomplete), warehouse)
     assert failure.value.table == "bronze_claims"
@@ -107,7 +111,8 @@ def test_command_line_ingests_and_queries(spark, raw_dir, exports, tmp_path, cap
 
     output = str(tmp_path / "result")
     filters = ["--where", "encounter_type=ED", "encounter_year=2024", "encounter_year=2025"]
-    cli.main(["kpis", str(tmp_path), "--measures", "total_encounters", *filters, "--output", output])
+    measures = ["--measures", "total_encounters"]
+    cli.main(["kpis", str(tmp_path), *measures, *filters, "--output", output])
     dated = [row for row in exports["encounters"] if row["encounter_date"]]
     visits = [r for r in dated if r["encounter_type"] == "ED" and r["encounter_date"].year < 2026]
     assert records(spark.read.parquet(output)) == [{"total_encounters": len(visits)}]
@@ -123,3 +128,21 @@ def test_command_line_passes_typed_options_to_a_job(spark, small_tables, tmp_pat
 
     with pytest.raises(SystemExit, match="no option colour"):
         cli.main(["run", "top_diagnoses", small_tables, "colour=red"])
+
+
+def test_command_line_narrows_and_orders_a_report(spark, small_tables, tmp_path, capsys):
+    cli.main(["run", "monthly_trend", small_tables, "last_months=2", "--order-by", "1"])
+    assert re.findall(r"\d{4}-\d\d", capsys.readouterr().out) == ["2026-02", "2026-03"]
+
+    listed = records(expected(small_tables, "discharge_worklist"))
+    output, day = str(tmp_path / "result"), listed[0]["index_discharge_date"]
+    cli.main(["run", "discharge_worklist", small_tables, f"week_of={day}", "--output", output])
+    assert keyed(spark.read.parquet(output), "index_encounter_id") == {
+        r["index_encounter_id"]: r for r in listed if r["week_start"] == listed[0]["week_start"]
+    }
+
+
+def test_bronze_table_whose_write_was_cut_short_is_not_taken_for_empty(spark, warehouse):
+    Path(warehouse.path("bronze_claims"), "_temporary").mkdir(parents=True)
+    with pytest.raises(AnalysisException):
+        reports.revenue_cycle(spark, warehouse.root)

@@ -110,3 +110,33 @@ def test_sql_text_can_join_any_named_tables(spark, small_tables):
               JOIN silver_encounters e ON r.index_encounter_id = e.encounter_id"""
     stays = expected(small_tables, "gold_readmissions").num_rows
     assert only(reports.sql_facility_los(spark, small_tables, text)) == {"stays": stays}
+
+
+def test_overlapping_prescriptions_cover_a_day_once(spark, tmp_path):
+    spans = [(0, 4), (0, 1), (2, 3), (5, 5), (8, 9), (20, 15), (30, None)]
+    prescriptions = [
+        {"patient_id": "P1", "start_date": str(day(start)), "end_date": str(day(end))}
+        for start, end in spans
+    ]
+    folder = write_tables(tmp_path, medications=prescriptions)
+    row = only(reports.medication_coverage(spark, folder))
+    assert (row["days_covered"], row["longest_gap_days"], row["is_adherent"]) == (8, 2, True)
+
+
+def test_sicker_patients_explain_a_higher_readmission_rate(spark, tmp_path):
+    def stays(facility, code, count, returning):
+        for n in range(count):
+            name = f"{facility}-{code}-{n}"
+            yield stay(
+                name, 0, 1, patient_id=name, facility_name=facility, primary_diagnosis_code=code
+            )
+            if n < returning:
+                yield stay(f"{name}-again", 5, 6, patient_id=name)
+
+    encounters = [
+        *stays("Acute", "grave", 8, returning=4),
+        *stays("Local", "grave", 2, returning=1),
+        *stays("Local", "mild", 6, returning=0),
+    ]
+    result = reports.excess_readmissions(spark, write_tables(tmp_path, encounters=encounters))
+    assert keyed(result, "facility_name", "excess_ratio") == {"Acute": 1, "Local": 1, None: None}

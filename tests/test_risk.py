@@ -19,7 +19,7 @@ from tests.support import (
     stay,
     write_tables,
 )
-from wardlens.operators.risk import features, metrics, model, split
+from wardlens.operators.risk import drift, features, metrics, model, split
 from wardlens.operators.risk.features import STAY
 from wardlens.operators.risk.model import SCORE
 from wardlens.plans import risk, streams
@@ -28,7 +28,9 @@ from wardlens.sources.warehouse import Warehouse
 
 
 def scored(spark, pairs):
-    rows = [(f"E{n}", "P1", score, int(score > 0.5), truth) for n, (score, truth) in enumerate(pairs)]
+    rows = [
+        (f"E{n}", "P1", score, int(score > 0.5), truth) for n, (score, truth) in enumerate(pairs)
+    ]
     schema = (
         f"{STAY} string, patient_id string, {SCORE} double, "
         "predicted_readmission int, actual_readmission int"
@@ -99,7 +101,9 @@ def test_splits_hold_out_a_fifth(spark, request, tables):
 
 def test_large_split_is_exact_and_depends_only_on_keys_and_seed(spark):
     stays = spark.range(400_000).select(
-        "id", F.col("id").cast("string").alias(STAY), (F.col("id") % 4 == 0).cast("int").alias("label")
+        "id",
+        F.col("id").cast("string").alias(STAY),
+        (F.col("id") % 4 == 0).cast("int").alias("label"),
     )
 
     def held_out(df, **options):
@@ -134,6 +138,16 @@ def test_tier_and_bin_limits(spark):
     assert bins == {0: 1, 2: 1, 3: 1, 5: 2, 9: 1}
 
 
+def test_drift_is_measured_in_standard_deviations(spark):
+    rows = [(late, age + 5.0 * late, 1.0) for late in (False, True) for age in (50, 60, 70)]
+    stays = from_rows(spark, [*rows, (None, 999.0, 0.0)], "late boolean, age double, flat double")
+    found = records(drift.feature_drift(stays, ["age", "flat"], F.col("late")))
+    assert {r["feature"]: (r["standardized_difference"], r["has_drifted"]) for r in found} == {
+        "age": (0.5, True),
+        "flat": (None, False),
+    }
+
+
 @pytest.fixture(scope="module")
 def trained(spark, large_tables, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("model")))
@@ -179,6 +193,7 @@ def test_model_relies_on_the_patients_condition(spark, trained, large_tables):
     "report",
     [
         risk.risk_curves,
+        risk.confusion_matrix,
         risk.classification_report,
         risk.risk_tier_summary,
         risk.risk_calibration,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_same_rows, column, frame, keyed, only
-from wardlens.session import new_run_folder, shared_folder
+from wardlens.session import new_run_folder, shared_folder, spread, unless_set
 from wardlens.sources.exports import read_csv, write_csv
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.literals import from_rows
@@ -118,21 +118,37 @@ def test_keyed_table_survives_replays_compaction_and_half_written_versions(spark
         pairs = [(None if key == "null" else key, value) for key, value in values.items()]
         return from_rows(spark, pairs, "key string, value int")
 
-    table = KeyedTable(warehouse, "current", ["key"], rows().schema, max_changes=1)
+    def folders_read():
+        return {Path(file).parent.name for file in table.read().inputFiles()}
+
+    table = KeyedTable(warehouse, "current", ["key"], rows().schema, merge_every=2)
     assert table.read().isEmpty()
     for version, changes in enumerate([rows(a=1, null=1), rows(b=2, null=2), rows(a=None)]):
         table.upsert(changes, version)
         table.upsert(changes, version)
-    table.upsert(rows(c=4))
-    table.upsert(rows(c=5))
-    folder = Path(warehouse.path("current"))
-    (folder / "snapshot-0000000004" / "_SUCCESS").unlink()
+    assert folders_read() == {"versions-0-1", "versions-2-2"}
+    for value in (3, 4, 5):
+        table.upsert(rows(c=value))
+    assert folders_read() == {"versions-0-3", "versions-4-5"}
 
+    (Path(warehouse.path("current")) / "versions-4-5" / "_SUCCESS").unlink()
     assert keyed(table.read(), "key", "value") == {"a": None, "b": 2, None: 2, "c": 4}
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {
-        "snapshot-0000000002",
-        "changes-0000000003",
-    }
+    assert folders_read() == {"versions-0-3", "versions-4-4"}
+
+
+def test_only_a_table_with_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few, many = (spark.range(1000, numPartitions=splits) for splits in (1, cores + 1))
+    assert spread(few, "id").rdd.getNumPartitions() == min(cores, 16)
+    assert spread(many, "id") is many
+
+
+def test_temporary_defaults_leave_the_users_settings_alone(spark, settings):
+    chosen, left_open = "spark.sql.files.maxRecordsPerFile", "spark.sql.files.minPartitionNum"
+    settings({chosen: "7"})
+    with unless_set(spark, {chosen: "1", left_open: "2"}):
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("7", "2")
+    assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("7", None)
 
 
 def test_run_folders_are_new_and_inside_the_shared_folder(spark):

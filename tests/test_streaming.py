@@ -3,6 +3,7 @@
 import json
 import random
 from collections import defaultdict
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,6 +25,7 @@ from tests.support import (
 )
 from wardlens.operators import monitoring
 from wardlens.operators.risk import model
+from wardlens.plans import monitoring as snapshots
 from wardlens.plans import streams
 from wardlens.plans.tables import Tables
 from wardlens.sources.warehouse import Warehouse
@@ -162,6 +164,26 @@ def test_watermark_frees_old_windows_and_keeps_their_rows(spark, tmp_path, wareh
     assert set(keyed(job.read(), "window_start")) == {NOW, moment(7200), moment(7260)}
 
 
+def test_clock_that_is_years_fast_does_not_close_other_windows(spark, tmp_path, warehouse):
+    feed = Feed(tmp_path, "monitor_readings")
+    stream = Warehouse(spark, feed.folder).read_stream("monitor_readings")
+    job = dashboards.all_jobs(stream, warehouse, timedelta(hours=1))["live_alert_timeline"]
+    for stamped in ([0, 3600, 10**9], [-3540]):
+        feed.deliver(reading(at, alerting=True) for at in stamped)
+        counts = job.catch_up()
+    assert set(keyed(counts, "window_start")) == {moment(-3540), NOW, moment(3600)}
+
+
+def test_backlog_is_taken_in_several_batches(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("wardlens.sources.warehouse.BATCH_BYTES_PER_CORE", 1)
+    feed = Feed(tmp_path / "feed", "monitor_readings")
+    for at in range(3):
+        feed.deliver([reading(at, alerting=True)])
+    counts = streams.stream_alert_timeline(spark, feed.folder, warehouse)
+    assert only(counts)["alert_count"] == 3
+    assert len({Path(file).parent for file in counts.inputFiles()}) == 3
+
+
 def test_rescoring_ends_at_the_batch_scores(spark, rough_tables, tmp_path, warehouse):
     stays = warehouse.write("stays", Tables(spark, rough_tables)["gold_readmission_training"])
     fitted = model.fit_model(stays)
@@ -183,6 +205,7 @@ def message(**fields):
 def test_reasons_for_quarantine(spark):
     # Broken messages, made up for the test.
     good = message()["body"]
+    unclosed_text = good.replace("{", '{"department": "ICU\n,')
     cases = [
         (message(timestamp="2026-04-01T02:00:00.123456Z", extra={"a": [1]}), "landed"),
         (message(patient_id=7), "no_patient_id"),
@@ -193,7 +216,7 @@ def test_reasons_for_quarantine(spark):
         (message(timestamp=1775008800), "bad_timestamp"),
         *(
             ({"received_at": NOW, "body": body}, "not_a_json_object")
-            for body in (good[:-1], good + good, f"[{good}]", "null", "", None)
+            for body in (good[:-1], good + good, f"[{good}]", unclosed_text, "null", "", None)
         ),
     ]
     decoded = ingest.decode_messages(frame(spark, "monitor_messages", [row for row, _ in cases]))
@@ -231,3 +254,8 @@ def test_live_tables_follow_the_message_feed(spark, tmp_path, warehouse):
     assert only(warehouse.read("live_alert_feed"))["heart_rate"] == 120
     history = ingest.landed_readings(warehouse.read("monitor_history"))
     assert only(monitoring.active_alerts(history, NOW))["alert_count"] == 1
+    assert only(snapshots.active_alerts(spark, warehouse.root))["alert_count"] == 1
+
+    live = streams.live_tables(spark, warehouse.root)
+    assert only(live["live_latest_vitals"])["sirs_alert"]
+    assert [row["sirs_alerts"] for row in records(live["live_department_census"])] == [1] * 10

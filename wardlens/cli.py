@@ -8,12 +8,15 @@ import json
 import logging
 import pkgutil
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
+from types import UnionType
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.measures import DASHBOARD_MEASURES, MEASURES, kpis
-from wardlens.operators.model_calls import CallLimits
+from wardlens.operators.model_calls import CallLimits, Model
+from wardlens.operators.risk.model import Candidate
 from wardlens.plans import refresh, streams
 from wardlens.plans.catalog import JOBS
 from wardlens.plans.tables import Tables
@@ -31,9 +34,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardlens").setLevel(logging.INFO)
-    result = args.action(build_session(args.master), args)
+    spark = build_session(args.master, dict(args.conf))
+    result = args.action(spark, args)
     if result is None:
         return
+    if args.order_by:
+        result = spark.sql("SELECT * FROM {rows} ORDER BY " + args.order_by, rows=result)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -52,13 +58,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.job]
-    _, _, *optional = inspect.signature(job).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in optional}
+    _, _, *optional = inspect.signature(job, eval_str=True).parameters.values()
+    kinds = {parameter.name: parameter.annotation for parameter in optional}
     options = {}
     for name, text in args.options:
-        if name not in defaults:
-            raise SystemExit(f"{args.job} has no option {name}; it has {list(defaults)}")
-        options[name] = _option(spark, name, text, defaults[name])
+        if name not in kinds:
+            raise SystemExit(f"{args.job} has no option {name}; it has {list(kinds)}")
+        options[name] = _option(spark, text, kinds[name])
     return job(spark, args.data_dir, **options)
 
 
@@ -74,21 +80,30 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    streams.start_monitoring(spark, args.data_dir, args.warehouse, args.every)
+    streams.start_monitoring(spark, args.data_dir, args.warehouse, args.every, args.lateness_hours)
     spark.streams.awaitAnyTermination()
 
 
-def _option(spark: SparkSession, name: str, text: str, default: object) -> object:
-    """The value of a job's option, read according to the type of its default."""
-    if name == "scored":
-        return spark.read.parquet(text)
-    if default is None or isinstance(default, str):
-        return text
-    if isinstance(default, date):
-        return type(default).fromisoformat(text)
-    if isinstance(default, CallLimits):
-        return CallLimits(**json.loads(text))
-    return pkgutil.resolve_name(text) if callable(default) else json.loads(text)
+def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    for name, table in streams.live_tables(spark, args.warehouse).items():
+        table.createOrReplaceTempView(name)
+    return spark.sql(args.text)
+
+
+def _option(spark: SparkSession, text: str, kind: object) -> object:
+    """The value of a job's option, read according to its declared type; by default as JSON."""
+    readers = {
+        str: str,
+        date: date.fromisoformat,
+        datetime: datetime.fromisoformat,
+        DataFrame: spark.read.parquet,
+        Model: pkgutil.resolve_name,
+        CallLimits: lambda text: CallLimits(**json.loads(text)),
+        Sequence[Candidate]: lambda text: [Candidate(**item) for item in json.loads(text)],
+    }
+    alternatives = get_args(kind) if isinstance(kind, UnionType) else (kind,)
+    read = next((readers[each] for each in alternatives if each in readers), json.loads)
+    return read(text)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -101,8 +116,12 @@ def _assignment(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master, unless spark-submit gives one")
+    session.add_argument(
+        "--conf", action="append", type=_assignment, default=[], help="Spark setting as NAME=VALUE"
+    )
     result = argparse.ArgumentParser(add_help=False, parents=[session])
     result.add_argument("--output", help="new Parquet folder for the whole result")
+    result.add_argument("--order-by", help='order of the rows, such as "alert_count DESC"')
     result.add_argument("--rows", type=int, default=50, help="rows to show without --output")
     load = argparse.ArgumentParser(add_help=False, parents=[result])
     load.add_argument("raw_dir", help="folder of the CSV exports")
@@ -146,5 +165,15 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("data_dir", help="folder in which monitor_messages.parquet grows")
     watch.add_argument("warehouse")
     watch.add_argument("--every", default="30 seconds")
+    watch.add_argument(
+        "--lateness-hours",
+        type=lambda hours: timedelta(hours=float(hours)),
+        help="how long windows wait for readings; by default for ever",
+    )
     watch.set_defaults(action=_watch)
+
+    live = commands.add_parser("live", parents=[result], help="run SQL over the live tables")
+    live.add_argument("warehouse")
+    live.add_argument("text")
+    live.set_defaults(action=_live)
     return parser

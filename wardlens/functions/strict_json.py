@@ -1,43 +1,36 @@
-"""JSON that must be exactly one well-formed value, read through Spark's variant type."""
+"""JSON that must be exactly one well-formed value."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "doubtful",
+}
+
 
 def with_json(df: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add the column ``name``: the text as ``data_type``, or null unless it is one such JSON value.
 
-    A field or element that does not fit its own type is null. An object that repeats a field name
-    is ambiguous and counts as malformed.
+    A field that does not fit its own type is null: ``"88"``, ``88.5`` and ``true`` are no integers.
 
-    Spark's parser stops after the first value and ignores whatever follows. The text is therefore
-    parsed as the first element of an array whose second and last element is the text's own hash.
-    That element is found in its place only if nothing trailed the value.
+    Spark's parser ignores whatever follows the first value, so the text is put in an envelope that
+    closes only if nothing does. The parser also passes over a syntax error inside a field just as
+    it passes over a wrong type. The few texts in which it met either are read again without any
+    field to fill, which only a syntax error can fail.
     """
-
-    def element(index: int, kind: str) -> Column:
-        return F.try_variant_get("_sealed", f"$[{index}]", kind)
-
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = (element(1, "long") == seal) & element(2, "variant").isNull()
-    parsed = df.withColumn("_sealed", F.try_parse_json(sealed))
-    return parsed.withColumn(name, F.when(intact, element(0, data_type))).drop("_sealed")
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    schema = f"values array<{data_type}>, closed boolean, doubtful string"
+    values, doubtful = F.col("_parsed.values"), F.col("_parsed.doubtful")
+    well_formed = doubtful.isNull() | F.from_json(doubtful, "closed boolean", _STRICT)["closed"]
+    intact = F.col("_parsed.closed") & (F.size(values) == 1) & well_formed
+    parsed = df.withColumn("_parsed", F.from_json(envelope, schema, _STRICT))
+    return parsed.withColumn(name, F.when(intact, F.get(values, 0))).drop("_parsed")
 
 
 def json_string(value: Column) -> Column:
     """The text of a variant that is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def json_integer(value: Column) -> Column:
-    """The value of a variant that is a JSON integer; ``"88"``, ``88.5`` and ``true`` are null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long").try_cast("int"))
-
-
-def json_number(value: Column) -> Column:
-    """The value of a variant that is any JSON number, else null."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))

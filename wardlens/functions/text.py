@@ -9,7 +9,8 @@ from wardlens.functions.columns import ColumnOrName
 
 _FIRST_TO_LAST_VISIBLE = r"(?sU)\S(?:.*\S)?"
 _NEITHER_WORD_NOR_BLANK = r"[^ \p{L}\p{N}]"
-_SENTENCE_END = r"(?U)[\r\n]|(?<=[.!?])\s"
+# Runs of visible characters, joined by any blanks within a line that do not follow . ! or ?
+_SENTENCE = r"(?U)\S++(?:(?<![.!?])[^\S\r\n]++\S++)*+"
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -30,4 +31,4 @@ def words(text: ColumnOrName) -> Column:
 
 def sentences(text: ColumnOrName) -> Column:
     """The trimmed, non-empty sentences: each ends at a line break or at ``.!?`` before a space."""
-    return F.array_remove(F.transform(F.split(text, _SENTENCE_END), strip), "")
+    return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)

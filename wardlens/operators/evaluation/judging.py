@@ -30,13 +30,11 @@ JUDGE_PROMPTS = {
     )
 }
 
-_SHOWN_TO_JUDGE = ("question", "expected_answer", "actual_answer")
-
 
 def pending_requests(cases: DataFrame) -> DataFrame:
     """One request per case whose ``judge_reply`` is missing or does not open with a verdict."""
     verdicts = "|".join((*PASSING_REPLIES, *FAILING_REPLIES))
-    inputs = F.map_from_arrays(F.lit(list(_SHOWN_TO_JUDGE)), F.array(*_SHOWN_TO_JUDGE))
+    inputs = F.struct("question", "expected_answer", "actual_answer")
     return cases.where(~cleaned_reply().rlike(rf"\A({verdicts})\b")).select(
         "case_id", "evaluation_id", F.lit("judge").alias("task"), inputs.alias("inputs")
     )

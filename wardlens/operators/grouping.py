@@ -57,8 +57,8 @@ def shares(
         .withColumn("_group", F.struct(*within))
     )
     totals = counts.groupBy("_group").agg(F.sum(count_name).alias("_total"))
-    share = F.col(count_name) / F.col("_total")
-    return lookup(counts, totals, "_group").select(*within, column, count_name, share.alias("share"))
+    share = (F.col(count_name) / F.col("_total")).alias("share")
+    return lookup(counts, totals, "_group").select(*within, column, count_name, share)
 
 
 def fill_periods(per_period: DataFrame, period: str) -> DataFrame:

@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import math
 import sys
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.session import materialize, new_run_folder
+from wardlens.session import new_run_folder, stage_table
 
 # Ships this module with each task, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -55,19 +58,21 @@ class CallLimits:
     """How hard a job may use the model.
 
     ``calls_per_second`` is for the whole job and is shared evenly between ``workers`` tasks, by
-    default one per core. Replies are stored every ``calls_per_batch`` calls or so, which bounds
-    the calls that a crash can waste.
+    default one per core. A remote model leaves a task waiting, so each task can keep
+    ``calls_in_flight`` calls open, if the model is thread-safe. Replies are stored every
+    ``calls_per_batch`` calls or so, which bounds the calls that a crash can waste.
     """
 
     calls_per_second: float | None = None
     workers: int | None = None
+    calls_in_flight: int = 1
     calls_per_batch: int = 1_000_000
 
 
 def call_model(
     requests: DataFrame, model: Model, prompts: Mapping[str, Prompt], limits: CallLimits
 ) -> DataFrame:
-    """Call the model for each row's ``task`` and map of ``inputs``.
+    """Call the model for each row's ``task`` and struct of ``inputs``.
 
     The inputs give way to ``reply_text`` and ``error_text``; an exception becomes the error of its
     own row. Every action on the result makes the calls again, so write it before reading it.
@@ -76,21 +81,20 @@ def call_model(
     pause = workers / limits.calls_per_second if limits.calls_per_second else 0.0
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paced_model = _paced(model, pause)
-        for batch in batches:
-            outcomes = [
-                _attempt(paced_model, Request(task, prompts[task], dict(inputs)))
-                for task, inputs in zip(batch["task"].to_pylist(), batch["inputs"].to_pylist())
-            ]
-            yield (
-                batch.drop_columns("inputs")
-                .append_column("reply_text", pa.array([r for r, _ in outcomes], pa.string()))
-                .append_column("error_text", pa.array([e for _, e in outcomes], pa.string()))
-            )
+        attempt = partial(_attempt, _paced(model, pause))
+        with ThreadPoolExecutor(limits.calls_in_flight) as threads:
+            for_each = threads.map if limits.calls_in_flight > 1 else map
+            for batch in batches:
+                outcomes = list(for_each(attempt, _requests(batch, prompts)))
+                yield (
+                    batch.drop_columns("inputs")
+                    .append_column("reply_text", pa.array([r for r, _ in outcomes], pa.string()))
+                    .append_column("error_text", pa.array([e for _, e in outcomes], pa.string()))
+                )
 
     schema = StructType(list(requests.drop("inputs").schema))
     schema.add("reply_text", "string").add("error_text", "string")
-    return requests.repartition(workers).mapInArrow(answer, schema)
+    return requests.repartition(workers, _request_hash(requests)).mapInArrow(answer, schema)
 
 
 def call_in_batches(
@@ -101,14 +105,13 @@ def call_in_batches(
     The requests are fixed first, so storing replies does not change what is still to be asked.
     """
     spark = requests.sparkSession
-    pending = materialize(requests)
+    pending = stage_table(requests)
     count = math.ceil(pending.count() / limits.calls_per_batch)
     if count == 1:
         yield call_model(pending, model, prompts, limits)
     elif count > 1:
         folder = new_run_folder(spark)
-        number = F.pmod(F.xxhash64(*pending.drop("inputs").columns), F.lit(count))
-        numbered = pending.withColumn("batch", number)
+        numbered = pending.withColumn("batch", F.pmod(_request_hash(pending), F.lit(count)))
         numbered.hint("rebalance", "batch").write.partitionBy("batch").parquet(folder)
         stored = spark.read.schema(numbered.schema).parquet(folder)
         for batch in range(count):
@@ -116,16 +119,29 @@ def call_in_batches(
             yield call_model(part, model, prompts, limits)
 
 
+def _request_hash(requests: DataFrame) -> Column:
+    return F.xxhash64(*requests.drop("inputs").columns)
+
+
+def _requests(batch: pa.RecordBatch, prompts: Mapping[str, Prompt]) -> Iterator[Request]:
+    inputs = batch["inputs"]
+    names = [field.name for field in inputs.type]
+    columns = (column.to_pylist() for column in (batch["task"], *inputs.flatten()))
+    for task, *texts in zip(*columns, strict=True):
+        yield Request(task, prompts[task], dict(zip(names, texts, strict=True)))
+
+
 def _paced(model: Model, pause: float) -> Model:
     """The model, made to wait so that ``pause`` seconds pass before the start of each call."""
     if not pause:
         return model
-    next_start = time.monotonic() + pause
+    next_start, turn = time.monotonic() + pause, threading.Lock()
 
     def call(request: Request) -> str:
         nonlocal next_start
-        time.sleep(max(0.0, next_start - time.monotonic()))
-        next_start = time.monotonic() + pause
+        with turn:
+            time.sleep(max(0.0, next_start - time.monotonic()))
+            next_start = time.monotonic() + pause
         return model(request)
 
     return call

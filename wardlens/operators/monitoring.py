@@ -23,6 +23,7 @@ from wardlens.functions.exact import (
     sample_variance,
 )
 from wardlens.operators.grouping import OVERALL, breakdowns
+from wardlens.operators.joins import lookup
 from wardlens.operators.trailing import BUSY_ROWS, trailing_sums
 
 FIVE_MINUTES = timedelta(minutes=5)
@@ -237,10 +238,17 @@ def patient_trend(readings: DataFrame, patient_id: str) -> DataFrame:
 
 
 def watchlist_heart_rate(
-    readings: DataFrame, patient_ids: Iterable[str], as_of: datetime, span: timedelta = TEN_MINUTES
+    readings: DataFrame,
+    watchlist: Iterable[str] | DataFrame,
+    as_of: datetime,
+    span: timedelta = TEN_MINUTES,
 ) -> DataFrame:
-    """The recent heart rate readings of the listed patients."""
-    watched = recent(readings, as_of, span).where(F.col("patient_id").isin(*patient_ids))
+    """The recent heart rate of the patients in a list of ids, or in a table with ``patient_id``."""
+    pulses = recent(readings, as_of, span)
+    if isinstance(watchlist, DataFrame):
+        watched = lookup(pulses, watchlist.select("patient_id"), "patient_id", how="left_semi")
+    else:
+        watched = pulses.where(F.col("patient_id").isin(*watchlist))
     return watched.select("reading_time", "patient_id", "heart_rate")
 
 
@@ -319,8 +327,8 @@ def temperature_anomalies(
             (F.sqrt(variance) / DEGREE_UNITS).alias("baseline_stddev"),
         )
         .withColumn("z_score", z_score)
-        # Rounding keeps a score of exactly the limit from passing on floating-point noise.
-        .where(F.abs(F.round("z_score", 6)) > z_limit)
+        # Only six decimals count, so a score of exactly the limit cannot pass on rounding noise.
+        .where(F.abs("z_score") >= z_limit + 0.5e-6)
     )
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import first_match, or_empty, or_zero
+from wardlens.functions.dates import month_label
 from wardlens.functions.exact import rate
 from wardlens.functions.strict_json import with_json
-from wardlens.functions.text import strip
+from wardlens.functions.text import restore_line_breaks, strip, words
 from wardlens.operators.joins import lookup
 from wardlens.operators.notes.vocabulary import CONFIDENCE_LEVELS
 from wardlens.operators.ordering import top
@@ -28,6 +29,12 @@ _REPLY_TYPES = {
     "entities": f"struct<{_ENTITY_LISTS}, follow_up: string>",
     "codes": f"array<struct<{_CODE_TEXTS}, error: string>>",
 }
+_NAMED_ENTITIES = (
+    "extracted_diagnoses",
+    "extracted_medications",
+    "extracted_procedures",
+    "allergies",
+)
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -131,6 +138,41 @@ def code_agreement(insights: DataFrame, notes: DataFrame, encounters: DataFrame)
     )
 
 
+def entity_grounding(insights: DataFrame, notes: DataFrame) -> DataFrame:
+    """Per month and kind of entity, how many of those the model extracted are not in their note.
+
+    An entity is in the note if its words follow each other there, in any case. A paraphrase is thus
+    unsupported just as an invention is, and it is a change in the rate that calls for a review.
+    """
+
+    def spaced_words(text: Column) -> Column:
+        return F.concat(F.lit(" "), F.concat_ws(" ", words(text)), F.lit(" "))
+
+    def is_unsupported(entity: Column) -> Column:
+        return ~F.col("note_words").contains(spaced_words(entity))
+
+    counts = [
+        F.struct(
+            F.lit(name.removeprefix("extracted_")).alias("entity_kind"),
+            F.size(name).alias("entities"),
+            F.size(F.filter(name, is_unsupported)).alias("unsupported"),
+        )
+        for name in _NAMED_ENTITIES
+    ]
+    texts = notes.select(
+        "note_id",
+        month_label("note_date").alias("note_month"),
+        spaced_words(restore_line_breaks("note_text")).alias("note_words"),
+    )
+    return (
+        texts.join(insights, "note_id")
+        .select("note_month", F.inline_outer(F.array(*counts)))
+        .groupBy("note_month", "entity_kind")
+        .agg(*(F.sum(name).alias(name) for name in ("entities", "unsupported")))
+        .withColumn("unsupported_rate", F.try_divide("unsupported", "entities"))
+    )
+
+
 def _answer() -> Column:
     """The text of a reply whose call succeeded."""
     return F.when(F.isnull("error_text"), F.col("reply_text"))

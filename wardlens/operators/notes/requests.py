@@ -65,6 +65,6 @@ def pending_requests(notes: DataFrame, replies: DataFrame) -> DataFrame:
             "task",
             or_zero(of_task["attempts"]).alias("earlier_attempts"),
             F.length(note).alias("input_chars"),
-            F.create_map(F.lit("note_type"), "note_type", F.lit("note"), note).alias("inputs"),
+            F.struct("note_type", note.alias("note")).alias("inputs"),
         )
     )

@@ -22,8 +22,9 @@ ENTITY_LISTS = {
     "allergen": "allergies",
 }
 
-_VITAL_SIGN = r"(?<![\p{L}\p{N}])(?:HR|BP|Temp|RR|SpO2) [0-9]+(?:[./][0-9]+)?"
-_FOLLOW_UP_LINE = r"(?iU)(?<![^\r\n])[^\S\r\n]*+follow-up:([^\r\n]*)"
+# Both patterns open with a cheap test of one character, which fails at nearly every position.
+_VITAL_SIGN = r"(?=[A-Z])(?<![\p{L}\p{N}])(?:HR|BP|Temp|RR|SpO2) [0-9]+(?:[./][0-9]+)?"
+_FOLLOW_UP_LINE = r"[\r\n](?iU)[^\S\r\n]*+follow-up:([^\r\n]*)"
 
 
 def mentions(passages: DataFrame, terms: DataFrame) -> DataFrame:
@@ -88,7 +89,8 @@ def extract_entities(notes: DataFrame, terms: DataFrame) -> DataFrame:
     ]
     passages = _passages(notes)
     found = mentions(passages, terms).groupBy("note_id").agg(*names)
-    follow_up = F.get(F.regexp_extract_all("text", F.lit(_FOLLOW_UP_LINE), 1), 0)
+    lines = F.concat(F.lit("\n"), "text")
+    follow_up = F.get(F.regexp_extract_all(lines, F.lit(_FOLLOW_UP_LINE), 1), 0)
     patterns = passages.select(
         "note_id",
         or_empty(F.regexp_extract_all("text", F.lit(_VITAL_SIGN), 0)).alias("vitals_mentioned"),

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import first_match, or_zero
 from wardlens.functions.exact import percent
-from wardlens.operators.joins import stack
-from wardlens.session import run_concurrently
+from wardlens.operators.joins import lookup, stack
+from wardlens.session import run_concurrently, stage_table
 from wardlens.sources.literals import from_rows
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,7 @@ def completeness(df: DataFrame) -> DataFrame:
     )
 
 
-def audit(spark: SparkSession, tables: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
+def audit(spark: SparkSession, read: Callable[[str], DataFrame], names: Sequence[str]) -> DataFrame:
     """The :func:`completeness` of each named table; an unreadable one gets status ``error``.
 
     Every table is a job of its own, so that a failure in one leaves the others' grades intact.
@@ -94,7 +94,7 @@ def audit(spark: SparkSession, tables: Mapping[str, DataFrame], names: Sequence[
 
     def grade(name: str) -> tuple:
         try:
-            return (name, *completeness(tables[name]).first())
+            return (name, *completeness(read(name)).first())
         except Exception as error:
             log.error("cannot audit %s: %s", name, error)
             return (name, None, None, None, None, "error")
@@ -114,19 +114,22 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> D
     )
 
 
-def duplicate_keys(df: DataFrame, *keys: str) -> DataFrame:
-    """The non-null values of each key column that occur in two rows or more.
+def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
+    """The non-null values of a key column that occur in two rows or more.
 
     ``distinct_rows`` is 1 where those rows are exact copies and more where they conflict.
+
+    The keys are counted on their own first, so whole rows are compared only where a key repeats,
+    and of a clean table only the key is ever read.
     """
-    versions = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    counts = df.dropna(subset=key).groupBy(key).agg(F.count("*").alias("_rows"))
+    repeated = stage_table(counts.where(F.col("_rows") > 1).select(key))
+    suspects = df.limit(0) if repeated.isEmpty() else lookup(df, repeated, key, how="left_semi")
     return (
-        versions.select("_copies", *(F.col(key).cast("string") for key in keys))
-        .unpivot("_copies", list(keys), "column_name", "key_value")
-        .dropna(subset="key_value")
-        .groupBy("column_name", "key_value")
+        suspects.groupBy(*df.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(F.col(key).cast("string").alias("key_value"))
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from wardlens.session import materialize
 
 READMISSION_BENCHMARK = 0.15
 
+# Patient attributes that, with the diagnosis, make stays comparable between facilities.
+CASE_MIX = ("age_group", "risk_category", "multimorbidity")
+
 
 def readmission_rate(readmissions: DataFrame, *by: str) -> DataFrame:
     """Stays, readmitted stays and their percent, overall or per group."""
@@ -105,6 +110,36 @@ def facility_scorecard(
     )
 
 
+def excess_readmissions(
+    readmissions: DataFrame, population: DataFrame, case_mix: Sequence[str] = CASE_MIX
+) -> DataFrame:
+    """Each facility's readmissions against the number that its kind of patients would explain.
+
+    A stay is expected to return at the network's rate for its diagnosis code and ``case_mix``
+    (indirect standardization). An ``excess_ratio`` above 1 means more returns than expected, which
+    the raw rate cannot tell from having sicker patients.
+    """
+    stays = lookup(readmissions, population.select("patient_id", *case_mix), "patient_id")
+    # Structs compare null fields as equal, so unknown values form strata like any other.
+    stratified = stays.withColumn("stratum", F.struct("index_diagnosis_code", *case_mix))
+    cells = materialize(readmission_rate(stratified, "index_facility", "stratum"))
+    network = cells.groupBy("stratum").agg(
+        (F.sum("readmissions") / F.sum("total_admissions")).alias("network_rate")
+    )
+    observed = F.sum("readmissions")
+    expected = F.sum(F.col("total_admissions") * F.col("network_rate"))
+    return (
+        lookup(cells, network, "stratum")
+        .groupBy(F.col("index_facility").alias("facility_name"))
+        .agg(
+            F.sum("total_admissions").alias("index_admissions"),
+            observed.alias("readmissions"),
+            expected.alias("expected_readmissions"),
+            F.try_divide(observed, expected).alias("excess_ratio"),
+        )
+    )
+
+
 def cohort_outcomes(matched_stays: DataFrame, population: DataFrame) -> DataFrame:
     """Readmissions, stay length and charges of known patients' stays, per clinical cohort.
 

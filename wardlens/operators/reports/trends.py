@@ -45,11 +45,13 @@ KPI_BANDS = {
 }
 
 
-def monthly_trend(tables: Mapping[str, DataFrame], rolling_months: int = 3) -> DataFrame:
+def monthly_trend(
+    tables: Mapping[str, DataFrame], rolling_months: int = 3, last_months: int | None = None
+) -> DataFrame:
     """Volume, readmissions, stay length and revenue for every month, empty ones included.
 
     Claims count in the month of their encounter. The last column is the rolling mean of
-    admissions, over fewer months at the start.
+    admissions, over fewer months at the start. ``last_months`` shows only the latest ones.
     """
     figures = {
         "total_encounters": "total_encounters",
@@ -67,7 +69,7 @@ def monthly_trend(tables: Mapping[str, DataFrame], rolling_months: int = 3) -> D
         .withColumnsRenamed(figures)
     )
     recent = Window.orderBy("month").rowsBetween(1 - rolling_months, 0)
-    return (
+    trend = (
         fill_periods(monthly, "month")
         .fillna(0, [name for name in figures.values() if name != "avg_los"])
         .select(
@@ -76,6 +78,7 @@ def monthly_trend(tables: Mapping[str, DataFrame], rolling_months: int = 3) -> D
             F.avg("inpatient").over(recent).alias(f"inpatient_{rolling_months}m_avg"),
         )
     )
+    return trend.orderBy(F.desc("encounter_month")).limit(last_months) if last_months else trend
 
 
 def quarter_over_quarter(tables: Mapping[str, DataFrame]) -> DataFrame:

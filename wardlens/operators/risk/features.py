@@ -1,7 +1,7 @@
 """Features of each inpatient stay for the readmission model.
 
-Every feature is a double and a missing value is 0. Detail tables are reduced to one row per patient,
-patient and day, or encounter before they meet the stays, so no stay is lost or doubled.
+Every feature is a double and a missing value is 0. Detail tables are reduced to one row per
+patient, patient and day, or encounter before they meet the stays, so no stay is lost or doubled.
 """
 
 from __future__ import annotations
@@ -66,13 +66,8 @@ VITALS = (
     "min_spo2",
 )
 BILLING = ("claim_total_amount", "avg_payment_ratio", "denied_claims_count", "avg_days_to_payment")
-DISCHARGE = (
-    "is_weekend_discharge",
-    "discharge_month",
-    "discharge_quarter",
-    "is_snf_discharge",
-    "is_home_health_discharge",
-)
+CALENDAR = ("discharge_month", "discharge_quarter")
+DISCHARGE = ("is_weekend_discharge", *CALENDAR, "is_snf_discharge", "is_home_health_discharge")
 MEDICATION = ("unique_medication_count", "is_polypharmacy")
 
 PATIENT_FEATURES = (*DEMOGRAPHIC, *COMORBIDITY, *MEDICATION)
@@ -127,8 +122,12 @@ def point_in_time_table(
     conditions: DataFrame,
     medications: DataFrame,
     vitals: DataFrame,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
-    """The 40 features known at discharge, from rows dated on or before it, and the ``label``."""
+    """The 40 features known at discharge, from rows dated on or before it, and the ``label``.
+
+    ``kept`` names further columns of ``readmissions`` to pass on.
+    """
     discharges = readmissions.select(F.col(STAY).alias("encounter_id"), "index_discharge_date")
     charted_in_time = lookup(vitals, discharges, "encounter_id", how="inner").where(
         dates.utc_date("reading_time") <= F.col("index_discharge_date")
@@ -139,7 +138,7 @@ def point_in_time_table(
     stays = lookup(stays, _demographics(patients), "patient_id")
     stays = lookup(stays, history, "patient_id", "index_discharge_date")
     stays = stays.join(vitals_features(charted_in_time), STAY, "left")
-    return _labelled(stays.withColumns(_discharge_features()), DISCHARGE_TIME_FEATURES)
+    return _labelled(stays.withColumns(_discharge_features()), DISCHARGE_TIME_FEATURES, *kept)
 
 
 def vitals_features(vitals: DataFrame) -> DataFrame:
@@ -171,8 +170,8 @@ def _label() -> Column:
     return F.col("was_readmitted").cast("int").alias("label")
 
 
-def _labelled(stays: DataFrame, features: Sequence[str]) -> DataFrame:
-    return stays.select(*as_features(features), _label(), *IDS)
+def _labelled(stays: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
+    return stays.select(*as_features(features), _label(), *IDS, *kept)
 
 
 def _demographics(patients: DataFrame) -> DataFrame:

@@ -15,13 +15,13 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import risk_tier
-from wardlens.operators.risk.features import FEATURES, IDS
+from wardlens.operators.risk.features import FEATURES, IDS, STAY
 from wardlens.operators.risk.split import SEED, fold_number
-from wardlens.session import run_concurrently
+from wardlens.session import materialize, run_concurrently
 from wardlens.sources.literals import from_rows
 
 SCORE = "readmission_risk_score"
@@ -98,7 +98,7 @@ def fit_model(
 ) -> RiskModel:
     """Fit one candidate. With one label the model always scores that label, and with no rows 0."""
     assembler = _assembler(features)
-    with _cached(assembler.transform(train).select("features", "label")) as vectors:
+    with _vectors(train, assembler) as vectors:
         return RiskModel(PipelineModel([assembler, _fit(candidate, vectors, seed)]))
 
 
@@ -119,12 +119,9 @@ def select_model(
     """
     deadline = time.monotonic() + budget_seconds
     assembler = _assembler(features)
-    rows = assembler.transform(train).select(
-        "features", "label", fold_number(folds, seed).alias("fold")
-    )
     used_folds = range(validated_folds or folds)
     trials: list[Trial] = []
-    with _cached(rows) as vectors:
+    with _vectors(train, assembler, fold_number(folds, seed).alias("fold")) as vectors:
         for start in range(0, len(candidates), CANDIDATES_AT_ONCE):
             if trials and time.monotonic() >= deadline:
                 break
@@ -215,8 +212,15 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
 
 
 @contextmanager
-def _cached(df: DataFrame) -> Iterator[DataFrame]:
+def _vectors(train: DataFrame, assembler: VectorAssembler, *kept: Column) -> Iterator[DataFrame]:
+    """The feature vectors and labels, cached for the many passes that fitting makes.
+
+    MLlib draws its samples, and pairs rows with their residuals, by position. The rows are thus
+    checkpointed in a fixed order, in which they come back after the loss of an executor.
+    """
+    ordered = assembler.transform(train.sortWithinPartitions(STAY))
+    vectors = materialize(ordered.select("features", "label", *kept))
     try:
-        yield df.persist()
+        yield vectors.persist()
     finally:
-        df.unpersist()
+        vectors.unpersist()

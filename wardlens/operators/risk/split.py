@@ -82,11 +82,15 @@ def _flag_lowest_draws(
         .where(F.col("remaining").between(1, F.col("count")))
     )
     rank = F.row_number().over(Window.partitionBy("stratum", "block").orderBy("draw"))
-    # There is one last block for each of the two strata at most.
-    cutoffs = (
+    # There is one last block, and one last draw, for each of the two strata at most.
+    last_draws = (
         draws.join(F.broadcast(last_blocks), ["stratum", "block"])
         .withColumn("rank", rank)
         .where(F.col("rank") == F.col("remaining"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("stratum", "draw"))))
+        .collect()
     )
-    return rows.withColumn(name, is_true(draw <= F.try_element_at(cutoffs.scalar(), stratum)))
+    held_out = F.lit(False)
+    for last in last_draws:
+        cutoff = F.struct(*map(F.lit, last.draw)).cast(draws.schema["draw"].dataType)
+        held_out |= (stratum == last.stratum) & (draw <= cutoff)
+    return rows.withColumn(name, is_true(held_out))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,15 @@ def high_risk_worklist(scored: DataFrame, n: int = 10) -> DataFrame:
 
 
 def discharge_worklist(
-    scored: DataFrame, readmissions: DataFrame, patients: DataFrame
+    scored: DataFrame, readmissions: DataFrame, patients: DataFrame, week_of: date | None = None
 ) -> DataFrame:
-    """All discharged stays of the High tier, numbered riskiest first per week and facility."""
+    """The discharged stays of the High tier, numbered riskiest first per week and facility.
+
+    All weeks are listed, unless ``week_of`` gives any day of the one that is wanted.
+    """
+    if week_of is not None:
+        in_week = week_start("index_discharge_date") == week_start(F.lit(week_of))
+        readmissions = readmissions.where(in_week)
     discharges = readmissions.select(
         STAY,
         week_start("index_discharge_date").alias("week_start"),

@@ -13,6 +13,7 @@ from wardlens.operators.model_calls import CallLimits, Model, call_in_batches
 from wardlens.operators.notes import replies, requests, vocabulary
 from wardlens.operators.ordering import top
 from wardlens.plans.tables import Tables
+from wardlens.session import spread
 from wardlens.sources.schemas import INPUT_SCHEMAS
 from wardlens.sources.warehouse import Location, Warehouse
 
@@ -58,13 +59,13 @@ def note_model_enrichment(
 def note_insights(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Store each note's summary, entities and codes from the latest of all logged replies."""
     tables, target = Tables(spark, data_dir), Warehouse.at(spark, warehouse)
-    insights = replies.note_insights(tables["silver_clinical_notes"], _reply_log(tables, target))
-    return target.write(INSIGHTS, insights)
+    notes = spread(tables["silver_clinical_notes"], "note_id")
+    return target.write(INSIGHTS, replies.note_insights(notes, _reply_log(tables, target)))
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the logged entities and codes replies, keeping the text of those that are unreadable."""
-    return replies.parse_replies(Tables(spark, data_dir)["note_replies"])
+    return replies.parse_replies(spread(Tables(spark, data_dir)["note_replies"], "reply_id"))
 
 
 def code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,13 @@ def code_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def entity_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track by month how often the model names an entity that its note does not contain."""
+    tables = Tables(spark, data_dir)
+    notes = spread(tables["silver_clinical_notes"], "note_id")
+    return replies.entity_grounding(tables[INSIGHTS], notes)
+
+
 def note_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each note by its first sentences that use a clinical term."""
     return vocabulary.summarize_notes(*_notes_and_terms(spark, data_dir))
@@ -101,4 +109,4 @@ def _reply_log(tables: Tables, target: Warehouse) -> DataFrame:
 
 def _notes_and_terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, data_dir)
-    return tables["silver_clinical_notes"], tables["clinical_terms"]
+    return spread(tables["silver_clinical_notes"], "note_id"), tables["clinical_terms"]

@@ -11,7 +11,9 @@ from wardlens.operators import quality
 from wardlens.operators.grouping import value_counts
 from wardlens.operators.joins import stack
 from wardlens.plans.tables import Tables
+from wardlens.session import run_concurrently
 from wardlens.sources.schemas import EXPORT_SCHEMAS
+from wardlens.sources.warehouse import Warehouse
 
 AUDITED_TABLES = (
     "gold_readmissions",
@@ -32,10 +34,10 @@ FOREIGN_KEYS = (
 )
 
 # Each export's id should be unique, and an encounter should have one claim.
-UNIQUE_KEYS = {
-    **{name: (schema.names[0],) for name, schema in EXPORT_SCHEMAS.items()},
-    "claims": ("claim_id", "encounter_id"),
-}
+UNIQUE_KEYS = (
+    *((name, schema.names[0]) for name, schema in EXPORT_SCHEMAS.items()),
+    ("claims", "encounter_id"),
+)
 
 CATEGORY_COLUMNS = {
     "silver_patients": ("insurance_type", "gender"),
@@ -51,8 +53,15 @@ CATEGORY_COLUMNS = {
 def gold_quality_audit(
     spark: SparkSession, data_dir: str, names: Sequence[str] = AUDITED_TABLES
 ) -> DataFrame:
-    """Grade each gold table on completeness; one that cannot be read is reported, not fatal."""
-    return quality.audit(spark, Tables(spark, data_dir), names)
+    """Grade each gold table on completeness; one that cannot be read is reported, not fatal.
+
+    In a warehouse the tables are audited as stored, so a missing one is an error. From a folder
+    that holds none of them, they are derived first.
+    """
+    folder = Warehouse.at(spark, data_dir)
+    is_warehouse = any(folder.holds(name) for name in names)
+    read = folder.read if is_warehouse else Tables(spark, folder).__getitem__
+    return quality.audit(spark, read, names)
 
 
 def gold_null_profile(
@@ -80,9 +89,14 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated ids in the exports, and encounters that were billed more than once."""
     tables = Tables(spark, data_dir)
-    return quality.by_table(
-        {name: quality.duplicate_keys(tables[name], *keys) for name, keys in UNIQUE_KEYS.items()}
-    )
+
+    def check(table_and_key: tuple[str, str]) -> DataFrame:
+        table, key = table_and_key
+        return quality.duplicate_keys(tables[table], key).select(
+            F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "*"
+        )
+
+    return stack(run_concurrently(spark, check, UNIQUE_KEYS))
 
 
 def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:

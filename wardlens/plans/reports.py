@@ -10,7 +10,7 @@ from wardlens.operators import gold
 from wardlens.operators.measures import DASHBOARD_MEASURES, kpis
 from wardlens.operators.readmissions import match_readmissions
 from wardlens.operators.readmissions import readmission_chains as follow_chains
-from wardlens.operators.reports import finance, outcomes, population, trends, volume
+from wardlens.operators.reports import finance, medications, outcomes, population, trends, volume
 from wardlens.plans.tables import Tables
 
 # Licensed beds of the facilities whose capacity is known.
@@ -71,9 +71,9 @@ def sql_facility_los(spark: SparkSession, data_dir: str, text: str = FACILITY_LO
     return Tables(spark, data_dir).sql(text)
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, data_dir: str, last_months: int | None = None) -> DataFrame:
     """Follow volume, readmissions, stay length and revenue from month to month."""
-    return trends.monthly_trend(Tables(spark, data_dir))
+    return trends.monthly_trend(Tables(spark, data_dir), last_months=last_months)
 
 
 def quarter_over_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +151,14 @@ def facility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def excess_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each facility's readmissions with the number expected for its mix of patients."""
+    tables = Tables(spark, data_dir)
+    return outcomes.excess_readmissions(
+        tables["gold_readmissions"], tables["gold_population_health"]
+    )
+
+
 def cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare readmissions, stay length and charges across clinical cohorts."""
     tables = Tables(spark, data_dir)
@@ -220,6 +228,11 @@ def frequent_flyer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def medication_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of days on therapy that prescriptions covered, per patient and drug class."""
+    return medications.medication_coverage(Tables(spark, data_dir)["silver_medications"])
+
+
 def patient_encounter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the encounters of each patient id, known or not."""
     return gold.patient_encounter_rollup(Tables(spark, data_dir)["silver_encounters"])

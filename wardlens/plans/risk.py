@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.readmissions import WINDOW_DAYS
-from wardlens.operators.risk import features, metrics, model, split, worklists
+from wardlens.operators.risk import drift, features, metrics, model, split, worklists
 from wardlens.operators.risk.model import CANDIDATES, SCORE, Candidate, RiskModel, Trial
 from wardlens.plans.tables import Tables, build_table
-from wardlens.session import materialize
+from wardlens.session import materialize, spread, stage_table
 from wardlens.sources import files
 from wardlens.sources.warehouse import Location, Warehouse
 
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 TRAINING_TABLE = "gold_readmission_training"
 PROSPECTIVE_CUTOFF = date(2025, 10, 1)
 
+_DISCHARGED = "index_discharge_date"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -85,9 +87,10 @@ def train(table: DataFrame, group_by_patient: bool = False, **search) -> Trainin
     compared on one validation fold.
     """
     hold_out = split.patient_holdout if group_by_patient else split.stratified_holdout
-    stays = materialize(hold_out(table))
+    stays = hold_out(table)
+    rest = spread(stays.where(~F.col("is_holdout")), features.STAY)
     search = {"candidates": CANDIDATES[:2], "validated_folds": 1, **search}
-    return Training(stays, *model.select_model(stays.where(~F.col("is_holdout")), **search))
+    return Training(stays, *model.select_model(rest, **search))
 
 
 def stored_model(spark: SparkSession, data_dir: str, target: Warehouse) -> RiskModel:
@@ -98,11 +101,14 @@ def stored_model(spark: SparkSession, data_dir: str, target: Warehouse) -> RiskM
 
 
 def readmission_risk_scores(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession, data_dir: str, warehouse: Location = None, group_by_patient: bool = False
 ) -> DataFrame:
-    """Train and store the model, store every stay's score and log the held-out quality."""
+    """Train and store the model, store every stay's score and log the held-out quality.
+
+    With ``group_by_patient``, whole patients are held out instead of a share of each label.
+    """
     target = Warehouse.at(spark, warehouse)
-    training = train(build_table(spark, data_dir, TRAINING_TABLE, target))
+    training = train(build_table(spark, data_dir, TRAINING_TABLE, target), group_by_patient)
     training.model.save(_model_path(target))
     scores = target.write("gold_readmission_risk_scores", training.scores())
     quality = metrics.ranking_quality(scores.where("is_holdout")).first()
@@ -137,10 +143,10 @@ def model_selection(
 
 
 def model_holdout_evaluation(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession, data_dir: str, warehouse: Location = None, group_by_patient: bool = False
 ) -> DataFrame:
-    """Train the model and grade it on the stays that were held out."""
-    training = train(build_table(spark, data_dir, TRAINING_TABLE, warehouse))
+    """Train the model and grade it on the stays, or the patients, that were held out."""
+    training = train(build_table(spark, data_dir, TRAINING_TABLE, warehouse), group_by_patient)
     return metrics.holdout_evaluation(materialize(training.scores()))
 
 
@@ -159,18 +165,28 @@ def prospective_validation(
     on whose outcome is known by the end of the data.
     """
     tables = Tables(spark, data_dir)
-    discharged = F.col("discharge_date")
-    discharges = tables["gold_readmissions"].select(
-        features.STAY, F.col("index_discharge_date").alias("discharge_date")
-    )
-    stays = materialize(_point_in_time(tables).join(discharges, features.STAY))
+    discharged = F.col(_DISCHARGED)
+    stays = stage_table(_point_in_time(tables, _DISCHARGED))
     earlier = stays.where(discharged < cutoff - timedelta(days=WINDOW_DAYS))
-    fitted = model.fit_model(earlier, features.DISCHARGE_TIME_FEATURES)
+    fitted = model.fit_model(spread(earlier, features.STAY), features.DISCHARGE_TIME_FEATURES)
 
     last_day = tables["silver_encounters"].agg(F.max("encounter_date")).scalar()
     later = stays.where((discharged >= cutoff) & (discharged <= F.date_sub(last_day, WINDOW_DAYS)))
-    scores = model.risk_scores(fitted, later, "discharge_date")
-    return scores.select(*features.IDS, discharged, SCORE, "actual_readmission")
+    return model.risk_scores(fitted, later, _DISCHARGED).select(
+        *features.IDS, discharged.alias("discharge_date"), SCORE, "actual_readmission"
+    )
+
+
+def patient_mix_drift(
+    spark: SparkSession, data_dir: str, cutoff: date = PROSPECTIVE_CUTOFF
+) -> DataFrame:
+    """Show which features have shifted since the ``cutoff`` day, a sign that it is time to retrain.
+
+    The calendar features are left out, since they differ between any two periods.
+    """
+    stays = _point_in_time(Tables(spark, data_dir), _DISCHARGED)
+    compared = [name for name in features.DISCHARGE_TIME_FEATURES if name not in features.CALENDAR]
+    return drift.feature_drift(stays, compared, F.col(_DISCHARGED) >= cutoff)
 
 
 def risk_curves(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
@@ -179,6 +195,13 @@ def risk_curves(spark: SparkSession, data_dir: str, scored: DataFrame | None = N
     return metrics.risk_curves(_scored(Tables(spark, data_dir), scored), score)
 
 
+def confusion_matrix(
+    spark: SparkSession, data_dir: str, scored: DataFrame | None = None
+) -> DataFrame:
+    """Count the true and false positives and negatives of a readmission prediction."""
+    return metrics.confusion_matrix(_scored(Tables(spark, data_dir), scored))
+
+
 def classification_report(
     spark: SparkSession, data_dir: str, scored: DataFrame | None = None
 ) -> DataFrame:
@@ -216,12 +239,12 @@ def high_risk_worklist(
 
 
 def discharge_worklist(
-    spark: SparkSession, data_dir: str, scored: DataFrame | None = None
+    spark: SparkSession, data_dir: str, scored: DataFrame | None = None, week_of: date | None = None
 ) -> DataFrame:
     """List each week's high-risk discharges per facility, riskiest first."""
     tables = Tables(spark, data_dir)
     return worklists.discharge_worklist(
-        _scored(tables, scored), tables["gold_readmissions"], tables["silver_patients"]
+        _scored(tables, scored), tables["gold_readmissions"], tables["silver_patients"], week_of
     )
 
 
@@ -233,9 +256,9 @@ def _feature_inputs(tables: Tables, *exports: str) -> list[DataFrame]:
     return [tables["gold_readmissions"], *(tables[f"silver_{name}"] for name in exports)]
 
 
-def _point_in_time(tables: Tables) -> DataFrame:
+def _point_in_time(tables: Tables, *kept: str) -> DataFrame:
     exports = ("patients", "encounters", "conditions", "medications", "vitals")
-    return features.point_in_time_table(*_feature_inputs(tables, *exports))
+    return features.point_in_time_table(*_feature_inputs(tables, *exports), kept=kept)
 
 
 def _scored(tables: Tables, scored: DataFrame | None) -> DataFrame:

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.plans import risk
+from wardlens.session import spread
+from wardlens.sources.schemas import INPUT_SCHEMAS
 from wardlens.sources.warehouse import Location, Warehouse
 from wardlens.streaming import dashboards, ingest, rescoring
 from wardlens.streaming.sinks import StreamJob
@@ -22,16 +26,14 @@ log = logging.getLogger(__name__)
 
 def stream_land_vitals(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Decode and score the bedside messages into the history, and return all landed readings."""
-    history = _catch_up(ingest.land_messages, spark, data_dir, warehouse, "monitor_messages")
-    landed = ingest.landed_readings(history)
+    landed = ingest.landed_readings(_landed_history(spark, data_dir, warehouse))
     log.info("%d readings landed so far", landed.count())
     return landed.drop("received_at", "reading_date")
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
     """Bring the history up to date and return the messages it rejected, each with the reason."""
-    history = _catch_up(ingest.land_messages, spark, data_dir, warehouse, "monitor_messages")
-    return ingest.quarantined_messages(history)
+    return ingest.quarantined_messages(_landed_history(spark, data_dir, warehouse))
 
 
 def stream_dedup_vitals(
@@ -107,17 +109,39 @@ def stream_risk_rescoring(
 
 
 def start_monitoring(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | str, every: str = "30 seconds"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | str,
+    every: str = "30 seconds",
+    lateness: timedelta | None = None,
 ) -> list[StreamingQuery]:
-    """Keep landing the bedside messages, and keep every live table current from what lands."""
+    """Keep landing the bedside messages, and keep every live table current from what lands.
+
+    With ``lateness``, windows wait only that long for readings, which bounds their state. The
+    history takes every reading either way.
+    """
     target = Warehouse.at(spark, warehouse)
     messages = Warehouse.at(spark, data_dir).read_stream("monitor_messages")
     landing = ingest.land_messages(messages, target)
     # The history has to exist before it can be the source of other streams.
     history = target.read_stream(landing.name, landing.catch_up().schema)
-    readings = ingest.landed_readings(history)
-    jobs = [landing, *(build(readings, target) for build in dashboards.LIVE_TABLES)]
-    return [job.start(every) for job in jobs]
+    live = dashboards.all_jobs(ingest.landed_readings(history), target, lateness)
+    return [job.start(every) for job in (landing, *live.values())]
+
+
+def live_tables(spark: SparkSession, warehouse: Warehouse | str) -> dict[str, DataFrame]:
+    """The live tables as they stand, by name, also while another process keeps them current."""
+    # The jobs are never started, so any stream with the right columns will do to describe them.
+    idle = spark.readStream.format("rate").load()
+    blanks = [F.lit(None).cast(f.dataType).alias(f.name) for f in INPUT_SCHEMAS["monitor_readings"]]
+    jobs = dashboards.all_jobs(idle.select(*blanks), Warehouse.at(spark, warehouse))
+    return {name: job.read() for name, job in jobs.items()}
+
+
+def _landed_history(spark: SparkSession, data_dir: str, warehouse: Location) -> DataFrame:
+    source, name = Warehouse.at(spark, data_dir), "monitor_messages"
+    messages = spread(source.read_stream(name), "message_id", scan=source.read(name))
+    return ingest.land_messages(messages, Warehouse.at(spark, warehouse)).catch_up()
 
 
 def _catch_up(
@@ -125,7 +149,6 @@ def _catch_up(
     spark: SparkSession,
     data_dir: str,
     warehouse: Location,
-    source: str = "monitor_readings",
 ) -> DataFrame:
-    stream = Warehouse.at(spark, data_dir).read_stream(source)
-    return build(stream, Warehouse.at(spark, warehouse)).catch_up()
+    readings = Warehouse.at(spark, data_dir).read_stream("monitor_readings")
+    return build(readings, Warehouse.at(spark, warehouse)).catch_up()

@@ -13,6 +13,7 @@ from wardlens.operators.notes import replies
 from wardlens.operators.risk import features
 from wardlens.sources.schemas import EXPORT_SCHEMAS, INPUT_SCHEMAS
 from wardlens.sources.warehouse import Location, Warehouse
+from wardlens.streaming import ingest
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,8 @@ class Tables(Mapping[str, DataFrame]):
 
     A table that the folder holds is read from it; any other is derived from its recipe as part of
     the query that uses it. The same report therefore runs on raw inputs and, with less work, on a
-    refreshed warehouse, where the exports are found as their bronze tables.
+    refreshed warehouse, where the exports are found as their bronze tables and the bedside readings
+    as the landed history.
     """
 
     def __init__(self, spark: SparkSession, folder: Warehouse | str):
@@ -112,9 +114,14 @@ class Tables(Mapping[str, DataFrame]):
         if name in RECIPES and not self._folder.holds(name):
             return RECIPES[name].build(self)
         if name in EXPORT_SCHEMAS and self._folder.holds(f"bronze_{name}"):
-            return self._folder.read(f"bronze_{name}", EXPORT_SCHEMAS[name])
+            return self._folder.read(f"bronze_{name}")
+        if name == "monitor_readings" and self._only_history():
+            return ingest.landed_readings(self._folder.read(ingest.HISTORY))
         return self._folder.read(name)
 
+    def _only_history(self) -> bool:
+        return not self._folder.holds("monitor_readings") and self._folder.holds(ingest.HISTORY)
+
 
 def build_table(
     spark: SparkSession, data_dir: Warehouse | str, name: str, warehouse: Location = None

@@ -1,11 +1,13 @@
-"""Spark session defaults, shared scratch storage and concurrent job submission."""
+"""Spark session defaults, shared scratch storage, and keeping all cores busy."""
 
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +36,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_TASKS_PER_SPLIT = 16
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,6 +50,20 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the session leaves unset."""
+    with _SETTINGS_LOCK:
+        applied = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in applied:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -72,6 +91,32 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage_table(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table.
+
+    It takes longer to write. In return, readers get only the columns they need, and Spark knows its
+    true size when it decides whether to broadcast it.
+    """
+    spark = df.sparkSession
+    folder = new_run_folder(spark)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Share a small table's rows among the cores by a unique key, ahead of costly work per row.
+
+    Text compresses so well that a minute of parsing can sit in one row group, which only one task
+    can read. A table with more splits than there are cores keeps them busy and is not shuffled.
+    For a stream, ``scan`` is its source read as a table.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    if not 0 < splits <= cores:
+        return rows
+    return rows.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT), key)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:

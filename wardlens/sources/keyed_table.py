@@ -18,58 +18,69 @@ _VERSION = "_version"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One current row per key, kept as a full snapshot and the changes made since.
+    """One current row per key: the one that the latest upsert of that key wrote.
 
-    Every upsert writes one numbered folder and leaves the earlier ones alone, so it costs as much
-    as its changes, can be repeated after a crash and does not disturb readers. After
-    ``max_changes`` folders the next one is a new snapshot. Folders before the latest snapshot are
-    no longer read and can be left to the storage's retention rules.
+    Every upsert writes a new folder and leaves the earlier ones alone, so it can be repeated after
+    a crash and does not disturb readers. To keep the folders to read few, every 16th version takes
+    in the 15 before it, every 256th the 255 before it, and so on; the whole table is thus rewritten
+    ever more rarely as it grows. A folder is named for its first and last version, and may be
+    removed once another covers them.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
     schema: StructType
-    max_changes: int = 50
+    merge_every: int = 16
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace rows, one per key. Writing the same ``version`` again is harmless."""
-        folders = self._committed()
+        """Insert or replace rows, one per key. Writing the same ``version`` again is harmless.
+
+        Versions count up from 0 without gaps, as the batches of a stream do.
+        """
+        live = self._live(before=version)
         if version is None:
-            version = max(folders, default=-1) + 1
-        live = self._live({number: path for number, path in folders.items() if number < version})
+            version = live[0].stop if live else 0
+        span = 1
+        while (version + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        covered = range(version + 1 - span, version + 1)
+
         rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        kind = "changes" if live else "snapshot"
-        if len(live) > self.max_changes:
-            rows, kind = self._newest(rows.unionByName(self._load(live))), "snapshot"
-        path = f"{self.warehouse.path(self.name)}/{kind}-{version:010d}"
-        rows.write.save(path, self.warehouse.file_format, "overwrite")
+        if taken_in := [versions for versions in live if versions.start in covered]:
+            rows = self._newest(rows.unionByName(self._load(taken_in)))
+        rows.write.save(self._folder(covered), self.warehouse.file_format, "overwrite")
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live(self._committed())
+        live = self._live()
         if not live:
             return from_rows(self.warehouse.spark, [], self.schema)
         rows = self._load(live)
         return (self._newest(rows) if len(live) > 1 else rows).select(*self.schema.names)
 
-    def _committed(self) -> dict[int, str]:
-        """The folder of each completely written version."""
-        pattern = f"{self.warehouse.path(self.name)}/*/_SUCCESS"
-        markers = files.matching_paths(self.warehouse.spark, pattern)
-        folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
-        return {int(folder.rpartition("-")[2]): folder for folder in folders}
-
-    @staticmethod
-    def _live(folders: dict[int, str]) -> list[str]:
-        """The latest snapshot and the changes after it."""
-        snapshots = [n for n, path in folders.items() if path.endswith(f"snapshot-{n:010d}")]
-        latest = max(snapshots, default=0)
-        return [path for number, path in folders.items() if number >= latest]
-
-    def _load(self, folders: list[str]) -> DataFrame:
+    def _folder(self, versions: range) -> str:
+        return f"{self.warehouse.path(self.name)}/versions-{versions[0]}-{versions[-1]}"
+
+    def _live(self, before: int | None = None) -> list[range]:
+        """The versions of each completely written folder that no other covers, latest first."""
+        pattern = f"{self.warehouse.path(self.name)}/versions-*/_SUCCESS"
+        written = []
+        for marker in files.matching_paths(self.warehouse.spark, pattern):
+            _, first, last = marker.removesuffix("/_SUCCESS").rsplit("-", 2)
+            written.append(range(int(first), int(last) + 1))
+
+        live = []
+        for versions in sorted(written, key=lambda versions: -versions.stop):
+            if before is None or versions.stop <= before:
+                live.append(versions)
+                before = versions.start
+        return live
+
+    def _load(self, folders: Sequence[range]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_VERSION, "long")
-        return self.warehouse.spark.read.load(folders, self.warehouse.file_format, schema)
+        paths = [self._folder(versions) for versions in folders]
+        return self.warehouse.spark.read.load(paths, self.warehouse.file_format, schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.drop(*self.keys).columns), _VERSION)

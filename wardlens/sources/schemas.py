@@ -20,7 +20,7 @@ def _table(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
-_SIGNS = {
+SIGN_TYPES = {
     "heart_rate": INT,
     "systolic_bp": INT,
     "diastolic_bp": INT,
@@ -94,7 +94,7 @@ EXPORT_SCHEMAS = {
         facility_name=TEXT,
         department=TEXT,
         reading_time=TEXT,
-        **_SIGNS,
+        **SIGN_TYPES,
     ),
     "clinical_notes": _table(
         note_id=TEXT,
@@ -130,7 +130,7 @@ INPUT_SCHEMAS = {
         department=TEXT,
         patient_condition=TEXT,
         reading_time=TIMESTAMP,
-        **_SIGNS,
+        **SIGN_TYPES,
         received_at=TIMESTAMP,
     ),
     "monitor_messages": _table(message_id=LONG, received_at=TIMESTAMP, body=TEXT),

@@ -13,6 +13,8 @@ from wardlens.sources import files
 from wardlens.sources.literals import from_rows
 from wardlens.sources.schemas import INPUT_SCHEMAS
 
+BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -53,7 +55,12 @@ class Warehouse:
         return self.read(name, schema) if self.holds(name) else from_rows(self.spark, [], schema)
 
     def read_stream(self, name: str, schema: StructType | None = None, **options) -> DataFrame:
-        """A table as a stream of the files that appear in it; ``options`` are the file source's."""
+        """A table as a stream of the files that appear in it; ``options`` are the file source's.
+
+        A large backlog is taken in several batches, so that a stop loses only the last one's work.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        options = options or {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE}
         path = self.path(name)
         if files.is_file(self.spark, path):
             # A file stream refuses the path of a single file but takes a pattern that matches it.

@@ -1,8 +1,7 @@
 """Monitoring tables that are kept current as readings arrive.
 
-Monitor clocks can be a day slow, so no watermark is set and a reading counts however late it is.
-The price is that the state of past windows is kept. To bound it, pass in a stream with
-``withWatermark("reading_time", ...)``: older windows then leave the state and stay in the table.
+Monitor clocks can be a day slow, so by default a reading counts however late it is. The price is
+that the state of past windows is kept on disk; :func:`within_lateness` bounds it.
 
 Every job aggregates within each task before it shuffles, so a busy patient or ward costs no more
 than its number of windows.
@@ -12,10 +11,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import sirs_alert
+from wardlens.functions.dates import microseconds
 from wardlens.operators import monitoring
 from wardlens.operators.monitoring import BEDSIDE, FIVE_MINUTES, TEN_MINUTES, WARD, per_window
 from wardlens.sources.warehouse import Warehouse
@@ -26,6 +26,17 @@ REFRESH = timedelta(seconds=30)
 _FACILITY_WINDOW = ("window_start", "facility_name")
 
 
+def within_lateness(readings: DataFrame, lateness: timedelta) -> DataFrame:
+    """Let windows leave a job's state once no reading within ``lateness`` can still change them.
+
+    Their rows stay in the table. Readings that are much later may no longer count. Nor do those
+    stamped more than ``lateness`` after their arrival, since a single clock that is years fast
+    would close the windows of all other monitors.
+    """
+    plausible = readings.where(F.col("reading_time") <= F.col("received_at") + lateness)
+    return plausible.withWatermark("reading_time", f"{microseconds(2 * lateness)} microseconds")
+
+
 def alert_feed(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each alerting reading to a feed."""
     return append_to(warehouse, "live_alert_feed", monitoring.alert_feed(readings))
@@ -59,10 +70,14 @@ def spo2_timeline(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 def vital_percentiles(readings: DataFrame, warehouse: Warehouse, accuracy: int = 2000) -> StreamJob:
     """Keep percentiles per ten minutes and facility, within ``1 / accuracy`` of their rank."""
-    estimates = [
-        F.percentile_approx(sign, share / 100, accuracy).cast("double").alias(name)
-        for name, (sign, share) in monitoring.PERCENTILES.items()
-    ]
+    shares = sorted({share for _, share in monitoring.PERCENTILES.values()})
+
+    def estimate(sign: str, share: int) -> Column:
+        """Asking for the same list every time makes Spark keep one sketch per sign."""
+        values = F.percentile_approx(sign, [each / 100 for each in shares], accuracy)
+        return F.get(values, shares.index(share)).cast("double")
+
+    estimates = [estimate(*wanted).alias(name) for name, wanted in monitoring.PERCENTILES.items()]
     figures = [F.count("*").alias("reading_count"), *estimates]
     percentiles = per_window(readings, TEN_MINUTES, ["facility_name"], figures)
     return upsert_into(warehouse, "live_vital_percentiles", percentiles, _FACILITY_WINDOW)
@@ -76,9 +91,9 @@ def department_census(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
     standard error of 1.6 percent beyond, at a bounded size.
     """
     counted = monitoring.census_patients()
-    # Sketches skip empty text, so the id is given a first character.
+    # Sketches skip empty text, and take in numbers faster.
     sketches = [
-        F.theta_sketch_agg(F.concat(F.lit("#"), patient)).alias(name)
+        F.theta_sketch_agg(F.when(patient.isNotNull(), F.xxhash64(patient))).alias(name)
         for name, patient in counted.items()
     ]
     estimates = [F.theta_sketch_estimate(F.theta_union_agg(name)).alias(name) for name in counted]
@@ -104,13 +119,19 @@ def alert_episodes(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
     return job.presented("live_alert_episodes", monitoring.alert_episodes)
 
 
-LIVE_TABLES = (
-    alert_feed,
-    latest_vitals,
-    active_alerts,
-    alert_timeline,
-    spo2_timeline,
-    vital_percentiles,
-    department_census,
-    alert_episodes,
-)
+def all_jobs(
+    readings: DataFrame, warehouse: Warehouse, lateness: timedelta | None = None
+) -> dict[str, StreamJob]:
+    """The job behind each live table, by the table's name; none is started yet."""
+    timely = readings if lateness is None else within_lateness(readings, lateness)
+    jobs = [
+        alert_feed(readings, warehouse),
+        latest_vitals(readings, warehouse),
+        active_alerts(timely, warehouse),
+        alert_timeline(timely, warehouse),
+        spo2_timeline(timely, warehouse),
+        vital_percentiles(timely, warehouse),
+        department_census(timely, warehouse),
+        alert_episodes(timely, warehouse),
+    ]
+    return {job.name: job for job in jobs}

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wardlens.functions import dates
 from wardlens.functions.clinical import VITAL_SIGNS, sirs_alert, sirs_criteria_met
 from wardlens.functions.columns import first_match
-from wardlens.functions.strict_json import json_integer, json_number, json_string, with_json
+from wardlens.functions.strict_json import json_string, with_json
+from wardlens.sources.schemas import SIGN_TYPES
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming.sinks import StreamJob, append_to, append_unseen_to
 
@@ -21,10 +22,11 @@ READING_COLUMNS = (
     *VITAL_SIGNS,
 )
 
+HISTORY = "monitor_history"
 LANDED = "landed"
 
-# Fields whose JSON type has to be checked are read as variants.
-_SIGN_FIELDS = ", ".join(f"{sign}: variant" for sign in VITAL_SIGNS)
+_SIGN_FIELDS = ", ".join(f"{sign}: {kind.simpleString()}" for sign, kind in SIGN_TYPES.items())
+# The patient id is read as a variant, so that a number in its place can be told from text.
 _PAYLOAD_TYPE = (
     "struct<patient_id: variant, facility_name: string, department: string, condition: string, "
     f"timestamp: string, {_SIGN_FIELDS}>"
@@ -38,10 +40,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     says what is wrong, and the row keeps the raw ``body``. A sign that is not a number is null.
     """
     payload = F.col("payload")
-    signs = {
-        sign: (json_number if sign == "temperature_f" else json_integer)(payload[sign])
-        for sign in VITAL_SIGNS
-    }
     outcome = first_match(
         [
             (F.col("patient_id").isNotNull() & F.col("reading_time").isNotNull(), LANDED),
@@ -61,7 +59,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
                 "department": payload["department"],
                 "patient_condition": payload["condition"],
                 "reading_time": dates.strict_iso_instant(payload["timestamp"]),
-                **signs,
+                **{sign: payload[sign] for sign in VITAL_SIGNS},
             }
         )
         .withColumn("outcome", outcome)
@@ -85,7 +83,7 @@ def land_messages(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
     together and their counts add up to the feed's at every moment.
     """
     decoded = decode_messages(messages)
-    return append_to(warehouse, "monitor_history", decoded, ["outcome", "reading_date"])
+    return append_to(warehouse, HISTORY, decoded, ["outcome", "reading_date"])
 
 
 def landed_readings(history: DataFrame) -> DataFrame:

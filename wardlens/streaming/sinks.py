@@ -13,29 +13,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlens.session import materialize
+from wardlens.session import materialize, unless_set
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.literals import from_rows
 from wardlens.sources.warehouse import Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A stream keeps the settings that it was started with.
+STREAM_SETTINGS = {
+    # State lives on the executors' disks, and a batch checkpoints only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # By default a task sorts all of its rows once it holds 128 sketches, fewer than one per ward.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "20000",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream wired to its table; ``read`` gives what has been stored so far."""
 
+    warehouse: Warehouse
     name: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
     def start(self, every: str = "30 seconds") -> StreamingQuery:
         """Keep running in the background, taking in new rows at this interval."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, stop, and return the result, readable by name."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         result = self.read()
         result.createOrReplaceTempView(self.name)
         return result
@@ -44,6 +56,10 @@ class StreamJob:
         """The same job, with a view of its table as the result."""
         return replace(self, name=name, read=lambda: view(self.read()))
 
+    def _start(self, **trigger) -> StreamingQuery:
+        with unless_set(self.warehouse.spark, STREAM_SETTINGS):
+            return self.writer.trigger(**trigger).start()
+
 
 def append_to(
     warehouse: Warehouse, name: str, stream: DataFrame, partition_by: Sequence[str] = ()
@@ -51,7 +67,7 @@ def append_to(
     """Append every row, creating the table if it is missing."""
     writer = _writer(warehouse, name, stream).format(warehouse.file_format)
     writer = writer.option("path", warehouse.path(name)).partitionBy(*partition_by)
-    return StreamJob(name, writer, lambda: warehouse.read_or_empty(name, stream.schema))
+    return StreamJob(warehouse, name, writer, lambda: warehouse.read_or_empty(name, stream.schema))
 
 
 def append_unseen_to(warehouse: Warehouse, name: str, stream: DataFrame, period: str) -> StreamJob:
@@ -72,7 +88,7 @@ def append_unseen_to(warehouse: Warehouse, name: str, stream: DataFrame, period:
         warehouse.append(name, unseen, partition_by=[period])
 
     writer = _writer(warehouse, name, stream).foreachBatch(append_batch)
-    return StreamJob(name, writer, lambda: warehouse.read_or_empty(name, stream.schema))
+    return StreamJob(warehouse, name, writer, lambda: warehouse.read_or_empty(name, stream.schema))
 
 
 def upsert_into(
@@ -93,7 +109,7 @@ def upsert_into(
         .outputMode("update")
         .foreachBatch(lambda changes, batch_id: table.upsert(finish(changes), batch_id))
     )
-    return StreamJob(name, writer, table.read)
+    return StreamJob(warehouse, name, writer, table.read)
 
 
 def _writer(warehouse: Warehouse, name: str, stream: DataFrame) -> DataStreamWriter:
