@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tests.support import NOW, frame, reading
 from wardlens.operators import monitoring
 from wardlens.operators.joins import lookup
+from wardlens.operators.measures import kpis
 from wardlens.plans.catalog import JOBS
+from wardlens.plans.refresh import BY_YEAR
 from wardlens.plans.tables import RECIPES, Tables
+from wardlens.sources.warehouse import Warehouse
 
 # Make small tables behave like large ones: nothing is broadcast and skew is noticed early.
 AS_IF_LARGE = {
@@ -82,3 +85,10 @@ def test_snapshot_reads_only_the_days_it_covers(spark, plan, warehouse):
     text = plan(monitoring.active_alerts(warehouse.read("history"), NOW))
     assert re.search(r"PartitionFilters: \[[^\]]*reading_date#\d+ >= 2026-04-01", text)
     assert "GreaterThan(reading_time" in text
+
+
+def test_measures_of_one_year_read_only_that_year(spark, plan, small_tables, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), partitions=BY_YEAR)
+    JOBS["silver_encounters"](spark, small_tables, warehouse)
+    visits = kpis(Tables(spark, warehouse), ["ed_visits"], where={"encounter_year": 2025})
+    assert re.search(r"PartitionFilters: \[[^\]]*encounter_year#\d+ = 2025", plan(visits))

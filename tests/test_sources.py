@@ -113,6 +113,16 @@ def test_catalog_tables_are_replaced_and_readable_by_full_name(spark, tmp_path,
     assert column(warehouse.read("beds"), "n") == [3]
 
 
+@pytest.mark.parametrize("database", [None, "by_year"])
+def test_overwriting_leaves_no_old_partition(spark, settings, tmp_path, database):
+    settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    warehouse = Warehouse(spark, str(tmp_path), database, partitions={"visits": ["year"]})
+    for years in ([2024, 2025], [2025, None], [None], []):
+        rows = from_rows(spark, [(year, "visit") for year in years], "year int, kind string")
+        assert_same_rows(warehouse.write("visits", rows), rows)
+        assert_same_rows(warehouse.read("visits").select("year", "kind"), rows)
+
+
 def test_keyed_table_survives_replays_compaction_and_half_written_versions(spark, warehouse):
     def rows(**values):
         pairs = [(None if key == "null" else key, value) for key, value in values.items()]

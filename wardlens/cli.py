@@ -52,7 +52,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    target = Warehouse(spark, args.warehouse, args.database)
+    partitions = refresh.BY_YEAR if args.by_year else {}
+    target = Warehouse(spark, args.warehouse, args.database, partitions=partitions)
     return refresh.nightly_refresh(spark, args.raw_dir, target)
 
 
@@ -137,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.set_defaults(action=_ingest)
 
     nightly = commands.add_parser("refresh", parents=[load], help="rebuild bronze, silver and gold")
+    nightly.add_argument("--by-year", action="store_true", help="partition the large fact tables")
     nightly.set_defaults(action=_refresh)
 
     run = commands.add_parser("run", parents=[result], help="run a named job")

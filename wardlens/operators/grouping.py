@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import first_match
+from wardlens.functions.columns import first_match, named
 from wardlens.operators.joins import lookup, side_by_side
 
 OVERALL = "overall"
@@ -40,6 +40,18 @@ def breakdowns(
     )
 
 
+def summary_rows(
+    df: DataFrame, label: str, rows: Mapping[str, Mapping[str, Column]], by: Sequence[str] = ()
+) -> DataFrame:
+    """Several result rows per group from one pass, given as ``{label value: {name: aggregate}}``.
+
+    Only the finished aggregates are unpivoted, never the input.
+    """
+    structs = [F.struct(F.lit(value).alias(label), *named(row)) for value, row in rows.items()]
+    summaries = df.groupBy(*by).agg(F.array(*structs).alias("_rows"))
+    return summaries.select(*by, F.inline_outer("_rows"))
+
+
 def value_counts(df: DataFrame, *columns: str) -> DataFrame:
     """``row_count`` and ``share`` of all rows for each ``category`` of each ``column_name``."""
     as_text = df.select(*(F.col(name).cast("string") for name in columns))

@@ -22,7 +22,7 @@ from wardlens.functions.exact import (
     rounded_mean,
     sample_variance,
 )
-from wardlens.operators.grouping import OVERALL, breakdowns
+from wardlens.operators.grouping import OVERALL, breakdowns, summary_rows
 from wardlens.operators.joins import lookup
 from wardlens.operators.trailing import BUSY_ROWS, trailing_sums
 
@@ -254,19 +254,17 @@ def watchlist_heart_rate(
 
 def department_vital_stats(readings: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation and range of each vital sign per department."""
-    signs = [
-        F.struct(
-            F.lit(sign).alias("vital_sign"),
-            F.count(sign).alias("value_count"),
-            F.avg(sign).alias("mean_value"),
-            F.stddev_samp(sign).alias("stddev_value"),
-            F.min(sign).cast("double").alias("min_value"),
-            F.max(sign).cast("double").alias("max_value"),
-        )
+    statistics = {
+        sign: {
+            "value_count": F.count(sign),
+            "mean_value": F.avg(sign),
+            "stddev_value": F.stddev_samp(sign),
+            "min_value": F.min(sign).cast("double"),
+            "max_value": F.max(sign).cast("double"),
+        }
         for sign in VITAL_SIGNS
-    ]
-    per_department = readings.groupBy("department").agg(F.array(*signs).alias("signs"))
-    return per_department.select("department", F.inline("signs"))
+    }
+    return summary_rows(readings, "vital_sign", statistics, by=["department"])
 
 
 def rolling_vitals(

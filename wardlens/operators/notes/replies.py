@@ -13,6 +13,7 @@ from wardlens.functions.dates import month_label
 from wardlens.functions.exact import rate
 from wardlens.functions.strict_json import with_json
 from wardlens.functions.text import restore_line_breaks, strip, words
+from wardlens.operators.grouping import summary_rows
 from wardlens.operators.joins import lookup
 from wardlens.operators.notes.vocabulary import CONFIDENCE_LEVELS
 from wardlens.operators.ordering import top
@@ -118,24 +119,20 @@ def code_agreement(insights: DataFrame, notes: DataFrame, encounters: DataFrame)
             details = F.filter(details, lambda detail: F.lower(detail["confidence"]) == level)
         return F.array_distinct(F.array_compact(details["code"]))
 
-    def agreement(level: str) -> Column:
+    def agreement(level: str) -> dict[str, Column]:
         suggested = or_zero(F.sum(F.size(level)))
         matched = F.count_if(F.array_contains(level, F.col("recorded")))
-        return F.struct(
-            F.lit(level).alias("confidence"),
-            F.count("*").alias("coded_notes"),
-            suggested.alias("suggested"),
-            matched.alias("matched"),
-            rate(matched, suggested).alias("code_precision"),
-            rate(matched, F.count("*")).alias("code_recall"),
-        )
+        return {
+            "coded_notes": F.count("*"),
+            "suggested": suggested,
+            "matched": matched,
+            "code_precision": rate(matched, suggested),
+            "code_recall": rate(matched, F.count("*")),
+        }
 
     levels = (*CONFIDENCE_LEVELS, "all")
-    return (
-        coded.withColumns({level: codes_at(level) for level in levels})
-        .agg(F.array(*map(agreement, levels)).alias("levels"))
-        .select(F.inline("levels"))
-    )
+    with_codes = coded.withColumns({level: codes_at(level) for level in levels})
+    return summary_rows(with_codes, "confidence", {level: agreement(level) for level in levels})
 
 
 def entity_grounding(insights: DataFrame, notes: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import first_match, or_zero
 from wardlens.functions.exact import percent
+from wardlens.operators.grouping import summary_rows
 from wardlens.operators.joins import lookup, stack
 from wardlens.session import run_concurrently, stage_table
 from wardlens.sources.literals import from_rows
@@ -47,18 +48,12 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: the table's rows, the column's nulls and, for text, its total characters."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            (or_zero(F.sum(F.length(name))) if kind == "string" else F.lit(None))
-            .cast("long")
-            .alias("total_chars"),
-        )
-        for name, kind in df.dtypes
-    ]
-    return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+    def profile(name: str, kind: str) -> dict[str, Column]:
+        chars = or_zero(F.sum(F.length(name))) if kind == "string" else F.lit(None).cast("long")
+        return {"row_count": F.count("*"), "null_count": _nulls(name), "total_chars": chars}
+
+    return summary_rows(df, "column_name", {name: profile(name, kind) for name, kind in df.dtypes})
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -137,23 +132,25 @@ def range_violations(
     df: DataFrame, ranges: Mapping[str, tuple[float, float]] = CHARTED_RANGES
 ) -> DataFrame:
     """Per column: how many values are null, below and above its range, whose ends are allowed."""
-    findings = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.count_if(F.col(name) < low).alias("below_count"),
-            F.count_if(F.col(name) > high).alias("above_count"),
-        )
+    findings = {
+        name: {
+            "row_count": F.count("*"),
+            "null_count": _nulls(name),
+            "below_count": F.count_if(F.col(name) < low),
+            "above_count": F.count_if(F.col(name) > high),
+        }
         for name, (low, high) in ranges.items()
-    ]
-    return df.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    }
+    return summary_rows(df, "column_name", findings)
+
+
+def _nulls(name: str) -> Column:
+    return F.count("*") - F.count(name)
 
 
 def _null_counts(df: DataFrame) -> DataFrame:
     """One row from one scan: ``row_count`` and the map ``nulls`` from column to null count."""
-    counts = [F.count_if(F.isnull(name)) for name in df.columns]
     return df.agg(
         F.count("*").alias("row_count"),
-        F.map_from_arrays(F.lit(df.columns), F.array(*counts)).alias("nulls"),
+        F.map_from_arrays(F.lit(df.columns), F.array(*map(_nulls, df.columns))).alias("nulls"),
     )

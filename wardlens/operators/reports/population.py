@@ -9,22 +9,21 @@ from wardlens.functions import clinical
 from wardlens.functions.clinical import EMERGENCY, MAJOR_DISEASES, is_type
 from wardlens.functions.columns import or_zero
 from wardlens.functions.exact import percent
-from wardlens.operators.grouping import shares
+from wardlens.operators.grouping import shares, summary_rows
 from wardlens.operators.joins import lookup
 from wardlens.operators.ordering import top
 
 
 def condition_prevalence(population: DataFrame) -> DataFrame:
     """The patients with each major chronic disease, and their percent of all patients."""
-    diseases = [
-        F.struct(
-            F.lit(name).alias("condition_name"),
-            F.count_if(flag).alias("patient_count"),
-            or_zero(percent(F.count_if(flag), F.count("*"))).alias("prevalence_pct"),
-        )
+    diseases = {
+        name: {
+            "patient_count": F.count_if(flag),
+            "prevalence_pct": or_zero(percent(F.count_if(flag), F.count("*"))),
+        }
         for flag, name in MAJOR_DISEASES.items()
-    ]
-    return population.agg(F.array(*diseases).alias("diseases")).select(F.inline("diseases"))
+    }
+    return summary_rows(population, "condition_name", diseases)
 
 
 def common_conditions(chronic_conditions: DataFrame) -> DataFrame:

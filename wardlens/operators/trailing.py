@@ -46,43 +46,49 @@ def trailing_sums(
     width, lag = length // slices, 0 if include_now else 1
     at, start = F.col("_at"), F.col("_slice")
 
-    def per_instant(part: DataFrame) -> DataFrame:
-        totals = part.groupBy(key, time, *details).agg(*named(amounts))
-        return totals.withColumn("_at", F.unix_micros(time))
+    def timed(part: DataFrame) -> DataFrame:
+        return part.withColumn("_at", F.unix_micros(time))
 
-    def over_spans(instants: DataFrame, *partition: str) -> DataFrame:
+    def over_spans(part: DataFrame, sums: Mapping[str, Column], *partition: str) -> DataFrame:
         in_order = Window.partitionBy(*partition).orderBy(at)
         to_end = in_order.rangeBetween(Window.unboundedPreceding, -lag)
         to_start = in_order.rangeBetween(Window.unboundedPreceding, -lag - length)
-        sums = {name: _difference(name, to_end, to_start) for name in amounts}
-        return instants.select(key, time, *details, *named(sums))
+        return part.withColumns({name: _difference(sums[name], to_end, to_start) for name in sums})
+
+    def in_one_task(part: DataFrame) -> DataFrame:
+        instant = F.struct(at, *details)
+        previous = F.lag(instant).over(Window.partitionBy(key).orderBy(at, *details))
+        marked = timed(part.repartition(key)).withColumn("_is_first", ~instant.eqNullSafe(previous))
+        return over_spans(marked, amounts, key).where("_is_first")
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        part = timed(part).withColumn("_slice", at - F.pmod(at, F.lit(width)))
+        totals = {name: F.sum(name) for name in amounts}
+        by_slice = Window.partitionBy(key).orderBy(start)
+        before = by_slice.rangeBetween(Window.unboundedPreceding, -1)
+        a_span_before = by_slice.rangeBetween(Window.unboundedPreceding, -length)
+        in_between = (
+            part.groupBy(key, start)
+            .agg(*named(amounts))
+            .withColumns({n: _difference(totals[n], before, a_span_before) for n in totals})
+            .withColumn("_at", start - lag)
+        )
+        instants = part.groupBy(key, time, *details, at, start).agg(*named(amounts))
+        phased = stack([instants, in_between]).withColumn("_phase", F.pmod(start, F.lit(length)))
+        return over_spans(phased, totals, "_phase", key).dropna(subset=time)
 
     rows = rows.dropna(subset=[key, time])
     is_busy = _busy_keys(rows, key, busy_rows)
-    ordinary = rows if is_busy is None else rows.where(~is_busy)
-    result = over_spans(per_instant(ordinary.repartition(key)), key)
     if is_busy is None:
-        return result
-
-    busy = rows.where(is_busy)
-    slice_of_row = F.unix_micros(time) - F.pmod(F.unix_micros(time), F.lit(width))
-    by_slice = Window.partitionBy(key).orderBy(start)
-    before = by_slice.rangeBetween(Window.unboundedPreceding, -1)
-    a_span_before = by_slice.rangeBetween(Window.unboundedPreceding, -length)
-    in_between = (
-        busy.groupBy(key, slice_of_row.alias("_slice"))
-        .agg(*named(amounts))
-        .withColumns({name: _difference(name, before, a_span_before) for name in amounts})
-        .withColumn("_at", start - lag)
-    )
-    sliced = stack([per_instant(busy).withColumn("_slice", slice_of_row), in_between])
-    spread = over_spans(sliced.withColumn("_phase", F.pmod(start, F.lit(length))), "_phase", key)
-    return result.unionByName(spread.dropna(subset=time))
-
-
-def _difference(amount: str, longer: WindowSpec, shorter: WindowSpec) -> Column:
+        parts = [in_one_task(rows)]
+    else:
+        parts = [in_one_task(rows.where(~is_busy)), in_slices(rows.where(is_busy))]
+    return stack(part.select(key, time, *details, *amounts) for part in parts)
+
+
+def _difference(total: Column, longer: WindowSpec, shorter: WindowSpec) -> Column:
     """A sliding frame would add up all of its rows anew at every step; these add each row once."""
-    return or_zero(F.sum(amount).over(longer)) - or_zero(F.sum(amount).over(shorter))
+    return or_zero(total.over(longer)) - or_zero(total.over(shorter))
 
 
 def _busy_keys(rows: DataFrame, key: str, busy_rows: int) -> Column | None:

@@ -37,6 +37,12 @@ STEPS = (
     ("gold_patient_360", "gold_facility_summary", "gold_chronic_conditions"),
 )
 
+# Partitions for a warehouse with a long history: the large fact tables then take longer to write,
+# and a report on one year does not read the others.
+BY_YEAR = dict.fromkeys(
+    ("silver_encounters", "gold_encounter_summary", "gold_financial"), ("encounter_year",)
+)
+
 
 class RefreshFailed(RuntimeError):
     """A table could not be built; ``table`` names it."""

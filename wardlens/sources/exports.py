@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from wardlens.functions.dates import strict_date
 from wardlens.operators.ordering import running_totals
+from wardlens.sources import files
 
 LARGE_FILE_BYTES = 512 * 1024 * 1024
 
@@ -49,8 +50,7 @@ def read_csv(
 
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
     lines = spark.read.text(path, lineSep=line_end)
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    is_large = not sizes.where(F.col("length") > large_file_bytes).isEmpty()
+    is_large = _has_file_above(spark, path, large_file_bytes)
     if is_large and not lines.where(_has_unpaired_quote()).isEmpty():
         fields = F.from_csv("value", as_text.toDDL(), {"escape": _DIALECT["escape"]})
         text = _records(lines, header_line, line_end).select(F.inline(F.array(fields)))
@@ -77,6 +77,13 @@ def _header(spark: SparkSession, path: str) -> tuple[str, str] | None:
     return first.value.removesuffix("\r"), "\r\n" if first.value.endswith("\r") else "\n"
 
 
+def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
+    if files.size_in_bytes(spark, path) <= size:
+        return False
+    parts = spark.read.format("binaryFile").load(path)
+    return not parts.select("length").where(F.col("length") > size).isEmpty()
+
+
 def _has_unpaired_quote() -> Column:
     return F.regexp_count("value", F.lit('"')) % 2 == 1
 

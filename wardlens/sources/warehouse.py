@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,13 +21,15 @@ class Warehouse:
     """Tables kept as ``<root>/<name>.<file_format>``, each a file or a folder of files.
 
     A table written here can be read back with ``spark.table``: as ``<database>.<name>`` from the
-    catalog if a database is given, and otherwise as a view of the current session.
+    catalog if a database is given, and otherwise as a view of the current session. ``partitions``
+    gives the columns by which to partition the tables that it names.
     """
 
     spark: SparkSession
     root: str
     database: str | None = None
     file_format: str = "parquet"
+    partitions: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, location: Location) -> Warehouse:
@@ -70,14 +72,22 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table, make it readable by name and return what was stored."""
-        writer = df.write.format(self.file_format).mode("overwrite")
+        partition_by = self.partitions.get(name, ())
+        writer = df.write.format(self.file_format).mode("overwrite").partitionBy(*partition_by)
+        # In dynamic mode, partitions that the new rows do not touch would survive.
+        writer = writer.option("partitionOverwriteMode", "static")
         if self.database:
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
             writer.saveAsTable(f"{self.database}.{name}", path=self.path(name))
-            return self.spark.table(f"{self.database}.{name}")
-        writer.save(self.path(name))
+        else:
+            writer.save(self.path(name))
+        if partition_by and not files.matching_paths(self.spark, f"{self.path(name)}/*=*"):
+            # Without rows there is no partition, and so no file to tell readers the columns.
+            return replace(self, partitions={}).write(name, df.limit(0))
+
         stored = self.read(name, df.schema)
-        stored.createOrReplaceTempView(name)
+        if not self.database:
+            stored.createOrReplaceTempView(name)
         return stored
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
