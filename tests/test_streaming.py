@@ -22,6 +22,7 @@ from tests.support import (
     read_rows,
     reading,
     records,
+    write_tables,
 )
 from wardlens.operators import monitoring
 from wardlens.operators.risk import model
@@ -92,6 +93,21 @@ def test_restarts_and_late_rows_change_nothing(restarted, rough_tables, name):
     assert_same_rows(restarted(getattr(streams, name)), wanted)
 
 
+def test_files_left_by_a_killed_append_do_not_double_readings(spark, tmp_path, warehouse):
+    feed = Feed(tmp_path / "feed", "monitor_readings")
+    feed.deliver([reading(0)])
+    streams.stream_dedup_vitals(spark, feed.folder, warehouse)
+
+    # Put the output back where a finished task leaves it until its job commits.
+    (hour,) = Path(warehouse.path("monitor_readings_unique")).rglob("epoch_hour=*")
+    finished_task = hour.parent / "_temporary" / "0" / "task_202601010000000000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    hour.rename(finished_task / hour.name)
+    forget_last_commit(warehouse)
+
+    assert streams.stream_dedup_vitals(spark, feed.folder, warehouse).count() == 1
+
+
 def test_landed_and_quarantined_messages_add_up(spark, restarted, rough_tables):
     landed = restarted(streams.stream_land_vitals, "monitor_messages")
     rejected = ingest.quarantined_messages(spark.table("monitor_history"))
@@ -197,6 +213,11 @@ def test_rescoring_ends_at_the_batch_scores(spark, rough_tables, tmp_path, wareh
     assert_same_rows(live, batch.select(*live.columns))
 
 
+@pytest.mark.parametrize("vitals", [[], [{"encounter_id": "unknown"}]])
+def test_rescoring_without_any_stay(spark, tmp_path, vitals):
+    assert streams.stream_risk_rescoring(spark, write_tables(tmp_path, vitals=vitals)).isEmpty()
+
+
 def message(**fields):
     payload = {"patient_id": "M1", "timestamp": "2026-04-01T02:00:00Z", **fields}
     return {"received_at": NOW, "body": json.dumps(payload)}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import first_match, named
-from wardlens.operators.joins import lookup, side_by_side
+from wardlens.operators.joins import lookup, side_by_side, stack
 
 OVERALL = "overall"
 
@@ -52,11 +52,17 @@ def summary_rows(
     return summaries.select(*by, F.inline_outer("_rows"))
 
 
-def value_counts(df: DataFrame, *columns: str) -> DataFrame:
-    """``row_count`` and ``share`` of all rows for each ``category`` of each ``column_name``."""
-    as_text = df.select(*(F.col(name).cast("string") for name in columns))
-    values = as_text.unpivot([], list(columns), "column_name", "category")
-    return shares(values, "category", within=["column_name"])
+def value_counts(*tables: DataFrame) -> DataFrame:
+    """``row_count`` and ``share`` of its table for each ``category`` of each ``column_name``.
+
+    All columns of the tables are counted, and no two may have the same name.
+    """
+
+    def values(table: DataFrame) -> DataFrame:
+        as_text = table.select(*(F.col(name).cast("string") for name in table.columns))
+        return as_text.unpivot([], table.columns, "column_name", "category")
+
+    return shares(stack(map(values, tables)), "category", within=["column_name"])
 
 
 def shares(

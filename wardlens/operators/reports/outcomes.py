@@ -97,14 +97,10 @@ def facility_scorecard(
         .agg(measure("denial_rate"))
     )
 
-    all_facilities = Window.partitionBy()
-    network_rate = F.try_divide(
-        F.sum("total_readmissions").over(all_facilities),
-        F.sum("index_admissions").over(all_facilities),
-    )
+    facilities = materialize(side_by_side([volume, returns, denials], [facility]))
+    network = facilities.agg(F.try_divide(F.sum("total_readmissions"), F.sum("index_admissions")))
     return (
-        side_by_side([volume, returns, denials], [facility])
-        .withColumn("gap_to_network", F.col("readmission_rate") - network_rate)
+        facilities.withColumn("gap_to_network", F.col("readmission_rate") - network.scalar())
         .withColumn("above_benchmark", is_true(F.col("readmission_rate") > benchmark))
         .drop("total_readmissions")
     )

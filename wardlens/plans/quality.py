@@ -111,7 +111,7 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how rows spread over the values of the main categorical columns."""
     tables = Tables(spark, data_dir)
-    return stack(value_counts(tables[name], *names) for name, names in CATEGORY_COLUMNS.items())
+    return value_counts(*(tables[name].select(*names) for name, names in CATEGORY_COLUMNS.items()))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

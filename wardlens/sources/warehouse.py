@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -91,8 +92,13 @@ class Warehouse:
         return stored
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to a table, creating it if it is missing."""
-        df.write.save(self.path(name), self.file_format, "append", list(partition_by))
+        """Add rows to a table, creating it if it is missing.
+
+        They go to a new partition with an ``append_id`` of its own. Spark's append mode shares one
+        staging folder between writes, and so also commits the files of one that was killed.
+        """
+        folder = f"{self.path(name)}/append_id={uuid.uuid4()}"
+        df.write.save(folder, self.file_format, partitionBy=list(partition_by))
 
 
 Location = Warehouse | str | None
