@@ -1,6 +1,7 @@
 """CSV exports, stored tables and the shared folder."""
 
 import csv
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -123,6 +124,13 @@ def test_overwriting_leaves_no_old_partition(spark, settings, tmp_path, database
         assert_same_rows(warehouse.read("visits").select("year", "kind"), rows)
 
 
+def test_catalog_table_in_a_warehouse_with_a_relative_path(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path), "relative")
+    warehouse.write("numbers", spark.range(3))
+    assert spark.table("relative.numbers").count() == 3
+    assert (tmp_path / "numbers.parquet").is_dir()
+
+
 def test_keyed_table_survives_replays_compaction_and_half_written_versions(spark, warehouse):
     def rows(**values):
         pairs = [(None if key == "null" else key, value) for key, value in values.items()]

@@ -2,8 +2,11 @@
 
 import json
 import random
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,6 +27,7 @@ from tests.support import (
     records,
     write_tables,
 )
+from wardlens import cli
 from wardlens.operators import monitoring
 from wardlens.operators.risk import model
 from wardlens.plans import monitoring as snapshots
@@ -93,6 +97,11 @@ def test_restarts_and_late_rows_change_nothing(restarted, rough_tables, name):
     assert_same_rows(restarted(getattr(streams, name)), wanted)
 
 
+def test_copies_within_the_lateness_are_recognized_from_state(restarted, rough_tables):
+    unique = restarted(partial(streams.stream_dedup_vitals, lateness=timedelta(days=2)))
+    assert_same_rows(unique, expected(rough_tables, "stream_dedup_vitals"))
+
+
 def test_files_left_by_a_killed_append_do_not_double_readings(spark, tmp_path, warehouse):
     feed = Feed(tmp_path / "feed", "monitor_readings")
     feed.deliver([reading(0)])
@@ -133,8 +142,8 @@ def test_census_of_a_huge_department_is_close(spark, tmp_path):
 def test_percentile_estimates_are_within_one_percent_of_their_rank(restarted, rough_tables):
     groups = defaultdict(list)
     for row in read_rows(rough_tables, "monitor_readings"):
-        if time := row["reading_time"]:
-            start = time.replace(minute=time.minute // 10 * 10, second=0, microsecond=0)
+        if taken := row["reading_time"]:
+            start = taken.replace(minute=taken.minute // 10 * 10, second=0, microsecond=0)
             groups[start, row["facility_name"]].append(row)
 
     estimates = records(restarted(streams.stream_vital_percentiles))
@@ -280,3 +289,29 @@ def test_live_tables_follow_the_message_feed(spark, tmp_path, warehouse):
     live = streams.live_tables(spark, warehouse.root)
     assert only(live["live_latest_vitals"])["sirs_alert"]
     assert [row["sirs_alerts"] for row in records(live["live_department_census"])] == [1] * 10
+
+
+def test_command_line_keeps_watching_until_a_stream_ends(spark, tmp_path, warehouse, capsys):
+    def wait_for(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.5)
+
+    def patient_is_shown():
+        cli.main(["live", warehouse.root, "SELECT patient_id FROM live_latest_vitals"])
+        return "M1" in capsys.readouterr().out
+
+    feed = Feed(tmp_path / "feed", "monitor_messages")
+    with ThreadPoolExecutor(1) as pool:
+        command = ["watch", feed.folder, warehouse.root, "--every=1 second", "--lateness=2 days"]
+        watching = pool.submit(cli.main, command)
+        try:
+            wait_for(lambda: len(spark.streams.active) == 9)
+            feed.deliver([message()])
+            wait_for(patient_is_shown)
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+        watching.result()
+    assert not spark.streams.active

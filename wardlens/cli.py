@@ -8,10 +8,12 @@ import json
 import logging
 import pkgutil
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from types import UnionType
 from typing import get_args
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.measures import DASHBOARD_MEASURES, MEASURES, kpis
@@ -81,8 +83,17 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    streams.start_monitoring(spark, args.data_dir, args.warehouse, args.every, args.lateness_hours)
-    spark.streams.awaitAnyTermination()
+    """Run until interrupted, or until one of the streams ends or fails."""
+    queries = streams.start_monitoring(
+        spark, args.data_dir, args.warehouse, args.every, args.lateness
+    )
+    try:
+        with suppress(KeyboardInterrupt):
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,6 +108,7 @@ def _option(spark: SparkSession, text: str, kind: object) -> object:
         str: str,
         date: date.fromisoformat,
         datetime: datetime.fromisoformat,
+        timedelta: _duration,
         DataFrame: spark.read.parquet,
         Model: pkgutil.resolve_name,
         CallLimits: lambda text: CallLimits(**json.loads(text)),
@@ -107,6 +119,10 @@ def _option(spark: SparkSession, text: str, kind: object) -> object:
     return read(text)
 
 
+def _duration(text: str) -> timedelta:
+    return pd.Timedelta(text).to_pytimedelta()
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -168,9 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("warehouse")
     watch.add_argument("--every", default="30 seconds")
     watch.add_argument(
-        "--lateness-hours",
-        type=lambda hours: timedelta(hours=float(hours)),
-        help="how long windows wait for readings; by default for ever",
+        "--lateness", type=_duration, help='how long windows wait, such as "2 days"; else for ever'
     )
     watch.set_defaults(action=_watch)
 

@@ -63,6 +63,11 @@ def microseconds(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """A duration as Spark's windows and watermarks take it."""
+    return f"{microseconds(span)} microseconds"
+
+
 def _matching(text: ColumnOrName, pattern: str) -> Column:
     """Spark's casts accept many loose spellings, so the shape is checked before casting."""
     text = as_column(text)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import VITAL_SIGNS, sirs_alert, sirs_criteria_met
 from wardlens.functions.columns import named
-from wardlens.functions.dates import microseconds
+from wardlens.functions.dates import interval_text, microseconds
 from wardlens.functions.exact import (
     DEGREE_UNITS,
     in_units,
@@ -70,8 +70,8 @@ def per_window(
 
     Windows overlap if they start more often (``every``) than they are long.
     """
-    intervals = [f"{microseconds(span)} microseconds" for span in (length, every or length)]
-    grouped = readings.groupBy(F.window("reading_time", *intervals), *keys).agg(*figures)
+    window = F.window("reading_time", interval_text(length), interval_text(every or length))
+    grouped = readings.groupBy(window, *keys).agg(*figures)
     return grouped.select(F.col("window.start").alias("window_start"), "*").drop("window")
 
 

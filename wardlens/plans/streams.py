@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,13 @@ def stream_quarantine(spark: SparkSession, data_dir: str, warehouse: Location =
 
 
 def stream_dedup_vitals(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Location = None,
+    lateness: timedelta | None = None,
 ) -> DataFrame:
     """Store each bedside reading once, however often it was delivered."""
-    return _catch_up(ingest.deduplicate, spark, data_dir, warehouse)
+    return _catch_up(partial(ingest.deduplicate, lateness=lateness), spark, data_dir, warehouse)
 
 
 def stream_alert_feed(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:

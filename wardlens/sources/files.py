@@ -23,6 +23,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     file_system, location = _resolve(spark, path)

@@ -79,7 +79,9 @@ class Warehouse:
         writer = writer.option("partitionOverwriteMode", "static")
         if self.database:
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
-            writer.saveAsTable(f"{self.database}.{name}", path=self.path(name))
+            # The catalog would resolve a relative path against a folder of its own.
+            location = files.absolute(self.spark, self.path(name))
+            writer.saveAsTable(f"{self.database}.{name}", path=location)
         else:
             writer.save(self.path(name))
         if partition_by and not files.matching_paths(self.spark, f"{self.path(name)}/*=*"):

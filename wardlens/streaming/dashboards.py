@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import sirs_alert
-from wardlens.functions.dates import microseconds
 from wardlens.operators import monitoring
 from wardlens.operators.monitoring import BEDSIDE, FIVE_MINUTES, TEN_MINUTES, WARD, per_window
 from wardlens.sources.warehouse import Warehouse
+from wardlens.streaming.ingest import within_lateness
 from wardlens.streaming.sinks import StreamJob, append_to, upsert_into
 
 REFRESH = timedelta(seconds=30)
@@ -26,17 +26,6 @@ REFRESH = timedelta(seconds=30)
 _FACILITY_WINDOW = ("window_start", "facility_name")
 
 
-def within_lateness(readings: DataFrame, lateness: timedelta) -> DataFrame:
-    """Let windows leave a job's state once no reading within ``lateness`` can still change them.
-
-    Their rows stay in the table. Readings that are much later may no longer count. Nor do those
-    stamped more than ``lateness`` after their arrival, since a single clock that is years fast
-    would close the windows of all other monitors.
-    """
-    plausible = readings.where(F.col("reading_time") <= F.col("received_at") + lateness)
-    return plausible.withWatermark("reading_time", f"{microseconds(2 * lateness)} microseconds")
-
-
 def alert_feed(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each alerting reading to a feed."""
     return append_to(warehouse, "live_alert_feed", monitoring.alert_feed(readings))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,14 +99,36 @@ def quarantined_messages(history: DataFrame) -> DataFrame:
     return rejected.select("message_id", "received_at", F.col("outcome").alias("reason"), "body")
 
 
-def deduplicate(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
+def within_lateness(readings: DataFrame, lateness: timedelta) -> DataFrame:
+    """Let a job drop from its state what no reading within ``lateness`` can still change.
+
+    What it has stored stays. Readings that are much later may no longer count. Nor do those stamped
+    more than ``lateness`` after their arrival, since a single clock that is years fast would make
+    the readings of all other monitors late.
+    """
+    plausible = readings.where(F.col("reading_time") <= F.col("received_at") + lateness)
+    # One monitor can be this much ahead while another is this much behind.
+    return plausible.withWatermark("reading_time", dates.interval_text(2 * lateness))
+
+
+def deduplicate(
+    readings: DataFrame, warehouse: Warehouse, lateness: timedelta | None = None
+) -> StreamJob:
     """Store each reading of an at-least-once feed once.
 
     Deliveries are the same reading if they agree in everything but their arrival. Readings without
     a patient or a time are left out.
+
+    By default a batch is compared with the stored hours that it touches, which catches a copy
+    however late it is. Frequent small batches do better with a ``lateness``: recent readings are
+    then remembered in the stream's state and the table is never read.
     """
     name = "monitor_readings_unique"
+    timely = readings if lateness is None else within_lateness(readings, lateness)
     hour = F.floor(F.unix_seconds("reading_time") / 3600).alias("epoch_hour")
-    stream = readings.dropna(subset=["patient_id", "reading_time"]).select(*READING_COLUMNS, hour)
-    job = append_unseen_to(warehouse, name, stream, period="epoch_hour")
+    stream = timely.dropna(subset=["patient_id", "reading_time"]).select(*READING_COLUMNS, hour)
+    if lateness is None:
+        job = append_unseen_to(warehouse, name, stream, period="epoch_hour")
+    else:
+        job = append_to(warehouse, name, stream.dropDuplicates(), ["epoch_hour"])
     return job.presented(name, lambda table: table.drop("epoch_hour"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlens.session import materialize, unless_set
+from wardlens.session import is_local, materialize, unless_set
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.literals import from_rows
 from wardlens.sources.warehouse import Warehouse
@@ -57,7 +57,11 @@ class StreamJob:
         return replace(self, name=name, read=lambda: view(self.read()))
 
     def _start(self, **trigger) -> StreamingQuery:
-        with unless_set(self.warehouse.spark, STREAM_SETTINGS):
+        spark, settings = self.warehouse.spark, dict(STREAM_SETTINGS)
+        if is_local(spark):
+            # Partitions of state are never coalesced, and each commits files with every batch.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with unless_set(spark, settings):
             return self.writer.trigger(**trigger).start()
 
 
