@@ -187,6 +187,13 @@ def test_restart_repeats_only_failed_calls_and_feeds_the_insights(spark, tmp_pat
     assert [insights[name]["suggested_icd10_codes"] for name in ("N1", "N2")] == [[], ["Z"]]
 
 
+def test_first_run_needs_no_log_of_replies(spark, warehouse):
+    warehouse.write("bronze_clinical_notes", note(spark, "Slept well."))
+    assert jobs.note_model_enrichment(spark, warehouse.root, warehouse).count() == 3
+    assert only(jobs.note_insights(spark, warehouse.root, warehouse))["failed_tasks"] == []
+    assert column(jobs.parse_model_replies(spark, warehouse.root), "outcome") == ["parsed"] * 2
+
+
 def test_batches_stored_before_a_crash_are_not_asked_again(spark, tmp_path, warehouse):
     folder = write_tables(tmp_path, clinical_notes=[{"note_text": "text"}] * 20)
 

@@ -23,6 +23,7 @@ from wardlens.operators.risk import drift, features, metrics, model, split
 from wardlens.operators.risk.features import STAY
 from wardlens.operators.risk.model import SCORE
 from wardlens.plans import risk, streams
+from wardlens.plans.tables import Tables
 from wardlens.sources.literals import from_rows
 from wardlens.sources.warehouse import Warehouse
 
@@ -163,6 +164,11 @@ def test_model_ranks_unseen_stays_and_is_calibrated(trained, large_tables):
     assert all(row["predicted_readmission"] == (row["risk_tier"] == "High") for row in rows)
 
 
+def test_stored_scores_can_be_named_in_sql(spark, trained):
+    counted = Tables(spark, trained[0]).sql("SELECT count(*) n FROM gold_readmission_risk_scores")
+    assert only(counted) == {"n": trained[1].count()}
+
+
 def test_holdout_evaluation_matches_brute_force(trained):
     held_out = [row for row in records(trained[1]) if row["is_holdout"]]
     row = only(metrics.holdout_evaluation(trained[1]))

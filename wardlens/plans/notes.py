@@ -19,10 +19,11 @@ from wardlens.sources.warehouse import Location, Warehouse
 
 INSIGHTS = "gold_clinical_ai_insights"
 
-# The replies that these jobs obtain, which continue the input table note_replies.
+_LOG = "note_replies"
+# The replies that these jobs obtain, which continue that input table.
 NEW_REPLIES = "note_model_replies"
 _NEW_REPLIES_SCHEMA = (
-    StructType(list(INPUT_SCHEMAS["note_replies"]))
+    StructType(list(INPUT_SCHEMAS[_LOG]))
     .add("earlier_attempts", "long")
     .add("input_chars", "integer")
 )
@@ -41,7 +42,7 @@ def note_model_enrichment(
     calls that failed or were not stored. The result is the latest call for each note and task.
     """
     tables, target = Tables(spark, data_dir), Warehouse.at(spark, warehouse)
-    logged = _reply_log(tables, target)
+    logged = _reply_log(data_dir, target)
     first_free_id = logged.agg(or_zero(F.max("reply_id")) + 1).scalar()
     pending = requests.pending_requests(tables["silver_clinical_notes"], logged).withColumn(
         "reply_id", first_free_id + F.monotonically_increasing_id()
@@ -60,12 +61,13 @@ def note_insights(spark: SparkSession, data_dir: str, warehouse: Location = None
     """Store each note's summary, entities and codes from the latest of all logged replies."""
     tables, target = Tables(spark, data_dir), Warehouse.at(spark, warehouse)
     notes = spread(tables["silver_clinical_notes"], "note_id")
-    return target.write(INSIGHTS, replies.note_insights(notes, _reply_log(tables, target)))
+    return target.write(INSIGHTS, replies.note_insights(notes, _reply_log(data_dir, target)))
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the logged entities and codes replies, keeping the text of those that are unreadable."""
-    return replies.parse_replies(spread(Tables(spark, data_dir)["note_replies"], "reply_id"))
+    logged = _reply_log(data_dir, Warehouse.at(spark, data_dir))
+    return replies.parse_replies(spread(logged, "reply_id"))
 
 
 def code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +105,10 @@ def note_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.suggest_codes(*_notes_and_terms(spark, data_dir))
 
 
-def _reply_log(tables: Tables, target: Warehouse) -> DataFrame:
-    return stack([tables["note_replies"], target.read_or_empty(NEW_REPLIES, _NEW_REPLIES_SCHEMA)])
+def _reply_log(data_dir: str, target: Warehouse) -> DataFrame:
+    """All replies so far; before the first call to a model there is neither table."""
+    logged = Warehouse.at(target.spark, data_dir).read_or_empty(_LOG, INPUT_SCHEMAS[_LOG])
+    return stack([logged, target.read_or_empty(NEW_REPLIES, _NEW_REPLIES_SCHEMA)])
 
 
 def _notes_and_terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

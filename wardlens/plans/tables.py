@@ -103,9 +103,13 @@ class Tables(Mapping[str, DataFrame]):
         return len(TABLE_NAMES)
 
     def sql(self, text: str) -> DataFrame:
-        """Run SQL text, after making each table that it mentions a view of the session."""
-        for name in set(re.findall(r"\w+", text.lower())).intersection(TABLE_NAMES):
-            self[name].createOrReplaceTempView(name)
+        """Run SQL text, after making each table that it mentions a view of the session.
+
+        Any other table that the folder holds, such as the risk scores, can be named too.
+        """
+        for name in set(re.findall(r"\w+", text.lower())) & {*self, *self._folder.names()}:
+            table = self[name] if name in TABLE_NAMES else self._folder.read(name)
+            table.createOrReplaceTempView(name)
         return self._folder.spark.sql(text)
 
     def _open(self, name: str) -> DataFrame:

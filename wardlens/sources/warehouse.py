@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,6 +48,11 @@ class Warehouse:
         """Whether a table is stored here."""
         return files.exists(self.spark, self.path(name))
 
+    def names(self) -> set[str]:
+        """The names of all tables that are stored here."""
+        paths = files.matching_paths(self.spark, self.path("*"))
+        return {PurePosixPath(path).stem for path in paths}
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A stored table. Input tables are read with their declared schema."""
         schema = schema or INPUT_SCHEMAS.get(name)
