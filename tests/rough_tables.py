@@ -1,7 +1,8 @@
 """A deliberately damaged copy of the input tables; all of the damage is made up for the tests.
 
 One patient, encounter, monitor, note and assistant each get a third of their tables' rows. Any
-column that may be null loses values, stays overlap or run backwards, and rows are sent twice.
+column that may be null loses values or gets strange ones, stays overlap or run backwards, and rows
+are sent twice.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
-from tests.support import read_rows, write_tables
+from tests.support import read_rows, reading, write_tables
 from wardlens.sources.schemas import INPUT_SCHEMAS
 
 NEVER_NULL = {
@@ -21,6 +22,10 @@ NEVER_NULL = {
     "eval_cases": {"case_id", "evaluation_id", "agent_name", "run_at", "question"},
 }
 MAY_REPEAT = ("conditions", "medications", "vitals", "monitor_readings")
+STRANGE_VALUES = {
+    str: ("", " ", "None", "😀", "\uffef", "a\r\nb", '"', "\\", "a=b/c"),
+    int: (0, -1, 99_999),
+}
 
 
 def write_rough_copy(source: str, folder: Path, seed: int = 7) -> str:
@@ -37,7 +42,13 @@ def write_rough_copy(source: str, folder: Path, seed: int = 7) -> str:
         columns = INPUT_SCHEMAS[name].names
         nullable = [c for c in columns if c not in NEVER_NULL.get(name, columns[:1])]
         for row in rows:
+            odd_one = chance.choice(nullable)
+            if chance.random() < 0.1 and type(row[odd_one]) in STRANGE_VALUES:
+                row[odd_one] = chance.choice(STRANGE_VALUES[type(row[odd_one])])
             row.update({column: None for column in nullable if chance.random() < 0.06})
+        if name == "monitor_readings":
+            # The damage breaks up most runs of alerts, so one monitor is added after it.
+            rows += [reading(-at, alerting=True) for at in range(0, 1200, 40)]
         if name in MAY_REPEAT:
             rows += chance.choices(rows, k=len(rows) // 10)
         chance.shuffle(rows)

@@ -249,7 +249,8 @@ def test_selection_stops_at_the_budget_and_stores_its_outcome(spark, rough_table
 
 def test_model_trained_on_one_label_scores_that_label(spark, tmp_path, warehouse):
     stays = [stay(f"E{n}", 0, 1, patient_id=f"P{n}") for n in range(10)]
-    folder = write_tables(tmp_path, encounters=stays)
+    unassessed = [{"patient_id": "P1", "risk_score": float("nan")}]
+    folder = write_tables(tmp_path, encounters=stays, patients=unassessed)
     assert column(risk.readmission_risk_scores(spark, folder, warehouse), SCORE) == [0.0] * 10
     assert set(risk.stored_model(spark, folder, warehouse).importances().values()) == {0.0}
 

@@ -180,7 +180,7 @@ def _demographics(patients: DataFrame) -> DataFrame:
         "patient_id",
         "age",
         F.col("gender").isin("Male", "M").alias("is_male"),
-        "risk_score",
+        F.nanvl("risk_score", F.lit(None)).alias("risk_score"),
         (insurance == "Medicare").alias("is_medicare"),
         (insurance == "Medicaid").alias("is_medicaid"),
         (insurance == "Self-Pay").alias("is_self_pay"),
