@@ -62,6 +62,7 @@ def test_only_answers_without_a_verdict_are_judged_and_only_once(spark, tmp_path
     folder = write_tables(tmp_path, eval_cases=cases)
     judged = evaluation.judge_answers(spark, folder, warehouse)
     assert keyed(judged, "case_id", "judge_reply") == {2: "Yes", 3: "No"}
+    assert keyed(judged, "case_id", "judge_verdict") == {2: "yes", 3: "no"}
 
     again = evaluation.judge_answers(spark, folder, warehouse, lambda request: "asked twice")
     assert keyed(again, "case_id", "judge_reply") == {2: "Yes", 3: "No"}

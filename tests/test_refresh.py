@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tests.support import assert_same_rows, expected, keyed, read_rows, records, write_tables
 from wardlens import cli
 from wardlens.plans import refresh, reports
-from wardlens.plans.catalog import JOBS
+from wardlens.plans.catalog import JOBS, summary
 from wardlens.plans.tables import Tables
 from wardlens.sources.schemas import EXPORT_SCHEMAS
 from wardlens.sources.warehouse import Warehouse
@@ -104,6 +104,12 @@ def test_command_line_lists_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_documentation_lists_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    jobs = [refresh.bronze_ingest, refresh.nightly_refresh, *JOBS.values()]
+    assert re.findall(r"\| `(\w+)` \| (.*) \|", text) == [(j.__name__, summary(j)) for j in jobs]
+
+
 def test_command_line_ingests_and_queries(spark, raw_dir, exports, tmp_path, capsys):
     cli.main(["ingest", raw_dir, str(tmp_path), "--tables", "encounters"])
     cli.main(["sql", str(tmp_path), "SELECT 'n=' || count(*) FROM silver_encounters"])

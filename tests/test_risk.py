@@ -169,9 +169,9 @@ def test_stored_scores_can_be_named_in_sql(spark, trained):
     assert only(counted) == {"n": trained[1].count()}
 
 
-def test_holdout_evaluation_matches_brute_force(trained):
+def test_holdout_evaluation_matches_brute_force(spark, trained, large_tables):
     held_out = [row for row in records(trained[1]) if row["is_holdout"]]
-    row = only(metrics.holdout_evaluation(trained[1]))
+    row = only(risk.model_holdout_evaluation(spark, large_tables, trained[0]))
     assert row["roc_auc"] == pytest.approx(pairwise_auc(held_out))
     assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == len(held_out)
     assert abs(row["tp"] + row["fn"] - row["total_readmitted"] / 5) <= 0.5
@@ -190,7 +190,7 @@ def test_model_relies_on_the_patients_condition(spark, trained, large_tables):
     fitted = risk.stored_model(spark, large_tables, trained[0])
     assert tuple(fitted.importances()) == features.FEATURES
     assert sum(fitted.importances().values()) == pytest.approx(1)
-    leading = column(model.feature_importance(spark, fitted), "feature")
+    leading = column(risk.feature_importance(spark, large_tables, trained[0]), "feature")
     assert len(leading) == 15
     assert {"risk_score", "age", "chronic_condition_count"} & set(leading[:5])
 

@@ -20,7 +20,7 @@ from wardlens.operators.measures import DASHBOARD_MEASURES, MEASURES, kpis
 from wardlens.operators.model_calls import CallLimits, Model
 from wardlens.operators.risk.model import Candidate
 from wardlens.plans import refresh, streams
-from wardlens.plans.catalog import JOBS
+from wardlens.plans.catalog import JOBS, summary
 from wardlens.plans.tables import Tables
 from wardlens.session import build_session
 from wardlens.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, job in JOBS.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:28}{summary(job)}")
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -26,27 +26,28 @@ def cleaned_reply() -> Column:
     return F.lower(strip(F.coalesce("judge_reply", F.lit(""))))
 
 
-def judge_verdicts(cases: DataFrame) -> DataFrame:
-    """The judge's verdict on each labelled case, and whether it agrees with the person's.
+def with_verdict(cases: DataFrame) -> DataFrame:
+    """Add ``judge_verdict``: yes, no, or ``unexpected:`` followed by the cleaned reply.
 
     Only the start of the reply counts, so "Yes, they agree" is a yes and "not sure" a no.
     """
-    reply = F.col("reply")
+    reply = F.col("judge_verdict")
     verdict = first_match(
         [(reply.startswith("yes"), "yes"), (reply.startswith("no"), "no")],
         F.concat(F.lit("unexpected: "), reply),
     )
-    return (
-        cases.dropna(subset="expected_verdict")
-        .withColumn("reply", cleaned_reply())
-        .select(
-            "case_id",
-            "evaluation_id",
-            F.substring("question", 1, 50).alias("short_question"),
-            "expected_verdict",
-            verdict.alias("judge_verdict"),
-            (verdict == F.col("expected_verdict")).alias("is_correct"),
-        )
+    return cases.withColumn("judge_verdict", cleaned_reply()).withColumn("judge_verdict", verdict)
+
+
+def judge_verdicts(cases: DataFrame) -> DataFrame:
+    """The judge's verdict on each labelled case, and whether it agrees with the person's."""
+    return with_verdict(cases.dropna(subset="expected_verdict")).select(
+        "case_id",
+        "evaluation_id",
+        F.substring("question", 1, 50).alias("short_question"),
+        "expected_verdict",
+        "judge_verdict",
+        (F.col("judge_verdict") == F.col("expected_verdict")).alias("is_correct"),
     )
 
 

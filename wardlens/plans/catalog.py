@@ -23,6 +23,11 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
     return {name: value for name, value in vars(module).items() if is_job(name, value)}
 
 
+def summary(job: Job) -> str:
+    """What a job does, in one line."""
+    return inspect.getdoc(job).splitlines()[0]
+
+
 JOBS: dict[str, Job] = {
     name: job
     for module in (layers, quality, reports, monitoring, streams, notes, risk, evaluation)

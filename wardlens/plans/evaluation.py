@@ -60,7 +60,7 @@ def judge_answers(
     pending = judging.pending_requests(_judged_cases(Tables(spark, data_dir), target))
     for answers in call_in_batches(pending, model, judging.JUDGE_PROMPTS, limits):
         judgements.upsert(answers.drop("task").withColumnRenamed("reply_text", "judge_reply"))
-    return judgements.read()
+    return verdicts.with_verdict(judgements.read())
 
 
 def judge_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

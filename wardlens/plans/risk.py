@@ -25,6 +25,7 @@ from wardlens.sources.warehouse import Location, Warehouse
 log = logging.getLogger(__name__)
 
 TRAINING_TABLE = "gold_readmission_training"
+SCORES_TABLE = "gold_readmission_risk_scores"
 PROSPECTIVE_CUTOFF = date(2025, 10, 1)
 
 _DISCHARGED = "index_discharge_date"
@@ -96,7 +97,7 @@ def train(table: DataFrame, group_by_patient: bool = False, **search) -> Trainin
 def stored_model(spark: SparkSession, data_dir: str, target: Warehouse) -> RiskModel:
     """The model in a warehouse, trained and stored first if there is none."""
     if not files.exists(spark, _model_path(target)):
-        train(build_table(spark, data_dir, TRAINING_TABLE, target)).model.save(_model_path(target))
+        _train_anew(data_dir, target).model.save(_model_path(target))
     return RiskModel.load(_model_path(target))
 
 
@@ -108,9 +109,9 @@ def readmission_risk_scores(
     With ``group_by_patient``, whole patients are held out instead of a share of each label.
     """
     target = Warehouse.at(spark, warehouse)
-    training = train(build_table(spark, data_dir, TRAINING_TABLE, target), group_by_patient)
+    training = _train_anew(data_dir, target, group_by_patient=group_by_patient)
     training.model.save(_model_path(target))
-    scores = target.write("gold_readmission_risk_scores", training.scores())
+    scores = target.write(SCORES_TABLE, training.scores())
     quality = metrics.ranking_quality(scores.where("is_holdout")).first()
     log.info("held-out ROC AUC %s, average precision %s", *quality)
     return scores
@@ -125,11 +126,8 @@ def model_selection(
 ) -> DataFrame:
     """Cross-validate candidates within a time budget; store the best model and all trials."""
     target = Warehouse.at(spark, warehouse)
-    training = train(
-        build_table(spark, data_dir, TRAINING_TABLE, target),
-        candidates=candidates,
-        validated_folds=None,
-        budget_seconds=budget_seconds,
+    training = _train_anew(
+        data_dir, target, candidates=candidates, validated_folds=None, budget_seconds=budget_seconds
     )
     training.model.save(_model_path(target))
     sizes = training.stays.agg(
@@ -143,17 +141,20 @@ def model_selection(
 
 
 def model_holdout_evaluation(
-    spark: SparkSession, data_dir: str, warehouse: Location = None, group_by_patient: bool = False
+    spark: SparkSession, data_dir: str, warehouse: Location = None
 ) -> DataFrame:
-    """Train the model and grade it on the stays, or the patients, that were held out."""
-    training = train(build_table(spark, data_dir, TRAINING_TABLE, warehouse), group_by_patient)
-    return metrics.holdout_evaluation(materialize(training.scores()))
+    """Grade the warehouse's model, or else a new one, on the stays that were held out."""
+    target = Warehouse.at(spark, warehouse)
+    if target.holds(SCORES_TABLE):
+        return metrics.holdout_evaluation(target.read(SCORES_TABLE))
+    return metrics.holdout_evaluation(materialize(_train_anew(data_dir, target).scores()))
 
 
 def feature_importance(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
-    """Train the model and list the fifteen features that it relies on most."""
-    training = train(build_table(spark, data_dir, TRAINING_TABLE, warehouse))
-    return model.feature_importance(spark, training.model)
+    """List the fifteen features that the warehouse's model, or else a new one, relies on most."""
+    target = Warehouse.at(spark, warehouse)
+    fitted = _load_model(target) or _train_anew(data_dir, target).model
+    return model.feature_importance(spark, fitted)
 
 
 def prospective_validation(
@@ -248,6 +249,15 @@ def discharge_worklist(
     )
 
 
+def _train_anew(data_dir: str, target: Warehouse, **options) -> Training:
+    return train(build_table(target.spark, data_dir, TRAINING_TABLE, target), **options)
+
+
+def _load_model(target: Warehouse) -> RiskModel | None:
+    path = _model_path(target)
+    return RiskModel.load(path) if files.exists(target.spark, path) else None
+
+
 def _model_path(target: Warehouse) -> str:
     return f"{target.root}/models/readmission"
 

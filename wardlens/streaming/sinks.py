@@ -31,6 +31,8 @@ STREAM_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "20000",
 }
 
+_MAX_LISTED_PERIODS = 10_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -86,8 +88,10 @@ def append_unseen_to(warehouse: Warehouse, name: str, stream: DataFrame, period:
         unseen = batch.distinct()
         if warehouse.holds(name):
             unseen = materialize(unseen)
-            periods = unseen.agg(F.collect_set(period)).first()[0]
-            stored = warehouse.read(name, stream.schema).where(F.col(period).isin(periods))
+            stored = warehouse.read(name, stream.schema)
+            touched = unseen.select(period).distinct().take(_MAX_LISTED_PERIODS + 1)
+            if len(touched) <= _MAX_LISTED_PERIODS:
+                stored = stored.where(F.col(period).isin([row[period] for row in touched]))
             unseen = unseen.subtract(stored)
         warehouse.append(name, unseen, partition_by=[period])
 
