@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, frame, reading
+from tests.support import NOW, assert_same_rows, expected, frame, reading
 from wardlens.operators import monitoring
 from wardlens.operators.joins import lookup
 from wardlens.operators.measures import kpis
@@ -78,6 +78,15 @@ def test_parts_of_a_gold_table_that_a_job_does_not_use_are_not_computed(
     assert unused not in plan(JOBS[name](spark, small_tables))
 
 
+@pytest.mark.parametrize("name", ["note_entities", "duplicate_keys"])
+def test_broadcast_follows_the_measured_size(spark, plan, monkeypatch, rough_tables, name):
+    assert "Broadcast" in plan(JOBS[name](spark, rough_tables))
+    monkeypatch.setattr("wardlens.operators.joins.MAX_BROADCAST_BYTES", 0)
+    shuffled = JOBS[name](spark, rough_tables)
+    assert "Broadcast" not in plan(shuffled)
+    assert_same_rows(shuffled, expected(rough_tables, name))
+
+
 def test_snapshot_reads_only_the_days_it_covers(spark, plan, warehouse):
     history = frame(spark, "monitor_readings", [reading(0), reading(-200_000)])
     dated = history.withColumn("reading_date", F.to_date("reading_time"))

@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import or_zero
+
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
 _KEY_HASH = "_key_hash"
+_BYTES_PER_HASHED_ROW = 64
 
 
 def lookup(facts: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -30,6 +35,19 @@ def lookup(facts: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return joined.select(*facts.columns, *added)
 
 
+def broadcast_size(df: DataFrame) -> Column:
+    """Aggregate: roughly the bytes that the rows of ``df`` would take up in each executor."""
+    return or_zero(F.sum(F.octet_length(F.concat_ws("", *df.columns)) + _BYTES_PER_HASHED_ROW))
+
+
+def broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
+    """Have ``df`` broadcast if its measured :func:`broadcast_size` allows, and else shuffled.
+
+    This is for a table whose other side is so costly to shuffle that Spark's own limit is too low.
+    """
+    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df.hint("merge")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions import text
 from wardlens.functions.columns import first_match, or_empty
+from wardlens.operators.joins import broadcast_if_small, broadcast_size
 
 CONFIDENCE_LEVELS = ("high", "medium", "low")
 
@@ -34,22 +35,22 @@ def mentions(passages: DataFrame, terms: DataFrame) -> DataFrame:
     term and says how many to take, so only those phrases are ever assembled and looked up.
     """
     vocabulary = terms.withColumn("_words", text.words("term")).where(F.size("_words") > 0)
-    longest = vocabulary.agg(F.max(F.size("_words"))).first()[0] or 1
+    longest, size = vocabulary.agg(F.max(F.size("_words")), broadcast_size(vocabulary)).first()
     openings = vocabulary.select(
         F.get("_words", 0).alias("_word0"), F.size("_words").alias("_length")
     ).distinct()
     phrases = vocabulary.select(F.array_join("_words", " ").alias("_phrase"), *terms.columns)
 
     kept = passages.drop("text").columns
-    offsets = range(longest)
+    offsets = range(longest or 1)
     shifted = [F.slice("_words", n + 1, F.size("_words")).alias(f"_word{n}") for n in offsets]
     taken = [F.when(F.col("_length") > n, F.col(f"_word{n}")) for n in offsets]
     return (
         passages.withColumn("_words", text.words("text"))
         .select(*kept, F.inline(F.arrays_zip(*shifted)))
-        .join(openings, "_word0")
+        .join(broadcast_if_small(openings, size), "_word0")
         .select(*kept, F.concat_ws(" ", *taken).alias("_phrase"))
-        .join(phrases, "_phrase")
+        .join(broadcast_if_small(phrases, size), "_phrase")
         .drop("_phrase")
     )
 

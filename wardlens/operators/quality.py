@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import first_match, or_zero
 from wardlens.functions.exact import percent
 from wardlens.operators.grouping import summary_rows
-from wardlens.operators.joins import lookup, stack
-from wardlens.session import run_concurrently, stage_table
+from wardlens.operators.joins import broadcast_if_small, broadcast_size, lookup, stack
+from wardlens.session import materialize, run_concurrently
 from wardlens.sources.literals import from_rows
 
 log = logging.getLogger(__name__)
@@ -118,10 +118,12 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     and of a clean table only the key is ever read.
     """
     counts = df.dropna(subset=key).groupBy(key).agg(F.count("*").alias("_rows"))
-    repeated = stage_table(counts.where(F.col("_rows") > 1).select(key))
-    suspects = df.limit(0) if repeated.isEmpty() else lookup(df, repeated, key, how="left_semi")
+    repeated = materialize(counts.where(F.col("_rows") > 1).select(key))
+    (size,) = repeated.agg(broadcast_size(repeated)).first()
+    suspects = lookup(df, broadcast_if_small(repeated, size), key, how="left_semi")
     return (
-        suspects.groupBy(*df.columns)
+        (suspects if size else df.limit(0))
+        .groupBy(*df.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(F.col(key).cast("string").alias("key_value"))
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))

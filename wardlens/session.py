@@ -99,8 +99,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def stage_table(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table.
 
-    It takes longer to write. In return, readers get only the columns they need, and Spark knows its
-    true size when it decides whether to broadcast it.
+    It takes longer to write. In return it is compressed, and readers get only the rows and columns
+    that they need, which pays for wide rows and long texts.
     """
     spark = df.sparkSession
     folder = new_run_folder(spark)
