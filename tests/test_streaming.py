@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, batching and restarts."""
 
 import json
+import os
 import random
 import time
 from collections import defaultdict
@@ -199,6 +200,16 @@ def test_clock_that_is_years_fast_does_not_close_other_windows(spark, tmp_path,
     assert set(keyed(counts, "window_start")) == {moment(-3540), NOW, moment(3600)}
 
 
+def test_file_restored_with_an_old_date_still_counts(spark, tmp_path, warehouse):
+    feed = Feed(tmp_path / "feed", "monitor_readings")
+    feed.deliver([reading(0, alerting=True)])
+    streams.stream_alert_feed(spark, feed.folder, warehouse)
+    feed.deliver([reading(1, alerting=True)])
+    last_year = time.time() - 365 * 86_400
+    os.utime(feed.table / "part-1.parquet", (last_year, last_year))
+    assert streams.stream_alert_feed(spark, feed.folder, warehouse).count() == 2
+
+
 def test_backlog_is_taken_in_several_batches(spark, tmp_path, warehouse, monkeypatch):
     monkeypatch.setattr("wardlens.sources.warehouse.BATCH_BYTES_PER_CORE", 1)
     feed = Feed(tmp_path / "feed", "monitor_readings")

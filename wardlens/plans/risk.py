@@ -143,7 +143,7 @@ def model_selection(
 def model_holdout_evaluation(
     spark: SparkSession, data_dir: str, warehouse: Location = None
 ) -> DataFrame:
-    """Grade the warehouse's model, or else a new one, on the stays that were held out."""
+    """Grade the warehouse's scores, or else a new model's, on the stays that were held out."""
     target = Warehouse.at(spark, warehouse)
     if target.holds(SCORES_TABLE):
         return metrics.holdout_evaluation(target.read(SCORES_TABLE))

@@ -63,13 +63,14 @@ class Warehouse:
         """A stored table, or an empty one before anything was written to it."""
         return self.read(name, schema) if self.holds(name) else from_rows(self.spark, [], schema)
 
-    def read_stream(self, name: str, schema: StructType | None = None, **options) -> DataFrame:
-        """A table as a stream of the files that appear in it; ``options`` are the file source's.
+    def read_stream(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table as a stream of the files that appear in it.
 
         A large backlog is taken in several batches, so that a stop loses only the last one's work.
+        A file counts whatever its date, though Spark would skip one that is a week behind the rest.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        options = options or {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE}
+        options = {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE, "maxFileAge": "36500d"}
         path = self.path(name)
         if files.is_file(self.spark, path):
             # A file stream refuses the path of a single file but takes a pattern that matches it.
