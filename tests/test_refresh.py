@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, expected, keyed, read_rows, records, write_tables
 from wardlens import cli
+from wardlens.operators.measures import kpis
 from wardlens.plans import refresh, reports
 from wardlens.plans.catalog import JOBS, summary
 from wardlens.plans.tables import Tables
@@ -99,6 +100,26 @@ def test_reports_on_a_warehouse_read_its_gold_tables(spark, refreshed, source_ta
     assert_same_rows(report, expected(source_tables, "readmission_by_diagnosis"))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["kpis_by_segment", "kpis_sliced", "kpi_status", "monthly_trend", "ground_truth_answers"],
+)
+def test_measures_are_the_same_from_stored_gold_tables(spark, refreshed, source_tables, name):
+    assert_same_rows(JOBS[name](spark, refreshed[0].root), expected(source_tables, name))
+
+
+@pytest.mark.parametrize("by", [["facility_id", "gender"], ["patient_id"], ["multimorbidity"]])
+def test_columns_that_the_gold_facts_lack_still_reach_them(spark, refreshed, source_tables, by):
+    measures = ["total_encounters", "total_billed", "total_readmissions"]
+    stored, derived = Tables(spark, refreshed[0]), Tables(spark, source_tables)
+    assert_same_rows(kpis(stored, measures, by), kpis(derived, measures, by))
+
+
+def test_monthly_trend_on_a_warehouse_needs_no_join(spark, refreshed, capsys):
+    reports.monthly_trend(spark, refreshed[0].root).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_command_line_lists_every_job(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

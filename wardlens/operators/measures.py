@@ -19,11 +19,11 @@ from wardlens.functions.exact import cents, money_sum
 from wardlens.operators.joins import lookup, side_by_side
 from wardlens.operators.readmissions import with_encounter_names
 
-ENCOUNTERS = "silver_encounters"
+# The fact tables. The first two are the silver tables, or the gold ones that extend them.
+ENCOUNTERS = "encounter_facts"
+CLAIMS = "claim_facts"
 STAYS = "gold_readmissions"
-CLAIMS = "silver_claims"
 POPULATION = "gold_population_health"
-PATIENTS = "silver_patients"
 
 
 class UnreachableColumn(ValueError):
@@ -140,18 +140,20 @@ def _fact_with(tables: Mapping[str, DataFrame], fact: str, columns: Collection[s
     if fact == CLAIMS:
         rows = rows.drop("patient_id")
     missing = set(columns).difference(rows.columns)
-
-    if missing and fact in (STAYS, CLAIMS):
-        encounters = tables[ENCOUNTERS]
-        fetched = {*missing, "patient_id"}.intersection(encounters.columns).difference(rows.columns)
-        if fetched:
-            rows = lookup(rows, encounters.select("encounter_id", *sorted(fetched)), "encounter_id")
-        missing -= fetched
-
     if not missing:
         return rows
-    for source in (PATIENTS, POPULATION):
-        if missing.issubset(tables[source].columns):
-            return lookup(rows, tables[source].select("patient_id", *sorted(missing)), "patient_id")
+
+    def fetch(source: str, key: str, names: Collection[str]) -> DataFrame:
+        return lookup(rows, tables[source].select(key, *sorted(names)), key) if names else rows
+
+    if fact == CLAIMS and missing.issubset(tables[ENCOUNTERS].columns):
+        return fetch(ENCOUNTERS, "encounter_id", missing)
+    if fact != POPULATION:
+        of_encounter = {*missing, "patient_id"}.intersection(tables["silver_encounters"].columns)
+        rows = fetch("silver_encounters", "encounter_id", of_encounter.difference(rows.columns))
+        missing -= of_encounter
+    for source in ("silver_patients", POPULATION):
+        if not missing or missing.issubset(tables[source].columns):
+            return fetch(source, "patient_id", missing)
     unreachable = sorted(missing.difference(tables[POPULATION].columns))
     raise UnreachableColumn(f"{', '.join(unreachable)} cannot reach the measures of {fact}")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators import gold, readmissions, silver
+from wardlens.operators import gold, measures, readmissions, silver
 from wardlens.operators.notes import replies
 from wardlens.operators.risk import features
 from wardlens.sources.schemas import EXPORT_SCHEMAS, INPUT_SCHEMAS
@@ -75,7 +75,14 @@ RECIPES = {
     ),
 }
 
-TABLE_NAMES = (*INPUT_SCHEMAS, *RECIPES)
+# The facts behind the measures. A stored gold table has its joins behind it. Where there is none,
+# starting from silver makes only the joins that a request needs.
+FACTS = {
+    measures.ENCOUNTERS: ("gold_encounter_summary", "silver_encounters"),
+    measures.CLAIMS: ("gold_financial", "silver_claims"),
+}
+
+TABLE_NAMES = (*INPUT_SCHEMAS, *RECIPES, *FACTS)
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -115,6 +122,9 @@ class Tables(Mapping[str, DataFrame]):
     def _open(self, name: str) -> DataFrame:
         if name not in TABLE_NAMES:
             raise KeyError(name)
+        if name in FACTS:
+            joined, plain = FACTS[name]
+            return self[joined if self._folder.holds(joined) else plain]
         if name in RECIPES and not self._folder.holds(name):
             return RECIPES[name].build(self)
         if name in EXPORT_SCHEMAS and self._folder.holds(f"bronze_{name}"):
