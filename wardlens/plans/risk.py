@@ -89,7 +89,7 @@ def train(table: DataFrame, group_by_patient: bool = False, **search) -> Trainin
     """
     hold_out = split.patient_holdout if group_by_patient else split.stratified_holdout
     stays = hold_out(table)
-    rest = spread(stays.where(~F.col("is_holdout")), features.STAY)
+    rest = _for_fitting(stays.where(~F.col("is_holdout")))
     search = {"candidates": CANDIDATES[:2], "validated_folds": 1, **search}
     return Training(stays, *model.select_model(rest, **search))
 
@@ -169,7 +169,7 @@ def prospective_validation(
     discharged = F.col(_DISCHARGED)
     stays = stage_table(_point_in_time(tables, _DISCHARGED))
     earlier = stays.where(discharged < cutoff - timedelta(days=WINDOW_DAYS))
-    fitted = model.fit_model(spread(earlier, features.STAY), features.DISCHARGE_TIME_FEATURES)
+    fitted = model.fit_model(_for_fitting(earlier), features.DISCHARGE_TIME_FEATURES)
 
     last_day = tables["silver_encounters"].agg(F.max("encounter_date")).scalar()
     later = stays.where((discharged >= cutoff) & (discharged <= F.date_sub(last_day, WINDOW_DAYS)))
@@ -253,6 +253,11 @@ def _train_anew(data_dir: str, target: Warehouse, **options) -> Training:
     return train(build_table(target.spark, data_dir, TRAINING_TABLE, target), **options)
 
 
+def _for_fitting(stays: DataFrame) -> DataFrame:
+    """Every task builds its own histograms for every tree node, so tiny tasks do not pay."""
+    return spread(stays, features.STAY, tasks_per_split=2)
+
+
 def _load_model(target: Warehouse) -> RiskModel | None:
     path = _model_path(target)
     return RiskModel.load(path) if files.exists(target.spark, path) else None

@@ -36,7 +36,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_MAX_TASKS_PER_SPLIT = 16
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -108,7 +107,9 @@ def stage_table(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+def spread(
+    rows: DataFrame, key: str, scan: DataFrame | None = None, tasks_per_split: int = 16
+) -> DataFrame:
     """Share a small table's rows among the cores by a unique key, ahead of costly work per row.
 
     Text compresses so well that a minute of parsing can sit in one row group, which only one task
@@ -119,7 +120,7 @@ def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFram
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
     if not 0 < splits <= cores:
         return rows
-    return rows.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT), key)
+    return rows.repartition(min(cores, splits * tasks_per_split), key)
 
 
 def run_concurrently(
