@@ -21,6 +21,8 @@ from wardlens.llm.frames import CHUNK_BYTES
 
 HASH_BITS = 22
 
+_MAX_MASS = 6
+
 Featurize = Callable[[pa.RecordBatch], SparseRows]
 
 
@@ -29,15 +31,16 @@ class Training:
     """How a machine is fitted, by mini-batch Adam on the logistic loss.
 
     It uses the ``telling_features`` that go most with one class and the ``common_features`` that
-    most examples have, which may matter only in pairs. ``l1`` penalizes weights and ``l2`` factors,
-    both against the loss summed over the sample, so they matter less as the sample grows.
+    most examples have, which may matter only in pairs. The penalties stand against the loss summed
+    over the sample, so they matter less as the sample grows.
     """
 
     rank: int = 4
     telling_features: int = 1000
     common_features: int = 200
-    l1: float = 1.0
-    l2: float = 10.0
+    weight_l1: float = 1.0
+    weight_l2: float = 0.003
+    factor_l2: float = 20.0
     steps: int = 400
     batch_rows: int = 512
     weight_rate: float = 0.2
@@ -104,23 +107,24 @@ def fit_machine(sample: pa.Table, featurize: Featurize, training: Training) -> F
 def _select_features(
     parts: list[SparseRows], labels: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The columns to use, by the G statistic of presence against class, and the doubt in each.
+    """The columns to use, by the G statistic of their mass per class, and the doubt in each.
 
-    Doubt is the statistic that the luckiest of all features would reach by chance, over its own.
+    A large value has more mass, up to a limit that keeps one repetitive text from deciding. Doubt
+    is the statistic that the luckiest of all features would reach by chance, over a feature's own.
     """
-    counts = np.zeros((2, 1 << HASH_BITS), np.int32)
+    masses = np.zeros((2, 1 << HASH_BITS), np.float32)
+    examples = np.zeros(1 << HASH_BITS, np.int32)
     ends = np.cumsum([len(part) for part in parts])
     for part, of_part in zip(parts, np.split(labels.astype(int), ends[:-1]), strict=True):
         cells = np.repeat(of_part << HASH_BITS, part.sizes) + part.columns
-        np.add.at(counts.reshape(-1), cells, np.int32(1))
-    seen = np.flatnonzero(counts[0] + counts[1] > 1)
-    class_sizes = np.bincount(labels)[:, None]
-    observed = np.stack([counts[:, seen], class_sizes - counts[:, seen]]).clip(0)
-    expected = observed.sum(axis=1, keepdims=True) * class_sizes / len(labels)
-    ratios = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
-    evidence = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
+        np.add.at(masses.reshape(-1), cells, (2 * part.values**2).clip(1, _MAX_MASS))
+        np.add.at(examples, part.columns, np.int32(1))
+    seen = np.flatnonzero(examples > 1)
+    observed, class_masses = masses[:, seen], 1 + masses.sum(axis=1, dtype=float)
+    expected = np.outer(class_masses / class_masses.sum(), observed.sum(axis=0))
+    evidence = 2 * (observed * np.log(np.where(observed > 0, observed / expected, 1))).sum(axis=0)
     telling = np.argsort(-evidence, kind="stable")[: training.telling_features]
-    common = np.argsort(-observed[0].sum(axis=0), kind="stable")[: training.common_features]
+    common = np.argsort(-examples[seen], kind="stable")[: training.common_features]
     kept = np.union1d(telling, common)
     return seen[kept], 2 * np.log1p(len(seen)) / (1 + evidence[kept])
 
@@ -135,8 +139,8 @@ def _descend(
     """Improve a machine in place. Doubtful features pay more for a weight (the adaptive lasso)."""
     n_columns = len(machine.columns)
     bias, weights, factors = (_Adam(p) for p in (machine.bias, machine.weights, machine.factors))
-    l1 = training.l1 * doubt**2 / len(rows)
-    l2 = training.l2 / len(rows)
+    l1 = training.weight_l1 * doubt**4 / len(rows)
+    weight_l2, l2 = training.weight_l2 / len(rows), training.factor_l2 / len(rows)
     batches = shuffled_batches(len(rows), training.batch_rows, training.steps, training.seed)
     for step, chosen in enumerate(batches):
         batch, cooling = rows.take(chosen), 1 - step / training.steps
@@ -146,7 +150,7 @@ def _descend(
         all_pairs = batch.transposed_times(errors * factor_sums, n_columns)
         rate = cooling * training.weight_rate
         bias.step(errors.sum(axis=1), rate)
-        weights.step(batch.transposed_times(errors, n_columns)[0], rate, l1=l1, l2=l2 / 100)
+        weights.step(batch.transposed_times(errors, n_columns)[0], rate, l1=l1, l2=weight_l2)
         factors.step(all_pairs - own_pairs * machine.factors, cooling * training.factor_rate, l2=l2)
 
 

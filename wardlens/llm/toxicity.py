@@ -19,7 +19,7 @@ from wardlens.llm.features import SampleLimits, SparseRows, training_sample
 from wardlens.llm.frames import valid_text
 from wardlens.llm.words import PUNCTUATION_TO_SPACE, Words
 
-_STEM_BYTES = (4, 5, 7)
+_STEM_BYTES = range(3, 8)
 
 
 def fit_toxicity(
@@ -56,11 +56,11 @@ def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float =
 def hashed_terms(batch: pa.RecordBatch) -> SparseRows:
     """The damped count of each term. It is not divided by length, which would hide a passage."""
     words = Words.of(pc.utf8_lower(batch["text"]), PUNCTUATION_TO_SPACE)
-    owners, lengths = owners_of(words.counts), words.lengths
+    owners = owners_of(words.counts)
     hits = [(owners, words.hashes())]
     for size in _STEM_BYTES:
-        longer = np.flatnonzero(lengths > size)
-        hits.append((owners[longer], words.hashes(size)[longer]))
+        longer, stems = words.stems(size)
+        hits.append((owners[longer], stems))
     counts = SparseRows.count(len(batch), HASH_BITS, *hits)
     return counts.with_values(np.log1p(counts.values))
 

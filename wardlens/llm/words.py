@@ -48,9 +48,14 @@ class Words:
         """The bytes in each word."""
         return self.ends - self.starts
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A hash of each word, or of its first ``max_bytes``."""
-        lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of more than ``size`` bytes, at most 8, and a hash of that many first bytes."""
+        longer = np.flatnonzero(self.lengths > size)
+        return longer, mix(self._load(self.starts[longer], size))
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each word."""
+        lengths = self.lengths
         hashes = mix(self._load(self.starts, lengths))
         long = np.flatnonzero(lengths > 8)
         loads = (lengths[long] - 1) // 8
@@ -74,7 +79,7 @@ class Words:
             rolled += padded[shift : shift + len(rolled)]
         return mix(rolled[ranges(firsts[:-1], counts)]), counts
 
-    def _load(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _load(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from each start, as one number."""
         overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return overlapping[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
