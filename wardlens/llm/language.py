@@ -46,7 +46,7 @@ class Ftrl:
     Every ``calibration_stride``-th example of a language is kept back to choose the temperature.
     """
 
-    alpha: float = 2.0
+    alpha: float = 0.5
     beta: float = 0.1
     l1: float = 0.05
     l2: float = 0.01
