@@ -7,7 +7,7 @@ repaired by running it again. Tables that do not depend on each other are writte
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,20 +53,27 @@ class RefreshFailed(RuntimeError):
 
 
 def bronze_ingest(
-    spark: SparkSession, raw_dir: str, warehouse: Location = None, names: Sequence[str] = EXPORTS
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse: Location = None,
+    names: Sequence[str] = EXPORTS,
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Land the CSV exports unchanged as bronze tables and profile each stored column.
 
-    An export is ``<raw_dir>/<name>.csv``, a file or a folder of parts.
+    An export is ``<raw_dir>/<name>.csv``, a file or a folder of parts. Each file is one task,
+    unless ``single_line`` names its export as having no line breaks inside fields.
     """
-    bronze = _land(Warehouse.at(spark, warehouse), raw_dir, names)
+    bronze = _land(Warehouse.at(spark, warehouse), raw_dir, names, single_line)
     return quality.by_table({name: quality.column_profile(df) for name, df in bronze.items()})
 
 
-def nightly_refresh(spark: SparkSession, raw_dir: str, warehouse: Location = None) -> DataFrame:
+def nightly_refresh(
+    spark: SparkSession, raw_dir: str, warehouse: Location = None, single_line: Collection[str] = ()
+) -> DataFrame:
     """Rebuild all bronze, silver and gold tables from the CSV exports and count their rows."""
     target = Warehouse.at(spark, warehouse)
-    stored = _land(target, raw_dir, EXPORTS)
+    stored = _land(target, raw_dir, EXPORTS, single_line)
 
     def from_stored(name: str) -> DataFrame:
         inputs = {table.removeprefix("bronze_"): df for table, df in stored.items()}
@@ -79,10 +86,13 @@ def nightly_refresh(spark: SparkSession, raw_dir: str, warehouse: Location = Non
     )
 
 
-def _land(target: Warehouse, raw_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def _land(
+    target: Warehouse, raw_dir: str, names: Sequence[str], single_line: Collection[str]
+) -> dict[str, DataFrame]:
     def read_export(table: str) -> DataFrame:
         name = table.removeprefix("bronze_")
-        return read_csv(target.spark, f"{raw_dir}/{name}.csv", EXPORT_SCHEMAS[name])
+        path, schema = f"{raw_dir}/{name}.csv", EXPORT_SCHEMAS[name]
+        return read_csv(target.spark, path, schema, multi_line=name not in single_line)
 
     return _store_all(target, [f"bronze_{name}" for name in names], read_export)
 

@@ -9,37 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardlens.functions.dates import strict_date
-from wardlens.operators.ordering import running_totals
-from wardlens.sources import files
-
-LARGE_FILE_BYTES = 512 * 1024 * 1024
 
 _DIALECT = {"header": True, "escape": '"'}
 
 # Columns that an export names differently from its table.
 _HEADER_ALIASES = {"timestamp": "reading_time"}
 
-# Any number of complete fields, followed by the quote that opens another.
-_OPENS_A_FIELD = r'\A(?:(?:"[^"]*+")++,|[^",]*+,)*+"'
-
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read an export, given as one file or as a folder of parts.
 
     With a schema, columns are found by their header names, empty text is null, and a value that
     does not fit its column's type is null without costing the row. Without one, types are inferred.
 
-    Fields may hold line breaks, and Spark reads such a file in a single task. An export with a file
-    above ``large_file_bytes`` is therefore read line by line, which any number of tasks can do.
+    Fields may hold line breaks, so each file is parsed once, by one task. For an export that is
+    known to have none, ``multi_line=False`` lets any number of tasks share a file.
     """
     reader = spark.read.options(**_DIALECT)
     if schema is None:
-        return reader.csv(path, inferSchema=True, multiLine=True)
+        return reader.csv(path, inferSchema=True, multiLine=multi_line)
 
     header_line, line_end = _header(spark, path) or (",".join(schema.names), "\n")
     header = next(csv.reader([header_line]))
@@ -49,15 +42,9 @@ def read_csv(
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    lines = spark.read.text(path, lineSep=line_end)
-    is_large = _has_file_above(spark, path, large_file_bytes)
-    if is_large and not lines.where(_has_unpaired_quote()).isEmpty():
-        fields = F.from_csv("value", as_text.toDDL(), {"escape": _DIALECT["escape"]})
-        text = _records(lines, header_line, line_end).select(F.inline(F.array(fields)))
-    else:
-        # Left to detect the line ending itself, the parser also rewrites it inside quoted text.
-        reader = reader.options(lineSep=line_end, multiLine=not is_large, enforceSchema=False)
-        text = reader.csv(path, as_text)
+    # Left to detect the line ending itself, the parser also rewrites it inside quoted text.
+    reader = reader.options(lineSep=line_end, multiLine=multi_line, enforceSchema=False)
+    text = reader.csv(path, as_text)
     return text.toDF(*names).select(*(_typed(field).alias(field.name) for field in schema))
 
 
@@ -77,54 +64,6 @@ def _header(spark: SparkSession, path: str) -> tuple[str, str] | None:
     return first.value.removesuffix("\r"), "\r\n" if first.value.endswith("\r") else "\n"
 
 
-def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
-    if files.size_in_bytes(spark, path) <= size:
-        return False
-    parts = spark.read.format("binaryFile").load(path)
-    return not parts.select("length").where(F.col("length") > size).isEmpty()
-
-
-def _has_unpaired_quote() -> Column:
-    return F.regexp_count("value", F.lit('"')) % 2 == 1
-
-
-def _records(lines: DataFrame, header_line: str, line_end: str) -> DataFrame:
-    """Put the lines of each record back together, leaving out headers and blank lines.
-
-    A record that spans lines starts and ends on a line with an unpaired quote, so the running count
-    of such lines tells which record a line belongs to. A stray quote would throw that count off for
-    the rest of the file, so it fails the read.
-    """
-    unpaired, so_far, line = _has_unpaired_quote(), F.col("unpaired_so_far"), F.col("value")
-    placed = lines.select(
-        line,
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("in_block"),
-    )
-    counted = running_totals(
-        placed,
-        {"number": F.lit(1), "unpaired_so_far": unpaired.cast("int")},
-        order=["file_block_start", "in_block"],
-        by=["file_path"],
-    )
-
-    is_header, left_open = F.col("number") == 1, so_far % 2 == 1
-    malformed = (is_header & (line != header_line)) | (
-        unpaired & left_open & ~line.rlike(_OPENS_A_FIELD)
-    )
-    complaint = F.format_string("stray quote or other header in %s line %d", "file_path", "number")
-    body = counted.where(F.when(malformed, F.raise_error(complaint)).otherwise(~is_header))
-    pieces = F.sort_array(F.collect_list(F.struct("number", line)))["value"]
-    rejoined = (
-        body.where(unpaired | left_open)
-        .groupBy("file_path", F.ceil(so_far / 2))
-        .agg(F.array_join(pieces, line_end).alias("value"))
-    )
-    whole = body.where(~unpaired & ~left_open & (line != ""))
-    return whole.select(line).union(rejoined.select(line))
-
-
 def _typed(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.DateType):
         return strict_date(field.name)
