@@ -123,6 +123,10 @@ def test_json_must_be_exactly_one_strict_value(spark):
         '{"a": 1,}',
         '{"a": "line\nbreak"}',
         '{"a": 1}]}',
+        '{"a": 1}],"x":[1',
+        '{"a": 1}],"closed":true} junk',
+        '1],"values":[{"a": 1}',
+        '{"a": 1},"closed":true} junk',
         "",
         None,
     ]

@@ -17,18 +17,25 @@ def with_json(df: DataFrame, name: str, text: Column, data_type: str) -> DataFra
 
     A field that does not fit its own type is null: ``"88"``, ``88.5`` and ``true`` are no integers.
 
-    Spark's parser ignores whatever follows the first value, so the text is put in an envelope that
-    closes only if nothing does. The parser also passes over a syntax error inside a field just as
-    it passes over a wrong type. The few texts in which it met either are read again without any
-    field to fill, which only a syntax error can fail.
+    Spark's parser ignores whatever follows the first value, so the text is put in an array that
+    closes only if nothing does. Two kinds of text can still slip through: one that closes that
+    array itself, and one with a syntax error inside a field, which the parser passes over like a
+    wrong type. Texts that may be either are read again inside an object, with no field to fill. No
+    text can close both kinds of bracket, and only a syntax error can fail that reading.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    body, parsed = F.col("_json"), F.col("_parsed")
+    in_array = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
+    in_object = F.concat(F.lit('{"value":'), body, F.lit(',"closed":true}'))
     schema = f"values array<{data_type}>, closed boolean, doubtful string"
-    values, doubtful = F.col("_parsed.values"), F.col("_parsed.doubtful")
-    well_formed = doubtful.isNull() | F.from_json(doubtful, "closed boolean", _STRICT)["closed"]
-    intact = F.col("_parsed.closed") & (F.size(values) == 1) & well_formed
-    parsed = df.withColumn("_parsed", F.from_json(envelope, schema, _STRICT))
-    return parsed.withColumn(name, F.when(intact, F.get(values, 0))).drop("_parsed")
+    beyond_doubt = parsed["doubtful"].isNull() & ~body.contains("]")
+    well_formed = beyond_doubt | F.from_json(in_object, "closed boolean", _STRICT)["closed"]
+    intact = parsed["closed"] & (F.size(parsed["values"]) == 1) & well_formed
+    return (
+        df.withColumn("_json", text)
+        .withColumn("_parsed", F.from_json(in_array, schema, _STRICT))
+        .withColumn(name, F.when(intact, F.get(parsed["values"], 0)))
+        .drop("_json", "_parsed")
+    )
 
 
 def json_string(value: Column) -> Column:
