@@ -26,6 +26,7 @@ STRANGE_VALUES = {
     str: ("", " ", "None", "😀", "\uffef", "a\r\nb", '"', "\\", "a=b/c"),
     int: (0, -1, 99_999),
 }
+STRANGE_TEMPERATURES = (3.4e38, 5e14, -7e10, 98.123456, 37.1 * 1.8 + 32)
 
 
 def write_rough_copy(source: str, folder: Path, seed: int = 7) -> str:
@@ -45,6 +46,8 @@ def write_rough_copy(source: str, folder: Path, seed: int = 7) -> str:
             odd_one = chance.choice(nullable)
             if chance.random() < 0.1 and type(row[odd_one]) in STRANGE_VALUES:
                 row[odd_one] = chance.choice(STRANGE_VALUES[type(row[odd_one])])
+            if "temperature_f" in row and chance.random() < 0.004:
+                row["temperature_f"] = chance.choice(STRANGE_TEMPERATURES)
             row.update({column: None for column in nullable if chance.random() < 0.06})
         if name == "monitor_readings":
             # The damage breaks up most runs of alerts, so one monitor is added after it.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +63,16 @@ def microseconds(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def from_micros(micros: int) -> datetime:
+    """The time that a value of ``unix_micros`` stands for."""
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
+def as_utc(moment: datetime) -> datetime:
+    """A time in UTC, which is what a naive time means."""
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def interval_text(span: timedelta) -> str:
     """A duration as Spark's windows and watermarks take it."""
     return f"{microseconds(span)} microseconds"

@@ -7,6 +7,9 @@ units, and each figure is one division of two exact totals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,17 +19,67 @@ CENTS = 100
 # Thermometers report tenths of a degree; the extra places cover values converted from Celsius.
 DEGREE_UNITS = 10_000
 
+_MAX_STEPS = 10**10
+_LARGEST_FRACTIONAL = 2.0**52
+
+
+def split_steps(value: ColumnOrName, units: int) -> tuple[Column, Column]:
+    """Any number as a whole count of ``1 / units`` steps, and the rest, which is normally 0.
+
+    A number so large that sums of its steps could overflow is all rest.
+    """
+    number = as_column(value)
+    too_large = F.abs(number) >= _MAX_STEPS / units
+    steps = F.when(too_large, 0).otherwise(F.rint(number * units).try_cast("long"))
+    return steps, number - steps / units
+
+
+@dataclass(frozen=True)
+class Totals:
+    """The parts of a mean, which can be stored and added up further.
+
+    Whole steps are added exactly. Only the ``rest`` is added as doubles, and integers have none.
+    """
 
-def in_units(value: ColumnOrName, units: int) -> Column:
-    """A number as a whole count of ``1 / units`` steps."""
-    if units == 1:
-        return as_column(value).cast("long")
-    return F.rint(as_column(value) * units).try_cast("long")
+    units: int
+    count: Column
+    steps: Column
+    rest: Column | None = None
+
+    @classmethod
+    def of(cls, value: ColumnOrName, units: int = 1) -> Totals:
+        """Aggregates over the non-null values."""
+        if units == 1:
+            return cls(units, F.count(value), F.sum(value))
+        return cls(units, F.count(value), *map(F.sum, split_steps(value, units)))
+
+    @classmethod
+    def stored(cls, name: str, units: int = 1, read: Callable[[str], Column] = F.col) -> Totals:
+        """The parts in the columns that :meth:`as_columns` named; ``read=F.sum`` combines rows."""
+        return cls(units, *map(read, _part_names(name, units)))
+
+    def as_columns(self, name: str) -> dict[str, Column]:
+        """The parts under names that start with ``name``."""
+        return dict(zip(_part_names(name, self.units), (self.count, self.steps, self.rest)))
+
+    def mean(self) -> Column:
+        """The unrounded mean, null without values."""
+        return self._mean_times(1.0)
+
+    def rounded_mean(self, places: int) -> Column:
+        """The mean rounded half away from zero."""
+        scaled = self._mean_times(10.0**places)
+        rounded = F.signum(scaled) * F.floor(F.abs(scaled) + 0.5) / 10**places + 0.0
+        return F.when(F.abs(scaled) < _LARGEST_FRACTIONAL, rounded).otherwise(self.mean())
+
+    def _mean_times(self, factor: float) -> Column:
+        exact = F.try_divide(self.steps * factor, self.count * self.units)
+        return exact if self.rest is None else exact + F.try_divide(self.rest, self.count) * factor
 
 
 def cents(amount: ColumnOrName) -> Column:
     """An amount of money in whole cents."""
-    return in_units(amount, CENTS)
+    return F.rint(as_column(amount) * CENTS).try_cast("long")
 
 
 def money_sum(amount: ColumnOrName) -> Column:
@@ -40,9 +93,8 @@ def rate(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
 
 def exact_mean(value: ColumnOrName, units: int) -> Column:
-    """Aggregate: the unrounded mean of values that are multiples of ``1 / units``."""
-    steps = in_units(value, units)
-    return F.try_divide(F.sum(steps), F.count(steps) * units)
+    """Aggregate: the unrounded mean, exact for values that are multiples of ``1 / units``."""
+    return Totals.of(value, units).mean()
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
@@ -60,9 +112,8 @@ def percent(part: ColumnOrName, whole: ColumnOrName, places: int = 1) -> Column:
 
 
 def rounded_mean(value: ColumnOrName, places: int, units: int = 1) -> Column:
-    """Aggregate: the exact mean of multiples of ``1 / units``, rounded half away from zero."""
-    steps = in_units(value, units)
-    return rounded_ratio(F.sum(steps), F.count(steps) * units, places)
+    """Aggregate: :func:`exact_mean`, rounded half away from zero."""
+    return Totals.of(value, units).rounded_mean(places)
 
 
 def sample_variance(count: Column, total: Column, squares: Column, factor: float = 1.0) -> Column:
@@ -84,3 +135,7 @@ def rounded_stddev(value: ColumnOrName, places: int) -> Column:
 
 def _nearest_whole(value: Column) -> Column:
     return F.when(value < 0, F.ceil(value - 0.5)).otherwise(F.floor(value + 0.5))
+
+
+def _part_names(name: str, units: int) -> list[str]:
+    return [f"{name}_{part}" for part in ("count", "steps", "rest")[: 2 if units == 1 else 3]]

@@ -6,21 +6,22 @@ reproduced. Redelivered and late readings count like any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import datetime, timedelta, timezone
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import VITAL_SIGNS, sirs_alert, sirs_criteria_met
 from wardlens.functions.columns import named
-from wardlens.functions.dates import interval_text, microseconds
+from wardlens.functions.dates import as_utc, interval_text, microseconds
 from wardlens.functions.exact import (
     DEGREE_UNITS,
-    in_units,
+    Totals,
     percent,
     rounded_mean,
     sample_variance,
+    split_steps,
 )
 from wardlens.operators.grouping import OVERALL, breakdowns, summary_rows
 from wardlens.operators.joins import lookup
@@ -36,6 +37,16 @@ CRITICAL_SPO2 = 90
 BEDSIDE = ("patient_id", "facility_name", "department")
 WARD = ("facility_name", "department")
 
+# The means of an alert summary: output column, vital sign and decimal places.
+ALERT_MEANS = {
+    "avg_hr": ("heart_rate", 0),
+    "avg_temp": ("temperature_f", 1),
+    "avg_rr": ("respiratory_rate", 0),
+    "avg_spo2": ("spo2_percent", 0),
+}
+
+_UNITS = {sign: DEGREE_UNITS if sign == "temperature_f" else 1 for sign in VITAL_SIGNS}
+
 # The percentiles on the dashboard: output column, vital sign and percent.
 PERCENTILES = {
     "hr_p50": ("heart_rate", 50),
@@ -52,7 +63,7 @@ def recent(readings: DataFrame, as_of: datetime, span: timedelta) -> DataFrame:
 
     On a history that is partitioned by ``reading_date``, only the days in the span are read.
     """
-    end = as_of.astimezone(timezone.utc) if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
+    end = as_utc(as_of)
     start = end - span
     if "reading_date" in readings.columns:
         readings = readings.where(F.col("reading_date").between(start.date(), end.date()))
@@ -100,23 +111,38 @@ def latest_vitals(readings: DataFrame) -> DataFrame:
     )
 
 
+def alert_totals() -> list[Column]:
+    """Aggregates over alerting readings, from which :func:`alert_figures` can be combined."""
+    totals = {"latest_reading": F.max("reading_time"), "alert_count": F.count("*")}
+    return named(totals | sign_totals([sign for sign, _ in ALERT_MEANS.values()]))
+
+
 def alert_figures() -> list[Column]:
-    """Aggregates that summarize a patient's alerting readings."""
+    """Aggregates that turn rows of :func:`alert_totals` into a summary of a patient's alerts."""
     return [
-        F.max("reading_time").alias("latest_reading"),
-        rounded_mean("heart_rate", places=0).alias("avg_hr"),
-        rounded_mean("temperature_f", places=1, units=DEGREE_UNITS).alias("avg_temp"),
-        rounded_mean("respiratory_rate", places=0).alias("avg_rr"),
-        rounded_mean("spo2_percent", places=0).alias("avg_spo2"),
-        F.count("*").alias("alert_count"),
+        F.max("latest_reading").alias("latest_reading"),
+        *(combined_mean(*mean).alias(name) for name, mean in ALERT_MEANS.items()),
+        F.sum("alert_count").alias("alert_count"),
     ]
 
 
+def sign_totals(signs: Sequence[str]) -> dict[str, Column]:
+    """Named aggregates with the parts of each sign's mean."""
+    parts = (Totals.of(sign, _UNITS[sign]).as_columns(sign) for sign in signs)
+    return {name: total for of_sign in parts for name, total in of_sign.items()}
+
+
+def combined_mean(sign: str, places: int) -> Column:
+    """Aggregate: the rounded mean of a sign over rows of :func:`sign_totals`."""
+    return Totals.stored(sign, _UNITS[sign], F.sum).rounded_mean(places)
+
+
 def active_alerts(
     readings: DataFrame, as_of: datetime, span: timedelta = FIVE_MINUTES
 ) -> DataFrame:
     """The patients with recent sepsis alerts, and the mean signs of those alerts."""
-    return recent(readings, as_of, span).where(sirs_alert()).groupBy(*BEDSIDE).agg(*alert_figures())
+    alerts = recent(readings, as_of, span).where(sirs_alert())
+    return alerts.groupBy(*BEDSIDE).agg(*alert_totals()).groupBy(*BEDSIDE).agg(*alert_figures())
 
 
 def alert_patient_count(
@@ -271,16 +297,12 @@ def rolling_vitals(
     readings: DataFrame, span: timedelta = FIVE_MINUTES, busy_rows: int = BUSY_ROWS
 ) -> DataFrame:
     """Per patient and reading time, the mean of each sign over the ``span`` up to that time."""
-    units = {sign: DEGREE_UNITS if sign == "temperature_f" else 1 for sign in VITAL_SIGNS}
-    amounts = {"reading_count": F.count("*")}
-    for sign in VITAL_SIGNS:
-        value = in_units(sign, units[sign])
-        amounts |= {f"{sign}_total": F.sum(value), f"{sign}_count": F.count(value)}
-    means = [
-        F.try_divide(f"{sign}_total", F.col(f"{sign}_count") * units[sign]).alias(f"avg_{sign}")
-        for sign in VITAL_SIGNS
-    ]
-    sums = trailing_sums(readings, "patient_id", "reading_time", amounts, span, busy_rows=busy_rows)
+    amounts = {"reading_count": F.count("*"), **sign_totals(VITAL_SIGNS)}
+    means = [Totals.stored(sign, _UNITS[sign]).mean().alias(f"avg_{sign}") for sign in VITAL_SIGNS]
+    inexact = split_steps("temperature_f", DEGREE_UNITS)[1] != 0
+    sums = trailing_sums(
+        readings, "patient_id", "reading_time", amounts, span, busy_rows=busy_rows, inexact=inexact
+    )
     return sums.select("patient_id", "reading_time", "reading_count", *means)
 
 
@@ -296,11 +318,14 @@ def temperature_anomalies(
     The baseline is the ``span`` before the reading. It needs ``min_baseline`` values that are not
     all equal.
     """
-    count, degrees = F.col("count"), in_units("temperature_f", DEGREE_UNITS)
+    steps, rest = split_steps("temperature_f", DEGREE_UNITS)
+    # What the rest of a temperature adds to the square of its whole steps.
+    rest_of_square = rest * (2 * steps / DEGREE_UNITS + rest)
     power_sums = {
-        "count": F.count(degrees),
-        "total": F.sum(degrees),
-        "squares": F.sum(degrees.cast("decimal(19,0)") * degrees),
+        **sign_totals(["temperature_f"]),
+        "squares": F.sum(steps.cast("decimal(19,0)") * steps),
+        "rest_of_squares": F.sum(rest_of_square),
+        "rounding_noise": F.sum(F.abs(rest_of_square) * 1e-12),
     }
     baselines = trailing_sums(
         readings.dropna(subset="temperature_f"),
@@ -311,22 +336,28 @@ def temperature_anomalies(
         include_now=False,
         details=["temperature_f"],
         busy_rows=busy_rows,
+        inexact=rest != 0,
     )
-    variance = sample_variance(count, F.col("total"), F.col("squares"))
+    totals = Totals.stored("temperature_f", DEGREE_UNITS)
+    count = totals.count
+    rest_of_total = totals.rest * (2 * totals.steps / DEGREE_UNITS + totals.rest)
+    from_rests = F.col("rest_of_squares") - F.try_divide(rest_of_total, count)
+    variance = sample_variance(count, totals.steps, F.col("squares")) / DEGREE_UNITS**2
+    variance += F.try_divide(from_rests, count - 1)
     z_score = F.try_divide(F.col("temperature_f") - F.col("baseline_mean"), "baseline_stddev")
     return (
-        baselines.where(count >= min_baseline)
+        baselines.where((count >= min_baseline) & (variance * count > F.col("rounding_noise")))
         .select(
             "patient_id",
             "reading_time",
             "temperature_f",
             count.alias("baseline_count"),
-            F.try_divide("total", count * DEGREE_UNITS).alias("baseline_mean"),
-            (F.sqrt(variance) / DEGREE_UNITS).alias("baseline_stddev"),
+            totals.mean().alias("baseline_mean"),
+            F.sqrt(variance).alias("baseline_stddev"),
         )
         .withColumn("z_score", z_score)
         # Only six decimals count, so a score of exactly the limit cannot pass on rounding noise.
-        .where(F.abs("z_score") >= z_limit + 0.5e-6)
+        .where((F.abs("z_score") >= z_limit + 0.5e-6) & ~F.isnan("z_score"))
     )
 
 
@@ -345,22 +376,34 @@ def alert_bursts(readings: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame
     return per_window(alerts, gap, ["patient_id"], figures)
 
 
+def with_run_number(bursts: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
+    """Number each patient's bursts by ``run``: those that overlap or are ``gap`` apart at most."""
+    in_order = Window.partitionBy("patient_id").orderBy("first_alert", "last_alert")
+    reached = F.max("last_alert").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    paused = bursts.withColumn("pause", F.unix_micros("first_alert") - F.unix_micros(reached))
+    run = F.count_if(F.col("pause") > microseconds(gap)).over(in_order)
+    return paused.withColumn("run", run).drop("pause")
+
+
+def lasting_runs(runs: DataFrame, min_length: timedelta = EPISODE_LENGTH) -> DataFrame:
+    """The runs of alerts that are long enough to be episodes."""
+    length = F.unix_micros("last_alert") - F.unix_micros("first_alert")
+    return runs.where(length >= microseconds(min_length)).select(
+        "patient_id",
+        F.col("first_alert").alias("episode_start"),
+        F.col("last_alert").alias("episode_end"),
+        "alert_count",
+    )
+
+
 def alert_episodes(
     bursts: DataFrame, gap: timedelta = EPISODE_GAP, min_length: timedelta = EPISODE_LENGTH
 ) -> DataFrame:
     """Runs of alerts at most ``gap`` apart that last ``min_length``, from :func:`alert_bursts`."""
-    in_order = Window.partitionBy("patient_id").orderBy("first_alert")
-    pause = F.unix_micros("first_alert") - F.lag(F.unix_micros("last_alert")).over(in_order)
-    length = F.unix_micros("episode_end") - F.unix_micros("episode_start")
-    return (
-        bursts.withColumn("pause", pause)
-        .withColumn("episode", F.count_if(F.col("pause") > microseconds(gap)).over(in_order))
-        .groupBy("patient_id", "episode")
-        .agg(
-            F.min("first_alert").alias("episode_start"),
-            F.max("last_alert").alias("episode_end"),
-            F.sum("alert_count").alias("alert_count"),
-        )
-        .where(length >= microseconds(min_length))
-        .drop("episode")
-    )
+    figures = [
+        F.min("first_alert").alias("first_alert"),
+        F.max("last_alert").alias("last_alert"),
+        F.sum("alert_count").alias("alert_count"),
+    ]
+    runs = with_run_number(bursts, gap).groupBy("patient_id", "run").agg(*figures)
+    return lasting_runs(runs, min_length)

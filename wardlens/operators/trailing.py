@@ -28,61 +28,74 @@ def trailing_sums(
     details: Sequence[str] = (),
     busy_rows: int = BUSY_ROWS,
     slices: int = SLICES_PER_SPAN,
+    inexact: Column | None = None,
 ) -> DataFrame:
     """Per distinct key, time and ``details``: each amount over the key's rows in the span before.
 
-    Amounts are counts or exact sums. The span is ``(time - span, time]``, or ``[time - span,
-    time)`` without ``include_now``. Rows without a key or a time are left out.
+    Amounts are counts or sums, and ``inexact`` marks the rows that add a double other than 0. The
+    span is ``(time - span, time]``, or ``[time - span, time)`` without ``include_now``. Rows
+    without a key or a time are left out.
 
     An ordinary key is sorted in one task, where a span's sum is the difference of two running
-    totals. A key with more than ``busy_rows`` rows is spread over ``slices`` tasks: time is cut
-    into that many slices per span, and a task gets the slices that lie whole spans apart. It thus
-    holds both ragged ends of every span that it has to sum, and is handed the whole slices in
-    between as one extra row at the start of each slice.
+    totals. That will not do for a key with more than ``busy_rows`` rows, nor for one with inexact
+    rows, where one huge value would spoil all later differences. Its time is cut into ``slices``
+    per span, and a span is added up from the end of one slice, the whole slices in between and the
+    start of another. No window then holds more than two slices, or the slice totals of two spans.
     """
     length = microseconds(span)
     if length % slices:
         raise ValueError(f"a span of {span} cannot be cut into {slices} equal slices")
     width, lag = length // slices, 0 if include_now else 1
-    at, start = F.col("_at"), F.col("_slice")
-
-    def timed(part: DataFrame) -> DataFrame:
-        return part.withColumn("_at", F.unix_micros(time))
-
-    def over_spans(part: DataFrame, sums: Mapping[str, Column], *partition: str) -> DataFrame:
-        in_order = Window.partitionBy(*partition).orderBy(at)
-        to_end = in_order.rangeBetween(Window.unboundedPreceding, -lag)
-        to_start = in_order.rangeBetween(Window.unboundedPreceding, -lag - length)
-        return part.withColumns({name: _difference(sums[name], to_end, to_start) for name in sums})
+    at, is_echo = F.col("_at"), F.col("_is_echo")
 
     def in_one_task(part: DataFrame) -> DataFrame:
         instant = F.struct(at, *details)
         previous = F.lag(instant).over(Window.partitionBy(key).orderBy(at, *details))
-        marked = timed(part.repartition(key)).withColumn("_is_first", ~instant.eqNullSafe(previous))
-        return over_spans(marked, amounts, key).where("_is_first")
+        in_order = Window.partitionBy(key).orderBy(at)
+        to_end = in_order.rangeBetween(Window.unboundedPreceding, -lag)
+        to_start = in_order.rangeBetween(Window.unboundedPreceding, -lag - length)
+        return (
+            part.repartition(key)
+            .withColumn("_at", F.unix_micros(time))
+            .withColumn("_is_first", ~instant.eqNullSafe(previous))
+            .withColumns({name: _difference(amounts[name], to_end, to_start) for name in amounts})
+            .where("_is_first")
+        )
+
+    def both_ends(part: DataFrame, cell: int, own_lag: int, echo_lag: int) -> DataFrame:
+        """Sum the rows before each one in its cell of time, and those after it a span earlier."""
+        echoed = part.withColumn("_is_echo", F.explode(F.lit([False, True])))
+        echoed = echoed.withColumn("_at", F.when(is_echo, at + length).otherwise(at))
+        in_cell = Window.partitionBy(key, "_cell")
+        before = in_cell.orderBy(at).rangeBetween(Window.unboundedPreceding, -own_lag)
+        after = in_cell.orderBy(at.desc()).rangeBetween(Window.unboundedPreceding, -echo_lag)
+        sums = {
+            name: or_zero(F.sum(F.when(~is_echo, F.col(name))).over(before))
+            + or_zero(F.sum(F.when(is_echo, F.col(name))).over(after))
+            for name in amounts
+        }
+        celled = echoed.withColumn("_cell", at - F.pmod(at, F.lit(cell)))
+        return celled.withColumns(sums).where(~is_echo)
 
     def in_slices(part: DataFrame) -> DataFrame:
-        part = timed(part).withColumn("_slice", at - F.pmod(at, F.lit(width)))
-        totals = {name: F.sum(name) for name in amounts}
-        by_slice = Window.partitionBy(key).orderBy(start)
-        before = by_slice.rangeBetween(Window.unboundedPreceding, -1)
-        a_span_before = by_slice.rangeBetween(Window.unboundedPreceding, -length)
-        in_between = (
-            part.groupBy(key, start)
-            .agg(*named(amounts))
-            .withColumns({n: _difference(totals[n], before, a_span_before) for n in totals})
-            .withColumn("_at", start - lag)
+        part = part.withColumn("_at", F.unix_micros(time))
+        totals = part.groupBy(key, (at - F.pmod(at, F.lit(width))).alias("_at")).agg(*named(amounts))
+        instants = part.groupBy(key, time, *details, at).agg(*named(amounts))
+        in_between = both_ends(totals, length, 1, 1).select(
+            key, at.alias("_cell"), F.struct(*amounts).alias("_between")
         )
-        instants = part.groupBy(key, time, *details, at, start).agg(*named(amounts))
-        phased = stack([instants, in_between]).withColumn("_phase", F.pmod(start, F.lit(length)))
-        return over_spans(phased, totals, "_phase", key).dropna(subset=time)
+        spans = both_ends(instants, width, lag, 1 - lag).join(in_between, [key, "_cell"])
+        return spans.withColumns({name: F.col(name) + F.col("_between")[name] for name in amounts})
 
     rows = rows.dropna(subset=[key, time])
-    is_busy = _busy_keys(rows, key, busy_rows)
-    if is_busy is None:
+    needs_slices = F.count("*") > busy_rows
+    if inexact is not None:
+        needs_slices |= F.bool_or(inexact)
+    is_sliced = _keys_where(rows, key, needs_slices)
+    if is_sliced is None:
         parts = [in_one_task(rows)]
     else:
-        parts = [in_one_task(rows.where(~is_busy)), in_slices(rows.where(is_busy))]
+        parts = [in_one_task(rows.where(~is_sliced)), in_slices(rows.where(is_sliced))]
     return stack(part.select(key, time, *details, *amounts) for part in parts)
 
 
@@ -91,10 +104,10 @@ def _difference(total: Column, longer: WindowSpec, shorter: WindowSpec) -> Colum
     return or_zero(total.over(longer)) - or_zero(total.over(shorter))
 
 
-def _busy_keys(rows: DataFrame, key: str, busy_rows: int) -> Column | None:
-    """A condition that holds for the busy keys, or for all if they are too many to list."""
-    busy = rows.groupBy(key).count().where(F.col("count") > busy_rows)
-    keys = [row[key] for row in busy.orderBy(key).take(_MAX_LISTED_KEYS + 1)]
+def _keys_where(rows: DataFrame, key: str, aggregate: Column) -> Column | None:
+    """A condition for the keys whose aggregate is true, or for all if they are too many to list."""
+    chosen = rows.groupBy(key).agg(aggregate.alias("_chosen")).where("_chosen")
+    keys = [row[key] for row in chosen.orderBy(key).take(_MAX_LISTED_KEYS + 1)]
     if len(keys) > _MAX_LISTED_KEYS:
         return F.lit(True)
     return F.col(key).isin(keys) if keys else None
