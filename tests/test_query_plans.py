@@ -101,3 +101,19 @@ def test_measures_of_one_year_read_only_that_year(spark, plan, small_tables, tmp
     JOBS["silver_encounters"](spark, small_tables, warehouse)
     visits = kpis(Tables(spark, warehouse), ["ed_visits"], where={"encounter_year": 2025})
     assert re.search(r"PartitionFilters: \[[^\]]*encounter_year#\d+ = 2025", plan(visits))
+
+
+def test_stays_without_a_link_stay_out_of_the_chain_join(spark, settings, plan, small_tables):
+    settings(AS_IF_LARGE)
+    text = plan(JOBS["readmission_chains"](spark, small_tables))
+    below_shuffle = r"hashpartitioning\(_key_hash#\d+L, next_id#.*\n.*Project.*\n(.*)"
+    assert "Filter isnotnull(next_id" in re.search(below_shuffle, text)[1]
+
+
+def test_facts_are_totalled_per_patient_before_they_meet_patients(spark, settings, plan, small_tables):
+    settings(AS_IF_LARGE)
+    measures = ["total_encounters", "total_billed"]
+    text = plan(kpis(Tables(spark, small_tables), measures, by=["gender", "age_group"]))
+    assert text.count("patients.parquet") == 1
+    below_join = re.split(r"Join \[_key_hash#\d+L, patient_id", text)[1]
+    assert len(re.findall(r"keys=\[patient_id#\d+\], functions=\[partial_", below_join)) == 2

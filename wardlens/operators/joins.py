@@ -40,12 +40,13 @@ def broadcast_size(df: DataFrame) -> Column:
     return or_zero(F.sum(F.octet_length(F.concat_ws("", *df.columns)) + _BYTES_PER_HASHED_ROW))
 
 
-def broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, size: int, among: int = 1) -> DataFrame:
     """Have ``df`` broadcast if its measured :func:`broadcast_size` allows, and else shuffled.
 
     This is for a table whose other side is so costly to shuffle that Spark's own limit is too low.
+    Where a query has several such tables, the limit is shared ``among`` them.
     """
-    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df.hint("merge")
+    return F.broadcast(df) if size * among <= MAX_BROADCAST_BYTES else df.hint("merge")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

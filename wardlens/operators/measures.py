@@ -7,6 +7,7 @@ encounter. Rates are fractions, recomputed for every group and never averaged.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from wardlens.functions import clinical
 from wardlens.functions.clinical import EMERGENCY, INPATIENT, OUTPATIENT, is_type
-from wardlens.functions.exact import cents, money_sum
-from wardlens.operators.joins import lookup, side_by_side
+from wardlens.functions.exact import CENTS, cents
+from wardlens.operators.joins import lookup, stack
 from wardlens.operators.readmissions import with_encounter_names
 
 # The fact tables. The first two are the silver tables, or the gold ones that extend them.
@@ -30,53 +31,79 @@ class UnreachableColumn(ValueError):
     """A grouping or filter column has no relationship to a requested measure."""
 
 
+# What the measures are made of: per fact table, totals that can be added up over patients.
+TOTALS: dict[str, dict[str, Callable[[], Column]]] = {
+    ENCOUNTERS: {
+        "encounters": lambda: F.count("*"),
+        "patients_seen": lambda: F.count_distinct("patient_id"),
+        "emergencies": lambda: F.count_if(is_type(EMERGENCY)),
+        "admissions": lambda: F.count_if(is_type(INPATIENT)),
+        "outpatients": lambda: F.count_if(is_type(OUTPATIENT)),
+        "overnight_stays": lambda: F.count(clinical.overnight_stay_days()),
+        "overnight_days": lambda: F.sum(clinical.overnight_stay_days()),
+    },
+    STAYS: {
+        "stays": lambda: F.count("*"),
+        "readmitted": lambda: F.count_if("was_readmitted"),
+        "days_to_return": lambda: F.sum("days_to_readmission"),
+    },
+    CLAIMS: {
+        "claims": lambda: F.count("*"),
+        "denials": lambda: F.count_if("is_denied"),
+        "paid_cents": lambda: F.sum(cents("paid_amount")),
+        "billed_cents": lambda: F.sum(cents("claim_amount")),
+        "denied_cents": lambda: F.sum(F.when(F.col("is_denied"), cents("claim_amount"))),
+    },
+    POPULATION: {
+        "patients": lambda: F.count("*"),
+        "multimorbid": lambda: F.count_if(F.col("multimorbidity") == clinical.MULTIMORBIDITY_HIGH),
+        "diabetic": lambda: F.count_if("has_diabetes"),
+    },
+}
+
+
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over one fact table, and its value where there is nothing to aggregate."""
+    """A total of one fact table, ``per`` another or a constant, and its value without rows."""
 
     fact: str
-    aggregate: Callable[[], Column]
+    total: str
+    per: str | int | None = None
     when_empty: int | None = 0
 
-
-def _rows() -> Column:
-    return F.count("*")
-
-
-def _share(flag: str) -> Column:
-    return F.try_divide(F.count_if(flag), _rows())
+    def value(self, total_of: Callable[[str], Column]) -> Column:
+        """The measure, given the aggregate for each total's name."""
+        value = total_of(self.total)
+        if self.per is not None:
+            divisor = total_of(self.per) if isinstance(self.per, str) else F.lit(self.per)
+            value = F.try_divide(value, divisor)
+        return F.coalesce(value, F.lit(self.when_empty))
 
 
 DASHBOARD_MEASURES = {
-    "total_encounters": Measure(ENCOUNTERS, _rows),
-    "total_patients": Measure(ENCOUNTERS, lambda: F.count_distinct("patient_id")),
-    "ed_visits": Measure(ENCOUNTERS, lambda: F.count_if(is_type(EMERGENCY))),
-    "inpatient_admissions": Measure(ENCOUNTERS, lambda: F.count_if(is_type(INPATIENT))),
-    "avg_length_of_stay": Measure(ENCOUNTERS, lambda: F.avg(clinical.overnight_stay_days()), None),
-    "total_index_admissions": Measure(STAYS, _rows),
-    "total_readmissions": Measure(STAYS, lambda: F.count_if("was_readmitted")),
-    "readmission_ratio": Measure(STAYS, lambda: _share("was_readmitted")),
-    "avg_days_to_readmission": Measure(STAYS, lambda: F.avg("days_to_readmission"), None),
-    "total_revenue": Measure(CLAIMS, lambda: money_sum("paid_amount")),
-    "total_billed": Measure(CLAIMS, lambda: money_sum("claim_amount")),
-    "collection_rate": Measure(
-        CLAIMS, lambda: F.try_divide(F.sum(cents("paid_amount")), F.sum(cents("claim_amount")))
-    ),
-    "denial_rate": Measure(CLAIMS, lambda: _share("is_denied")),
-    "revenue_lost_to_denials": Measure(
-        CLAIMS, lambda: money_sum(F.when(F.col("is_denied"), F.col("claim_amount")))
-    ),
-    "patients_with_multimorbidity": Measure(
-        POPULATION, lambda: F.count_if(F.col("multimorbidity") == clinical.MULTIMORBIDITY_HIGH)
-    ),
-    "diabetes_prevalence": Measure(POPULATION, lambda: _share("has_diabetes")),
+    "total_encounters": Measure(ENCOUNTERS, "encounters"),
+    "total_patients": Measure(ENCOUNTERS, "patients_seen"),
+    "ed_visits": Measure(ENCOUNTERS, "emergencies"),
+    "inpatient_admissions": Measure(ENCOUNTERS, "admissions"),
+    "avg_length_of_stay": Measure(ENCOUNTERS, "overnight_days", "overnight_stays", None),
+    "total_index_admissions": Measure(STAYS, "stays"),
+    "total_readmissions": Measure(STAYS, "readmitted"),
+    "readmission_ratio": Measure(STAYS, "readmitted", "stays"),
+    "avg_days_to_readmission": Measure(STAYS, "days_to_return", "readmitted", None),
+    "total_revenue": Measure(CLAIMS, "paid_cents", CENTS),
+    "total_billed": Measure(CLAIMS, "billed_cents", CENTS),
+    "collection_rate": Measure(CLAIMS, "paid_cents", "billed_cents"),
+    "denial_rate": Measure(CLAIMS, "denials", "claims"),
+    "revenue_lost_to_denials": Measure(CLAIMS, "denied_cents", CENTS),
+    "patients_with_multimorbidity": Measure(POPULATION, "multimorbid"),
+    "diabetes_prevalence": Measure(POPULATION, "diabetic", "patients"),
 }
 
 MEASURES = {
     **DASHBOARD_MEASURES,
-    "outpatient_visits": Measure(ENCOUNTERS, lambda: F.count_if(is_type(OUTPATIENT))),
-    "total_claims": Measure(CLAIMS, _rows),
-    "denied_claims": Measure(CLAIMS, lambda: F.count_if("is_denied")),
+    "outpatient_visits": Measure(ENCOUNTERS, "outpatients"),
+    "total_claims": Measure(CLAIMS, "claims"),
+    "denied_claims": Measure(CLAIMS, "denials"),
     # Second names that the report pages use.
     "readmitted_patients": DASHBOARD_MEASURES["total_readmissions"],
     "total_collections": DASHBOARD_MEASURES["total_revenue"],
@@ -86,7 +113,8 @@ MEASURES = {
 
 def measure(name: str) -> Column:
     """A measure as a named aggregate column over its own fact table."""
-    return _filled(name, MEASURES[name].aggregate())
+    totals = TOTALS[MEASURES[name].fact]
+    return MEASURES[name].value(lambda total: totals[total]()).alias(name)
 
 
 def kpis(
@@ -102,26 +130,36 @@ def kpis(
     cannot reach one of the measures raises :class:`UnreachableColumn`, because ignoring it would
     put an unfiltered figure next to filtered ones.
 
-    Each fact table is joined only to the columns that the request needs and is aggregated on its
-    own; the small results are then lined up.
+    Each fact table is joined only to the columns that the request needs. Where those are the
+    patient's, the facts are first totalled per patient and then meet the patients in one join, so
+    a chart with very many rows weighs no more than any other.
     """
     where = where or {}
     unknown = [name for name in measures if name not in MEASURES]
     if unknown or not measures:
         raise ValueError(f"choose measures from {', '.join(MEASURES)}; got {list(measures)}")
 
-    aggregates = []
-    for fact in dict.fromkeys(MEASURES[name].fact for name in measures):
-        rows = _fact_with(tables, fact, {*by, *where})
-        for column, wanted in where.items():
-            rows = rows.where(_condition(F.col(column), wanted))
-        of_fact = [measure(name) for name in measures if MEASURES[name].fact == fact]
-        aggregates.append(rows.groupBy(*by).agg(*of_fact))
-    return side_by_side(aggregates, by).select(*by, *(_filled(n, F.col(n)) for n in measures))
+    def filtered(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+        for column in (name for name in where if name in columns):
+            rows = rows.where(_condition(F.col(column), where[column]))
+        return rows
 
+    wanted, columns = [MEASURES[name] for name in measures], frozenset({*by, *where})
+    used = {part for each in wanted for part in (each.total, each.per)}
+    awaiting: dict[frozenset[str], list[DataFrame]] = defaultdict(list)
+    for fact in dict.fromkeys(each.fact for each in wanted):
+        rows, of_patient = _fact_with(tables, fact, columns)
+        keys = [name for name in by if name not in of_patient] + ["patient_id"] * bool(of_patient)
+        totals = [total().alias(f"_{name}") for name, total in TOTALS[fact].items() if name in used]
+        grouped = filtered(rows, columns - of_patient).groupBy(*dict.fromkeys(keys))
+        awaiting[of_patient].append(grouped.agg(*totals))
 
-def _filled(name: str, value: Column) -> Column:
-    return F.coalesce(value, F.lit(MEASURES[name].when_empty)).alias(name)
+    parts = [
+        filtered(_with_patient_columns(tables, stack(facts), of_patient), of_patient)
+        for of_patient, facts in awaiting.items()
+    ]
+    values = (MEASURES[name].value(lambda t: F.sum(f"_{t}")).alias(name) for name in measures)
+    return stack(parts).groupBy(*by).agg(*values)
 
 
 def _condition(column: Column, wanted: object) -> Column:
@@ -132,28 +170,45 @@ def _condition(column: Column, wanted: object) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
-def _fact_with(tables: Mapping[str, DataFrame], fact: str, columns: Collection[str]) -> DataFrame:
-    """A fact table with the given columns, fetched from its encounter or patient where needed."""
+def _fact_with(
+    tables: Mapping[str, DataFrame], fact: str, columns: frozenset[str]
+) -> tuple[DataFrame, frozenset[str]]:
+    """A fact table with the columns that it or its encounter has, and those left to its patient."""
     rows = tables[fact]
     if fact == STAYS:
         rows = with_encounter_names(rows)
     if fact == CLAIMS:
         rows = rows.drop("patient_id")
-    missing = set(columns).difference(rows.columns)
+    missing = columns.difference(rows.columns)
     if not missing:
-        return rows
+        return rows, missing
 
-    def fetch(source: str, key: str, names: Collection[str]) -> DataFrame:
-        return lookup(rows, tables[source].select(key, *sorted(names)), key) if names else rows
+    def fetch(source: str, names: Collection[str]) -> DataFrame:
+        fetched = tables[source].select("encounter_id", *sorted(names))
+        return lookup(rows, fetched, "encounter_id") if names else rows
 
     if fact == CLAIMS and missing.issubset(tables[ENCOUNTERS].columns):
-        return fetch(ENCOUNTERS, "encounter_id", missing)
+        return fetch(ENCOUNTERS, missing), frozenset()
     if fact != POPULATION:
         of_encounter = {*missing, "patient_id"}.intersection(tables["silver_encounters"].columns)
-        rows = fetch("silver_encounters", "encounter_id", of_encounter.difference(rows.columns))
+        rows = fetch("silver_encounters", of_encounter.difference(rows.columns))
         missing -= of_encounter
-    for source in ("silver_patients", POPULATION):
-        if not missing or missing.issubset(tables[source].columns):
-            return fetch(source, "patient_id", missing)
-    unreachable = sorted(missing.difference(tables[POPULATION].columns))
-    raise UnreachableColumn(f"{', '.join(unreachable)} cannot reach the measures of {fact}")
+    if missing and (unreachable := missing.difference(_patients(tables, missing).columns)):
+        names = ", ".join(sorted(unreachable))
+        raise UnreachableColumn(f"{names} cannot reach the measures of {fact}")
+    return rows, missing
+
+
+def _patients(tables: Mapping[str, DataFrame], columns: frozenset[str]) -> DataFrame:
+    """The plain patient table if it has these columns, and else the one with their diseases."""
+    plain = tables["silver_patients"]
+    return plain if columns.issubset(plain.columns) else tables[POPULATION]
+
+
+def _with_patient_columns(
+    tables: Mapping[str, DataFrame], rows: DataFrame, columns: frozenset[str]
+) -> DataFrame:
+    if not columns:
+        return rows
+    patients = _patients(tables, columns).select("patient_id", *sorted(columns))
+    return lookup(rows, patients, "patient_id")

@@ -109,18 +109,19 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, key: str) -> D
     )
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
+def duplicate_keys(df: DataFrame, key: str, among: int = 1) -> DataFrame:
     """The non-null values of a key column that occur in two rows or more.
 
     ``distinct_rows`` is 1 where those rows are exact copies and more where they conflict.
 
     The keys are counted on their own first, so whole rows are compared only where a key repeats,
-    and of a clean table only the key is ever read.
+    and of a clean table only the key is ever read. ``among`` is the number of such checks in the
+    query, which share one allowance for broadcasts.
     """
     counts = df.dropna(subset=key).groupBy(key).agg(F.count("*").alias("_rows"))
     repeated = materialize(counts.where(F.col("_rows") > 1).select(key))
     (size,) = repeated.agg(broadcast_size(repeated)).first()
-    suspects = lookup(df, broadcast_if_small(repeated, size), key, how="left_semi")
+    suspects = lookup(df, broadcast_if_small(repeated, size, among), key, how="left_semi")
     return (
         (suspects if size else df.limit(0))
         .groupBy(*df.columns)

@@ -11,7 +11,7 @@ from wardlens.functions.clinical import INPATIENT, is_type
 from wardlens.functions.columns import or_zero
 from wardlens.functions.exact import CENTS, cents
 from wardlens.operators import silver
-from wardlens.operators.joins import lookup
+from wardlens.operators.joins import lookup, stack
 from wardlens.operators.ordering import top
 from wardlens.session import materialize
 
@@ -120,8 +120,10 @@ def readmission_chains(encounters: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(stay), asc=False).alias("targets"))
         .select(F.explode(F.aggregate("targets", no_chains, follow)).alias("next_id", "rest"))
     )
+    # Most stays link to nothing, and in the join their null keys would all meet in one task.
+    is_linked = F.col("next_id").isNotNull()
     return (
-        lookup(stays, chains, "next_id")
+        stack([lookup(stays.where(is_linked), chains, "next_id"), stays.where(~is_linked)])
         .withColumn("chain", _prepend(stay, F.col("rest")))
         .select(
             F.col("id").alias("index_encounter_id"),

@@ -92,7 +92,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def check(table_and_key: tuple[str, str]) -> DataFrame:
         table, key = table_and_key
-        return quality.duplicate_keys(tables[table], key).select(
+        return quality.duplicate_keys(tables[table], key, among=len(UNIQUE_KEYS)).select(
             F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "*"
         )
 
