@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from tests.rough_tables import write_rough_copy
-from tests.support import write_tables
+from tests.support import SAMPLE_SITE, write_tables
 from wardlens.session import build_session
+from wardlens.site import use_site
 from wardlens.sources.warehouse import Warehouse
 
 
@@ -22,12 +23,18 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_site():
+    use_site(SAMPLE_SITE)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""
@@ -53,6 +60,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

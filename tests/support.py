@@ -14,10 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardlens.plans import expected_sql
+from wardlens.site import Site
 from wardlens.sources.schemas import INPUT_SCHEMAS, TEXT
 
 DAY_ZERO = date(2025, 1, 1)
 NOW = datetime(2026, 4, 1, 2, 0)
+SAMPLE_SITE = Site(
+    facility_beds={"F01": 650, "F02": 280, "F03": 180},
+    watchlist=("RT-P001", "RT-P002", "RT-P003"),
+    frozen_clock=NOW,
+    validation_cutoff=date(2025, 10, 1),
+)
 
 
 def day(number: int | None) -> date | None:
@@ -26,7 +33,7 @@ def day(number: int | None) -> date | None:
 
 
 def moment(seconds: float) -> datetime:
-    """The UTC time this many seconds after the dashboards' default time."""
+    """The UTC time this many seconds after the sample site's frozen clock."""
     return NOW + timedelta(seconds=seconds)
 
 

@@ -1,6 +1,7 @@
 """Time limits and ties in the monitoring snapshots."""
 
-from datetime import timedelta, timezone
+from datetime import datetime, timedelta, timezone
+from statistics import fmean, stdev
 
 import pytest
 
@@ -15,10 +16,12 @@ from tests.support import (
     only,
     reading,
     records,
+    write_tables,
 )
 from wardlens.operators import monitoring
 from wardlens.plans.catalog import JOBS
 from wardlens.plans.tables import Tables
+from wardlens.site import Site
 from wardlens.sources.literals import from_rows
 
 
@@ -112,3 +115,46 @@ def test_watchlist_may_be_a_table_with_repeats(spark):
     watchlist = from_rows(spark, [("M1",), ("M1",), ("M9",), (None,)], "patient_id string")
     history = frame(spark, "monitor_readings", rows)
     assert only(monitoring.watchlist_heart_rate(history, watchlist, NOW))["patient_id"] == "M1"
+
+
+@pytest.mark.parametrize("name", ["active_alerts", "stream_active_alerts"])
+def test_absurd_temperatures_count_and_stop_no_alert(spark, tmp_path, name):
+    temperatures = {"float max": (100.0, 3.4e38), "huge": (5e14, 5e14), "fine": (98.149996,)}
+    rows = [
+        reading(0, True, patient_id=patient, temperature_f=value)
+        for patient, values in temperatures.items()
+        for value in values
+    ]
+    alerts = JOBS[name](spark, write_tables(tmp_path, monitor_readings=rows))
+    means = keyed(alerts.select("patient_id", "avg_temp").distinct(), "patient_id", "avg_temp")
+    assert means == {"float max": 1.7e38, "huge": 5e14, "fine": 98.1}
+
+
+def test_absurd_temperature_spoils_only_the_spans_that_hold_it(spark):
+    values = {0: 100.0, 10: 3.4e38, 20: float("inf"), 400: 98.123456}
+    rows = readings(spark, [reading(at, temperature_f=value) for at, value in values.items()])
+    means = column(monitoring.rolling_vitals(rows).orderBy("reading_time"), "avg_temperature_f")
+    assert means == pytest.approx([100.0, 1.7e38, float("inf"), 98.123456], rel=1e-14)
+
+
+def test_baselines_keep_all_decimals(spark):
+    def history(patient, values):
+        return [reading(at, patient_id=patient, temperature_f=v) for at, v in enumerate(values)]
+
+    varied = [98.123456, 98.123459] * 6
+    rows = history("varied", [*varied, 98.1235]) + history("flat", [98.123456] * 12 + [104.0])
+    found = only(monitoring.temperature_anomalies(readings(spark, rows)))
+    assert found["z_score"] == pytest.approx((98.1235 - fmean(varied)) / stdev(varied), rel=1e-4)
+
+
+def test_dashboards_look_back_from_the_current_time_by_default(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlens.site._site", Site())
+    just_now = reading(0, True, patient_id="now", reading_time=datetime.now(timezone.utc))
+    folder = write_tables(tmp_path, monitor_readings=[just_now, reading(0, True)])
+    assert column(JOBS["active_alerts"](spark, folder), "patient_id") == ["now"]
+
+
+def test_site_is_read_from_json(tmp_path):
+    path = tmp_path / "site.json"
+    path.write_text('{"facility_beds": {"F9": 12}, "frozen_clock": "2026-04-01T02:00:00"}')
+    assert Site.load(str(path)) == Site(facility_beds={"F9": 12}, frozen_clock=NOW)

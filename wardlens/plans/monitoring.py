@@ -1,84 +1,82 @@
-"""Snapshots and analyses of the bedside readings; ``streams`` has the incremental forms."""
+"""Snapshots and analyses of the bedside readings; ``streams`` has the incremental forms.
+
+A snapshot looks back from ``as_of``, by default the current time.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators import monitoring
 from wardlens.plans.tables import Tables
-
-# What the dashboards show unless the caller asks for another moment or other patients.
-DASHBOARD_TIME = datetime(2026, 4, 1, 2, 0, tzinfo=timezone.utc)
-WATCHLIST = ("RT-P001", "RT-P002", "RT-P003")
+from wardlens.site import current_site
 
 
-def active_alerts(
-    spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_TIME
-) -> DataFrame:
-    """List the patients with a sepsis alert in the last five minutes."""
-    return monitoring.active_alerts(_readings(spark, data_dir), as_of)
+def active_alerts(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """List the patients with a sepsis alert in the last five minutes, most alerts first."""
+    alerts = monitoring.active_alerts(_readings(spark, data_dir), _moment(as_of))
+    return alerts.orderBy(F.desc("alert_count"), *monitoring.BEDSIDE)
 
 
 def alert_patient_count(
-    spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Count the patients with a sepsis alert in the last five minutes."""
-    return monitoring.alert_patient_count(_readings(spark, data_dir), as_of)
+    return monitoring.alert_patient_count(_readings(spark, data_dir), _moment(as_of))
 
 
 def department_census(
-    spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Count the last five minutes' monitored, alerting and low-oxygen patients per department."""
-    return monitoring.department_census(_readings(spark, data_dir), as_of)
+    census = monitoring.department_census(_readings(spark, data_dir), _moment(as_of))
+    return census.orderBy(F.desc("is_total"), F.desc("sirs_alerts"), *monitoring.WARD)
 
 
-def alert_heatmap(
-    spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_TIME
-) -> DataFrame:
+def alert_heatmap(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Give the percent of each department's patients who alerted in the last five minutes."""
-    return monitoring.alert_heatmap(_readings(spark, data_dir), as_of)
+    return monitoring.alert_heatmap(_readings(spark, data_dir), _moment(as_of))
 
 
 def vital_percentiles(
-    spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Give exact percentiles of the last ten minutes' signs per facility."""
-    return monitoring.vital_percentiles(_readings(spark, data_dir), as_of)
+    return monitoring.vital_percentiles(_readings(spark, data_dir), _moment(as_of))
 
 
-def alert_timeline(
-    spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_TIME
-) -> DataFrame:
+def alert_timeline(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Count the last half hour's sepsis alerts per minute and facility."""
-    readings = monitoring.recent(_readings(spark, data_dir), as_of, monitoring.HALF_HOUR)
+    readings = monitoring.recent(_readings(spark, data_dir), _moment(as_of), monitoring.HALF_HOUR)
     return monitoring.alert_timeline(readings)
 
 
-def spo2_timeline(
-    spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_TIME
-) -> DataFrame:
+def spo2_timeline(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Give the last ten minutes' mean oxygen saturation per 30 seconds and facility."""
-    readings = monitoring.recent(_readings(spark, data_dir), as_of, monitoring.TEN_MINUTES)
+    readings = monitoring.recent(_readings(spark, data_dir), _moment(as_of), monitoring.TEN_MINUTES)
     return monitoring.spo2_timeline(readings)
 
 
 def watchlist_heart_rate(
     spark: SparkSession,
     data_dir: str,
-    patient_ids: Sequence[str] = WATCHLIST,
-    as_of: datetime = DASHBOARD_TIME,
+    patient_ids: Sequence[str] | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Return the last ten minutes of heart rate for the patients on a watchlist."""
-    return monitoring.watchlist_heart_rate(_readings(spark, data_dir), patient_ids, as_of)
+    watchlist = current_site().watchlist if patient_ids is None else patient_ids
+    return monitoring.watchlist_heart_rate(_readings(spark, data_dir), watchlist, _moment(as_of))
 
 
-def patient_trend(spark: SparkSession, data_dir: str, patient_id: str = WATCHLIST[0]) -> DataFrame:
-    """Return all readings of one patient in time order."""
+def patient_trend(spark: SparkSession, data_dir: str, patient_id: str | None = None) -> DataFrame:
+    """Return all readings of one patient in time order, by default the first on the watchlist."""
+    patient_id = patient_id or next(iter(current_site().watchlist), None)
+    if patient_id is None:
+        raise ValueError("give a patient_id, or a site with a watchlist")
     return monitoring.patient_trend(_readings(spark, data_dir), patient_id)
 
 
@@ -115,3 +113,7 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir)["monitor_readings"]
+
+
+def _moment(as_of: datetime | None) -> datetime:
+    return as_of or current_site().now()
