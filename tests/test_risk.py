@@ -187,7 +187,7 @@ def test_stored_model_gives_the_same_scores_on_a_stream(spark, trained, large_ta
 
 
 def test_model_relies_on_the_patients_condition(spark, trained, large_tables):
-    fitted = risk.stored_model(spark, large_tables, trained[0])
+    fitted = risk.stored_model(trained[0].read(risk.TRAINING_TABLE), trained[0])
     assert tuple(fitted.importances()) == features.FEATURES
     assert sum(fitted.importances().values()) == pytest.approx(1)
     leading = column(risk.feature_importance(spark, large_tables, trained[0]), "feature")
@@ -252,7 +252,8 @@ def test_model_trained_on_one_label_scores_that_label(spark, tmp_path, warehouse
     unassessed = [{"patient_id": "P1", "risk_score": float("nan")}]
     folder = write_tables(tmp_path, encounters=stays, patients=unassessed)
     assert column(risk.readmission_risk_scores(spark, folder, warehouse), SCORE) == [0.0] * 10
-    assert set(risk.stored_model(spark, folder, warehouse).importances().values()) == {0.0}
+    stored = risk.stored_model(warehouse.read(risk.TRAINING_TABLE), warehouse)
+    assert set(stored.importances().values()) == {0.0}
 
 
 def test_model_jobs_without_any_stay(spark, empty_tables):
@@ -260,3 +261,34 @@ def test_model_jobs_without_any_stay(spark, empty_tables):
     assert list(graded.values()) == [0] * 6 + [None] * 4
     ranked = column(risk.feature_importance(spark, empty_tables), "feature")
     assert ranked == sorted(features.FEATURES)[:15]
+
+
+def test_scores_do_not_depend_on_the_layout_of_the_stays(spark, medium_tables, warehouse):
+    stays = risk.readmission_training_table(spark, medium_tables, warehouse)
+    one, *others = (
+        risk.train(warehouse.write(f"in_{files}", stays.repartition(files))).scores()
+        for files in (1, 4, 5)
+    )
+    for other in others:
+        assert_same_rows(other, one)
+
+
+def test_stay_admitted_after_training_is_rescored_with_the_stored_model(spark, tmp_path, warehouse):
+    vitals = [{"encounter_id": "old"}, {"encounter_id": "new"}]
+    stays = [stay("old", 0, 1), stay("new", 5, 6)]
+    before = write_tables(tmp_path / "before", encounters=stays[:1], vitals=vitals[:1])
+    risk.readmission_risk_scores(spark, before, warehouse)
+    after = write_tables(tmp_path / "after", encounters=stays, vitals=vitals)
+    live = streams.stream_risk_rescoring(spark, after, warehouse)
+    assert keyed(live, STAY, SCORE) == {"old": 0.0, "new": 0.0}
+
+
+def test_mean_temperature_of_a_stay_is_neither_capped_nor_rounded(spark, tmp_path):
+    charted = [("A", 100.0), ("A", 3.4e38), ("B", 5e14), ("B", 5e14), ("C", 98.123456)]
+    folder = write_tables(
+        tmp_path,
+        encounters=[stay(name, 0, 1) for name in "ABC"],
+        vitals=[{"encounter_id": name, "temperature_f": value} for name, value in charted],
+    )
+    means = keyed(risk.features_stay(spark, folder), STAY, "avg_temperature")
+    assert means == pytest.approx({"A": 1.7e38, "B": 5e14, "C": 98.123456}, rel=1e-14)

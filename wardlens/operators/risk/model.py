@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import math
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import product
@@ -46,6 +47,10 @@ CANDIDATES = (
 )
 CANDIDATES_AT_ONCE = 2
 
+# The fitted trees depend on how stays are dealt to partitions, so only their number decides that.
+STAYS_PER_PARTITION = 100_000
+MIN_PARTITIONS = 2
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -98,8 +103,9 @@ def fit_model(
 ) -> RiskModel:
     """Fit one candidate. With one label the model always scores that label, and with no rows 0."""
     assembler = _assembler(features)
-    with _vectors(train, assembler) as vectors:
-        return RiskModel(PipelineModel([assembler, _fit(candidate, vectors, seed)]))
+    counts = dict(train.groupBy("label").count().collect())
+    with _vectors(train, sum(counts.values()), assembler) as vectors:
+        return RiskModel(PipelineModel([assembler, _fit(candidate, vectors, counts, seed)]))
 
 
 def select_model(
@@ -121,13 +127,16 @@ def select_model(
     assembler = _assembler(features)
     used_folds = range(validated_folds or folds)
     trials: list[Trial] = []
-    with _vectors(train, assembler, fold_number(folds, seed).alias("fold")) as vectors:
+    fold = fold_number(folds, seed).alias("fold")
+    counts = {(f, label): n for f, label, n in train.groupBy(fold, "label").count().collect()}
+    with _vectors(train, sum(counts.values()), assembler, fold) as vectors:
         for start in range(0, len(candidates), CANDIDATES_AT_ONCE):
             if trials and time.monotonic() >= deadline:
                 break
             group = candidates[start : start + CANDIDATES_AT_ONCE]
-            trials += _cross_validate(group, vectors, used_folds, seed)
-        classifier = _fit(best_trial(trials).candidate, vectors, seed)
+            trials += _cross_validate(group, vectors, counts, used_folds, seed)
+        labels = {label for _, label in counts}
+        classifier = _fit(best_trial(trials).candidate, vectors, labels, seed)
     return RiskModel(PipelineModel([assembler, classifier])), trials
 
 
@@ -167,14 +176,19 @@ def risk_scores(model: RiskModel, stays: DataFrame, *kept: str) -> DataFrame:
 
 
 def _cross_validate(
-    candidates: Sequence[Candidate], vectors: DataFrame, folds: Sequence[int], seed: int
+    candidates: Sequence[Candidate],
+    vectors: DataFrame,
+    folds_and_labels: Collection[tuple[int, int]],
+    folds: Sequence[int],
+    seed: int,
 ) -> list[Trial]:
     def validate(run: tuple[Candidate, int]) -> float | None:
         candidate, fold = run
         validation = vectors.where(F.col("fold") == fold)
-        if _only_label(validation) is not None:
+        if sum(of == fold for of, _ in folds_and_labels) < 2:
             return None
-        classifier = _fit(candidate, vectors.where(F.col("fold") != fold), seed)
+        labels = {label for of, label in folds_and_labels if of != fold}
+        classifier = _fit(candidate, vectors.where(F.col("fold") != fold), labels, seed)
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=SCORE, numBins=0)
         return evaluator.evaluate(_scored(classifier, validation))
 
@@ -187,19 +201,15 @@ def _cross_validate(
     return trials
 
 
-def _fit(candidate: Candidate, vectors: DataFrame, seed: int) -> Transformer:
-    label = _only_label(vectors)
-    if label is not None:
+def _fit(
+    candidate: Candidate, vectors: DataFrame, labels: Collection[int], seed: int
+) -> Transformer:
+    if len(labels) < 2:
+        label = max(labels, default=0)
         return SQLTransformer(statement=f"SELECT *, DOUBLE({label}) AS {SCORE} FROM __THIS__")
     return LEARNERS[candidate.learner](seed=seed, **candidate.parameters).fit(vectors)
 
 
-def _only_label(vectors: DataFrame) -> int | None:
-    """The label that all rows share, 0 without rows, or None if both labels occur."""
-    lowest, highest = vectors.agg(F.min("label"), F.max("label")).first()
-    return (lowest or 0) if lowest == highest else None
-
-
 def _scored(classifier: Transformer, vectors: DataFrame) -> DataFrame:
     output = classifier.transform(vectors)
     if isinstance(classifier, SQLTransformer):
@@ -212,13 +222,17 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
 
 
 @contextmanager
-def _vectors(train: DataFrame, assembler: VectorAssembler, *kept: Column) -> Iterator[DataFrame]:
+def _vectors(
+    train: DataFrame, stays: int, assembler: VectorAssembler, *kept: Column
+) -> Iterator[DataFrame]:
     """The feature vectors and labels, cached for the many passes that fitting makes.
 
     MLlib draws its samples, and pairs rows with their residuals, by position. The rows are thus
-    checkpointed in a fixed order, in which they come back after the loss of an executor.
+    hashed and sorted by stay, whatever files and cores they came from, and checkpointed in that
+    order, in which they come back after the loss of an executor.
     """
-    ordered = assembler.transform(train.sortWithinPartitions(STAY))
+    partitions = max(MIN_PARTITIONS, math.ceil(stays / STAYS_PER_PARTITION))
+    ordered = assembler.transform(train.repartition(partitions, STAY).sortWithinPartitions(STAY))
     vectors = materialize(ordered.select("features", "label", *kept))
     try:
         yield vectors.persist()

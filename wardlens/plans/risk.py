@@ -18,7 +18,8 @@ from wardlens.operators.readmissions import WINDOW_DAYS
 from wardlens.operators.risk import drift, features, metrics, model, split, worklists
 from wardlens.operators.risk.model import CANDIDATES, SCORE, Candidate, RiskModel, Trial
 from wardlens.plans.tables import Tables, build_table
-from wardlens.session import materialize, spread, stage_table
+from wardlens.session import materialize, stage_table
+from wardlens.site import current_site
 from wardlens.sources import files
 from wardlens.sources.warehouse import Location, Warehouse
 
@@ -26,7 +27,6 @@ log = logging.getLogger(__name__)
 
 TRAINING_TABLE = "gold_readmission_training"
 SCORES_TABLE = "gold_readmission_risk_scores"
-PROSPECTIVE_CUTOFF = date(2025, 10, 1)
 
 _DISCHARGED = "index_discharge_date"
 
@@ -89,15 +89,15 @@ def train(table: DataFrame, group_by_patient: bool = False, **search) -> Trainin
     """
     hold_out = split.patient_holdout if group_by_patient else split.stratified_holdout
     stays = hold_out(table)
-    rest = _for_fitting(stays.where(~F.col("is_holdout")))
+    rest = stays.where(~F.col("is_holdout"))
     search = {"candidates": CANDIDATES[:2], "validated_folds": 1, **search}
     return Training(stays, *model.select_model(rest, **search))
 
 
-def stored_model(spark: SparkSession, data_dir: str, target: Warehouse) -> RiskModel:
-    """The model in a warehouse, trained and stored first if there is none."""
-    if not files.exists(spark, _model_path(target)):
-        _train_anew(data_dir, target).model.save(_model_path(target))
+def stored_model(stays: DataFrame, target: Warehouse) -> RiskModel:
+    """The model in a warehouse. If there is none, it is first trained on a stored table."""
+    if not files.exists(target.spark, _model_path(target)):
+        train(stays).model.save(_model_path(target))
     return RiskModel.load(_model_path(target))
 
 
@@ -158,18 +158,18 @@ def feature_importance(spark: SparkSession, data_dir: str, warehouse: Location =
 
 
 def prospective_validation(
-    spark: SparkSession, data_dir: str, cutoff: date = PROSPECTIVE_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:
     """Score later stays with a model that could have been trained on the ``cutoff`` day.
 
     It learns from the stays whose outcome was known by then, and scores those discharged from then
     on whose outcome is known by the end of the data.
     """
-    tables = Tables(spark, data_dir)
+    tables, cutoff = Tables(spark, data_dir), cutoff or current_site().cutoff()
     discharged = F.col(_DISCHARGED)
     stays = stage_table(_point_in_time(tables, _DISCHARGED))
     earlier = stays.where(discharged < cutoff - timedelta(days=WINDOW_DAYS))
-    fitted = model.fit_model(_for_fitting(earlier), features.DISCHARGE_TIME_FEATURES)
+    fitted = model.fit_model(earlier, features.DISCHARGE_TIME_FEATURES)
 
     last_day = tables["silver_encounters"].agg(F.max("encounter_date")).scalar()
     later = stays.where((discharged >= cutoff) & (discharged <= F.date_sub(last_day, WINDOW_DAYS)))
@@ -178,16 +178,15 @@ def prospective_validation(
     )
 
 
-def patient_mix_drift(
-    spark: SparkSession, data_dir: str, cutoff: date = PROSPECTIVE_CUTOFF
-) -> DataFrame:
+def patient_mix_drift(spark: SparkSession, data_dir: str, cutoff: date | None = None) -> DataFrame:
     """Show which features have shifted since the ``cutoff`` day, a sign that it is time to retrain.
 
     The calendar features are left out, since they differ between any two periods.
     """
     stays = _point_in_time(Tables(spark, data_dir), _DISCHARGED)
     compared = [name for name in features.DISCHARGE_TIME_FEATURES if name not in features.CALENDAR]
-    return drift.feature_drift(stays, compared, F.col(_DISCHARGED) >= cutoff)
+    is_later = F.col(_DISCHARGED) >= (cutoff or current_site().cutoff())
+    return drift.feature_drift(stays, compared, is_later)
 
 
 def risk_curves(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
@@ -253,11 +252,6 @@ def _train_anew(data_dir: str, target: Warehouse, **options) -> Training:
     return train(build_table(target.spark, data_dir, TRAINING_TABLE, target), **options)
 
 
-def _for_fitting(stays: DataFrame) -> DataFrame:
-    """Every task builds its own histograms for every tree node, so tiny tasks do not pay."""
-    return spread(stays, features.STAY, tasks_per_split=2)
-
-
 def _load_model(target: Warehouse) -> RiskModel | None:
     path = _model_path(target)
     return RiskModel.load(path) if files.exists(target.spark, path) else None
