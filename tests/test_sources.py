@@ -2,14 +2,13 @@
 
 import csv
 import os
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
-from tests.support import assert_same_rows, column, frame, keyed, only
+from tests.support import assert_same_rows, column, frame, keyed, moment, only
 from wardlens.session import new_run_folder, shared_folder, spread, unless_set
 from wardlens.sources.exports import read_csv, write_csv
 from wardlens.sources.keyed_table import KeyedTable
@@ -44,13 +43,12 @@ AWKWARD_NOTES = [
 ]
 
 
-@pytest.fixture(params=["whole files", "files split between tasks"])
+@pytest.fixture(params=["128m", "7001"])
 def read(spark, request, settings):
-    """Read a CSV export the way that small files are read, or the way that large ones are."""
-    if request.param == "whole files":
-        return lambda path, schema: read_csv(spark, str(path), schema)
-    settings({"spark.sql.files.maxPartitionBytes": "7001", "spark.sql.files.openCostInBytes": "1"})
-    return lambda path, schema: read_csv(spark, str(path), schema, large_file_bytes=0)
+    """Read a CSV export whose files are smaller than a split, or many times larger."""
+    split = {"spark.sql.files.maxPartitionBytes": request.param}
+    settings({**split, "spark.sql.files.openCostInBytes": "1"})
+    return lambda path, schema, **options: read_csv(spark, str(path), schema, **options)
 
 
 def test_csv_round_trip_changes_nothing(spark, tmp_path, read):
@@ -68,11 +66,23 @@ def test_csv_from_another_writer(spark, tmp_path, read, line_end, encoding, rows
     assert_same_rows(read(tmp_path / "notes.csv", notes.schema), notes)
 
 
-def test_stray_quote_in_a_large_file_fails_instead_of_merging_rows(spark, tmp_path):
-    schema = from_rows(spark, [], "id string, text string").schema
-    (tmp_path / "t.csv").write_text('id,text\na,fine\nb,a 5" cut\nc,fine\nd,a 2" cut\n')
-    with pytest.raises(SparkRuntimeException, match="t.csv line 3"):
-        read_csv(spark, str(tmp_path / "t.csv"), schema, large_file_bytes=0).collect()
+def test_stray_quotes_and_blank_lines_read_the_same_at_any_size(spark, tmp_path, read, capsys):
+    schema = from_rows(spark, [], "id string, text string, more string").schema
+    lines = '1,wound 5" long,x\n2" a,"real\nbreak",3" b\n   \n'
+    (tmp_path / "t.csv").write_text("id,text,more\n" + lines * 500)
+    rows = [("1", 'wound 5" long', "x"), ('2" a', "real\nbreak", '3" b'), ("   ", None, None)]
+    table = read(tmp_path / "t.csv", schema)
+    assert table.collect() == rows * 500
+    table.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_export_without_line_breaks_can_be_shared_between_tasks(spark, tmp_path, read):
+    notes = frame(spark, "clinical_notes", [{"note_text": 'said "fine", then left'}] * 2000)
+    write_csv(notes.coalesce(1), str(tmp_path / "notes.csv"))
+    table = read(tmp_path / "notes.csv", notes.schema, multi_line=False)
+    assert table.rdd.getNumPartitions() > 1
+    assert_same_rows(table, notes)
 
 
 def test_unreadable_values_become_null_and_keep_their_row(spark, tmp_path, read):
@@ -154,6 +164,28 @@ def test_keyed_table_survives_replays_compaction_and_half_written_versions(spark
     assert folders_read() == {"versions-0-3", "versions-4-4"}
 
 
+def test_keyed_table_stays_small_and_removes_only_its_own_folders(spark, warehouse):
+    def rows(day):
+        return from_rows(spark, [(moment(day * 86_400), day)], "time timestamp, value int")
+
+    def opened():
+        options = {"time_column": "time", "merge_every": 2, "grace": timedelta(0)}
+        return KeyedTable(warehouse, "days", ["time"], rows(0).schema, **options)
+
+    opened().upsert(rows(0))
+    table, folder = opened(), Path(warehouse.path("days"))
+    for day in range(1, 21):
+        table.upsert(rows(day), day)
+        if day == 15:
+            table.upsert(rows(day), day)
+    kept = {path.name.removeprefix("versions-") for path in folder.iterdir()}
+    assert kept == {"0-0", "0-15", "16-19", "20-20"}
+    assert sorted(column(table.read(), "value")) == list(range(21))
+    recent = table.read(since=moment(19 * 86_400))
+    assert sorted(column(recent, "value")) == [19, 20]
+    assert len(recent.inputFiles()) == 2
+
+
 def test_only_a_table_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     few, many = (spark.range(1000, numPartitions=splits) for splits in (1, cores + 1))

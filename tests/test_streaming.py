@@ -34,6 +34,7 @@ from wardlens.operators.risk import model
 from wardlens.plans import monitoring as snapshots
 from wardlens.plans import streams
 from wardlens.plans.tables import Tables
+from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming import dashboards, ingest, rescoring
 
@@ -109,10 +110,11 @@ def test_files_left_by_a_killed_append_do_not_double_readings(spark, tmp_path, w
     streams.stream_dedup_vitals(spark, feed.folder, warehouse)
 
     # Put the output back where a finished task leaves it until its job commits.
-    (hour,) = Path(warehouse.path("monitor_readings_unique")).rglob("epoch_hour=*")
-    finished_task = hour.parent / "_temporary" / "0" / "task_202601010000000000_0001_m_000000"
+    (period,) = Path(warehouse.path("monitor_readings_unique")).glob("period=*")
+    staging = period.parent / ".spark-staging-killed" / "_temporary" / "0"
+    finished_task = staging / "task_202601010000000000_0001_m_000000"
     finished_task.mkdir(parents=True)
-    hour.rename(finished_task / hour.name)
+    period.rename(finished_task / period.name)
     forget_last_commit(warehouse)
 
     assert streams.stream_dedup_vitals(spark, feed.folder, warehouse).count() == 1
@@ -175,6 +177,66 @@ def test_late_alert_unites_two_short_episodes(spark, tmp_path, warehouse):
     }
 
 
+@pytest.mark.parametrize(
+    "job, owner, reader",
+    [
+        (streams.stream_alert_episodes, KeyedTable, "read"),
+        (streams.stream_dedup_vitals, Warehouse, "read_partitions"),
+    ],
+)
+def test_a_batch_reads_no_more_as_the_history_grows(
+    spark, tmp_path, warehouse, monkeypatch, job, owner, reader
+):
+    read, files_read = getattr(owner, reader), []
+
+    def counting(*args, **options):
+        rows = read(*args, **options)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(owner, reader, counting)
+    monkeypatch.setattr("wardlens.sources.warehouse.BATCH_BYTES_PER_CORE", 1)
+    feed = Feed(tmp_path / "feed", "monitor_readings")
+    for batch in range(10):
+        feed.deliver([reading(batch // 2 * 86_400 + batch % 2, alerting=True)])
+        os.utime(feed.table / f"part-{batch}.parquet", (batch + 1, batch + 1))
+    job(spark, feed.folder, warehouse)
+    assert set(files_read[:9]) == {0, 1}
+
+
+def test_board_is_the_same_after_restarts_and_disorder(spark, rough_tables, tmp_path, warehouse):
+    feed = Feed(tmp_path / "feed", "monitor_messages")
+    Feed(tmp_path / "feed", "monitor_readings").deliver(read_rows(rough_tables, "monitor_readings"))
+    run = partial(streams.stream_dashboard_refresh, spark, feed.folder, warehouse)
+    tiles = run_with_restarts(run, feed, read_rows(rough_tables, "monitor_messages"), warehouse)
+    assert_same_rows(tiles, expected(rough_tables, "stream_dashboard_refresh"))
+
+
+def test_board_refreshed_by_hand_sees_only_what_had_arrived(spark, tmp_path, warehouse):
+    alerting = message(patient_id="RT-P002", heart_rate=120, respiratory_rate=30)
+    feed = Feed(tmp_path / "feed", "monitor_messages")
+    feed.deliver([alerting, {**alerting, "received_at": moment(8)}, message()])
+    tiles = streams.refresh_board(spark, feed.folder, warehouse, as_of=moment(7))
+    assert keyed(tiles, "tile", "alerts") == {"active_alerts": 1, "department_census": 1}
+    assert only(warehouse.read("board_alert_count")) == {"alert_patients": 1}
+    assert only(warehouse.read("board_watchlist"))["heart_rate"] == 120
+    assert only(warehouse.read("board_heatmap"))["alert_pct"] == 50.0
+
+
+def test_what_the_lateness_leaves_out_is_counted(spark, tmp_path, warehouse):
+    feed = Feed(tmp_path, "monitor_readings")
+    stream = Warehouse(spark, feed.folder).read_stream("monitor_readings")
+    job = dashboards.all_jobs(stream, warehouse, timedelta(hours=1))["live_alert_timeline"]
+    query = job.start("0 seconds")
+    try:
+        for stamped in ([0, 10**9], [1], [-86_400]):
+            feed.deliver(reading(at, alerting=True) for at in stamped)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert list(ingest.left_out(query).values()) == [(1, 0), (0, 1)]
+
+
 def test_watermark_frees_old_windows_and_keeps_their_rows(spark, tmp_path, warehouse):
     feed = Feed(tmp_path, "monitor_readings")
     stream = Warehouse(spark, feed.folder).read_stream("monitor_readings")
@@ -300,6 +362,7 @@ def test_live_tables_follow_the_message_feed(spark, tmp_path, warehouse):
     live = streams.live_tables(spark, warehouse.root)
     assert only(live["live_latest_vitals"])["sirs_alert"]
     assert [row["sirs_alerts"] for row in records(live["live_department_census"])] == [1] * 10
+    assert streams.live_tables(spark, warehouse, moment(-30))["live_active_alerts"].count() == 2
 
 
 def test_command_line_keeps_watching_until_a_stream_ends(spark, tmp_path, warehouse, capsys):

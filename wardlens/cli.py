@@ -15,6 +15,7 @@ from typing import get_args
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.operators.measures import DASHBOARD_MEASURES, MEASURES, kpis
 from wardlens.operators.model_calls import CallLimits, Model
@@ -23,7 +24,11 @@ from wardlens.plans import refresh, streams
 from wardlens.plans.catalog import JOBS, summary
 from wardlens.plans.tables import Tables
 from wardlens.session import build_session
+from wardlens.site import Site, current_site, use_site
 from wardlens.sources.warehouse import Warehouse
+from wardlens.streaming.ingest import left_out
+
+log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -36,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardlens").setLevel(logging.INFO)
+    if args.site:
+        use_site(args.site)
     spark = build_session(args.master, dict(args.conf))
     result = args.action(spark, args)
     if result is None:
@@ -50,13 +57,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     target = Warehouse(spark, args.warehouse, args.database)
-    return refresh.bronze_ingest(spark, args.raw_dir, target, args.tables)
+    return refresh.bronze_ingest(spark, args.raw_dir, target, args.tables, args.single_line)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     partitions = refresh.BY_YEAR if args.by_year else {}
     target = Warehouse(spark, args.warehouse, args.database, partitions=partitions)
-    return refresh.nightly_refresh(spark, args.raw_dir, target)
+    return refresh.nightly_refresh(spark, args.raw_dir, target, args.single_line)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -68,6 +75,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         if name not in kinds:
             raise SystemExit(f"{args.job} has no option {name}; it has {list(kinds)}")
         options[name] = _option(spark, text, kinds[name])
+    if missing := [p.name for p in optional if p.default is p.empty and p.name not in options]:
+        raise SystemExit(f"{args.job} needs {' and '.join(missing)}, given as NAME=module:function")
     return job(spark, args.data_dir, **options)
 
 
@@ -87,17 +96,32 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     queries = streams.start_monitoring(
         spark, args.data_dir, args.warehouse, args.every, args.lateness
     )
+    reported = {query.id: -1 for query in queries}
     try:
         with suppress(KeyboardInterrupt):
             while not any(query.awaitTermination(1) for query in queries):
-                pass
+                for query in queries if args.lateness else ():
+                    reported[query.id] = _report_losses(query, reported[query.id])
     finally:
         for query in queries:
             query.stop()
 
 
+def _report_losses(query: StreamingQuery, reported: int) -> int:
+    """Warn of what the lateness cost in the batches after ``reported``, and return the last one."""
+    losses = {batch: counts for batch, counts in left_out(query).items() if batch > reported}
+    for batch, (fast, late) in losses.items():
+        log.warning("batch %d left out %d fast-clocked and %d late rows", batch, fast, late)
+    return max(losses, default=reported)
+
+
+def _board(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return streams.refresh_board(spark, args.data_dir, args.warehouse, args.as_of)
+
+
 def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    for name, table in streams.live_tables(spark, args.warehouse).items():
+    since = current_site().now() - args.last if args.last else None
+    for name, table in streams.live_tables(spark, args.warehouse, since).items():
         table.createOrReplaceTempView(name)
     return spark.sql(args.text)
 
@@ -136,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument(
         "--conf", action="append", type=_assignment, default=[], help="Spark setting as NAME=VALUE"
     )
+    session.add_argument("--site", type=Site.load, help="JSON file with beds and watchlist")
     result = argparse.ArgumentParser(add_help=False, parents=[session])
     result.add_argument("--output", help="new Parquet folder for the whole result")
     result.add_argument("--order-by", help='order of the rows, such as "alert_count DESC"')
@@ -144,6 +169,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("raw_dir", help="folder of the CSV exports")
     load.add_argument("warehouse", help="folder of the stored tables")
     load.add_argument("--database", help="catalog database to register the tables in")
+    load.add_argument(
+        "--single-line",
+        nargs="+",
+        choices=refresh.EXPORTS,
+        default=(),
+        help="exports without line breaks inside fields, whose files many tasks can share",
+    )
 
     parser = argparse.ArgumentParser(prog="wardlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -188,8 +220,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     watch.set_defaults(action=_watch)
 
+    board = commands.add_parser("board", parents=[result], help="refresh the monitoring board once")
+    board.add_argument("data_dir", help="folder in which monitor_messages.parquet grows")
+    board.add_argument("warehouse")
+    board.add_argument("--as-of", type=datetime.fromisoformat, help="a UTC time instead of now")
+    board.set_defaults(action=_board)
+
     live = commands.add_parser("live", parents=[result], help="run SQL over the live tables")
     live.add_argument("warehouse")
     live.add_argument("text")
+    live.add_argument("--last", type=_duration, help='read only this much, such as "1 hour"')
     live.set_defaults(action=_live)
     return parser

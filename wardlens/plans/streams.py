@@ -8,18 +8,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlens.functions.dates import utc_date
+from wardlens.operators.joins import stack
 from wardlens.plans import risk
+from wardlens.plans.tables import build_table
 from wardlens.session import spread
+from wardlens.site import current_site
 from wardlens.sources.schemas import INPUT_SCHEMAS
 from wardlens.sources.warehouse import Location, Warehouse
-from wardlens.streaming import dashboards, ingest, rescoring
+from wardlens.streaming import dashboards, episodes, ingest, rescoring
+from wardlens.streaming.board import Board
 from wardlens.streaming.sinks import StreamJob
 
 log = logging.getLogger(__name__)
@@ -98,20 +103,46 @@ def stream_alert_episodes(
     spark: SparkSession, data_dir: str, warehouse: Location = None
 ) -> DataFrame:
     """Keep the runs of sepsis alerts that have lasted fifteen minutes or more."""
-    return _catch_up(dashboards.alert_episodes, spark, data_dir, warehouse)
+    return _catch_up(episodes.alert_episodes, spark, data_dir, warehouse)
 
 
 def stream_risk_rescoring(
     spark: SparkSession, data_dir: str, warehouse: Location = None
 ) -> DataFrame:
-    """Rescore stays as their vitals arrive, with the warehouse's model or else a new one."""
+    """Rescore stays as their vitals arrive, with the warehouse's model or else a new one.
+
+    The stays and their other features are built anew at every start, so those admitted since the
+    model was trained are scored too.
+    """
     target = Warehouse.at(spark, warehouse)
-    model = risk.stored_model(spark, data_dir, target)
+    stays = build_table(spark, data_dir, risk.TRAINING_TABLE, target)
     vitals = Warehouse.at(spark, data_dir).read_stream("vitals")
-    stays = target.read(risk.TRAINING_TABLE)
+    model = risk.stored_model(stays, target)
     return rescoring.rescore_stays(vitals, stays, model, target).catch_up()
 
 
+def stream_dashboard_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Location = None
+) -> DataFrame:
+    """Land the bedside messages and refresh the board for every 30 seconds in which any arrived.
+
+    The result is the alerts and the census of every refresh, numbered from the worst.
+    """
+    target = Warehouse.at(spark, warehouse)
+    history = _landed_history(spark, data_dir, target)
+    landed = target.read_stream(ingest.HISTORY, history.schema)
+    return _board(data_dir, target, history).follow(landed).catch_up()
+
+
+def refresh_board(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | str, as_of: datetime | None = None
+) -> DataFrame:
+    """Land what has arrived, refresh the board now or at ``as_of``, and return its main tiles."""
+    target = Warehouse.at(spark, warehouse)
+    board = _board(data_dir, target, _landed_history(spark, data_dir, target))
+    return board.refresh([as_of or current_site().now()]).orderBy("tile", "position")
+
+
 def start_monitoring(
     spark: SparkSession,
     data_dir: str,
@@ -133,13 +164,31 @@ def start_monitoring(
     return [job.start(every) for job in (landing, *live.values())]
 
 
-def live_tables(spark: SparkSession, warehouse: Warehouse | str) -> dict[str, DataFrame]:
-    """The live tables as they stand, by name, also while another process keeps them current."""
+def live_tables(
+    spark: SparkSession, warehouse: Warehouse | str, since: datetime | None = None
+) -> dict[str, DataFrame]:
+    """The live tables as they stand, by name, also while another process keeps them current.
+
+    ``since`` keeps the windows that start and the episodes that end from then on, and spares
+    reading earlier days.
+    """
     # The jobs are never started, so any stream with the right columns will do to describe them.
     idle = spark.readStream.format("rate").load()
     blanks = [F.lit(None).cast(f.dataType).alias(f.name) for f in INPUT_SCHEMAS["monitor_readings"]]
     jobs = dashboards.all_jobs(idle.select(*blanks), Warehouse.at(spark, warehouse))
-    return {name: job.read() for name, job in jobs.items()}
+    return {name: job.read(since) for name, job in jobs.items()}
+
+
+def _board(data_dir: str, target: Warehouse, history: DataFrame) -> Board:
+    """The board over the landed history, and over any readings that the folder had before it."""
+    name = "monitor_readings"
+    earlier = Warehouse.at(target.spark, data_dir).read_or_empty(name, INPUT_SCHEMAS[name])
+
+    def readings() -> DataFrame:
+        landed = ingest.landed_readings(target.read_or_empty(ingest.HISTORY, history.schema))
+        return stack([earlier.withColumn("reading_date", utc_date("reading_time")), landed])
+
+    return Board(target, readings, current_site().watchlist)
 
 
 def _landed_history(spark: SparkSession, data_dir: str, warehouse: Location) -> DataFrame:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.functions.dates import as_utc, utc_date
 from wardlens.sources import files
 from wardlens.sources.literals import from_rows
 from wardlens.sources.warehouse import Warehouse
 
 _VERSION = "_version"
+_DAY = "stored_day"
+_MAX_VERSIONS = 2**32
 
 
 @dataclass(frozen=True)
@@ -23,15 +28,22 @@ class KeyedTable:
     Every upsert writes a new folder and leaves the earlier ones alone, so it can be repeated after
     a crash and does not disturb readers. To keep the folders to read few, every 16th version takes
     in the 15 before it, every 256th the 255 before it, and so on; the whole table is thus rewritten
-    ever more rarely as it grows. A folder is named for its first and last version, and may be
-    removed once another covers them.
+    ever more rarely as it grows. A folder is named for its first and last version, so the current
+    ones are found without a listing. Those that this object wrote and then covered are removed once
+    readers have had ``grace`` to finish.
+
+    With a ``time_column``, whose value must never go back for a key, rows are filed by its day.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
     schema: StructType
+    time_column: str | None = None
     merge_every: int = 16
+    grace: timedelta = timedelta(hours=1)
+    _written: set[range] = field(default_factory=set, init=False, repr=False)
+    _covered_at: dict[range, float] = field(default_factory=dict, init=False, repr=False)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, one per key. Writing the same ``version`` again is harmless.
@@ -40,7 +52,7 @@ class KeyedTable:
         """
         live = self._live(before=version)
         if version is None:
-            version = live[0].stop if live else 0
+            version = live[-1].stop if live else 0
         span = 1
         while (version + 1) % (span * self.merge_every) == 0:
             span *= self.merge_every
@@ -49,39 +61,64 @@ class KeyedTable:
         rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
         if taken_in := [versions for versions in live if versions.start in covered]:
             rows = self._newest(rows.unionByName(self._load(taken_in)))
-        rows.write.save(self._folder(covered), self.warehouse.file_format, "overwrite")
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live()
-        if not live:
-            return from_rows(self.warehouse.spark, [], self.schema)
-        rows = self._load(live)
+        if self.time_column:
+            writer = rows.withColumn(_DAY, utc_date(self.time_column)).write.partitionBy(_DAY)
+        else:
+            writer = rows.write
+        writer.save(self._folder(covered), self.warehouse.file_format, "overwrite")
+
+        self._remove_expired(spared=live)
+        self._covered_at.update(dict.fromkeys(self._written & {*taken_in}, time.monotonic()))
+        self._written.difference_update(taken_in)
+        self._written.add(covered)
+
+    def read(self, since: datetime | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood ``before`` a version.
+
+        ``since`` keeps those whose ``time_column`` is that time or later, and opens no earlier day.
+        """
+        live = self._live(before)
+        rows = self._load(live, since if self.time_column else None)
         return (self._newest(rows) if len(live) > 1 else rows).select(*self.schema.names)
 
     def _folder(self, versions: range) -> str:
         return f"{self.warehouse.path(self.name)}/versions-{versions[0]}-{versions[-1]}"
 
     def _live(self, before: int | None = None) -> list[range]:
-        """The versions of each completely written folder that no other covers, latest first."""
-        pattern = f"{self.warehouse.path(self.name)}/versions-*/_SUCCESS"
-        written = []
-        for marker in files.matching_paths(self.warehouse.spark, pattern):
-            _, first, last = marker.removesuffix("/_SUCCESS").rsplit("-", 2)
-            written.append(range(int(first), int(last) + 1))
-
-        live = []
-        for versions in sorted(written, key=lambda versions: -versions.stop):
-            if before is None or versions.stop <= before:
+        """The versions of each completely written folder that no other covers, earliest first."""
+        limit, span = _MAX_VERSIONS if before is None else before, 1
+        while span * self.merge_every <= limit:
+            span *= self.merge_every
+        live, start = [], 0
+        while span:
+            versions = range(start, start + span)
+            marker = f"{self._folder(versions)}/_SUCCESS"
+            if versions.stop <= limit and files.exists(self.warehouse.spark, marker):
                 live.append(versions)
-                before = versions.start
+                start = versions.stop
+            else:
+                span //= self.merge_every
         return live
 
-    def _load(self, folders: Sequence[range]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_VERSION, "long")
+    def _load(self, folders: Sequence[range], since: datetime | None = None) -> DataFrame:
+        spark, schema = self.warehouse.spark, StructType(list(self.schema)).add(_VERSION, "long")
         paths = [self._folder(versions) for versions in folders]
-        return self.warehouse.spark.read.load(paths, self.warehouse.file_format, schema)
+        if since:
+            days = (day for path in paths for day in files.matching_paths(spark, f"{path}/*=*"))
+            paths = [day for day in days if day.rpartition("=")[2] >= f"{as_utc(since):%F}"]
+        if not paths:
+            return from_rows(spark, [], schema)
+        rows = spark.read.load(paths, self.warehouse.file_format, schema, recursiveFileLookup=True)
+        return rows.where(F.col(self.time_column) >= as_utc(since)) if since else rows
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.drop(*self.keys).columns), _VERSION)
         return rows.groupBy(*self.keys).agg(newest.alias("row")).select(*self.keys, "row.*")
+
+    def _remove_expired(self, spared: Sequence[range]) -> None:
+        """The folders behind the latest version are spared, as it may have to be written again."""
+        for versions, covered_at in list(self._covered_at.items()):
+            expired = time.monotonic() - covered_at >= self.grace.total_seconds()
+            if expired and versions not in spared:
+                files.remove(self.warehouse.spark, self._folder(versions))
+                del self._covered_at[versions]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.session import new_run_folder
@@ -103,11 +104,24 @@ class Warehouse:
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table, creating it if it is missing.
 
-        They go to a new partition with an ``append_id`` of its own. Spark's append mode shares one
-        staging folder between writes, and so also commits the files of one that was killed.
+        They go to new folders, named by an ``append_id`` below the other partitions. Spark's append
+        mode shares one staging folder between writes, and so also commits the files of one that was
+        killed; writing whole partitions stages each write on its own.
         """
-        folder = f"{self.path(name)}/append_id={uuid.uuid4()}"
-        df.write.save(folder, self.file_format, partitionBy=list(partition_by))
+        writer = df.withColumn("append_id", F.lit(str(uuid.uuid4()))).write
+        writer = writer.partitionBy(*partition_by, "append_id")
+        writer.save(self.path(name), self.file_format, "overwrite", partitionOverwriteMode="dynamic")
+
+    def read_partitions(
+        self, name: str, schema: StructType, column: str, values: Iterable[int]
+    ) -> DataFrame:
+        """Some partitions of a table, without listing the others."""
+        folders = (f"{self.path(name)}/{column}={value}" for value in values)
+        paths = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not paths:
+            return from_rows(self.spark, [], schema)
+        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path(name))
+        return rows.select(*schema.names)
 
 
 Location = Warehouse | str | None

@@ -18,6 +18,7 @@ from wardlens.functions.clinical import sirs_alert
 from wardlens.operators import monitoring
 from wardlens.operators.monitoring import BEDSIDE, FIVE_MINUTES, TEN_MINUTES, WARD, per_window
 from wardlens.sources.warehouse import Warehouse
+from wardlens.streaming.episodes import alert_episodes
 from wardlens.streaming.ingest import within_lateness
 from wardlens.streaming.sinks import StreamJob, append_to, upsert_into
 
@@ -38,11 +39,18 @@ def latest_vitals(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 
 def active_alerts(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep each patient's alert summary for five-minute windows that start every 30 seconds."""
-    summaries = per_window(
-        readings.where(sirs_alert()), FIVE_MINUTES, BEDSIDE, monitoring.alert_figures(), REFRESH
-    )
-    return upsert_into(warehouse, "live_active_alerts", summaries, ["window_start", *BEDSIDE])
+    """Keep each patient's alert summary for five-minute windows that start every 30 seconds.
+
+    An alert updates the totals of its own 30 seconds only, and a window combines ten of those.
+    """
+
+    def windows(stored: DataFrame) -> DataFrame:
+        steps = stored.withColumnRenamed("window_start", "reading_time")
+        return per_window(steps, FIVE_MINUTES, BEDSIDE, monitoring.alert_figures(), REFRESH)
+
+    per_step = per_window(readings.where(sirs_alert()), REFRESH, BEDSIDE, monitoring.alert_totals())
+    job = upsert_into(warehouse, "live_alert_totals", per_step, ["window_start", *BEDSIDE])
+    return job.presented("live_active_alerts", windows)
 
 
 def alert_timeline(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -96,18 +104,6 @@ def department_census(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
     return job.presented("live_department_census", windows)
 
 
-def alert_episodes(readings: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep the runs of alerts that have lasted fifteen minutes, those still going on included.
-
-    What is stored is each patient's alerts per minute, which a late alert changes in one row even
-    if it unites two episodes. Session windows could only report an open episode by writing out all
-    sessions with every batch.
-    """
-    bursts = monitoring.alert_bursts(readings)
-    job = upsert_into(warehouse, "live_alert_bursts", bursts, ["window_start", "patient_id"])
-    return job.presented("live_alert_episodes", monitoring.alert_episodes)
-
-
 def all_jobs(
     readings: DataFrame, warehouse: Warehouse, lateness: timedelta | None = None
 ) -> dict[str, StreamJob]:
@@ -121,6 +117,6 @@ def all_jobs(
         spo2_timeline(timely, warehouse),
         vital_percentiles(timely, warehouse),
         department_census(timely, warehouse),
-        alert_episodes(timely, warehouse),
+        alert_episodes(readings, warehouse),
     ]
     return {job.name: job for job in jobs}

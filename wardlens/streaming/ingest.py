@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.functions import dates
 from wardlens.functions.clinical import VITAL_SIGNS, sirs_alert, sirs_criteria_met
@@ -27,6 +28,9 @@ READING_COLUMNS = (
 HISTORY = "monitor_history"
 LANDED = "landed"
 
+_DEDUP_PERIOD_SECONDS = 600
+_FAST_CLOCKS = "fast_clocks"
+
 _SIGN_FIELDS = ", ".join(f"{sign}: {kind.simpleString()}" for sign, kind in SIGN_TYPES.items())
 # The patient id is read as a variant, so that a number in its place can be told from text.
 _PAYLOAD_TYPE = (
@@ -106,9 +110,26 @@ def within_lateness(readings: DataFrame, lateness: timedelta) -> DataFrame:
     more than ``lateness`` after their arrival, since a single clock that is years fast would make
     the readings of all other monitors late.
     """
-    plausible = readings.where(F.col("reading_time") <= F.col("received_at") + lateness)
+    is_plausible = F.col("reading_time") <= F.col("received_at") + lateness
+    counted = readings.observe(_FAST_CLOCKS, F.count_if(~is_plausible).alias("readings"))
     # One monitor can be this much ahead while another is this much behind.
-    return plausible.withWatermark("reading_time", dates.interval_text(2 * lateness))
+    delay = dates.interval_text(2 * lateness)
+    return counted.where(is_plausible).withWatermark("reading_time", delay)
+
+
+def left_out(query: StreamingQuery) -> dict[int, tuple[int, int]]:
+    """What :func:`within_lateness` cost a query, for each recent batch in which it cost anything.
+
+    The first number counts readings from fast clocks. The second counts what came too late, in
+    which the readings of one window and task are one.
+    """
+    losses = {}
+    for batch in query.recentProgress:
+        (fast,) = batch.observedMetrics.get(_FAST_CLOCKS, [0])
+        late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+        if fast or late:
+            losses[batch.batchId] = (fast, late)
+    return losses
 
 
 def deduplicate(
@@ -119,16 +140,16 @@ def deduplicate(
     Deliveries are the same reading if they agree in everything but their arrival. Readings without
     a patient or a time are left out.
 
-    By default a batch is compared with the stored hours that it touches, which catches a copy
-    however late it is. Frequent small batches do better with a ``lateness``: recent readings are
-    then remembered in the stream's state and the table is never read.
+    By default a batch is compared with the stored ten-minute periods that it touches, which
+    catches a copy however late it is. With a ``lateness``, recent readings are instead
+    remembered in the stream's state and the table is never read.
     """
     name = "monitor_readings_unique"
     timely = readings if lateness is None else within_lateness(readings, lateness)
-    hour = F.floor(F.unix_seconds("reading_time") / 3600).alias("epoch_hour")
-    stream = timely.dropna(subset=["patient_id", "reading_time"]).select(*READING_COLUMNS, hour)
+    period = F.floor(F.unix_seconds("reading_time") / _DEDUP_PERIOD_SECONDS).alias("period")
+    stream = timely.dropna(subset=["patient_id", "reading_time"]).select(*READING_COLUMNS, period)
     if lateness is None:
-        job = append_unseen_to(warehouse, name, stream, period="epoch_hour")
+        job = append_unseen_to(warehouse, name, stream, period="period")
     else:
-        job = append_to(warehouse, name, stream.dropDuplicates(), ["epoch_hour"])
-    return job.presented(name, lambda table: table.drop("epoch_hour"))
+        job = append_to(warehouse, name, stream.dropDuplicates(), ["period"])
+    return job.presented(name, lambda table: table.drop("period"))

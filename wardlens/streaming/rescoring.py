@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators import silver
 from wardlens.operators.risk.features import IDS, STAY, VITALS, as_features, vitals_features
 from wardlens.operators.risk.model import SCORE, RiskModel
+from wardlens.session import materialize
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming.sinks import StreamJob, upsert_into
 
+STANDING_FEATURES = "readmission_standing_features"
+STAYS_PER_BUCKET = 50_000
+
 
 def rescore_stays(
     vitals: DataFrame, training_table: DataFrame, model: RiskModel, warehouse: Warehouse
@@ -19,12 +26,20 @@ def rescore_stays(
 
     The stream's state holds the vital-sign features of each encounter. Only the encounters that a
     batch changed are joined to their other features in ``training_table`` and scored again, so the
-    join sees one row per encounter however many readings it has.
+    join sees one row per encounter however many readings it has. Those other features are stored
+    anew at the start, in hash buckets, and a batch reads only the buckets of its encounters.
     """
-    other_features = training_table.drop(*VITALS)
+    buckets = max(1, math.ceil(training_table.count() / STAYS_PER_BUCKET))
+    bucket = F.pmod(F.xxhash64(STAY), F.lit(buckets)).alias("bucket")
+    standing = training_table.drop(*VITALS).select("*", bucket).hint("rebalance", "bucket")
+    bucketed = replace(warehouse, partitions={STANDING_FEATURES: ["bucket"]})
+    schema = bucketed.write(STANDING_FEATURES, standing).schema
 
     def score(changed: DataFrame) -> DataFrame:
-        stays = changed.select(STAY, *as_features(VITALS)).join(other_features, STAY)
+        changed = materialize(changed.select(STAY, *as_features(VITALS)))
+        touched = [row.bucket for row in changed.select(bucket).distinct().collect()]
+        others = warehouse.read_partitions(STANDING_FEATURES, schema, "bucket", touched)
+        stays = changed.join(others, STAY)
         return model.score(stays).select(
             *IDS, F.col("vitals_reading_count").cast("long"), SCORE, "risk_tier"
         )

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardlens.functions.dates import as_utc
 from wardlens.session import is_local, materialize, unless_set
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.literals import from_rows
@@ -31,17 +33,18 @@ STREAM_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "20000",
 }
 
-_MAX_LISTED_PERIODS = 10_000
-
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream wired to its table; ``read`` gives what has been stored so far."""
+    """A stream wired to its table; ``read`` gives what has been stored so far.
+
+    Given a time, ``read`` gives only what lies at or after it, where the table is filed by time.
+    """
 
     warehouse: Warehouse
     name: str
     writer: DataStreamWriter
-    read: Callable[[], DataFrame]
+    read: Callable[..., DataFrame]
 
     def start(self, every: str = "30 seconds") -> StreamingQuery:
         """Keep running in the background, taking in new rows at this interval."""
@@ -56,7 +59,14 @@ class StreamJob:
 
     def presented(self, name: str, view: Transform) -> StreamJob:
         """The same job, with a view of its table as the result."""
-        return replace(self, name=name, read=lambda: view(self.read()))
+
+        def read(since: datetime | None = None) -> DataFrame:
+            rows = view(self.read(since))
+            # A window that starts earlier would be made of only some of its rows.
+            is_windowed = since and "window_start" in rows.columns
+            return rows.where(F.col("window_start") >= as_utc(since)) if is_windowed else rows
+
+        return replace(self, name=name, read=read)
 
     def _start(self, **trigger) -> StreamingQuery:
         spark, settings = self.warehouse.spark, dict(STREAM_SETTINGS)
@@ -73,7 +83,7 @@ def append_to(
     """Append every row, creating the table if it is missing."""
     writer = _writer(warehouse, name, stream).format(warehouse.file_format)
     writer = writer.option("path", warehouse.path(name)).partitionBy(*partition_by)
-    return StreamJob(warehouse, name, writer, lambda: warehouse.read_or_empty(name, stream.schema))
+    return StreamJob(warehouse, name, writer, _whole_table(warehouse, name, stream))
 
 
 def append_unseen_to(warehouse: Warehouse, name: str, stream: DataFrame, period: str) -> StreamJob:
@@ -88,15 +98,13 @@ def append_unseen_to(warehouse: Warehouse, name: str, stream: DataFrame, period:
         unseen = batch.distinct()
         if warehouse.holds(name):
             unseen = materialize(unseen)
-            stored = warehouse.read(name, stream.schema)
-            touched = unseen.select(period).distinct().take(_MAX_LISTED_PERIODS + 1)
-            if len(touched) <= _MAX_LISTED_PERIODS:
-                stored = stored.where(F.col(period).isin([row[period] for row in touched]))
+            touched = [row[period] for row in unseen.select(period).distinct().collect()]
+            stored = warehouse.read_partitions(name, stream.schema, period, touched)
             unseen = unseen.subtract(stored)
-        warehouse.append(name, unseen, partition_by=[period])
+        warehouse.append(name, unseen.hint("rebalance", period), partition_by=[period])
 
-    writer = _writer(warehouse, name, stream).foreachBatch(append_batch)
-    return StreamJob(warehouse, name, writer, lambda: warehouse.read_or_empty(name, stream.schema))
+    read = _whole_table(warehouse, name, stream)
+    return for_each_batch(warehouse, name, stream, append_batch, read)
 
 
 def upsert_into(
@@ -108,16 +116,33 @@ def upsert_into(
 ) -> StreamJob:
     """Keep one current row per key of a streaming aggregate, writing only those that changed.
 
-    ``finish`` turns each batch of changed rows into the rows to store.
+    ``finish`` turns each batch of changed rows into the rows to store. Rows whose key has a
+    ``window_start`` are filed by its day.
     """
     schema = finish(from_rows(warehouse.spark, [], aggregate.schema)).schema
-    table = KeyedTable(warehouse, name, keys, schema)
-    writer = (
-        _writer(warehouse, name, aggregate)
-        .outputMode("update")
-        .foreachBatch(lambda changes, batch_id: table.upsert(finish(changes), batch_id))
-    )
-    return StreamJob(warehouse, name, writer, table.read)
+    time_column = "window_start" if "window_start" in keys else None
+    table = KeyedTable(warehouse, name, keys, schema, time_column)
+
+    def store(changes: DataFrame, batch_id: int) -> None:
+        table.upsert(finish(changes), batch_id)
+
+    return for_each_batch(warehouse, name, aggregate, store, table.read)
+
+
+def for_each_batch(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    read: Callable[..., DataFrame],
+) -> StreamJob:
+    """Hand each batch of new or changed rows to ``store``, which must bear getting one twice."""
+    writer = _writer(warehouse, name, stream).outputMode("update").foreachBatch(store)
+    return StreamJob(warehouse, name, writer, read)
+
+
+def _whole_table(warehouse: Warehouse, name: str, stream: DataFrame) -> Callable[..., DataFrame]:
+    return lambda since=None: warehouse.read_or_empty(name, stream.schema)
 
 
 def _writer(warehouse: Warehouse, name: str, stream: DataFrame) -> DataStreamWriter:
