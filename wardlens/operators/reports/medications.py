@@ -1,27 +1,47 @@
-"""How steadily patients are supplied with their drugs."""
+"""How steadily patients are supplied with their drugs, and which drugs they take together."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.text import words
+from wardlens.operators.joins import lookup
+from wardlens.operators.notes.vocabulary import mentions
+
 ADHERENT_SHARE = 0.8
 
+# The days that one number holds as bits.
+_BLOCK_DAYS = 62
+
+
+def covered_days(medications: DataFrame, as_of: date) -> DataFrame:
+    """The prescriptions that cover a day up to ``as_of``, with ``end_date`` as the last such day.
+
+    An active prescription without an end is still running. Those without a patient or a start, and
+    others without an end or that end before they start, cover nothing.
+    """
+    end = F.coalesce("end_date", F.when(F.col("status") == "Active", F.lit(as_of)))
+    dated = medications.withColumn("end_date", F.when(end > as_of, F.lit(as_of)).otherwise(end))
+    return dated.dropna(subset="patient_id").where(F.col("end_date") >= F.col("start_date"))
 
-def medication_coverage(medications: DataFrame, adherent_from: float = ADHERENT_SHARE) -> DataFrame:
+
+def medication_coverage(
+    medications: DataFrame, as_of: date, adherent_from: float = ADHERENT_SHARE
+) -> DataFrame:
     """Per patient and drug class, the proportion of days that a prescription covered.
 
-    Therapy runs from the first start to the last end, both included, and a day with overlapping
-    prescriptions counts once. Prescriptions without a patient, without both dates or that end
-    before they start are left out.
+    Therapy runs from the first to the last of the :func:`covered_days`, both included, and a day
+    with overlapping prescriptions counts once.
 
     Only the longest prescription of each start day is kept, so the calendar bounds the rows that
     one task walks for a patient.
     """
     therapy = ["patient_id", "medication_class"]
     supplies = (
-        medications.dropna(subset="patient_id")
-        .where(F.col("end_date") >= F.col("start_date"))
+        covered_days(medications, as_of)
         .groupBy(*therapy, "start_date")
         .agg(F.max("end_date").alias("end_date"))
     )
@@ -43,3 +63,54 @@ def medication_coverage(medications: DataFrame, adherent_from: float = ADHERENT_
             (covered / days >= adherent_from).alias("is_adherent"),
         )
     )
+
+
+def with_drug(medications: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add ``drug``: the preferred name of the medication term that ``medication_name`` mentions.
+
+    The term with most words wins, then the lowest id; without any it is null. Each spelling is
+    looked up once.
+    """
+    names = medications.select("medication_name", F.col("medication_name").alias("text")).distinct()
+    found = mentions(names, terms.where(F.col("term_kind") == "medication"))
+    best = F.min_by("preferred_name", F.struct(-F.size(words("term")), "term_id"))
+    drugs = found.groupBy("medication_name").agg(best.alias("drug"))
+    return lookup(medications, drugs, "medication_name")
+
+
+def concurrent_use(prescriptions: DataFrame, as_of: date) -> DataFrame:
+    """Per patient and pair of drugs taken on one day: the ``days`` and whether it ``is_current``.
+
+    A patient's days on a drug are gathered as the bits of one number per two months. However many
+    prescriptions someone has, they meet as one row per drug and block, and overlap is a bit count.
+    """
+    first, last, block = F.unix_date("start_date"), F.unix_date("end_date"), F.col("block")
+    low = F.greatest(first - block * _BLOCK_DAYS, F.lit(0))
+    high = F.least(last - block * _BLOCK_DAYS + 1, F.lit(_BLOCK_DAYS))
+    below, above = (F.call_function("shiftleft", F.lit(1).cast("long"), n) for n in (low, high))
+    blocks = F.sequence(F.floor(first / _BLOCK_DAYS), F.floor(last / _BLOCK_DAYS))
+    taken = (
+        covered_days(prescriptions.dropna(subset="drug"), as_of)
+        .withColumn("block", F.explode(blocks))
+        .groupBy("patient_id", "block", "drug")
+        .agg(F.bit_or(above - below).alias("days"))
+    )
+    one, other = (taken.toDF("patient_id", "block", f"drug_{x}", f"days_{x}") for x in "ab")
+    both = F.col("days_a").bitwiseAND(F.col("days_b"))
+    current_block, current_bit = divmod((as_of - date(1970, 1, 1)).days, _BLOCK_DAYS)
+    is_current = (block == current_block) & (F.getbit(both, F.lit(current_bit)) == 1)
+    return (
+        one.join(other, ["patient_id", "block"])
+        .where((F.col("drug_a") < F.col("drug_b")) & (both != 0))
+        .groupBy("patient_id", "drug_a", "drug_b")
+        .agg(F.sum(F.bit_count(both)).alias("days"), F.bool_or(is_current).alias("is_current"))
+    )
+
+
+def drug_pairs(use: DataFrame) -> DataFrame:
+    """The patients, patient days and current patients of each pair in :func:`concurrent_use`."""
+    return use.groupBy("drug_a", "drug_b").agg(
+        F.count("*").alias("patient_count"),
+        F.sum("days").alias("patient_days"),
+        F.count_if("is_current").alias("current_patients"),
+    )

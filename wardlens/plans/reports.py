@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.operators import gold
 from wardlens.operators.measures import DASHBOARD_MEASURES, kpis
 from wardlens.operators.readmissions import match_readmissions
 from wardlens.operators.readmissions import readmission_chains as follow_chains
-from wardlens.operators.reports import finance, medications, outcomes, population, trends, volume
+from wardlens.operators.reports import (
+    comorbidity,
+    finance,
+    medications,
+    outcomes,
+    population,
+    reconciliation,
+    trends,
+    volume,
+)
 from wardlens.plans.tables import Tables
-
-# Licensed beds of the facilities whose capacity is known.
-FACILITY_BEDS = {"F01": 650, "F02": 280, "F03": 180}
+from wardlens.site import current_site
+from wardlens.sources.literals import from_rows
+from wardlens.sources.warehouse import Location, Warehouse
 
 MEDICARE_OVER_65 = {"insurance_type": "Medicare", "age": lambda age: age > 65}
 KEY_MEASURES = (
@@ -112,9 +123,10 @@ def diagnosis_burden(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bed_occupancy(
-    spark: SparkSession, data_dir: str, beds: Mapping[str, int] = FACILITY_BEDS
+    spark: SparkSession, data_dir: str, beds: Mapping[str, int] | None = None
 ) -> DataFrame:
     """Count the inpatients of each facility and night against its number of beds."""
+    beds = current_site().facility_beds if beds is None else beds
     return volume.bed_occupancy(Tables(spark, data_dir)["silver_encounters"], beds)
 
 
@@ -177,7 +189,25 @@ def ed_readmission_association(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payer_financial_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the financial page: billing, collections and denials per payer and in total."""
-    return finance.payer_report(Tables(spark, data_dir)["silver_claims"])
+    report = finance.payer_report(Tables(spark, data_dir)["silver_claims"])
+    return report.orderBy(F.desc("is_total"), F.desc("denial_rate_pct"), "payer")
+
+
+def revenue_leakage(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
+    """Reconcile charges with claims and payments, and show where revenue is lost, worst first.
+
+    It stores ``revenue_reconciliation`` and checks it against the sources' totals. Its views
+    ``unbilled_encounters`` and ``orphaned_claims`` list what has no counterpart.
+    """
+    tables = Tables(spark, data_dir)
+    sources = tables["silver_encounters"], tables["silver_claims"]
+    target = Warehouse.at(spark, warehouse)
+    stored = target.write("revenue_reconciliation", reconciliation.reconcile(*sources))
+    reconciliation.check_balance(stored, *sources)
+    status = F.col("status")
+    stored.where(status == reconciliation.UNBILLED).createOrReplaceTempView("unbilled_encounters")
+    stored.where(status == reconciliation.ORPHANED).createOrReplaceTempView("orphaned_claims")
+    return reconciliation.leakage(stored).orderBy(F.desc("leakage"))
 
 
 def collection_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,9 +258,41 @@ def frequent_flyer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def medication_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def comorbidity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each combination of chronic diseases its prevalence, charges and readmission rate."""
+    tables = Tables(spark, data_dir)
+    inputs = ("silver_patients", "silver_conditions", "silver_encounters", "gold_readmissions")
+    return comorbidity.comorbidity_clusters(*(tables[name] for name in inputs))
+
+
+def medication_coverage(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Give the share of days on therapy that prescriptions covered, per patient and drug class."""
-    return medications.medication_coverage(Tables(spark, data_dir)["silver_medications"])
+    prescriptions = Tables(spark, data_dir)["silver_medications"]
+    return medications.medication_coverage(prescriptions, as_of or current_site().yesterday())
+
+
+def concurrent_medications(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Location = None,
+    as_of: date | None = None,
+    interacting: Sequence[Sequence[str]] = (),
+) -> DataFrame:
+    """Count the patients and days on which each pair of drugs was taken together.
+
+    Days count up to ``as_of``, by default yesterday. It stores ``normalized_prescriptions``, the
+    ``unmatched_drug_names`` among them, and as ``interacting_patients`` everyone who took a pair of
+    preferred names in ``interacting`` together.
+    """
+    tables, target = Tables(spark, data_dir), Warehouse.at(spark, warehouse)
+    normalized = medications.with_drug(tables["silver_medications"], tables["clinical_terms"])
+    prescriptions = target.write("normalized_prescriptions", normalized)
+    unmatched = prescriptions.where(F.isnull("drug")).groupBy("medication_name").count()
+    target.write("unmatched_drug_names", unmatched)
+    use = medications.concurrent_use(prescriptions, as_of or current_site().yesterday())
+    pairs = from_rows(spark, map(sorted, interacting), "drug_a string, drug_b string")
+    target.write("interacting_patients", use.join(pairs, pairs.columns, "left_semi"))
+    return medications.drug_pairs(use)
 
 
 def patient_encounter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

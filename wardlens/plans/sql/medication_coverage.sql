@@ -1,8 +1,5 @@
 WITH covered AS (
-    SELECT DISTINCT patient_id, medication_class,
-           unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS day
-    FROM silver_medications
-    WHERE patient_id IS NOT NULL AND end_date >= start_date
+    SELECT DISTINCT patient_id, medication_class, day FROM prescription_days
 ), gaps AS (
     SELECT *, day - lag(day) OVER (PARTITION BY patient_id, medication_class ORDER BY day) - 1 AS gap
     FROM covered
