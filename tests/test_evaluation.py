@@ -3,11 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, column, frame, keyed, only, read_rows, stay, write_tables
-from wardlens.operators import offline_models
-from wardlens.operators.evaluation import ground_truth, judging, verdicts
+from tests.support import NOW, assert_same_rows, column, frame, keyed, only, stay, write_tables
+from wardlens.operators.evaluation import ground_truth, verdicts
 from wardlens.operators.evaluation.ground_truth import Question
-from wardlens.operators.model_calls import Request
 from wardlens.plans import evaluation
 from wardlens.sources.literals import from_rows
 
@@ -52,32 +50,104 @@ def test_rerun_keeps_earlier_runs_and_doubles_none(spark, tmp_path, warehouse):
     assert keyed(stored, "evaluation_id", "outcome") == {1: "passed", 2: "failed"}
 
 
-def test_only_answers_without_a_verdict_are_judged_and_only_once(spark, tmp_path, warehouse):
-    right = {"expected_answer": "650", "actual_answer": "About 648 beds."}
+def literal_judge():
+    """The options for a judge that looks for the expected text, and fails without an answer."""
+
+    def judge(request):
+        assert list(request.inputs) == ["question", "expected_answer", "actual_answer"]
+        return "Yes" if request.inputs["expected_answer"] in request.inputs["actual_answer"] else "No"
+
+    return {"judge": judge, "judge_name": "literal"}
+
+
+RIGHT = {"expected_answer": "650", "actual_answer": "650 beds."}
+WRONG = {"expected_answer": "650", "actual_answer": "Six."}
+
+
+def test_only_unclear_questions_are_judged_and_only_once(spark, tmp_path, warehouse):
     cases = [
-        case("False", **right),
-        case(None, **right),
-        case("Not sure", expected_answer="650", actual_answer=None),
+        case("False", **RIGHT),
+        case(None, **RIGHT),
+        case("Yes.", **WRONG),
+        case("Not sure", "yes", **RIGHT),
     ]
     folder = write_tables(tmp_path, eval_cases=cases)
-    judged = evaluation.judge_answers(spark, folder, warehouse)
-    assert keyed(judged, "case_id", "judge_reply") == {2: "Yes", 3: "No"}
-    assert keyed(judged, "case_id", "judge_verdict") == {2: "yes", 3: "no"}
+    judged = evaluation.judge_answers(spark, folder, warehouse, **literal_judge())
+    assert keyed(judged, "case_id", "outcome") == {2: "passed", 3: "failed"}
 
-    again = evaluation.judge_answers(spark, folder, warehouse, lambda request: "asked twice")
-    assert keyed(again, "case_id", "judge_reply") == {2: "Yes", 3: "No"}
-    report = only(evaluation.agent_evaluation_report(spark, folder, warehouse))
+    def replies(name):
+        again = evaluation.judge_answers(spark, folder, warehouse, judge=lambda _: "1", judge_name=name)
+        return keyed(again, "case_id", "judge_reply")
+
+    assert replies("literal") == {2: "Yes", 3: "No"}
+    assert replies("lenient") == {2: "1", 3: "1"}
+    report = only(evaluation.agent_evaluation_report(spark, folder, warehouse, "literal"))
     assert (report["passed"], report["failed"], report["unclear"]) == (1, 2, 0)
 
 
-def test_offline_judge_mostly_agrees_with_people(medium_tables):
-    labelled = [row for row in read_rows(medium_tables, "eval_cases") if row["expected_verdict"]]
-    prompt = judging.JUDGE_PROMPTS["judge"]
-    agreed = sum(
-        offline_models.judge(Request("judge", prompt, row)).lower() == row["expected_verdict"]
-        for row in labelled
+def test_all_jobs_agree_after_judging(spark, medium_tables, warehouse):
+    evaluation.judge_answers(spark, medium_tables, warehouse, judge=lambda _: "No", judge_name="no")
+    outcomes = evaluation.question_outcomes(spark, medium_tables, warehouse)
+    report = evaluation.agent_evaluation_report(spark, medium_tables, warehouse)
+    assert set(column(outcomes, "outcome")) == {"passed", "failed"}
+    assert set(column(report, "unclear")) == {0}
+    both = report.join(evaluation.judge_calibration(spark, medium_tables), "evaluation_id")
+    assert_same_rows(both.select("accuracy"), both.select(F.col("judge_accuracy").alias("accuracy")))
+
+
+def test_supplied_judge_is_calibrated_on_all_labelled_cases(spark, tmp_path, warehouse, caplog):
+    cases = [
+        case("yes", "yes", **RIGHT),
+        case(None, "yes", **RIGHT),
+        case("yes", "no", **WRONG),
+        case("no", "no", **RIGHT),
+        case("maybe", "no"),
+        case("yes", **RIGHT),
+    ]
+    folder = write_tables(tmp_path, eval_cases=cases)
+    comparison = evaluation.judge_comparison(spark, folder, warehouse, **literal_judge())
+    assert sorted(comparison.collect()) == [
+        ("logged", 5, 1, 1, 0, 1, 0.5, 1.0, 2 / 3, 0.5, 0.4, "low", 1, 1),
+        ("supplied", 5, 2, 1, 0, 1, 2 / 3, 1.0, 0.8, 0.5, 0.6, "low", 1, 2),
+    ]
+    assert sorted(column(warehouse.read(evaluation.MISTAKES), "case_id")) == [4, 5]
+    assert "only 60%" in caplog.text
+
+    options = {"judge": lambda _: "No", "judge_name": "literal"}
+    again = evaluation.judge_comparison(spark, folder, warehouse, **options)
+    assert keyed(again, "judge", "accuracy") == {"logged": 0.4, "supplied": 0.8}
+
+
+def test_judges_without_cases_score_zero(spark, empty_tables):
+    comparison = evaluation.judge_comparison(spark, empty_tables, **literal_judge())
+    assert comparison.drop("judge", "reliability").collect() == [(0,) * 12] * 2
+
+
+def test_assistant_is_tested_against_the_tables(spark, tmp_path, warehouse):
+    folder = write_tables(
+        tmp_path,
+        patients=[{"patient_id": "P1"}],
+        conditions=[{"patient_id": "P1", "condition_code": "E11.9", "condition_type": "Chronic"}],
+        eval_cases=[case("no", "yes", **RIGHT), case("no", "yes", **WRONG), case("", "no", **WRONG)],
     )
-    assert agreed / len(labelled) >= 0.9
+
+    def assistant(request):
+        (question,) = request.inputs.values()
+        return {"How": "There is 1.", "What": "Unknown."}[question.split()[0]]
+
+    def run(assistant, name):
+        options = {"assistant": assistant, "assistant_name": name, **literal_judge()}
+        return evaluation.assistant_evaluation_run(spark, folder, warehouse, **options)
+
+    asked = run(assistant, "live")
+    assert column(asked, "outcome") == ["failed", "unclear", "passed", "failed", "unclear"]
+    figures = ["pass_rate", "judge_tpr", "judge_fpr", "judge_accuracy", "adjusted_rate"]
+    assert asked.select(*figures).distinct().collect() == [(0.2, 0.5, 0.0, 2 / 3, 0.4)]
+
+    recorded = run(from_rows(spark, [(3, "2")], "question_id int, actual_answer string"), "table")
+    assert column(recorded, "outcome") == ["unclear", "unclear", "failed", "unclear", "unclear"]
+    stored = warehouse.read(evaluation.RUNS).groupBy("assistant_name", "judge_name").count()
+    assert sorted(stored.collect()) == [("live", "literal", 5), ("table", "literal", 5)]
 
 
 def test_wording_of_results(spark):

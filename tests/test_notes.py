@@ -1,9 +1,11 @@
 """Note enrichment. All notes and model replies here are made up for the tests."""
 
 import json
+import sys
 import time
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.support import (
     NOW,
@@ -21,6 +23,8 @@ from wardlens.operators.notes import replies, vocabulary
 from wardlens.plans import notes as jobs
 from wardlens.sources.warehouse import Warehouse
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TERMS = [
     ("heart failure", "diagnosis", "Heart failure", "I50.9", "medium"),
     ("Acute heart failure", "diagnosis", "Acute heart failure", "I50.9", "high"),
@@ -46,6 +50,15 @@ def reply(task, text, **other):
     return {"note_id": "N1", "task": task, "reply_text": text, "replied_at": NOW, **other}
 
 
+def terse(request):
+    return {"summary": "Fine.", "entities": "{}", "codes": "[]"}[request.task]
+
+
+def enrich(spark, folder, warehouse=None, model=terse, limits=CallLimits(), name="test"):
+    options = {"model": model, "model_name": name, "limits": limits}
+    return jobs.note_model_enrichment(spark, folder, warehouse, **options)
+
+
 def test_entities(spark, terms):
     text = (
         "No ACUTE heart,\\nfailure. Given beled é, not beled-e; ate a doughnut.\\n"
@@ -137,20 +150,27 @@ def test_only_the_latest_reply_counts_even_if_it_failed(spark):
 @pytest.mark.parametrize("tables", ["medium_tables", "rough_tables", "empty_tables"])
 def test_exactly_the_open_tasks_are_sent(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    calls = jobs.note_model_enrichment(spark, folder)
+    calls = enrich(spark, folder)
     assert_same_rows(calls.drop("reply_text", "error_text"), expected(folder, "pending_note_calls"))
 
 
-def test_stand_in_refuses_only_texts_above_its_limit(spark, tmp_path):
-    texts = {"fits": "😀" * 7999 + "\\n", "too_long": "x" * 8001, "blank": "", "absent": None}
-    notes = [{"note_id": name, "note_text": text} for name, text in texts.items()]
-    calls = records(jobs.note_model_enrichment(spark, write_tables(tmp_path, clinical_notes=notes)))
-    assert len(calls) == 9
-    assert {(c["note_id"], c["error_text"], c["reply_text"] is None) for c in calls} == {
-        ("fits", None, False),
-        ("blank", None, False),
-        ("too_long", "input too long", True),
-    }
+def test_a_rehearsal_does_not_stand_in_for_the_real_model(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path, clinical_notes=[{"note_text": "text"}])
+    enrich(spark, folder, warehouse, name="rehearsal")
+    real = enrich(spark, folder, warehouse, lambda request: "Real.", name="real")
+    assert column(real, "reply_text") == ["Real."] * 3
+    assert only(jobs.note_insights(spark, folder, warehouse))["ai_summary"] == "Real."
+
+    enrich(spark, folder, warehouse, name="another rehearsal")
+    assert only(jobs.note_insights(spark, folder, warehouse, "real"))["ai_summary"] == "Real."
+    with pytest.raises(ValueError, match="give the model a name"):
+        enrich(spark, folder, warehouse, lambda request: "?", name=None)
+
+
+def test_batches_last_about_five_minutes():
+    assert CallLimits().batch_size(cores=8) == 600
+    assert CallLimits(calls_in_flight=10).batch_size(cores=1000) == 750_000
+    assert CallLimits(calls_per_second=2).batch_size(cores=1000) == 600
 
 
 def test_restart_repeats_only_failed_calls_and_feeds_the_insights(spark, tmp_path, warehouse):
@@ -167,13 +187,13 @@ def test_restart_repeats_only_failed_calls_and_feeds_the_insights(spark, tmp_pat
     def working(request):
         return {"codes": '[{"code": "Z"}]', "entities": "{}", "summary": "repeated"}[request.task]
 
-    first = records(jobs.note_model_enrichment(spark, folder, warehouse, flaky))
+    first = records(enrich(spark, folder, warehouse, flaky))
     assert {call["error_text"] for call in first} == {
         None,
         "ConnectionError",
         "the model returned NoneType instead of text",
     }
-    second = records(jobs.note_model_enrichment(spark, folder, warehouse, working))
+    second = records(enrich(spark, folder, warehouse, working))
     assert len(first) == len(second) == 23
     assert {(call["task"], call["earlier_attempts"]) for call in second} == {
         ("summary", 0),
@@ -189,7 +209,7 @@ def test_restart_repeats_only_failed_calls_and_feeds_the_insights(spark, tmp_pat
 
 def test_first_run_needs_no_log_of_replies(spark, warehouse):
     warehouse.write("bronze_clinical_notes", note(spark, "Slept well."))
-    assert jobs.note_model_enrichment(spark, warehouse.root, warehouse).count() == 3
+    assert enrich(spark, warehouse.root, warehouse).count() == 3
     assert only(jobs.note_insights(spark, warehouse.root, warehouse))["failed_tasks"] == []
     assert column(jobs.parse_model_replies(spark, warehouse.root), "outcome") == ["parsed"] * 2
 
@@ -205,9 +225,9 @@ def test_batches_stored_before_a_crash_are_not_asked_again(spark, tmp_path, ware
 
     failing, limits = FullAfterOneWrite(spark, warehouse.root), CallLimits(calls_per_batch=20)
     with pytest.raises(OSError):
-        jobs.note_model_enrichment(spark, folder, failing, lambda request: "before", limits)
+        enrich(spark, folder, failing, lambda request: "before", limits)
     saved = warehouse.read(jobs.NEW_REPLIES).count()
-    calls = jobs.note_model_enrichment(spark, folder, warehouse, lambda request: "after", limits)
+    calls = enrich(spark, folder, warehouse, lambda request: "after", limits)
 
     assert 0 < saved < 60
     assert sorted(column(calls, "reply_text")) == ["after"] * (60 - saved) + ["before"] * saved
@@ -218,7 +238,7 @@ def test_batches_stored_before_a_crash_are_not_asked_again(spark, tmp_path, ware
 def test_calls_stay_under_the_rate(spark, tmp_path, calls_in_flight):
     folder = write_tables(tmp_path, clinical_notes=[{"note_text": "text"}] * 20)
     limits = CallLimits(calls_per_second=30, workers=3, calls_in_flight=calls_in_flight)
-    calls = jobs.note_model_enrichment(spark, folder, None, lambda _: str(time.time()), limits)
+    calls = enrich(spark, folder, None, lambda _: str(time.time()), limits)
     starts = [float(text) for text in column(calls, "reply_text")]
     assert len(starts) == 60
     assert max(sum(0 <= other - start < 0.95 for other in starts) for start in starts) <= 30
@@ -234,7 +254,7 @@ def test_calls_in_flight_overlap_and_keep_their_own_replies(spark, tmp_path):
 
     folder = write_tables(tmp_path, clinical_notes=notes)
     limits = CallLimits(workers=1, calls_in_flight=4)
-    calls = records(jobs.note_model_enrichment(spark, folder, None, slow, limits))
+    calls = records(enrich(spark, folder, None, slow, limits))
     answers = [json.loads(call["reply_text"]) for call in calls]
     assert [answer[:2] for answer in answers] == [[call["note_id"], call["task"]] for call in calls]
     spans = [answer[2:] for answer in answers]

@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
+FAILED = "ERROR: "
+
 
 @dataclass(frozen=True)
 class Question:
@@ -72,15 +74,16 @@ STANDARD_QUESTIONS = {
 def expected_answers(
     spark: SparkSession, tables: Tables, questions: Mapping[int, Question] = STANDARD_QUESTIONS
 ) -> DataFrame:
-    """The ``expected_answer`` to each question; ``ERROR:`` and the reason if its query fails."""
+    """Each ``question`` and its ``expected_answer``: ``ERROR:`` and why, if its query fails."""
 
     def answer(question_id: int) -> DataFrame:
         try:
             worded = materialize(word_result(questions[question_id].query(tables)))
         except Exception as error:
             log.error("question %d failed: %s", question_id, error)
-            worded = from_rows(spark, [(f"ERROR: {error}",)], "expected_answer string")
-        return worded.select(F.lit(question_id).alias("question_id"), "expected_answer")
+            worded = from_rows(spark, [(f"{FAILED}{error}",)], "expected_answer string")
+        number, text = F.lit(question_id), F.lit(questions[question_id].text)
+        return worded.select(number.alias("question_id"), text.alias("question"), "expected_answer")
 
     return stack(run_concurrently(spark, answer, questions))
 

@@ -1,11 +1,10 @@
-"""What a language model is asked when it judges an assistant's answers."""
+"""What an assistant is asked, and the language model that judges its answers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.evaluation.verdicts import FAILING_REPLIES, PASSING_REPLIES, cleaned_reply
 from wardlens.operators.model_calls import Prompt
 
 JUDGE_RULES = (
@@ -30,21 +29,33 @@ JUDGE_PROMPTS = {
     )
 }
 
+ASSISTANT_PROMPTS = {
+    "answer": Prompt("Answer the question from the hospital's data.", 1000, temperature=0.0)
+}
+
+
+def answer_requests(questions: DataFrame) -> DataFrame:
+    """One request per ``question_id`` that shows the assistant the question and nothing else."""
+    task, inputs = F.lit("answer"), F.struct("question")
+    return questions.select("question_id", task.alias("task"), inputs.alias("inputs"))
 
-def pending_requests(cases: DataFrame) -> DataFrame:
-    """One request per case whose ``judge_reply`` is missing or does not open with a verdict."""
-    verdicts = "|".join((*PASSING_REPLIES, *FAILING_REPLIES))
+
+def judge_requests(cases: DataFrame, *keys: str) -> DataFrame:
+    """One request per case, with no label and no other judge's reply to go by."""
     inputs = F.struct("question", "expected_answer", "actual_answer")
-    return cases.where(~cleaned_reply().rlike(rf"\A({verdicts})\b")).select(
-        "case_id", "evaluation_id", F.lit("judge").alias("task"), inputs.alias("inputs")
-    )
+    return cases.select(*keys, F.lit("judge").alias("task"), inputs.alias("inputs"))
 
 
 def with_judgements(cases: DataFrame, judgements: DataFrame) -> DataFrame:
-    """The cases with ``judge_reply`` replaced wherever a later call gave a reply."""
-    later = judgements.select("case_id", F.col("judge_reply").alias("_later"))
+    """The cases with each question's ``judge_reply`` replaced by the latest later one, if any.
+
+    Labelled cases keep their logged reply, since they measure the logged judge.
+    """
+    latest = F.max_by("judge_reply", "judged_at").alias("_later")
+    later = judgements.dropna(subset="judge_reply").groupBy("case_id").agg(latest)
+    of_question = F.when(F.isnull("expected_verdict"), F.col("_later"))
     return (
         cases.join(later, "case_id", "left")
-        .withColumn("judge_reply", F.coalesce("_later", "judge_reply"))
+        .withColumn("judge_reply", F.coalesce(of_question, "judge_reply"))
         .select(*cases.columns)
     )

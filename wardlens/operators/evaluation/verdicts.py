@@ -6,12 +6,15 @@ others are the questions that test the assistant.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import clamp, first_match, named
 from wardlens.functions.exact import rate
 from wardlens.functions.text import strip
+from wardlens.operators.grouping import summary_rows
 from wardlens.operators.joins import lookup
 from wardlens.operators.ordering import with_position
 from wardlens.session import materialize
@@ -20,23 +23,27 @@ from wardlens.session import materialize
 PASSING_REPLIES = ("true", "yes", "1")
 FAILING_REPLIES = ("false", "no", "0")
 
+MIN_TRUSTED_ACCURACY = 0.75
+
 
-def cleaned_reply() -> Column:
-    """The judge's reply trimmed and lower-cased; empty if there is none."""
-    return F.lower(strip(F.coalesce("judge_reply", F.lit(""))))
+def cleaned(reply: str) -> Column:
+    """A judge's reply trimmed and lower-cased; empty if there is none."""
+    return F.lower(strip(F.coalesce(reply, F.lit(""))))
 
 
-def with_verdict(cases: DataFrame) -> DataFrame:
-    """Add ``judge_verdict``: yes, no, or ``unexpected:`` followed by the cleaned reply.
+def with_verdict(
+    cases: DataFrame, reply: str = "judge_reply", name: str = "judge_verdict"
+) -> DataFrame:
+    """Add the verdict of a reply: yes, no, or ``unexpected:`` followed by the cleaned reply.
 
     Only the start of the reply counts, so "Yes, they agree" is a yes and "not sure" a no.
     """
-    reply = F.col("judge_verdict")
+    text = F.col(name)
     verdict = first_match(
-        [(reply.startswith("yes"), "yes"), (reply.startswith("no"), "no")],
-        F.concat(F.lit("unexpected: "), reply),
+        [(text.startswith("yes"), "yes"), (text.startswith("no"), "no")],
+        F.concat(F.lit("unexpected: "), text),
     )
-    return cases.withColumn("judge_verdict", cleaned_reply()).withColumn("judge_verdict", verdict)
+    return cases.withColumn(name, cleaned(reply)).withColumn(name, verdict)
 
 
 def judge_verdicts(cases: DataFrame) -> DataFrame:
@@ -51,47 +58,68 @@ def judge_verdicts(cases: DataFrame) -> DataFrame:
     )
 
 
-def judge_calibration(verdicts: DataFrame) -> DataFrame:
-    """The judge's confusion matrix and error rates per run.
+def calibration_figures(verdict: str = "judge_verdict") -> dict[str, Column]:
+    """Aggregates over labelled cases: the confusion matrix of a verdict and its error rates.
 
     An unexpected verdict is in no cell of the matrix, but lowers the accuracy.
     """
 
     def cell(expected: str, given: str) -> Column:
-        return F.count_if(
-            (F.col("expected_verdict") == expected) & (F.col("judge_verdict") == given)
-        )
+        return F.count_if((F.col("expected_verdict") == expected) & (F.col(verdict) == given))
 
     tp, fp, fn, tn = cell("yes", "yes"), cell("no", "yes"), cell("yes", "no"), cell("no", "no")
     accuracy = rate(tp + tn, F.count("*"))
-    return verdicts.groupBy("evaluation_id").agg(
-        F.count("*").alias("case_count"),
-        tp.alias("tp"),
-        fp.alias("fp"),
-        fn.alias("fn"),
-        tn.alias("tn"),
-        rate(tp, tp + fp).alias("judge_precision"),
-        rate(tp, tp + fn).alias("recall"),
-        rate(2 * tp, 2 * tp + fp + fn).alias("f1"),
-        rate(fp, fp + tn).alias("fpr"),
-        accuracy.alias("accuracy"),
-        _reliability(accuracy).alias("reliability"),
-    )
+    return {
+        "case_count": F.count("*"),
+        "tp": tp,
+        "fp": fp,
+        "fn": fn,
+        "tn": tn,
+        "judge_precision": rate(tp, tp + fp),
+        "recall": rate(tp, tp + fn),
+        "f1": rate(2 * tp, 2 * tp + fp + fn),
+        "fpr": rate(fp, fp + tn),
+        "accuracy": accuracy,
+        "reliability": _reliability(accuracy),
+    }
 
 
-def question_outcomes(cases: DataFrame) -> DataFrame:
-    """Every question put to an assistant, with its ``outcome``: passed, failed or unclear."""
-    reply = F.col("reply")
+def judge_calibration(verdicts: DataFrame) -> DataFrame:
+    """The judge's confusion matrix and error rates per run."""
+    return verdicts.groupBy("evaluation_id").agg(*named(calibration_figures()))
+
+
+def compare_judges(cases: DataFrame, judges: Sequence[str]) -> DataFrame:
+    """Calibrate two judges on the same labelled cases, whose columns ``judges`` hold their replies.
+
+    ``missing_replies`` counts a judge's nulls, and ``only_right`` the cases that it alone got right.
+    """
+    label = F.col("expected_verdict")
+    is_right = {j: label.isin("yes", "no") & (F.col(f"{j}_verdict") == label) for j in judges}
+    rows = {}
+    for judge, rival in zip(judges, reversed(judges), strict=True):
+        cases = with_verdict(cases, judge, f"{judge}_verdict")
+        rows[judge] = {
+            **calibration_figures(f"{judge}_verdict"),
+            "missing_replies": F.count_if(F.isnull(judge)),
+            "only_right": F.count_if(is_right[judge] & ~is_right[rival]),
+        }
+    return summary_rows(cases, "judge", rows)
+
+
+def with_outcome(answers: DataFrame) -> DataFrame:
+    """Add the ``outcome`` that ``judge_reply`` gives a question: passed, failed or unclear."""
+    reply = F.col("outcome")
     outcome = first_match(
         [(reply.isin(*PASSING_REPLIES), "passed"), (reply.isin(*FAILING_REPLIES), "failed")],
         "unclear",
     )
-    return (
-        cases.where(F.isnull("expected_verdict"))
-        .withColumn("reply", cleaned_reply())
-        .withColumn("outcome", outcome)
-        .drop("reply", "expected_verdict")
-    )
+    return answers.withColumn("outcome", cleaned("judge_reply")).withColumn("outcome", outcome)
+
+
+def question_outcomes(cases: DataFrame) -> DataFrame:
+    """Every question put to an assistant, with its ``outcome``."""
+    return with_outcome(cases.where(F.isnull("expected_verdict"))).drop("expected_verdict")
 
 
 def evaluation_summary(outcomes: DataFrame) -> DataFrame:
@@ -182,4 +210,5 @@ def evaluation_regressions(outcomes: DataFrame) -> DataFrame:
 
 
 def _reliability(accuracy: Column) -> Column:
-    return first_match([(accuracy >= 0.9, "high"), (accuracy >= 0.75, "moderate")], "low")
+    grades = [(accuracy >= 0.9, "high"), (accuracy >= MIN_TRUSTED_ACCURACY, "moderate")]
+    return first_match(grades, "low")

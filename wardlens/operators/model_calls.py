@@ -59,14 +59,32 @@ class CallLimits:
 
     ``calls_per_second`` is for the whole job and is shared evenly between ``workers`` tasks, by
     default one per core. A remote model leaves a task waiting, so each task can keep
-    ``calls_in_flight`` calls open, if the model is thread-safe. Replies are stored every
-    ``calls_per_batch`` calls or so, which bounds the calls that a crash can waste.
+    ``calls_in_flight`` calls open, if the model is thread-safe. Replies are stored about every
+    ``seconds_per_batch``, going by the expected ``seconds_per_call``, which bounds what a crash can
+    waste. ``calls_per_batch`` sets the size of a batch outright.
     """
 
     calls_per_second: float | None = None
     workers: int | None = None
     calls_in_flight: int = 1
-    calls_per_batch: int = 1_000_000
+    calls_per_batch: int | None = None
+    seconds_per_call: float = 4.0
+    seconds_per_batch: float = 300.0
+
+    def batch_size(self, cores: int) -> int:
+        """The number of calls after which replies are stored."""
+        rate = (self.workers or cores) * self.calls_in_flight / self.seconds_per_call
+        rate = min(rate, self.calls_per_second or rate)
+        return self.calls_per_batch or math.ceil(rate * self.seconds_per_batch)
+
+
+def name_of(model: Model, name: str | None = None) -> str:
+    """The name under which a model's replies are stored: ``name``, else that of its function."""
+    if name:
+        return name
+    if "<" in (path := getattr(model, "__qualname__", "<unnamed>")):
+        raise ValueError("give the model a name, so that its replies are kept apart from others'")
+    return f"{model.__module__}.{path}"
 
 
 def call_model(
@@ -106,7 +124,7 @@ def call_in_batches(
     """
     spark = requests.sparkSession
     pending = stage_table(requests)
-    count = math.ceil(pending.count() / limits.calls_per_batch)
+    count = math.ceil(pending.count() / limits.batch_size(spark.sparkContext.defaultParallelism))
     if count == 1:
         yield call_model(pending, model, prompts, limits)
     elif count > 1:

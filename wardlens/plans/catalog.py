@@ -1,4 +1,4 @@
-"""All jobs that can run on a folder of tables alone, by name."""
+"""All jobs that run on a folder of tables, by name. Some also need a model, given by keyword."""
 
 from __future__ import annotations
 
@@ -18,7 +18,8 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
         if name.startswith("_") or not inspect.isfunction(value):
             return False
         parameters = inspect.signature(value).parameters.values()
-        return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+        required = [p for p in parameters if p.default is p.empty and p.kind != p.KEYWORD_ONLY]
+        return [p.name for p in required] == ["spark", "data_dir"]
 
     return {name: value for name, value in vars(module).items() if is_job(name, value)}
 

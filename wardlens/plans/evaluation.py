@@ -1,32 +1,47 @@
-"""Jobs that test question-answering assistants."""
+"""Jobs that test question-answering assistants.
+
+A judge's replies are stored by case and by the judge's name, and never replace the logged ones.
+Jobs that are given the same ``warehouse`` see the same cases: the log, with the stored replies to
+the questions that it left unclear. ``judge_name`` limits those to one judge's.
+"""
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.operators import offline_models
 from wardlens.operators.evaluation import ground_truth, judging, verdicts
-from wardlens.operators.model_calls import CallLimits, Model, call_in_batches
+from wardlens.operators.model_calls import CallLimits, Model, call_in_batches, call_model, name_of
 from wardlens.plans.tables import Tables
+from wardlens.session import stage_table
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.warehouse import Location, Warehouse
 
+log = logging.getLogger(__name__)
+
 JUDGEMENTS = "agent_judgements"
+MISTAKES = "judge_mistakes"
 RESULTS = "agent_evaluation_results"
+RUNS = "assistant_evaluation_runs"
 
 _JUDGEMENTS_SCHEMA = (
     StructType()
     .add("case_id", "long")
     .add("evaluation_id", "long")
+    .add("judge_name", "string")
     .add("judge_reply", "string")
     .add("error_text", "string")
+    .add("judged_at", "timestamp")
 )
 
 
 def ground_truth_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the five standard questions from the tables, in the words expected of an assistant."""
-    return ground_truth.expected_answers(spark, Tables(spark, data_dir))
+    return ground_truth.expected_answers(spark, Tables(spark, data_dir)).drop("question")
 
 
 def longest_stay_facility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +50,9 @@ def longest_stay_facility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def denial_rate_by_insurance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the share of claims denied for each insurance type."""
-    return ground_truth.denial_rate_by_insurance(Tables(spark, data_dir))
+    """Give the share of claims denied for each insurance type, highest first."""
+    rates = ground_truth.denial_rate_by_insurance(Tables(spark, data_dir))
+    return rates.orderBy(F.desc("denial_rate"), "insurance_type")
 
 
 def top_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,19 +64,22 @@ def judge_answers(
     spark: SparkSession,
     data_dir: str,
     warehouse: Location = None,
-    model: Model = offline_models.judge,
+    *,
+    judge: Model,
+    judge_name: str | None = None,
     limits: CallLimits = CallLimits(),
 ) -> DataFrame:
-    """Have a model judge every answer that lacks a verdict, and store its replies by case.
+    """Have a model judge every question whose outcome is unclear, and store its replies by case.
 
-    A restart asks again only where the stored reply is an error or no verdict either.
+    A restart asks again only where this judge's stored reply is an error or unclear too.
     """
-    target = Warehouse.at(spark, warehouse)
-    judgements = _judgements(target)
-    pending = judging.pending_requests(_judged_cases(Tables(spark, data_dir), target))
-    for answers in call_in_batches(pending, model, judging.JUDGE_PROMPTS, limits):
-        judgements.upsert(answers.drop("task").withColumnRenamed("reply_text", "judge_reply"))
-    return verdicts.with_verdict(judgements.read())
+    target, judge_name = Warehouse.at(spark, warehouse), name_of(judge, judge_name)
+    is_unclear = F.col("outcome") == "unclear"
+    pending = question_outcomes(spark, data_dir, target, judge_name).where(is_unclear)
+    _judge_cases(pending, target, judge, judge_name, limits)
+    left_by_the_log = question_outcomes(spark, data_dir).where(is_unclear)
+    replies = _replies(target, judge_name).join(left_by_the_log, "case_id", "left_semi")
+    return verdicts.with_outcome(replies.drop("judged_at"))
 
 
 def judge_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,37 +92,153 @@ def judge_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.judge_calibration(judge_verdicts(spark, data_dir))
 
 
-def question_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def judge_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Location = None,
+    *,
+    judge: Model,
+    judge_name: str | None = None,
+    limits: CallLimits = CallLimits(),
+) -> DataFrame:
+    """Calibrate a judge on every labelled case, and set it beside the logged judge.
+
+    The cases that it got wrong are stored as ``judge_mistakes``.
+    """
+    target = Warehouse.at(spark, warehouse)
+    cases = _labelled_cases(data_dir, target, judge, name_of(judge, judge_name), limits)
+    judged = verdicts.with_verdict(cases, "supplied")
+    target.write(MISTAKES, judged.where(F.col("judge_verdict") != F.col("expected_verdict")))
+    comparison = stage_table(verdicts.compare_judges(cases, ["logged", "supplied"]))
+    _warn_if_unreliable(comparison.where(F.col("judge") == "supplied").first().accuracy)
+    return comparison
+
+
+def question_outcomes(
+    spark: SparkSession, data_dir: str, warehouse: Location = None, judge_name: str | None = None
+) -> DataFrame:
     """List every question put to an assistant with both answers and whether it passed."""
-    return verdicts.question_outcomes(Tables(spark, data_dir)["eval_cases"])
+    cases = Tables(spark, data_dir)["eval_cases"]
+    if warehouse is not None:
+        cases = judging.with_judgements(cases, _replies(Warehouse.at(spark, warehouse), judge_name))
+    return verdicts.question_outcomes(cases)
 
 
-def evaluation_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluation_regressions(
+    spark: SparkSession, data_dir: str, warehouse: Location = None, judge_name: str | None = None
+) -> DataFrame:
     """Show how each run of an assistant differs from the one before."""
-    return verdicts.evaluation_regressions(question_outcomes(spark, data_dir))
+    outcomes = question_outcomes(spark, data_dir, warehouse, judge_name)
+    return verdicts.evaluation_regressions(outcomes)
 
 
 def agent_evaluation_report(
-    spark: SparkSession, data_dir: str, warehouse: Location = None
+    spark: SparkSession, data_dir: str, warehouse: Location = None, judge_name: str | None = None
 ) -> DataFrame:
     """Store each question's outcome, and report each run's pass rate corrected for its judge.
 
-    Outcomes are stored by run and case: a rerun replaces them and keeps those of earlier runs.
-    Verdicts that :func:`judge_answers` stored in the same warehouse are taken into account.
+    Outcomes are stored by run and case. A rerun writes only those that are new or have changed.
     """
+    outcomes = question_outcomes(spark, data_dir, warehouse, judge_name)
     target = Warehouse.at(spark, warehouse)
-    cases = _judged_cases(Tables(spark, data_dir), target)
-    outcomes = verdicts.question_outcomes(cases)
     results = KeyedTable(target, RESULTS, ["evaluation_id", "case_id"], outcomes.schema)
-    results.upsert(outcomes)
+    results.upsert(outcomes.subtract(results.read()) if target.holds(RESULTS) else outcomes)
     results.read().createOrReplaceTempView(RESULTS)
-    calibration = verdicts.judge_calibration(verdicts.judge_verdicts(cases))
-    return verdicts.adjusted_accuracy(verdicts.evaluation_summary(outcomes), calibration)
+    summary = verdicts.evaluation_summary(outcomes)
+    return verdicts.adjusted_accuracy(summary, judge_calibration(spark, data_dir))
+
+
+def assistant_evaluation_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Location = None,
+    *,
+    assistant: Model | DataFrame,
+    judge: Model,
+    assistant_name: str | None = None,
+    judge_name: str | None = None,
+    limits: CallLimits = CallLimits(),
+) -> DataFrame:
+    """Put the standard questions to an assistant, judge its answers and correct its pass rate.
+
+    ``assistant`` is a model, or a table with one ``actual_answer`` per ``question_id``. The judge is
+    calibrated on all labelled cases. A question whose query or call fails is unclear. Each run is
+    added to ``assistant_evaluation_runs`` with the raw replies and both models' names.
+    """
+    target, run = Warehouse.at(spark, warehouse), F.lit(str(uuid.uuid4()))
+    assistant_name, judge_name = name_of(assistant, assistant_name), name_of(judge, judge_name)
+    questions = ground_truth.expected_answers(spark, Tables(spark, data_dir))
+    outcomes = _judged_answers(questions, assistant, judge, limits).withColumn("evaluation_id", run)
+
+    labelled = _labelled_cases(data_dir, target, judge, judge_name, limits)
+    tested = verdicts.with_verdict(labelled.withColumn("evaluation_id", run), "supplied")
+    summary = verdicts.evaluation_summary(outcomes).select("evaluation_id", "pass_rate")
+    rates = verdicts.adjusted_accuracy(summary, verdicts.judge_calibration(tested))
+    result = stage_table(outcomes.join(rates, "evaluation_id"))
+    _warn_if_unreliable(result.first().judge_accuracy)
+
+    names = {"assistant_name": F.lit(assistant_name), "judge_name": F.lit(judge_name)}
+    target.append(RUNS, result.withColumns({**names, "run_at": F.current_timestamp()}))
+    return result.drop("evaluation_id", "judge_reply", "error_text").orderBy("question_id")
+
+
+def _judged_answers(
+    questions: DataFrame, assistant: Model | DataFrame, judge: Model, limits: CallLimits
+) -> DataFrame:
+    """The questions with ``actual_answer``, ``judge_reply``, any ``error_text`` and ``outcome``."""
+    if isinstance(assistant, DataFrame):
+        answers = assistant.select("question_id", "actual_answer", F.lit(None).cast("string"))
+    else:
+        asked = judging.answer_requests(questions)
+        answers = stage_table(call_model(asked, assistant, judging.ASSISTANT_PROMPTS, limits))
+        answers = answers.select("question_id", "reply_text", "error_text")
+    answers = answers.toDF("question_id", "actual_answer", "failure")
+    answered = questions.join(answers, "question_id", "left")
+
+    has_truth = ~F.col("expected_answer").startswith(ground_truth.FAILED)
+    comparable = answered.dropna(subset="actual_answer").where(has_truth)
+    requests = judging.judge_requests(comparable, "question_id")
+    replies = stage_table(call_model(requests, judge, judging.JUDGE_PROMPTS, limits))
+    judged = answered.join(replies, "question_id", "left").select(
+        *questions.columns,
+        "actual_answer",
+        F.col("reply_text").alias("judge_reply"),
+        F.coalesce("failure", "error_text").alias("error_text"),
+    )
+    return verdicts.with_outcome(judged)
+
+
+def _labelled_cases(
+    data_dir: str, target: Warehouse, judge: Model, judge_name: str, limits: CallLimits
+) -> DataFrame:
+    """The labelled cases with the ``logged`` reply and the ``supplied`` one, asked for if missing."""
+    cases = Tables(target.spark, data_dir)["eval_cases"].dropna(subset="expected_verdict")
+    answered = _replies(target, judge_name).dropna(subset="judge_reply")
+    _judge_cases(cases.join(answered, "case_id", "left_anti"), target, judge, judge_name, limits)
+    supplied = _replies(target, judge_name).select("case_id", F.col("judge_reply").alias("supplied"))
+    return cases.withColumnRenamed("judge_reply", "logged").join(supplied, "case_id", "left")
+
+
+def _judge_cases(
+    cases: DataFrame, target: Warehouse, judge: Model, judge_name: str, limits: CallLimits
+) -> None:
+    judgements = _judgements(target)
+    requests = judging.judge_requests(cases, "case_id", "evaluation_id")
+    stamp = {"judge_name": F.lit(judge_name), "judged_at": F.current_timestamp()}
+    for answers in call_in_batches(requests, judge, judging.JUDGE_PROMPTS, limits):
+        replies = answers.withColumnRenamed("reply_text", "judge_reply").withColumns(stamp)
+        judgements.upsert(replies.select(*_JUDGEMENTS_SCHEMA.names))
 
 
 def _judgements(target: Warehouse) -> KeyedTable:
-    return KeyedTable(target, JUDGEMENTS, ["case_id"], _JUDGEMENTS_SCHEMA)
+    return KeyedTable(target, JUDGEMENTS, ["case_id", "judge_name"], _JUDGEMENTS_SCHEMA)
+
+
+def _replies(target: Warehouse, judge_name: str | None) -> DataFrame:
+    stored = _judgements(target).read()
+    return stored.where(F.col("judge_name") == judge_name) if judge_name else stored
 
 
-def _judged_cases(tables: Tables, target: Warehouse) -> DataFrame:
-    return judging.with_judgements(tables["eval_cases"], _judgements(target).read())
+def _warn_if_unreliable(accuracy: float) -> None:
+    if accuracy < verdicts.MIN_TRUSTED_ACCURACY:
+        log.warning("the judge agrees with people on only %.0f%% of the cases", 100 * accuracy)

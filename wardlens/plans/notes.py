@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.functions.columns import or_zero
-from wardlens.operators import offline_models
 from wardlens.operators.joins import stack
-from wardlens.operators.model_calls import CallLimits, Model, call_in_batches
-from wardlens.operators.notes import replies, requests, vocabulary
+from wardlens.operators.model_calls import CallLimits, Model, call_in_batches, name_of
+from wardlens.operators.notes import coding, replies, requests, vocabulary
 from wardlens.operators.ordering import top
 from wardlens.plans.tables import Tables
 from wardlens.session import spread
@@ -26,6 +25,7 @@ _NEW_REPLIES_SCHEMA = (
     StructType(list(INPUT_SCHEMAS[_LOG]))
     .add("earlier_attempts", "long")
     .add("input_chars", "integer")
+    .add("model_name", "string")
 )
 
 
@@ -33,35 +33,46 @@ def note_model_enrichment(
     spark: SparkSession,
     data_dir: str,
     warehouse: Location = None,
-    model: Model = offline_models.note_model,
+    *,
+    model: Model,
+    model_name: str | None = None,
     limits: CallLimits = CallLimits(),
 ) -> DataFrame:
     """Ask a model for each summary, entity list and code list that has no good reply yet.
 
-    Raw replies and errors are appended to the warehouse batch by batch, so a restart makes only the
-    calls that failed or were not stored. The result is the latest call for each note and task.
+    Raw replies and errors are appended to the warehouse batch by batch under the model's name, so a
+    restart makes only the calls that failed or were not stored, and what another model said there
+    does not count. The result is this model's latest call for each note and task.
     """
     tables, target = Tables(spark, data_dir), Warehouse.at(spark, warehouse)
-    logged = _reply_log(data_dir, target)
-    first_free_id = logged.agg(or_zero(F.max("reply_id")) + 1).scalar()
+    model_name = name_of(model, model_name)
+    first_free_id = _reply_log(data_dir, target).agg(or_zero(F.max("reply_id")) + 1).scalar()
+    logged = _reply_log(data_dir, target, model_name)
     pending = requests.pending_requests(tables["silver_clinical_notes"], logged).withColumn(
         "reply_id", first_free_id + F.monotonically_increasing_id()
     )
     for answers in call_in_batches(pending, model, requests.NOTE_PROMPTS, limits):
-        stamped = answers.withColumn("replied_at", F.current_timestamp())
-        target.append(NEW_REPLIES, stamped.select(*_NEW_REPLIES_SCHEMA.names))
+        stamp = {"replied_at": F.current_timestamp(), "model_name": F.lit(model_name)}
+        target.append(NEW_REPLIES, answers.withColumns(stamp).select(*_NEW_REPLIES_SCHEMA.names))
 
     stored = target.read_or_empty(NEW_REPLIES, _NEW_REPLIES_SCHEMA)
-    return top(stored, 1, [F.desc("reply_id")], by=["note_id", "task"]).select(
+    own = stored.where(F.col("model_name") == model_name)
+    return top(own, 1, [F.desc("reply_id")], by=["note_id", "task"]).select(
         "note_id", "task", "earlier_attempts", "input_chars", "reply_text", "error_text"
     )
 
 
-def note_insights(spark: SparkSession, data_dir: str, warehouse: Location = None) -> DataFrame:
-    """Store each note's summary, entities and codes from the latest of all logged replies."""
+def note_insights(
+    spark: SparkSession, data_dir: str, warehouse: Location = None, model_name: str | None = None
+) -> DataFrame:
+    """Store each note's summary, entities and codes from the latest of all logged replies.
+
+    With ``model_name``, the replies that other models left in the warehouse are passed over.
+    """
     tables, target = Tables(spark, data_dir), Warehouse.at(spark, warehouse)
     notes = spread(tables["silver_clinical_notes"], "note_id")
-    return target.write(INSIGHTS, replies.note_insights(notes, _reply_log(data_dir, target)))
+    logged = _reply_log(data_dir, target, model_name)
+    return target.write(INSIGHTS, replies.note_insights(notes, logged))
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +94,16 @@ def code_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coding_review_queue(
+    spark: SparkSession, data_dir: str, warehouse: Location = None
+) -> DataFrame:
+    """Store for the coders every diagnosis code on which the model and the record disagree."""
+    tables = Tables(spark, data_dir)
+    inputs = ("silver_clinical_notes", "silver_encounters", "silver_conditions", "clinical_terms")
+    queue = coding.review_queue(tables[INSIGHTS], *(tables[name] for name in inputs))
+    return Warehouse.at(spark, warehouse).write("coding_review_queue", queue)
+
+
 def entity_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by month how often the model names an entity that its note does not contain."""
     tables = Tables(spark, data_dir)
@@ -105,10 +126,13 @@ def note_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.suggest_codes(*_notes_and_terms(spark, data_dir))
 
 
-def _reply_log(data_dir: str, target: Warehouse) -> DataFrame:
-    """All replies so far; before the first call to a model there is neither table."""
+def _reply_log(data_dir: str, target: Warehouse, model_name: str | None = None) -> DataFrame:
+    """The logged replies and those of one model or all; before the first call there are none."""
     logged = Warehouse.at(target.spark, data_dir).read_or_empty(_LOG, INPUT_SCHEMAS[_LOG])
-    return stack([logged, target.read_or_empty(NEW_REPLIES, _NEW_REPLIES_SCHEMA)])
+    obtained = target.read_or_empty(NEW_REPLIES, _NEW_REPLIES_SCHEMA)
+    if model_name:
+        obtained = obtained.where(F.col("model_name") == model_name)
+    return stack([logged, obtained])
 
 
 def _notes_and_terms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
