@@ -86,7 +86,8 @@ def test_quality_learns_from_structure_and_metadata(spark):
     docs = documents(spark, map(example, range(600)), more)
     labels = docs.where("doc_id < 400").select("doc_id", F.col("mark").alias("quality"))
     model = quality.fit_quality(docs.union(docs), labels.union(labels), metadata=["site", "size"])
-    assert accuracy(quality.score_quality(docs.where("doc_id >= 400"), model), "quality", "mark") == 1
+    unseen = quality.score_quality(docs.where("doc_id >= 400"), model)
+    assert accuracy(unseen, "quality", "mark") == 1
 
     odd = documents(spark, [(n, text, None, None, 0) for n, text in enumerate(ODD_TEXTS)], more)
     scored = quality.score_quality(odd.withColumn("quality", F.lit("old")), model)
@@ -98,8 +99,9 @@ def test_quality_learns_from_structure_and_metadata(spark):
 
 def test_without_both_classes_all_texts_score_alike(spark):
     more = ", toxic int, quality int"
-    docs, none = documents(spark, [(1, "a", 1, 1), (2, "b", 1, 1)], more), documents(spark, [], more)
-    assert column(quality.score_quality(docs, quality.fit_quality(docs, docs)), "quality") == [0.75] * 2
+    docs = documents(spark, [(1, "a", 1, 1), (2, "b", 1, 1)], more)
+    none, all_good = documents(spark, [], more), quality.fit_quality(docs, docs)
+    assert column(quality.score_quality(docs, all_good), "quality") == [0.75] * 2
     unlearned = toxicity.fit_toxicity(none, none)
     assert column(toxicity.score_toxicity(docs, unlearned), "toxicity") == [0.5] * 2
     assert toxicity.drop_toxic(docs, unlearned).count() == 2
@@ -108,7 +110,8 @@ def test_without_both_classes_all_texts_score_alike(spark):
 
 def test_languages_of_unseen_and_odd_texts(spark):
     rows = [(n, speech(lang, n, 20), lang) for n in range(40) for lang in SYLLABLES]
-    docs = documents(spark, [*rows, (None, None, "dd"), (1, "12", "dd"), (2, "ka", None)], ", lang string")
+    rows += [(None, None, "dd"), (1, "12", "dd"), (2, "ka", None), rows[0]]
+    docs = documents(spark, rows, ", lang string")
     model = language.fit_languages(docs)
     assert model.languages == ("aa", "bb", "cc")
     assert 0 < np.count_nonzero(model.weights) < model.weights.size

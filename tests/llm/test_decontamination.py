@@ -28,7 +28,8 @@ def test_leaks_equal_brute_force(spark, search):
         for doc, held in enumerate(map(shingles, texts))
         for item, wanted in enumerate(map(shingles, items))
     ]
-    found = find_leaks(documents(spark, enumerate(texts)), items_of(spark, enumerate(items)), search)
+    docs = documents(spark, enumerate(texts))
+    found = find_leaks(docs, items_of(spark, enumerate(items)), search)
     leaks = [(*row, row[3] / row[2]) for row in overlaps if row[3] / row[2] >= search.threshold]
     assert sorted(found.collect()) == leaks
 

@@ -33,7 +33,8 @@ def test_windows_hash_alike_exactly_when_their_words_are_equal(texts, width):
 
 
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
-    words = ["a" * 30, "a" * 29 + "b", "a" * 31, "a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8]
+    a, b, c = (letter * 8 for letter in "abc")
+    words = ["a" * 30, "a" * 29 + "b", "a" * 31, a + b + c, a + c + b]
     assert len(set(Words.of(pa.array(words)).hashes())) == len(words)
 
 

@@ -89,7 +89,8 @@ def test_pairs_lose_no_link_between_different_sets(spark, corpus):
         for (doc, other), ratio in brute_force_links(sets, join.ratio).items()
         if first[other] == other and first[doc] in (doc, other)
     ]
-    assert sorted(similar_pairs(documents(spark, enumerate(corpus)), join).collect()) == sorted(wanted)
+    found = similar_pairs(documents(spark, enumerate(corpus)), join).collect()
+    assert sorted(found) == sorted(wanted)
 
 
 def test_odd_rows(spark):
@@ -117,7 +118,8 @@ def test_odd_rows(spark):
 
 def test_dropping_keeps_the_first_of_each_group_with_all_columns(spark):
     text = prose(6, 200)
-    docs = documents(spark, [(3, text), (2, edited(text, 2, 0)), (9, text), (4, None), (None, text)])
+    rows = [(3, text), (2, edited(text, 2, 0)), (9, text), (4, None), (None, text)]
+    docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert set(keyed(kept, "doc_id")) == {2, 4, None}

@@ -46,7 +46,8 @@ FILES = [
 
 
 def files(spark, rows):
-    return documents(spark, [(n, text, path) for n, (path, text, *_) in enumerate(rows)], ", path string")
+    numbered = [(n, text, path) for n, (path, text, *_) in enumerate(rows)]
+    return documents(spark, numbered, ", path string")
 
 
 def test_notices_and_nearest_licence_files(spark):

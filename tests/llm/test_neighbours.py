@@ -51,8 +51,9 @@ def test_ties_repeats_and_vectors_that_take_no_part(spark):
 
 
 def test_many_copies_of_a_vector_give_the_smallest_ids(spark):
-    table = vectors(spark, [(n, [0.3, 0.1, 0.7] if n % 3 else [0.1, n / 9e3, 0]) for n in range(900)])
-    found = nearest_neighbours(table, table.where("vec_id = 2"), 4, CollisionHashing(shard_rows=200))
+    rows = [(n, [0.3, 0.1, 0.7] if n % 3 else [0.1, n / 9e3, 0]) for n in range(900)]
+    table, hashing = vectors(spark, rows), CollisionHashing(shard_rows=200)
+    found = nearest_neighbours(table, table.where("vec_id = 2"), 4, hashing)
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [1, 4, 5, 7]
 
 

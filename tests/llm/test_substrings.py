@@ -32,7 +32,9 @@ def outcome(cleaned):
 def test_removal_equals_brute_force(spark, width, group_words):
     """The small groups make prefixes crowded down to whole windows."""
     passage = prose(0, 30)
-    texts = [prose(n, n % 20) + passage[n % 7 : 30 - n % 9] + prose(-n - 99, 5) for n in range(1, 90)]
+    texts = [
+        prose(n, n % 20) + passage[n % 7 : 30 - n % 9] + prose(n + 99, 5) for n in range(1, 90)
+    ]
     texts += [edited(prose(500, 200), seed % 5, seed) for seed in range(20)]
     texts += [prose(600 + n, 10 * n, vocabulary=2) for n in range(12)]
     texts += [["again"] * n for n in (40, 12, 13, 70)]

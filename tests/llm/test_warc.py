@@ -36,7 +36,8 @@ PAGES = [
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("warc") / "my crawl"
-    warc.write_archives(with_clashes(from_rows(spark, PAGES, SCHEMA)), str(path), archive_bytes=1500)
+    pages = with_clashes(from_rows(spark, PAGES, SCHEMA))
+    warc.write_archives(pages, str(path), archive_bytes=1500)
     return path
 
 
