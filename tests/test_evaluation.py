@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, assert_same_rows, column, frame, keyed, only, stay, write_tables
+from tests.support import NOW, column, frame, keyed, only, stay, write_tables
 from wardlens.operators.evaluation import ground_truth, verdicts
 from wardlens.operators.evaluation.ground_truth import Question
 from wardlens.plans import evaluation
@@ -55,7 +55,8 @@ def literal_judge():
 
     def judge(request):
         assert list(request.inputs) == ["question", "expected_answer", "actual_answer"]
-        return "Yes" if request.inputs["expected_answer"] in request.inputs["actual_answer"] else "No"
+        _, expected, actual = request.inputs.values()
+        return "Yes" if expected in actual else "No"
 
     return {"judge": judge, "judge_name": "literal"}
 
@@ -76,7 +77,8 @@ def test_only_unclear_questions_are_judged_and_only_once(spark, tmp_path, wareho
     assert keyed(judged, "case_id", "outcome") == {2: "passed", 3: "failed"}
 
     def replies(name):
-        again = evaluation.judge_answers(spark, folder, warehouse, judge=lambda _: "1", judge_name=name)
+        options = {"judge": lambda _: "1", "judge_name": name}
+        again = evaluation.judge_answers(spark, folder, warehouse, **options)
         return keyed(again, "case_id", "judge_reply")
 
     assert replies("literal") == {2: "Yes", 3: "No"}
@@ -92,7 +94,7 @@ def test_all_jobs_agree_after_judging(spark, medium_tables, warehouse):
     assert set(column(outcomes, "outcome")) == {"passed", "failed"}
     assert set(column(report, "unclear")) == {0}
     both = report.join(evaluation.judge_calibration(spark, medium_tables), "evaluation_id")
-    assert_same_rows(both.select("accuracy"), both.select(F.col("judge_accuracy").alias("accuracy")))
+    assert {row.accuracy == row.judge_accuracy for row in both.collect()} == {True}
 
 
 def test_supplied_judge_is_calibrated_on_all_labelled_cases(spark, tmp_path, warehouse, caplog):
@@ -128,7 +130,7 @@ def test_assistant_is_tested_against_the_tables(spark, tmp_path, warehouse):
         tmp_path,
         patients=[{"patient_id": "P1"}],
         conditions=[{"patient_id": "P1", "condition_code": "E11.9", "condition_type": "Chronic"}],
-        eval_cases=[case("no", "yes", **RIGHT), case("no", "yes", **WRONG), case("", "no", **WRONG)],
+        eval_cases=[case("", "yes", **RIGHT), case("", "yes", **WRONG), case("", "no", **WRONG)],
     )
 
     def assistant(request):

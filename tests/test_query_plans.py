@@ -110,7 +110,7 @@ def test_stays_without_a_link_stay_out_of_the_chain_join(spark, settings, plan,
     assert "Filter isnotnull(next_id" in re.search(below_shuffle, text)[1]
 
 
-def test_facts_are_totalled_per_patient_before_they_meet_patients(spark, settings, plan, small_tables):
+def test_facts_are_totalled_per_patient_before_the_join(spark, settings, plan, small_tables):
     settings(AS_IF_LARGE)
     measures = ["total_encounters", "total_billed"]
     text = plan(kpis(Tables(spark, small_tables), measures, by=["gender", "age_group"]))

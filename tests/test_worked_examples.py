@@ -193,7 +193,11 @@ def network(tmp_path_factory):
                 ("E3", "S", "Bo", "unsupported", 0, None, None, None),
             ],
         ),
-        ("concurrent_medications", "true", [("Alfa", "Beta", 1, 140, 0), ("Alfa+", "Beta", 1, 2, 1)]),
+        (
+            "concurrent_medications",
+            "true",
+            [("Alfa", "Beta", 1, 140, 0), ("Alfa+", "Beta", 1, 2, 1)],
+        ),
         (
             "comorbidity_clusters",
             "true",

@@ -92,7 +92,7 @@ def judge_calibration(verdicts: DataFrame) -> DataFrame:
 def compare_judges(cases: DataFrame, judges: Sequence[str]) -> DataFrame:
     """Calibrate two judges on the same labelled cases, whose columns ``judges`` hold their replies.
 
-    ``missing_replies`` counts a judge's nulls, and ``only_right`` the cases that it alone got right.
+    ``missing_replies`` counts a judge's nulls, and ``only_right`` what it alone got right.
     """
     label = F.col("expected_verdict")
     is_right = {j: label.isin("yes", "no") & (F.col(f"{j}_verdict") == label) for j in judges}

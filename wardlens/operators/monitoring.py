@@ -170,14 +170,17 @@ def department_census(
 
     A patient who moved counts in each department but once for the network.
     """
-    counts = {name: F.count_distinct(patient) for name, patient in census_patients().items()}
+    heads = {name: F.count(patient) > 0 for name, patient in census_patients().items()}
+    totals = sign_totals(["heart_rate", "spo2_percent"])
+    beds = recent(readings, as_of, span).groupBy(*BEDSIDE).agg(*named(heads | totals))
+    counts = {name: F.count_distinct(F.when(F.col(name), F.col("patient_id"))) for name in heads}
     figures = [
         *named(counts),
         percent(counts["sirs_alerts"], counts["patient_count"]).alias("alert_pct"),
-        rounded_mean("heart_rate", places=0).alias("avg_hr"),
-        rounded_mean("spo2_percent", places=0).alias("avg_spo2"),
+        combined_mean("heart_rate", places=0).alias("avg_hr"),
+        combined_mean("spo2_percent", places=0).alias("avg_spo2"),
     ]
-    census = breakdowns(recent(readings, as_of, span), {"department": WARD}, figures)
+    census = breakdowns(beds, {"department": WARD}, figures)
     return census.select((F.col("breakdown") == OVERALL).alias("is_total"), "*").drop("breakdown")
 
 

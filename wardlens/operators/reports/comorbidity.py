@@ -27,12 +27,12 @@ def comorbidity_clusters(
     """
     bit_of = F.create_map(*(F.lit(x) for n, name in enumerate(DISEASES) for x in (name, 1 << n)))
     chronic = conditions.where(F.col("condition_type") == "Chronic")
-    was_readmitted = F.col("was_readmitted").cast("int")
+    readmitted = F.col("was_readmitted").cast("int").alias("readmitted")
     facts = [
         patients.select("patient_id", F.lit(1).alias("patients")),
         chronic.select("patient_id", F.try_element_at(bit_of, "condition_category").alias("bits")),
         encounters.select("patient_id", cents("total_charges").alias("cents")),
-        readmissions.select("patient_id", F.lit(1).alias("stays"), was_readmitted.alias("readmitted")),
+        readmissions.select("patient_id", F.lit(1).alias("stays"), readmitted),
     ]
     totals = [or_zero(F.sum(name)).alias(name) for name in _TOTALS]
     bits = F.col("bits")
@@ -59,9 +59,10 @@ def comorbidity_clusters(
     expected = F.lit(1.0)
     for number in range(len(DISEASES)):
         expected *= if_in_cluster(number, counts.get(1 << number, 0) / population).otherwise(1.0)
+    names = [if_in_cluster(*each) for each in enumerate(DISEASES)]
     prevalence = F.col("patients") / population
     return clusters.where(bits > 0).select(
-        F.concat_ws(" + ", *(if_in_cluster(*each) for each in enumerate(DISEASES))).alias("cluster"),
+        F.concat_ws(" + ", *names).alias("cluster"),
         F.bit_count(bits).alias("disease_count"),
         F.col("patients").alias("patient_count"),
         prevalence.alias("prevalence"),

@@ -79,7 +79,8 @@ def trailing_sums(
 
     def in_slices(part: DataFrame) -> DataFrame:
         part = part.withColumn("_at", F.unix_micros(time))
-        totals = part.groupBy(key, (at - F.pmod(at, F.lit(width))).alias("_at")).agg(*named(amounts))
+        slice_start = at - F.pmod(at, F.lit(width))
+        totals = part.groupBy(key, slice_start.alias("_at")).agg(*named(amounts))
         instants = part.groupBy(key, time, *details, at).agg(*named(amounts))
         in_between = both_ends(totals, length, 1, 1).select(
             key, at.alias("_cell"), F.struct(*amounts).alias("_between")

@@ -161,9 +161,9 @@ def assistant_evaluation_run(
 ) -> DataFrame:
     """Put the standard questions to an assistant, judge its answers and correct its pass rate.
 
-    ``assistant`` is a model, or a table with one ``actual_answer`` per ``question_id``. The judge is
-    calibrated on all labelled cases. A question whose query or call fails is unclear. Each run is
-    added to ``assistant_evaluation_runs`` with the raw replies and both models' names.
+    ``assistant`` is a model, or a table with one ``actual_answer`` per ``question_id``. The judge
+    is calibrated on all labelled cases. A question whose query or call fails is unclear. Each run
+    is added to ``assistant_evaluation_runs`` with the raw replies and both models' names.
     """
     target, run = Warehouse.at(spark, warehouse), F.lit(str(uuid.uuid4()))
     assistant_name, judge_name = name_of(assistant, assistant_name), name_of(judge, judge_name)
@@ -211,11 +211,12 @@ def _judged_answers(
 def _labelled_cases(
     data_dir: str, target: Warehouse, judge: Model, judge_name: str, limits: CallLimits
 ) -> DataFrame:
-    """The labelled cases with the ``logged`` reply and the ``supplied`` one, asked for if missing."""
+    """The labelled cases with two replies: the ``logged`` one and the ``supplied`` judge's."""
     cases = Tables(target.spark, data_dir)["eval_cases"].dropna(subset="expected_verdict")
     answered = _replies(target, judge_name).dropna(subset="judge_reply")
     _judge_cases(cases.join(answered, "case_id", "left_anti"), target, judge, judge_name, limits)
-    supplied = _replies(target, judge_name).select("case_id", F.col("judge_reply").alias("supplied"))
+    replies = _replies(target, judge_name)
+    supplied = replies.select("case_id", F.col("judge_reply").alias("supplied"))
     return cases.withColumnRenamed("judge_reply", "logged").join(supplied, "case_id", "left")
 
 

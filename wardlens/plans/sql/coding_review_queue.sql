@@ -16,7 +16,8 @@ WHERE code IS NOT NULL AND code IS DISTINCT FROM primary_diagnosis_code AND NOT
     SELECT * FROM conditions AS c WHERE c.patient_id = s.patient_id AND c.condition_code = s.code)
 WINDOW of_code AS (PARTITION BY encounter_id, code)
 QUALIFY row_number() OVER (
-    of_code ORDER BY list_position(['high', 'medium', 'low'], lower(confidence)), note_id, place) = 1
+    of_code ORDER BY list_position(['high', 'medium', 'low'], lower(confidence)), note_id, place
+) = 1
 UNION
 SELECT encounter_id, primary_diagnosis_code, patient_id, 'unsupported', 0, NULL, NULL, NULL
 FROM coded AS c

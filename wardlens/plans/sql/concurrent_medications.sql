@@ -2,8 +2,8 @@ WITH drugs AS (
     SELECT medication_name,
            first(preferred_name ORDER BY len(string_split(phrase, ' ')) DESC, term_id) AS drug
     FROM (SELECT DISTINCT medication_name FROM medications) JOIN term_phrases ON contains(
-        ' ' || lower(array_to_string(regexp_extract_all(medication_name, '[\p{L}\p{N}]+'), ' ')) || ' ',
-        phrase)
+        ' ' || lower(array_to_string(regexp_extract_all(medication_name, '[\p{L}\p{N}]+'), ' '))
+            || ' ', phrase)
     WHERE term_kind = 'medication'
     GROUP BY medication_name
 ), taken AS (

@@ -16,7 +16,7 @@ class Site:
     """Licensed beds by facility id, and the monitored patients to watch.
 
     ``frozen_clock`` replays a past moment: dashboards then show it instead of the current time.
-    ``validation_cutoff`` is the day from which stays test the risk model, by default half a year ago.
+    Stays from ``validation_cutoff`` on, by default the last half year's, test the risk model.
     """
 
     facility_beds: Mapping[str, int] = field(default_factory=dict)
@@ -29,7 +29,8 @@ class Site:
         """Read a JSON object with any of the fields, times and days in ISO 8601."""
         readers = {"frozen_clock": datetime.fromisoformat, "validation_cutoff": date.fromisoformat}
         fields = json.loads(Path(path).read_text(encoding="utf-8"))
-        return cls(**{name: readers[name](v) if name in readers else v for name, v in fields.items()})
+        parsed = {name: read(fields[name]) for name, read in readers.items() if fields.get(name)}
+        return cls(**fields | parsed)
 
     def now(self) -> datetime:
         """The moment that dashboards look back from."""
@@ -48,7 +49,7 @@ _site = Site()
 
 
 def current_site() -> Site:
-    """The site of this process. Until one is given it has no beds, no watchlist and a live clock."""
+    """The site of this process. At first it has no beds, no watchlist and a live clock."""
     return _site
 
 

@@ -109,8 +109,8 @@ class Warehouse:
         killed; writing whole partitions stages each write on its own.
         """
         writer = df.withColumn("append_id", F.lit(str(uuid.uuid4()))).write
-        writer = writer.partitionBy(*partition_by, "append_id")
-        writer.save(self.path(name), self.file_format, "overwrite", partitionOverwriteMode="dynamic")
+        writer = writer.partitionBy(*partition_by, "append_id").mode("overwrite")
+        writer.save(self.path(name), self.file_format, partitionOverwriteMode="dynamic")
 
     def read_partitions(
         self, name: str, schema: StructType, column: str, values: Iterable[int]

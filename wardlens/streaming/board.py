@@ -83,7 +83,7 @@ class Board:
             "heatmap": monitoring.alert_heatmap(arrived, now),
         }
         target = self._warehouse
-        run_concurrently(target.spark, lambda name: target.write(f"board_{name}", tiles[name]), tiles)
+        run_concurrently(target.spark, lambda key: target.write(f"board_{key}", tiles[key]), tiles)
 
 
 def ranked_tiles(readings: DataFrame, times: Sequence[datetime]) -> DataFrame:
