@@ -28,9 +28,8 @@ _PAGES = 256
 # Half the width of a window, in radii. It best tells a distance from one about a third larger.
 _REACH = 1.55
 _DIAMETER = 2.0
-# The radii of virtual rehashing. Unrelated vectors crowd around the square root of 2, so the steps
-# shorten there.
-_RADII = (0.25, 0.5, 1.0, 1.15, 1.3, 1.5, _DIAMETER)
+_RADII = (0.5, 1.0, _DIAMETER)
+_PROJECTIONS_AT_ONCE = 12
 
 
 @dataclass(frozen=True)
@@ -114,7 +113,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, hashing: CollisionHa
         index = SortedProjections(shard["vec_id"].to_numpy(), matrix(shard), hashing)
         for query_id, query in zip(block["vec_id"].to_numpy(), matrix(block), strict=True):
             ids, scores = index.verified(query_id, query, k)
-            best = np.lexsort((ids, -scores))[:k]
+            best = np.flatnonzero(scores >= np.sort(scores)[-k:].min(initial=np.inf))
+            best = best[np.lexsort((ids[best], -scores[best]))[:k]]
             found.append((np.full(len(best), query_id), ids[best], scores[best]))
     columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
     return pa.table(columns, ["query_id", "vec_id", "score"])
@@ -153,10 +153,15 @@ class SortedProjections:
         needed = _DIAMETER
         for step in _RADII:
             radius = min(step, needed)
-            new = np.flatnonzero(unseen & self._colliding(centres, radius))
+            collisions = self._collisions(centres, radius) * unseen
+            is_due = collisions >= self._min_collisions
+            if radius < needed:
+                # The leaders are verified early, as their scores tell how far to widen the windows.
+                is_due[np.argsort(collisions, kind="stable")[-2 * k :]] = True
+            new = np.flatnonzero(is_due & unseen)
             unseen[new] = False
             rows = np.concatenate([rows, new])
-            scores = np.concatenate([scores, (self._vectors[new] * query).sum(axis=1)])
+            scores = np.concatenate([scores, np.einsum("ij,j", self._vectors.take(new, 0), query)])
             if len(rows) >= k:
                 cosine = np.partition(scores, -k)[-k] / norm / self._longest
                 needed = math.sqrt(max(0.0, 2 - 2 * cosine))
@@ -164,14 +169,18 @@ class SortedProjections:
                 break
         return self._ids[rows], scores
 
-    def _colliding(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """Whether each vector lies in enough of the windows; at the full diameter, all do."""
+    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """In how many of the windows each vector lies; at the full diameter, in all."""
         if radius >= _DIAMETER:
-            return np.ones(len(self._ids), bool)
+            return np.full(len(self._ids), len(centres))
         first = (self._highs < (centres - _REACH * radius)[:, None]).sum(axis=1)
         last = (self._lows <= (centres + _REACH * radius)[:, None]).sum(axis=1) - 1
+        # A window between two pages takes both. Pages below a window wrap around to large numbers.
+        low = np.minimum(first, last).clip(0).astype(np.uint8)[:, None]
+        width = np.abs(last - first).astype(np.uint8)[:, None]
         collisions = np.zeros(len(self._ids), np.min_scalar_type(len(centres)))
-        for pages, low, high in zip(self._page_of, first.tolist(), last.tolist(), strict=True):
-            # A window between two pages takes both. Pages below it wrap around to large numbers.
-            collisions += (pages - max(0, min(low, high)) <= abs(high - low)).view(np.uint8)
-        return collisions >= self._min_collisions
+        for start in range(0, len(centres), _PROJECTIONS_AT_ONCE):
+            some = slice(start, start + _PROJECTIONS_AT_ONCE)
+            inside = self._page_of[some] - low[some] <= width[some]
+            collisions += inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return collisions
