@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import from_binary, mix, opens_run, ranges, sums, to_binary
-from wardlens.llm.frames import map_chunks, shuffle_partitions
+from wardlens.llm.frames import map_chunks, shuffle_partitions, staged
 from wardlens.operators.joins import lookup
 
 Layout = Mapping[str, type]
@@ -31,7 +31,7 @@ _KEYED_PLACES = {**_PLACES, "key": np.uint32, "known": np.bool_}
 
 def packed_schema(layout: Layout) -> str:
     """The schema of the rows that :func:`pack` makes from records with these fields."""
-    return ", ".join(["group long", *(f"{name} binary" for name in layout)])
+    return ", ".join(["group int", *(f"{name} binary" for name in layout)])
 
 
 def pack(hashes: np.ndarray, groups: int, **fields: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -47,20 +47,24 @@ def pack(hashes: np.ndarray, groups: int, **fields: np.ndarray | pa.Array) -> pa
         data, lengths = from_binary(field.take(order))
         return to_binary(data, sums(lengths, sizes))
 
-    numbers = destinations[order[firsts]].astype(np.int64)
+    numbers = destinations[order[firsts]].astype(np.int32)
     return pa.record_batch({"group": numbers, **{name: cells(f) for name, f in fields.items()}})
 
 
 def reduce_groups(
-    packed: DataFrame, layout: Layout, reduce: Callable[[Records], pa.RecordBatch], schema: str
+    packed: DataFrame,
+    groups: int,
+    layout: Layout,
+    reduce: Callable[[Records], pa.RecordBatch],
+    schema: str,
 ) -> DataFrame:
-    """Shuffle packed rows and call ``reduce`` on all the records of each group."""
+    """Call ``reduce`` on all the packed records of each group, in a task of its own."""
 
     def run(rows: pa.Table) -> pa.Table:
         records = {name: from_binary(rows[name], dtype)[0] for name, dtype in layout.items()}
         return pa.Table.from_batches([reduce(records)])
 
-    return packed.groupBy("group").applyInArrow(run, schema)
+    return packed.repartitionById(groups, "group").groupBy("group").applyInArrow(run, schema)
 
 
 def with_shared_positions(texts: DataFrame, keys_of: KeysOf, how: str) -> DataFrame:
@@ -95,8 +99,10 @@ def with_shared_positions(texts: DataFrame, keys_of: KeysOf, how: str) -> DataFr
     # In a fixed order, a task that is run again deals every record to the same group.
     ordered = named.sortWithinPartitions("doc_id", "text")
     by_key = map_chunks(ordered, deal_by_key, packed_schema(_KEYED_PLACES), _SCREEN_CHUNK_BYTES)
-    by_document = reduce_groups(by_key, _KEYED_PLACES, deal_by_document, packed_schema(_PLACES))
-    positions = reduce_groups(by_document, _PLACES, _list_positions, "doc_id long, shared binary")
+    places = packed_schema(_PLACES)
+    by_document = reduce_groups(by_key, groups, _KEYED_PLACES, deal_by_document, places)
+    listed = "doc_id long, shared binary"
+    positions = staged(reduce_groups(by_document, groups, _PLACES, _list_positions, listed))
     return lookup(texts, positions, "doc_id", how=how)
 
 

@@ -230,10 +230,9 @@ def _spans_from_trees(stretches: DataFrame, width: int, group_words: int) -> Dat
 
     chunk_bytes = 8 * CHUNK_BYTES // width
     by_prefix = map_chunks(stretches, deal_by_prefix, packed_schema(_SUFFIXES), chunk_bytes)
-    by_document = reduce_groups(by_prefix, _SUFFIXES, build_subtrees, packed_schema(_LEAVES))
-    return reduce_groups(
-        by_document, _LEAVES, join_neighbours, "doc_id long, text_hash long, start long, end long"
-    )
+    later = reduce_groups(by_prefix, groups, _SUFFIXES, build_subtrees, packed_schema(_LEAVES))
+    spans = "doc_id long, text_hash long, start long, end long"
+    return reduce_groups(later, groups, _LEAVES, join_neighbours, spans)
 
 
 def _deep_nodes(words: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
