@@ -119,7 +119,7 @@ def test_odd_rows(spark):
 def test_dropping_keeps_the_first_of_each_group_with_all_columns(spark):
     text = prose(6, 200)
     rows = [(3, text), (2, edited(text, 2, 0)), (9, text), (4, None), (None, text)]
-    docs = documents(spark, rows)
+    docs = documents(spark, rows * 2)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert set(keyed(kept, "doc_id")) == {2, 4, None}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import documents, edited, prose
-from tests.support import assert_same_rows, keyed, read_rows, records
+from tests.support import assert_same_rows, column, keyed, read_rows, records
 from wardlens.llm import queries
 from wardlens.llm.frames import staged
 
@@ -98,8 +98,12 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, medium_tables):
         6: prose(3, 100) + passage,
         7: passage,
         8: [*prose(4, 100), read_rows(medium_tables, "benchmark")[0]["text"]],
+        9: "",
+        10: prose(5, 100_000),
+        None: prose(6, 20),
     }
     rows = [(doc, text, "en", None, -1, "mine") for doc, text in texts.items()]
+    rows += [row for row in rows if row[0] in (1, 5)]
     docs = documents(spark, rows, ", lang string, source string, n_chars long, n_words string")
     *filters, (_, pack) = corpus_pipeline.STAGES
     types, left = docs.dtypes, set(texts)
@@ -107,7 +111,7 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, medium_tables):
         docs = staged(stage(spark, docs, medium_tables))
         left.remove(gone)
         assert docs.dtypes == types
-        assert set(keyed(docs, "doc_id")) == left
+        assert set(column(docs, "doc_id")) == left
 
     kept, shortened = keyed(docs, "doc_id"), " ".join(prose(3, 100))
     assert (kept[1]["text"], kept[1]["n_chars"]) == (" ".join(clean), -1)

@@ -59,6 +59,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: Containment | None = N
     are ignored. The result has both ids, ``item_shingles``, ``shared_shingles`` and their ratio,
     ``containment``. A null text, or one with fewer words than a shingle, matches nothing on either
     side. Null ids are reported as such, repeated rows once, and an empty table gives no rows.
+    Texts of any length are searched whole.
     """
     return _leaks(docs, items, search or Containment()).drop("text_hash").distinct()
 

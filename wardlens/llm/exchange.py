@@ -24,6 +24,7 @@ KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 TEXT_BYTES_PER_GROUP = 8 << 20
 
+_GROUPS_PER_TASK = 16
 _SCREEN_CHUNK_BYTES = 4 << 20
 _PLACES = {"doc_id": np.int64, "position": np.int32}
 _KEYED_PLACES = {**_PLACES, "key": np.uint32, "known": np.bool_}
@@ -58,13 +59,14 @@ def reduce_groups(
     reduce: Callable[[Records], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Call ``reduce`` on all the packed records of each group, in a task of its own."""
+    """Call ``reduce`` on all the packed records of each group. Tasks share the groups evenly."""
 
     def run(rows: pa.Table) -> pa.Table:
         records = {name: from_binary(rows[name], dtype)[0] for name, dtype in layout.items()}
         return pa.Table.from_batches([reduce(records)])
 
-    return packed.repartitionById(groups, "group").groupBy("group").applyInArrow(run, schema)
+    tasks = max(shuffle_partitions(packed), math.ceil(groups / _GROUPS_PER_TASK))
+    return packed.repartitionById(tasks, "group").groupBy("group").applyInArrow(run, schema)
 
 
 def with_shared_positions(texts: DataFrame, keys_of: KeysOf, how: str) -> DataFrame:

@@ -75,7 +75,7 @@ def similarity_components(docs: DataFrame, join: JaccardJoin | None = None) -> D
 
     A null or wordless text links with nothing. Rows that share a ``doc_id`` are one node with the
     links of all their texts, and a row without an id has no component. Columns other than
-    ``doc_id`` and ``text`` are ignored, and no rows give no rows.
+    ``doc_id`` and ``text`` are ignored, texts of any length count whole, and no rows give no rows.
 
     Sets that are already known to be connected are not compared, so a dense group of near copies
     costs work in proportion to its size.
@@ -107,11 +107,15 @@ def similar_pairs(docs: DataFrame, join: JaccardJoin | None = None) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin | None = None) -> DataFrame:
-    """Keep, with all columns, the rows with the smallest id of their component or with no id."""
+    """Keep, with all columns, the rows with the smallest id of their component or with no id.
+
+    Of rows that repeat both id and text, one stays.
+    """
     components = similarity_components(docs, join)
     name = unused_name(docs)
     later = components.where(F.col("doc_id") > F.col("component_id")).select("doc_id").toDF(name)
-    return docs.join(later, F.col("doc_id") == F.col(name), "left_anti")
+    kept = docs.join(later, F.col("doc_id") == F.col(name), "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def _profiles(docs: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -108,6 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every row stays with all its columns. A text that is null or has no letter is ``und`` with a
     score of 0, as is any text for a model that learned no language. Ties go to the first name.
+    A text of any length is read to its end, and no rows give no rows.
     """
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -115,7 +115,8 @@ def pack_sequences(
     numbers, and its ``pieces``: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``
     and ``offset`` in the sequence. A null or empty text is the end id alone. Every row is packed,
     also with a null or repeated ``doc_id``; other columns are ignored; no rows give no sequences.
-    The tokenizer's JSON file is read on the submitting machine only.
+    A long text spans as many sequences as it needs. The tokenizer's JSON file is read on the
+    submitting machine only.
     """
     harmonic = harmonic or Harmonic()
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

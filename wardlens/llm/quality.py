@@ -65,7 +65,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add, or replace, ``quality``: from 0 to 1, of the whole ``text`` and the model's metadata.
 
-    Every row stays with all its columns. A null text scores as an empty one.
+    Every row stays with all its columns, and equal inputs score equally. A null text scores as an
+    empty one, a text of any length is read to its end, and no rows give no rows.
     """
     inputs = _inputs(docs, model.metadata)
     return docs.withColumn("quality", model.machine.probability(features, inputs))

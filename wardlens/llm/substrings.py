@@ -14,6 +14,7 @@ trees compare the words themselves, so no fingerprint collision can remove anyth
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +47,7 @@ from wardlens.llm.words import Words
 
 GROUP_WORDS = 4 << 20
 
+_PATH_WORDS_AT_ONCE = 1 << 20
 # A stretch is a run of words from a document, each followed by one space.
 _STRETCHES = pa.schema(
     {**dict.fromkeys(("doc_id", "text_hash", "start", "end"), pa.int64()), "text": pa.binary()}
@@ -63,7 +65,8 @@ def remove_repeats(
     cut and those cut, and replace any columns of those names. Words are compared unchanged, and the
     white space between kept words stays as it was. A null text stays null and has no words. A text
     that repeats only itself is left alone, as are rows that share a ``doc_id`` among themselves. A
-    row without an id neither loses nor claims a passage.
+    row without an id neither loses nor claims a passage. Texts of any length are searched whole,
+    and no rows give no rows.
     """
     work = unused_name(docs)
     spans = (
@@ -192,7 +195,12 @@ def _spans_from_trees(stretches: DataFrame, width: int, group_words: int) -> Dat
     max_suffixes = max(1, group_words // width // 4)
     top = _tree_top(stretches, width, max_suffixes) if suffixes > max_suffixes else _TreeTop(width)
 
-    def deal_by_prefix(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def deal_by_prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch["text"], CHUNK_BYTES):
+                yield from deal_chunk(batch[rows])
+
+    def deal_chunk(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words.of(batch["text"])
         starts, prefixes, deepest = top.descend(words)
         counts = words.counts - width + 1
@@ -208,9 +216,12 @@ def _spans_from_trees(stretches: DataFrame, width: int, group_words: int) -> Dat
             known[deepest] = leaves["doc_id"][deepest] > top.first_docs[nodes]
             prefixes[deepest] = mix(leaves["doc_id"][deepest] + leaves["position"][deepest])
         path_words = _spaced_words(from_binary(batch["text"])[0])
-        data, sizes = from_binary(path_words.take((starts[:, None] + np.arange(width)).ravel()))
-        paths = to_binary(data, sizes.reshape(-1, width).sum(axis=1))
-        return pack(prefixes, groups, **leaves, known=known, path=paths)
+        at_once = math.ceil(_PATH_WORDS_AT_ONCE / width)
+        for some in (slice(first, first + at_once) for first in range(0, len(starts), at_once)):
+            data, sizes = from_binary(path_words.take((starts[some, None] + range(width)).ravel()))
+            paths = to_binary(data, sizes.reshape(-1, width).sum(axis=1))
+            fields = {name: values[some] for name, values in leaves.items()}
+            yield pack(prefixes[some], groups, **fields, known=known[some], path=paths)
 
     def build_subtrees(records: Records) -> pa.RecordBatch:
         leaves, nodes = _deep_nodes(_spaced_words(records["path"]), width)
@@ -228,8 +239,7 @@ def _spans_from_trees(stretches: DataFrame, width: int, group_words: int) -> Dat
         columns = [doc_ids[opens], hashes[opens], positions[opens], ends]
         return pa.record_batch(columns, ["doc_id", "text_hash", "start", "end"])
 
-    chunk_bytes = 8 * CHUNK_BYTES // width
-    by_prefix = map_chunks(stretches, deal_by_prefix, packed_schema(_SUFFIXES), chunk_bytes)
+    by_prefix = stretches.mapInArrow(deal_by_prefix, packed_schema(_SUFFIXES))
     later = reduce_groups(by_prefix, groups, _SUFFIXES, build_subtrees, packed_schema(_LEAVES))
     spans = "doc_id long, text_hash long, start long, end long"
     return reduce_groups(later, groups, _LEAVES, join_neighbours, spans)

@@ -41,7 +41,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Add, or replace, ``toxicity``: from 0 to 1, of the whole ``text`` and of nothing else.
 
-    Every row stays with all its columns. A null text scores as an empty one.
+    Every row stays with all its columns, and equal inputs score equally. A null text scores as an
+    empty one, a text of any length is read to its end, and no rows give no rows.
     """
     return docs.withColumn("toxicity", model.probability(hashed_terms, _inputs()))
 

@@ -59,10 +59,11 @@ def write_archives(
 ) -> DataFrame:
     """Archive ``page_id``, ``url`` and ``html`` in a new folder and return its index.
 
-    Every row becomes one record, with null HTML as an empty payload. Of pages with one payload of
-    at least ``min_revisit_bytes``, those with the largest id are responses and the others revisit
-    them without storing it again. A page without an id is always a response, a missing URL is
-    written as ``about:blank``, and other columns are ignored. No pages give an empty index.
+    Every row becomes one record, however long, with null HTML as an empty payload. Of pages with
+    one payload of at least ``min_revisit_bytes``, all rows with the largest id are responses and
+    the others revisit them without storing it again. A page without an id is always a response, a
+    missing URL is written as ``about:blank``, and other columns are ignored. No pages give an empty
+    index.
 
     Each task attempt writes archives under new names and Spark commits the index, so what a lost
     executor leaves behind is in no index and is never read.
