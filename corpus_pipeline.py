@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns of ``documents``. Run it with::
+All but the last return the columns of ``documents``, and any others pass through unchanged. Texts
+of any length are processed whole. A null or empty text is no copy, repeat or leak, and is packed as
+the end id alone. Ties go to the smaller ``doc_id``, repeated rows become one, a row without an id
+is never taken for a copy of another document, and no rows give no rows. Run it with::
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
