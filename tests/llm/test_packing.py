@@ -18,7 +18,7 @@ from tests.support import records
 from wardlens.llm.packing import Harmonic, Piece, pack_sequences, pieces_of
 from wardlens.llm.tokens import BatchEncoder
 
-FRAGMENTS = [" ", "  ", "\n", "\xa0", " ", "the", "'s", "é", "à", "日本", "🙂", "12", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\u2003.,!éà🙂", "  ", "the", "'s", "日本", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -68,8 +68,8 @@ def test_sequences_hold_every_id_of_every_row_once(spark, tokenizer_file):
 
     placed, filled = Counter(), defaultdict(int)
     for piece in records(pieces_of(sequences).orderBy("offset")):
-        ids = np.frombuffer(piece["ids"], "<u4").tolist()
-        placed.update((piece["doc_id"], piece["doc_tokens"], *p) for p in enumerate(ids, piece["start"]))
+        ids = enumerate(np.frombuffer(piece["ids"], "<u4").tolist(), piece["start"])
+        placed.update((piece["doc_id"], piece["doc_tokens"], *each) for each in ids)
         assert piece["offset"] == filled[piece["sequence_id"]]
         filled[piece["sequence_id"]] += piece["length"]
     assert max(filled.values()) <= 256

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
@@ -12,6 +15,14 @@ from wardlens.llm.arrays import bounds_of, chunks, from_binary, to_binary
 _MAY_END_SPACE = np.zeros(256, bool)
 _MAY_END_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
 
+_STOPS = ".,;:!?"
+# Whether a byte-level tokenizer always splits between two bytes: before white space that follows
+# none, and between a letter and a stop.
+_SPLITS = np.zeros((256, 256), bool)
+_SPLITS[np.ix_(~_MAY_END_SPACE, list(b" \n"))] = True
+_SPLITS[np.ix_(list(string.ascii_letters.encode()), list(_STOPS.encode()))] = True
+
+_CUT_BYTES = 1 << 20
 # The library keeps hundreds of bytes per token, so it is given little at a time.
 _CALL_BYTES = 16 << 10
 
@@ -19,8 +30,8 @@ _CALL_BYTES = 16 << 10
 class BatchEncoder:
     """Encodes texts to the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A plain byte-level tokenizer never merges a word with the space after it. Its texts are cut at
-    those spaces and each distinct word of a batch is encoded once, which is several times faster.
+    A plain byte-level tokenizer never merges a word with the space or stop after it. Its texts are
+    cut there and each distinct word of a batch is encoded once, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -31,9 +42,9 @@ class BatchEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The unsigned 32-bit ids of each text, none of which may be null."""
-        if self._splits_at_spaces():
+        if self._splits_after_words():
             return self._encode_by_word(texts)
         encodings = (
             encoding
@@ -42,9 +53,9 @@ class BatchEncoder:
                 texts[rows].to_pylist(), add_special_tokens=False
             )
         )
-        return [np.array(encoding.ids, "<u4") for encoding in encodings]
+        return (np.array(encoding.ids, "<u4") for encoding in encodings)
 
-    def _splits_at_spaces(self) -> bool:
+    def _splits_after_words(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         return (
@@ -53,25 +64,26 @@ class BatchEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and all(self._tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-            and all(t.content.isascii() and " " not in t.content for t in added)
+            and all(t.content.isascii() and not {*t.content} & {*_STOPS, " ", "\n"} for t in added)
             and not any(t.lstrip or t.rstrip for t in added)
         )
 
-    def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
-        parts = [_cut_before_spaces(texts[rows]) for rows in chunks(texts, 1 << 20)]
-        words = pa.concat_arrays([cells for cells, _ in parts]).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        first_words = bounds_of(np.concatenate([counts for _, counts in parts]))
-        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:-1]])
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        parts = [_cut_after_words(texts[rows]) for rows in chunks(texts, _CUT_BYTES)]
+        words = pa.chunked_array([cells for cells, _ in parts]).dictionary_encode().combine_chunks()
+        of_word, first = self._encode_words(words.dictionary), 0
+        for _, counts in parts:
+            ids = of_word.take(words.indices.slice(first, counts.sum()))
+            first += counts.sum()
+            ends = ids.offsets.to_numpy()[np.cumsum(counts)]
+            yield from np.split(ids.values.to_numpy(), ends[:-1])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. The tokens' lengths in bytes tell where a word's ids end."""
         parts = [np.empty(0, "<u4")]
         for rows in chunks(words, _CALL_BYTES):
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [words[rows].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()],
-                is_pretokenized=True,
-                add_special_tokens=False,
+                [_run_together(words[rows])], is_pretokenized=True, add_special_tokens=False
             )
             parts.append(np.array(encoding.ids, "<u4"))
         ids = np.concatenate(parts)
@@ -80,12 +92,20 @@ class BatchEncoder:
         return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), ids)
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts in pieces, cut before spaces that follow no white space, and the pieces per text."""
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts in pieces, cut only where the tokenizer splits them too, and the pieces per text."""
     data, sizes = from_binary(texts)
     text_bounds = bounds_of(sizes)
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data == 0x20)
-    is_cut[spaces[~_MAY_END_SPACE[data[spaces - 1]]]] = is_cut[text_bounds] = True
+    places = np.flatnonzero(data < ord("A"))
+    is_cut[places[_SPLITS[data[places - 1], data[places]]]] = is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return to_binary(data, np.diff(cuts)), np.diff(np.searchsorted(cuts, text_bounds))
+
+
+def _run_together(words: pa.Array) -> list[str]:
+    """Words joined wherever the tokenizer will split them again, as few long inputs cost less."""
+    data, sizes = from_binary(words)
+    joints = bounds_of(sizes)[1:-1]
+    cuts = joints[~_SPLITS[data[joints - 1], data[joints]]]
+    return to_binary(data, np.diff(cuts, prepend=0, append=len(data))).cast(pa.string()).to_pylist()
