@@ -54,10 +54,12 @@ class Feed:
 
 def forget_last_commit(warehouse):
     """Leave the checkpoint as if the job had died after writing its last batch's output."""
-    (commits,) = Path(warehouse.root).glob("checkpoints/*/commits")
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
+    folders = list(Path(warehouse.root).glob("checkpoints/*/commits"))
+    assert folders
+    for commits in folders:
+        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 def run_with_restarts(run, feed, rows, warehouse):
