@@ -70,5 +70,10 @@ def test_odd_rows_white_space_and_extra_columns(spark):
     assert outcome(cleaned) == Counter((doc, *result) for (doc, _), result in rows_and_results)
 
 
+def test_filtering_on_the_outcome_cuts_each_text_once(spark, capsys):
+    remove_repeats(documents(spark, [(1, "a")])).where("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0

@@ -77,7 +77,8 @@ def remove_repeats(
     )
     text, found = F.col("text").cast("string"), F.col(work)
     is_its = (F.col("doc_id") == found["doc_id"]) & (F.xxhash64(text) == found["text_hash"])
-    cut = F.arrow_udf(_cut_spans, "text binary, n_words long, n_removed long")
+    # Otherwise a filter on the outcome would cut every text a second time, in a second worker.
+    cut = F.arrow_udf(_cut_spans, "text binary, n_words long, n_removed long").asNondeterministic()
     outcome = {
         "text": found["text"].cast("string"),
         "n_words": found["n_words"],
