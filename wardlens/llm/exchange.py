@@ -25,7 +25,7 @@ KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 TEXT_BYTES_PER_GROUP = 8 << 20
 
 _GROUPS_PER_TASK = 16
-_SCREEN_CHUNK_BYTES = 4 << 20
+_SCREEN_CHUNK_BYTES = 5 << 20
 _PLACES = {"doc_id": np.int64, "position": np.int32}
 _KEYED_PLACES = {**_PLACES, "key": np.uint32, "known": np.bool_}
 

@@ -14,6 +14,7 @@ from wardlens.session import stage_table, unless_set
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -23,6 +24,17 @@ def staged(df: DataFrame) -> DataFrame:
         return stage_table(df)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, in a session that hands Python 4 MB at a time unless it has chosen another size.
+
+    Every task holds several copies of a batch outside the JVM's heap. The setting has to outlast
+    this call, since it is read only when the caller runs the query.
+    """
+    if df.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES, "4m")
+    return df
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that a shuffle has in the session of ``df``."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -60,7 +72,7 @@ def map_chunks(
             for rows in chunks(batch["text"], max_bytes):
                 yield transform(batch[rows])
 
-    return df.mapInArrow(run, schema)
+    return in_small_batches(df).mapInArrow(run, schema)
 
 
 def with_least(df: DataFrame, key: str, value: Column, name: str) -> DataFrame:

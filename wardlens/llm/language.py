@@ -25,7 +25,7 @@ from wardlens.llm.features import (
     shuffled_batches,
     training_sample,
 )
-from wardlens.llm.frames import unused_name, valid_text
+from wardlens.llm.frames import in_small_batches, unused_name, valid_text
 
 UNDETERMINED = "und"
 DEFAULT_LIMITS = SampleLimits(text_bytes=16 << 20, rows_per_label=1000)
@@ -125,7 +125,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         guess = F.when(_has_letter(), predicted).otherwise(guess)
     work = unused_name(docs)
     outcome = {"lang_pred": F.col(work)["lang"], "lang_score": F.col(work)["score"]}
-    return docs.withColumn(work, guess).withColumns(outcome).drop(work)
+    return in_small_batches(docs).withColumn(work, guess).withColumns(outcome).drop(work)
 
 
 def _has_letter() -> Column:
@@ -165,7 +165,7 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"gram": seen, "texts": totals[seen]})
 
-    counts = texts.mapInArrow(count, "gram long, texts long")
+    counts = in_small_batches(texts).mapInArrow(count, "gram long, texts long")
     summed = counts.groupBy("gram").agg(F.sum("texts").alias("texts")).toArrow()
     totals = np.zeros(n_columns + 1)
     totals[summed["gram"].to_numpy()] = summed["texts"].to_numpy()

@@ -20,15 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlens.llm.arrays import chunks
-from wardlens.llm.frames import id_and_text, valid_text
+from wardlens.llm.frames import id_and_text, in_small_batches, valid_text
 from wardlens.llm.tokens import BatchEncoder
 
 _ID_BYTES = 4
 _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "offset"), pa.int64()))
 _SEQUENCES = pa.schema({"ids": pa.binary(), "pieces": pa.list_(_PIECE)})
 # The more text is encoded at once, the more of its words are repeats that cost nothing.
-_ENCODE_BYTES = 40 << 20
+_ENCODE_BYTES = 32 << 20
 _SEQUENCES_PER_BATCH = 512
 
 
@@ -124,21 +123,22 @@ def pack_sequences(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = None
-        for batch in batches:
+        for rows in _gathered(batches):
             encoder = encoder or BatchEncoder(definition)
-            for rows in chunks(batch["text"], _ENCODE_BYTES):
-                encoded = encoder.encode(batch["text"][rows])
-                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded, strict=True):
-                    yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
+            encoded = encoder.encode(rows["text"])
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded, strict=True):
+                yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = map(_sequence_row, harmonic.pack(tokenize(batches)))
         while some := list(islice(rows, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _SEQUENCES)
+        # The worker lives on to serve other tasks.
+        pa.default_memory_pool().release_unused()
 
     # In a fixed order, a task that is run again makes the same sequences under the same ids.
     texts = id_and_text(docs).withColumn("text", valid_text())
-    ordered = texts.sortWithinPartitions("doc_id", "text")
+    ordered = in_small_batches(texts).sortWithinPartitions("doc_id", "text")
     sequences = ordered.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "ids", "pieces")
 
@@ -150,6 +150,15 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", F.substring("ids", first.cast("int"), size.cast("int")))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for first in batches:
+        gathered, size = [first], first.nbytes
+        while size < _ENCODE_BYTES and (batch := next(batches, None)) is not None:
+            gathered.append(batch)
+            size += batch.nbytes
+        yield pa.Table.from_batches(gathered)
+
+
 def _sequence_row(pieces: list[Piece]) -> dict:
     placed, offset = [], 0
     for doc_id, doc_tokens, start, ids in pieces:

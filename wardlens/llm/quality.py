@@ -19,7 +19,7 @@ from pyspark.sql.types import NumericType
 from wardlens.llm.arrays import from_binary, mix, owners_of, sums
 from wardlens.llm.factorization import HASH_BITS, FactorizationMachine, Training, fit_machine
 from wardlens.llm.features import SampleLimits, SparseRows, training_sample
-from wardlens.llm.frames import valid_text
+from wardlens.llm.frames import in_small_batches, valid_text
 from wardlens.llm.words import ASCII_TO_LOWER, Words
 
 # The kinds of characters whose share of a text is measured.
@@ -69,7 +69,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     empty one, a text of any length is read to its end, and no rows give no rows.
     """
     inputs = _inputs(docs, model.metadata)
-    return docs.withColumn("quality", model.machine.probability(features, inputs))
+    return in_small_batches(docs).withColumn("quality", model.machine.probability(features, inputs))
 
 
 def features(batch: pa.RecordBatch) -> SparseRows:

@@ -42,7 +42,7 @@ class BatchEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
         """The unsigned 32-bit ids of each text, none of which may be null."""
         if self._splits_after_words():
             return self._encode_by_word(texts)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.arrays import owners_of
 from wardlens.llm.factorization import HASH_BITS, FactorizationMachine, Training, fit_machine
 from wardlens.llm.features import SampleLimits, SparseRows, training_sample
-from wardlens.llm.frames import valid_text
+from wardlens.llm.frames import in_small_batches, valid_text
 from wardlens.llm.words import PUNCTUATION_TO_SPACE, Words
 
 _STEM_BYTES = range(3, 8)
@@ -44,14 +44,14 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     Every row stays with all its columns, and equal inputs score equally. A null text scores as an
     empty one, a text of any length is read to its end, and no rows give no rows.
     """
-    return docs.withColumn("toxicity", model.probability(hashed_terms, _inputs()))
+    return in_small_batches(docs).withColumn("toxicity", model.probability(hashed_terms, _inputs()))
 
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.5) -> DataFrame:
     """The rows, unchanged, that score below the threshold. A model without terms keeps them all."""
     if not len(model.columns):
         return docs
-    return docs.where(model.probability(hashed_terms, _inputs()) < threshold)
+    return in_small_batches(docs).where(model.probability(hashed_terms, _inputs()) < threshold)
 
 
 def hashed_terms(batch: pa.RecordBatch) -> SparseRows:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardlens.llm.frames import in_small_batches
 from wardlens.operators.joins import lookup
 from wardlens.sources import files
 
@@ -77,10 +78,8 @@ def write_archives(
         records = (_page_record(page, date) for page in _rows(batches))
         return _batches(_store(records, archives, archive_bytes), INDEX_SCHEMA)
 
-    index = _with_originals(pages, min_revisit_bytes).mapInArrow(
-        write, from_arrow_schema(INDEX_SCHEMA)
-    )
-    index.write.parquet(f"{folder}/index")
+    rows = in_small_batches(_with_originals(pages, min_revisit_bytes))
+    rows.mapInArrow(write, from_arrow_schema(INDEX_SCHEMA)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 
