@@ -15,8 +15,9 @@ from tests.support import keyed
 from wardlens.llm.arrays import chunks
 from wardlens.llm.components import connected_components, spanning_links
 from wardlens.llm.features import SampleLimits, training_sample
-from wardlens.llm.frames import with_least
+from wardlens.llm.frames import keeping_only_the_result, staged, with_least
 from wardlens.llm.words import Words
+from wardlens.sources import files
 from wardlens.sources.literals import from_rows
 
 TEXTS = st.lists(st.none() | st.text("ab\0é \t\n\x0b\x1c\xa0", max_size=40), max_size=6)
@@ -51,6 +52,18 @@ def test_the_least_value_reaches_every_row_of_a_large_group(spark):
     assert least == {number: min(number % 5, 2) for number in range(3000)}
 
 
+def test_an_operator_removes_its_own_working_tables_and_no_others(spark):
+    given, working = staged(spark.range(3)), []
+
+    @keeping_only_the_result
+    def operator(rows):
+        working.append(staged(rows))
+        return working[0]
+
+    assert operator(given).count() == given.count() == 3
+    assert not any(files.exists(spark, path) for path in working[0].inputFiles())
+
+
 def test_components_of_a_long_path_a_star_and_odd_links(spark):
     path = random.Random(0).sample(range(100, 164), 64)
     star = [(500, leaf) for leaf in range(-3, 90)]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -10,18 +12,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.llm.arrays import chunks
-from wardlens.session import stage_table, unless_set
+from wardlens.session import new_run_folder, unless_set
+from wardlens.sources import files
 
 CHUNK_BYTES = 1 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STAGED_FOLDERS: ContextVar[list[str]] = ContextVar("staged_folders")
 
 
 def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, freeing the shuffles that built it."""
-    with unless_set(df.sparkSession, _DROP_SHUFFLE_FILES):
-        return stage_table(df)
+    spark, folder = df.sparkSession, new_run_folder(df.sparkSession)
+    with unless_set(spark, _DROP_SHUFFLE_FILES):
+        df.write.parquet(folder)
+    _STAGED_FOLDERS.get([]).append(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def keeping_only_the_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and then remove the tables that it staged on the way."""
+
+    @wraps(operator)
+    def run(*args, **options) -> DataFrame:
+        folders: list[str] = []
+        outer = _STAGED_FOLDERS.set(folders)
+        try:
+            result = operator(*args, **options)
+        finally:
+            _STAGED_FOLDERS.reset(outer)
+        stored = staged(result)
+        for folder in folders:
+            files.remove(stored.sparkSession, folder)
+        return stored
+
+    return run
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:

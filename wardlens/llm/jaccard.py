@@ -29,7 +29,14 @@ from wardlens.llm.arrays import bounds_of, from_binary, mix, opens_run, owners_o
 from wardlens.llm.blocks import verified_links
 from wardlens.llm.components import connected_components
 from wardlens.llm.exchange import with_shared_positions
-from wardlens.llm.frames import id_and_text, map_chunks, staged, unused_name, with_least
+from wardlens.llm.frames import (
+    id_and_text,
+    keeping_only_the_result,
+    map_chunks,
+    staged,
+    unused_name,
+    with_least,
+)
 from wardlens.llm.segments import Segments
 from wardlens.llm.words import ASCII_TO_LOWER, Words
 from wardlens.operators.joins import lookup
@@ -70,6 +77,7 @@ class JaccardJoin:
         return shingles[distinct], np.bincount(owners[distinct], minlength=len(counts))
 
 
+@keeping_only_the_result
 def similarity_components(docs: DataFrame, join: JaccardJoin | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
@@ -92,6 +100,7 @@ def similarity_components(docs: DataFrame, join: JaccardJoin | None = None) -> D
     return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+@keeping_only_the_result
 def similar_pairs(docs: DataFrame, join: JaccardJoin | None = None) -> DataFrame:
     """Every link between different sets: ``doc_id``, a smaller ``other_id``, and ``similarity``.
 

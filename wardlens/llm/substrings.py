@@ -37,6 +37,7 @@ from wardlens.llm.exchange import Records, pack, packed_schema, reduce_groups, w
 from wardlens.llm.frames import (
     CHUNK_BYTES,
     id_and_text,
+    keeping_only_the_result,
     map_chunks,
     shuffle_partitions,
     staged,
@@ -70,7 +71,7 @@ def remove_repeats(
     """
     work = unused_name(docs)
     spans = (
-        staged(repeated_spans(docs, min_words, group_words))
+        repeated_spans(docs, min_words, group_words)
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_list(F.array("start", "end")).alias("spans"))
         .select(F.struct("*").alias(work))
@@ -88,6 +89,7 @@ def remove_repeats(
     return joined.withColumn(work, cut(text, found["spans"])).withColumns(outcome).drop(work)
 
 
+@keeping_only_the_result
 def repeated_spans(
     docs: DataFrame, min_words: int = 13, group_words: int = GROUP_WORDS
 ) -> DataFrame:
