@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import bounds_of, opens_run, ranges, sums
-from wardlens.operators.ordering import top
+from wardlens.llm.frames import staged
+from wardlens.operators.joins import lookup
 from wardlens.sources.literals import from_rows
 
 
@@ -110,7 +111,10 @@ def shuffled_batches(n_rows: int, batch_rows: int, steps: int, seed: int) -> Ite
 
 @dataclass(frozen=True)
 class SampleLimits:
-    """The most documents, in all and per label, and the most bytes of text to fit a model on."""
+    """The most documents and bytes of text to fit a model on.
+
+    With ``rows_per_label``, labels are drawn evenly, each up to about that many times.
+    """
 
     rows: int = 20_000
     text_bytes: int = 32 << 20
@@ -137,8 +141,11 @@ def training_sample(
     commonest = F.max(F.struct("count", "label"))["label"].alias("label")
     examples, order = votes.groupBy("draw", "bytes").agg(commonest), ["draw"]
     if limits.rows_per_label:
-        examples = top(examples, limits.rows_per_label, [F.col("draw")], by=["label"])
-        order = ["position", "draw"]
+        # A hash is uniform, so it tells an example's place among those of its label without a sort.
+        examples = staged(examples)
+        place = F.col("count") * (F.col("draw") / 2.0**64 + 0.5)
+        examples = lookup(examples, examples.groupBy("label").count(), "label")
+        examples, order = examples.where(place <= limits.rows_per_label), [place, "draw"]
 
     drawn, room = [], limits.text_bytes
     for example in examples.orderBy(*order).limit(limits.rows).collect():
