@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    SAMPLE_SITE,
     assert_same_rows,
     column,
     day,
@@ -221,7 +222,7 @@ def test_prospective_validation(spark, large_tables):
     assert {row[STAY]: row["discharge_date"] for row in rows} == {
         name: when
         for name, when in discharges.items()
-        if when and risk.PROSPECTIVE_CUTOFF <= when <= last_known
+        if when and SAMPLE_SITE.validation_cutoff <= when <= last_known
     }
     assert pairwise_auc(rows) >= 0.70
 
