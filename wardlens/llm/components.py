@@ -53,7 +53,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours on to its smallest one."""
     joined = lookup(edges, _lowest_neighbours(edges).toDF("low", "lowest"), "low")
-    return _downhill(joined.select("high", F.coalesce("lowest", "low")))
+    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -91,9 +91,10 @@ def similarity_components(docs: DataFrame, join: JaccardJoin | None = None) -> D
     join = join or JaccardJoin()
     profiles = _profiles(docs, join)
     sets = _distinct_sets(profiles)
-    seeds = staged(_seed_links(sets, join))
-    clusters = connected_components(seeds.select("set_id", "anchor"))
-    verified = verified_links(_blocks(sets, clusters, join), join.ratio, spanning=True)
+    families = _families(sets)
+    seeds = staged(_seed_links(sets, families, join))
+    blocks = _blocks(sets, lookup(families, seeds.select("set_id", "cluster"), "set_id"), join)
+    verified = verified_links(blocks, join.ratio, spanning=True)
     links = _copy_links(profiles).union(seeds.select("doc_id", "other_id")).union(verified)
     components = connected_components(links).toDF("doc_id", "component_id")
     labelled = lookup(profiles.select("doc_id", "n_shingles"), components, "doc_id")
@@ -110,8 +111,8 @@ def similar_pairs(docs: DataFrame, join: JaccardJoin | None = None) -> DataFrame
     join = join or JaccardJoin()
     profiles = _profiles(docs, join)
     sets = _distinct_sets(profiles)
-    no_clusters = sets.select("set_id", F.col("set_id").alias("cluster")).limit(0)
-    verified = verified_links(_blocks(sets, no_clusters, join), join.ratio, spanning=False)
+    unclustered = _families(sets).withColumn("cluster", F.lit(None).cast("long"))
+    verified = verified_links(_blocks(sets, unclustered, join), join.ratio, spanning=False)
     return _copy_links(profiles).distinct().withColumn("similarity", F.lit(1.0)).union(verified)
 
 
@@ -192,14 +193,23 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     return staged(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def _seed_links(sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Verify the sets of families that fill several blocks against their two most typical kin."""
-    weights = sets.groupBy("family").agg(F.sum("weight").alias("weight"))
-    crowded = weights.where(F.col("weight") > join.block_shingles).select("family")
-    members = lookup(sets.drop("shingles"), crowded, "family", how="left_semi")
-    keyed = members.select("set_id", "oddity", F.explode(F.array("family", "kin")).alias("key"))
-    anchored = with_least(keyed, "key", F.struct("oddity", "set_id"), "typical")
-    pairs = anchored.select("set_id", F.col("typical.set_id").alias("anchor")).distinct()
+def _families(sets: DataFrame) -> DataFrame:
+    """Move every set to the heaviest family among its kin, which gathers a group's stragglers."""
+    weights = sets.groupBy("family").agg((-F.sum("weight")).alias("lightness"))
+    ranked = lookup(sets.drop("shingles"), weights, "family")
+    moved = with_least(ranked, "kin", F.struct("lightness", "family", "set_id"), "heaviest")
+    return staged(moved.select("set_id", "heaviest.family", "oddity", "weight"))
+
+
+def _seed_links(sets: DataFrame, families: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Verify the sets of families that fill several blocks against their most typical one.
+
+    Those that link with it, itself included, form a ``cluster`` that is named after it.
+    """
+    typical = F.min(F.struct("oddity", "set_id"))["set_id"].alias("cluster")
+    totals = families.groupBy("family").agg(F.sum("weight").alias("weight"), typical)
+    crowded = totals.where(F.col("weight") > join.block_shingles).drop("weight")
+    pairs = lookup(families, crowded, "family", how="inner").select("set_id", "cluster")
     ratio = join.ratio
 
     def is_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -211,20 +221,19 @@ def _seed_links(sets: DataFrame, join: JaccardJoin) -> DataFrame:
         return pa.array(map(reaches, ones, others), pa.bool_())
 
     contents = sets.select("set_id", "doc_id", "shingles")
-    own = pairs.where(F.col("set_id") != F.col("anchor")).join(contents, "set_id")
-    both = lookup(own, contents.toDF("anchor", "other_id", "others"), "anchor", how="inner")
+    own = pairs.join(contents, "set_id")
+    both = lookup(own, contents.toDF("cluster", "other_id", "others"), "cluster", how="inner")
     linked = both.where(F.arrow_udf(is_similar, "boolean")("shingles", "others"))
-    return linked.select("set_id", "anchor", "doc_id", "other_id")
+    return linked.select("set_id", "cluster", "doc_id", "other_id")
 
 
-def _blocks(sets: DataFrame, clusters: DataFrame, join: JaccardJoin) -> DataFrame:
+def _blocks(sets: DataFrame, families: DataFrame, join: JaccardJoin) -> DataFrame:
     """The sets as ``members`` of blocks, by connected cluster if they have one and else by family.
 
     The blocks of one cluster form one ``unit``, within which nothing is left to find. Any other
     block is a unit by itself. Both are named after one of their sets.
     """
-    placed = lookup(sets.drop("shingles"), clusters.toDF("set_id", "cluster"), "set_id")
-    placed = placed.withColumn("team", F.coalesce("cluster", "family"))
+    placed = families.withColumn("team", F.coalesce("cluster", "family"))
     teams = placed.groupBy("team").agg(F.ceil(F.sum("weight") / join.block_shingles).alias("parts"))
     part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
     parted = lookup(placed, teams, "team").select("set_id", "team", "cluster", part.alias("part"))
