@@ -139,7 +139,8 @@ def _contested_postings(blocks: DataFrame, threshold: Fraction) -> DataFrame:
         F.sum("deleted").alias("all_deleted"),
         (F.min("unit") < F.max("unit")).alias("spans_units"),
     )
-    contested = lists.where(F.col("spans_units") & (F.col("all_whole") > 0))
+    # Stored, so that the join has both of its shuffles to itself and a long list can be split.
+    contested = staged(lists.where(F.col("spans_units") & (F.col("all_whole") > 0)))
     return staged(
         postings.join(contested, "signature").select(
             *postings.columns,
