@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import find, from_binary, opens_run, owners_of
 from wardlens.llm.components import spanning_links
-from wardlens.llm.frames import staged
+from wardlens.llm.frames import staged_small
 from wardlens.llm.segments import Segments
 
 _SHINGLES_PER_PRODUCT = 4096
@@ -140,8 +140,8 @@ def _contested_postings(blocks: DataFrame, threshold: Fraction) -> DataFrame:
         (F.min("unit") < F.max("unit")).alias("spans_units"),
     )
     # Stored, so that the join has both of its shuffles to itself and a long list can be split.
-    contested = staged(lists.where(F.col("spans_units") & (F.col("all_whole") > 0)))
-    return staged(
+    contested = staged_small(lists.where(F.col("spans_units") & (F.col("all_whole") > 0)))
+    return staged_small(
         postings.join(contested, "signature").select(
             *postings.columns,
             (F.col("all_whole") - F.col("whole")).alias("other_whole"),

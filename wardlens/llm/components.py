@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.frames import staged
+from wardlens.llm.frames import staged_small
 from wardlens.operators.joins import lookup
 
 
@@ -17,9 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     alternate until every component is a star, which takes about log n of them. They only take
     minima and join, so no node's neighbours are ever gathered.
     """
-    edges = staged(_downhill(links))
+    edges = staged_small(_downhill(links))
     while not _are_stars(edges):
-        edges = staged(_small_star(_large_star(edges)))
+        edges = staged_small(_small_star(_large_star(edges)))
     centres = edges.select(F.col("low").alias("high"), "low").distinct()
     return edges.union(centres).toDF("node", "component")
 

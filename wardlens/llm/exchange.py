@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import from_binary, mix, opens_run, ranges, sums, to_binary
-from wardlens.llm.frames import map_chunks, shuffle_partitions, staged
+from wardlens.llm.frames import map_chunks, shuffle_partitions, staged_small
 from wardlens.operators.joins import lookup
 
 Layout = Mapping[str, type]
@@ -104,7 +104,7 @@ def with_shared_positions(texts: DataFrame, keys_of: KeysOf, how: str) -> DataFr
     places = packed_schema(_PLACES)
     by_document = reduce_groups(by_key, groups, _KEYED_PLACES, deal_by_document, places)
     listed = "doc_id long, shared binary"
-    positions = staged(reduce_groups(by_document, groups, _PLACES, _list_positions, listed))
+    positions = staged_small(reduce_groups(by_document, groups, _PLACES, _list_positions, listed))
     return lookup(texts, positions, "doc_id", how=how)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 from functools import wraps
@@ -17,6 +18,7 @@ from wardlens.sources import files
 
 CHUNK_BYTES = 1 << 20
 
+_PARTITIONS_PER_SMALL_FILE = 16
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _STAGED_FOLDERS: ContextVar[list[str]] = ContextVar("staged_folders")
@@ -31,6 +33,11 @@ def staged(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def staged_small(df: DataFrame) -> DataFrame:
+    """:func:`staged` for a table far smaller than the corpus, which would make many tiny files."""
+    return staged(df.repartition(math.ceil(shuffle_partitions(df) / _PARTITIONS_PER_SMALL_FILE)))
+
+
 def keeping_only_the_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator store its result, and then remove the tables that it staged on the way."""
 
@@ -42,7 +49,7 @@ def keeping_only_the_result(operator: Callable[..., DataFrame]) -> Callable[...,
             result = operator(*args, **options)
         finally:
             _STAGED_FOLDERS.reset(outer)
-        stored = staged(result)
+        stored = staged_small(result)
         for folder in folders:
             files.remove(stored.sparkSession, folder)
         return stored

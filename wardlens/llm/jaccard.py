@@ -34,6 +34,7 @@ from wardlens.llm.frames import (
     keeping_only_the_result,
     map_chunks,
     staged,
+    staged_small,
     unused_name,
     with_least,
 )
@@ -92,7 +93,7 @@ def similarity_components(docs: DataFrame, join: JaccardJoin | None = None) -> D
     profiles = _profiles(docs, join)
     sets = _distinct_sets(profiles)
     families = _families(sets)
-    seeds = staged(_seed_links(sets, families, join))
+    seeds = staged_small(_seed_links(sets, families, join))
     blocks = _blocks(sets, lookup(families, seeds.select("set_id", "cluster"), "set_id"), join)
     verified = verified_links(blocks, join.ratio, spanning=True)
     links = _copy_links(profiles).union(seeds.select("doc_id", "other_id")).union(verified)
@@ -198,7 +199,7 @@ def _families(sets: DataFrame) -> DataFrame:
     weights = sets.groupBy("family").agg((-F.sum("weight")).alias("lightness"))
     ranked = lookup(sets.drop("shingles"), weights, "family")
     moved = with_least(ranked, "kin", F.struct("lightness", "family", "set_id"), "heaviest")
-    return staged(moved.select("set_id", "heaviest.family", "oddity", "weight"))
+    return staged_small(moved.select("set_id", "heaviest.family", "oddity", "weight"))
 
 
 def _seed_links(sets: DataFrame, families: DataFrame, join: JaccardJoin) -> DataFrame:
