@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlens.llm.frames import in_small_batches
-from wardlens.operators.joins import lookup
+from wardlens.llm.frames import in_small_batches, staged_small
+from wardlens.operators.joins import broadcast_if_small, broadcast_size, lookup
 from wardlens.sources import files
 
 INDEX_SCHEMA = pa.schema(
@@ -141,9 +141,10 @@ def coalesce_ranges(
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each page with its payload and, if it is a revisit, the ``original`` that it refers to.
+    """Each page with its payload and, if it is a revisit, the id and URL of its original.
 
-    Copies are found on digests alone, and payloads are shuffled by page, never by content.
+    Copies are found on digests alone. Payloads stay where they are while the revisits measure small
+    enough to broadcast, and beyond that are shuffled by page, never by content.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(
@@ -155,8 +156,13 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     large = rows.where(F.octet_length("payload") >= min_revisit_bytes).drop("payload")
     originals = large.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"))
     revisits = lookup(large.select("page_id", "content").distinct(), originals, "content")
-    revisits = revisits.where(F.col("page_id") < F.col("original.page_id"))
-    return lookup(rows, revisits, "page_id", "content")
+    revisits = staged_small(
+        revisits.where(F.col("page_id") < F.col("original.page_id"))
+        .select("page_id", "content", "original.*")
+        .toDF("page_id", "content", "original_id", "original_url")
+    )
+    (size,) = revisits.agg(broadcast_size(revisits)).first()
+    return lookup(rows, broadcast_if_small(revisits, size), "page_id", "content")
 
 
 def _page_record(page: dict, date: str) -> bytes:
@@ -167,11 +173,11 @@ def _page_record(page: dict, date: str) -> bytes:
     def uri(url: str | None) -> str:
         return quote(url or "about:blank", safe=string.punctuation)
 
-    payload, original = page["payload"], page["original"]
+    payload, is_revisit = page["payload"], page["original_id"] is not None
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
-    block = _head("HTTP/1.1 200 OK", http) + (b"" if original else payload)
+    block = _head("HTTP/1.1 200 OK", http) + (b"" if is_revisit else payload)
     fields = {
-        "WARC-Type": "revisit" if original else "response",
+        "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": record_id(page["page_id"]),
         "WARC-Date": date,
         "WARC-Target-URI": uri(page["url"]),
@@ -180,11 +186,11 @@ def _page_record(page: dict, date: str) -> bytes:
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
-    if original:
+    if is_revisit:
         fields |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": record_id(original["page_id"]),
-            "WARC-Refers-To-Target-URI": uri(original["url"]),
+            "WARC-Refers-To": record_id(page["original_id"]),
+            "WARC-Refers-To-Target-URI": uri(page["original_url"]),
             "WARC-Refers-To-Date": date,
         }
     return _head("WARC/1.1", fields) + block + _BLANK_LINE
