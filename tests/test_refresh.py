@@ -169,6 +169,19 @@ def test_command_line_narrows_and_orders_a_report(spark, small_tables, tmp_path,
     }
 
 
+def test_command_line_takes_a_model_and_a_site(spark, small_tables, tmp_path, capsys, monkeypatch):
+    with pytest.raises(SystemExit, match="needs assistant and judge"):
+        cli.main(["run", "assistant_evaluation_run", small_tables])
+    cli.main(["run", "judge_answers", small_tables, "judge=builtins:repr"])
+    assert "builtins.repr" in capsys.readouterr().out
+
+    monkeypatch.setattr("wardlens.site._site", None)
+    site = tmp_path / "site.json"
+    site.write_text('{"frozen_clock": "2026-04-01T02:03:00"}')
+    cli.main(["board", small_tables, str(tmp_path / "board"), "--site", str(site)])
+    assert "2026-04-01 02:03:00" in capsys.readouterr().out
+
+
 def test_bronze_table_whose_write_was_cut_short_is_not_taken_for_empty(spark, warehouse):
     Path(warehouse.path("bronze_claims"), "_temporary").mkdir(parents=True)
     with pytest.raises(AnalysisException):
