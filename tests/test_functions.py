@@ -45,6 +45,14 @@ def test_money_adds_up_exactly(spark):
     assert only(amounts.agg(exact.money_sum("amount").alias("total"))) == {"total": 100.0}
 
 
+@pytest.mark.parametrize("values", [(100.0, 3.4e38), (6e16, 6e16), (-1e30, 0.01)])
+def test_huge_amounts_are_neither_lost_nor_overflow(spark, values):
+    amounts = from_rows(spark, [(value,) for value in (*values, float("nan"))], "amount double")
+    per_dollar = exact.percent(F.sum(exact.cents("amount")), F.lit(100))
+    total, share = amounts.agg(exact.money_sum("amount"), per_dollar).first()
+    assert (total, share) == pytest.approx((sum(values), 100 * sum(values)))
+
+
 def test_rounded_stddev_rounds_an_exact_tie_up(spark):
     groups = {"tie": [1] * 15 + [2], "equal": [4, 4], "single": [3], "wide": [1, 9, 30, 67]}
     rows = [(name, value) for name, values in groups.items() for value in values]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import ColumnOrName, as_column, or_zero
 
 CENTS = 100
+EXACT_CENTS = 2.0**53
 # Thermometers report tenths of a degree; the extra places cover values converted from Celsius.
 DEGREE_UNITS = 10_000
 
@@ -78,8 +79,12 @@ class Totals:
 
 
 def cents(amount: ColumnOrName) -> Column:
-    """An amount of money in whole cents."""
-    return F.rint(as_column(amount) * CENTS).try_cast("long")
+    """An amount of money in whole cents; NaN is no amount.
+
+    As doubles they add up exactly to a total of ``EXACT_CENTS``, about 90 trillion dollars. Beyond
+    that only the last digits can be off: no amount is lost and no sum overflows.
+    """
+    return F.nanvl(F.rint(as_column(amount) * CENTS) + 0.0, F.lit(None))
 
 
 def money_sum(amount: ColumnOrName) -> Column:
@@ -134,7 +139,8 @@ def rounded_stddev(value: ColumnOrName, places: int) -> Column:
 
 
 def _nearest_whole(value: Column) -> Column:
-    return F.when(value < 0, F.ceil(value - 0.5)).otherwise(F.floor(value + 0.5))
+    rounded = F.signum(value) * F.floor(F.abs(value) + 0.5) + 0.0
+    return F.when(F.abs(value) < _LARGEST_FRACTIONAL, rounded).otherwise(value)
 
 
 def _part_names(name: str, units: int) -> list[str]:

@@ -112,7 +112,7 @@ def readmission_chains(encounters: DataFrame) -> DataFrame:
         chain = _prepend(target, F.try_element_at(chains, target["next_id"]))
         return F.map_concat(F.create_map(target["id"], chain), chains)
 
-    no_chains = F.create_map().cast("map<string,struct<id:string,day:date,links:int,cents:long>>")
+    no_chains = F.create_map().cast("map<string,struct<id:string,day:date,links:int,cents:double>>")
     target_ids = stays.select(F.col("next_id").alias("id")).dropna().distinct()
     chains = (
         stays.join(target_ids, "id", "left_semi")

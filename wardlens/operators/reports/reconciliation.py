@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import named, or_zero
-from wardlens.functions.exact import CENTS, cents
+from wardlens.functions.exact import CENTS, EXACT_CENTS, cents
 from wardlens.operators.joins import lookup, stack
 
 UNBILLED = "no_claim"
@@ -56,16 +56,27 @@ def reconcile(encounters: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def check_balance(reconciled: DataFrame, encounters: DataFrame, claims: DataFrame) -> None:
-    """Raise :class:`OutOfBalance` unless all charges and payments are there exactly once."""
+    """Raise :class:`OutOfBalance` unless all charges and payments are there exactly once.
+
+    They must agree to the cent, or to twelve digits where they are too large to add up exactly.
+    """
     charges, payments = cents("total_charges"), cents("total_paid")
     entries = [
         reconciled.select((-charges).alias("charges"), (-payments).alias("payments")),
         encounters.select(charges.alias("charges")),
         claims.select(cents("paid_amount").alias("payments")),
     ]
-    missing = stack(entries).agg(F.sum("charges"), F.sum("payments")).first()
+
+    def gap(name: str) -> Column:
+        off, volume = F.sum(name), F.sum(F.abs(name))
+        is_rounding = (volume >= EXACT_CENTS) & (F.abs(F.nanvl(off, F.lit(0.0))) <= volume * 1e-12)
+        return F.when(is_rounding, 0.0).otherwise(or_zero(off))
+
+    missing = stack(entries).agg(gap("charges"), gap("payments")).first()
     if any(missing):
-        raise OutOfBalance(f"charges are off by {missing[0]} cents and payments by {missing[1]}")
+        raise OutOfBalance(
+            f"charges are off by {missing[0]:.0f} cents and payments by {missing[1]:.0f}"
+        )
 
 
 def leakage(reconciled: DataFrame) -> DataFrame:
