@@ -90,3 +90,19 @@ def test_the_sample_is_bounded_whole_and_independent_of_layout(spark):
     assert 2800 < sum(map(len, sample["text"])) <= 3000
     assert sample["label"].count("rare") == 3
     assert set(sample["text"]) <= {text for _, text, _ in rows}
+
+
+def test_a_sample_is_the_lowest_draws_of_all_partitions(spark):
+    docs = spark.range(20_000, numPartitions=7).select(F.hex("id").alias("text"))
+    inputs = F.struct("text")
+    sample = training_sample(docs, inputs, F.lit(True), SampleLimits(rows=30))
+    lowest = docs.orderBy(F.xxhash64(inputs)).limit(30).collect()
+    assert sample["text"].to_pylist() == [row.text for row in lowest]
+
+
+def test_an_id_that_repeats_in_documents_and_labels_is_not_paired_row_by_row(spark):
+    rows = spark.range(300_000).withColumn("doc_id", F.lit(7))
+    docs = rows.select("doc_id", F.hex(F.col("id") % 2).alias("text"))
+    labels = rows.select("doc_id", F.col("id") % 3 > 0)
+    sample = training_sample(docs, F.struct("text"), labels, SampleLimits()).sort_by("text")
+    assert sample.to_pydict() == {"text": ["0", "1"], "label": [True, True]}

@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import bounds_of, opens_run, ranges, sums
-from wardlens.llm.frames import staged
+from wardlens.llm.frames import staged_small
 from wardlens.operators.joins import lookup
 from wardlens.sources.literals import from_rows
 
+# Enough that chance leaves not even a tiny sample short.
+_SPARE_PLACES = 100
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -134,21 +137,18 @@ def training_sample(
     draw = F.xxhash64(inputs).alias("draw")
     outline = [draw, F.octet_length(inputs["text"]).alias("bytes")]
     if isinstance(label, DataFrame):
-        labelled = docs.select("doc_id", *outline).join(label.toDF("doc_id", "label"), "doc_id")
+        # Counted first, or an id that repeats in both tables would pair all its rows.
+        marks = label.toDF("doc_id", "label").groupBy("doc_id", "label").count()
+        labelled = docs.select("doc_id", *outline).join(marks, "doc_id")
     else:
-        labelled = docs.select(*outline, label.alias("label"))
-    votes = labelled.dropna(subset="label").groupBy("draw", "bytes", "label").count()
+        labelled = docs.select(*outline, label.alias("label"), F.lit(1).alias("count"))
+    ballots = labelled.dropna(subset="label").groupBy("draw", "bytes", "label")
+    votes = ballots.agg(F.sum("count").alias("count"))
     commonest = F.max(F.struct("count", "label"))["label"].alias("label")
-    examples, order = votes.groupBy("draw", "bytes").agg(commonest), ["draw"]
-    if limits.rows_per_label:
-        # A hash is uniform, so it tells an example's place among those of its label without a sort.
-        examples = staged(examples)
-        place = F.col("count") * (F.col("draw") / 2.0**64 + 0.5)
-        examples = lookup(examples, examples.groupBy("label").count(), "label")
-        examples, order = examples.where(place <= limits.rows_per_label), [place, "draw"]
+    examples = staged_small(votes.groupBy("draw", "bytes").agg(commonest))
 
     drawn, room = [], limits.text_bytes
-    for example in examples.orderBy(*order).limit(limits.rows).collect():
+    for example in _first_drawn(examples, limits).collect():
         if example.bytes <= room:
             drawn.append((example.draw, example.label))
             room -= example.bytes
@@ -156,3 +156,18 @@ def training_sample(
     sample = docs.select(draw, inputs.alias("inputs")).join(F.broadcast(chosen), "draw")
     rows = sample.select("draw", "inputs.*", "label").distinct().toArrow()
     return rows.sort_by("draw").drop_columns("draw")
+
+
+def _first_drawn(examples: DataFrame, limits: SampleLimits) -> DataFrame:
+    """The examples with the lowest ``draw``, overall or per label, in order.
+
+    A hash is uniform, so it tells an example's place without a sort. Examples far down are dropped
+    by that place, since a sorted limit alone would fetch its full number from every partition.
+    """
+    share = F.col("draw") / 2.0**64 + 0.5
+    if limits.rows_per_label:
+        examples = lookup(examples, examples.groupBy("label").count(), "label")
+        place, last_place = F.col("count") * share, limits.rows_per_label
+    else:
+        place, last_place = examples.count() * share, 2 * limits.rows + _SPARE_PLACES
+    return examples.where(place <= last_place).orderBy(place, "draw").limit(limits.rows)
