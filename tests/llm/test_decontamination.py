@@ -57,3 +57,12 @@ def test_an_empty_side_has_no_leaks(spark):
     some = [(1, prose(0, 9))]
     assert find_leaks(documents(spark, []), items_of(spark, some)).count() == 0
     assert drop_contaminated(documents(spark, some), items_of(spark, [])).count() == 1
+
+
+def test_a_copy_of_the_whole_benchmark_leaks_every_item(spark):
+    stock = "which of the following is true".split()
+    items = [stock + prose(n, 24) for n in range(1500)]
+    rows = [(1, [word for item in items for word in item]), (2, stock * 50), (3, items[7])]
+    found = find_leaks(documents(spark, rows), items_of(spark, enumerate(items)))
+    pairs = [*((1, item) for item in range(len(items))), (3, 7)]
+    assert sorted(found.collect()) == [(*pair, 26, 26, 1.0) for pair in pairs]

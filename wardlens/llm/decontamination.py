@@ -22,7 +22,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.frames import id_and_text, staged, unused_name
+from wardlens.llm.frames import id_and_text, staged, staged_small, unused_name
 from wardlens.operators.joins import broadcast_if_small, broadcast_size
 
 # Partition p holds the sizes from 2 ** (p - 1) to just below 2 ** p.
@@ -79,29 +79,49 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, items: DataFrame, search: Containment) -> DataFrame:
     width = search.shingle_words
     texts = id_and_text(docs).withColumn("doc_key", F.xxhash64("doc_id", "text"))
-    tests = items.select("item_id", F.col("text").cast("string")).distinct()
-    tests = tests.select("item_id", F.xxhash64("text").alias("item_key"), _words().alias("words"))
+    keyed = items.select("item_id", F.col("text").cast("string"))
+    keyed = keyed.withColumn("item_key", F.xxhash64("text"))
+    named = keyed.drop("text").distinct()
+    tests = keyed.drop("item_id").distinct().select("item_key", _words().alias("words"))
     tests = tests.where(F.size("words") >= width)
 
     candidates = staged(_candidates(texts, staged(_item_signatures(tests, search)), search))
-    paired = texts.join(_measured(candidates), "doc_key").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), "item_key", _words().alias("words")
-    )
-    wanted = tests.select("item_id", "item_key", F.array_distinct(_shingles(width)).alias("wanted"))
-    overlap = F.size(F.array_intersect(_shingles(width), "wanted")).cast("long")
-    counted = paired.join(wanted, "item_key").select(
-        "doc_id",
-        "text_hash",
-        "item_id",
-        F.size("wanted").cast("long").alias("item_shingles"),
-        # As a generator's output, the count is not computed once more for the filter below.
-        F.explode(F.array(overlap)).alias("shared_shingles"),
-    )
+    counted = _overlaps(texts, tests, candidates, width).join(named, "item_key")
+    counted = counted.select("doc_id", "text_hash", "item_id", "item_shingles", "shared_shingles")
     size, shared = F.col("item_shingles"), F.col("shared_shingles")
     matches = counted.where(size - shared <= search.may_lack(size))
     return matches.withColumn("containment", shared / size)
 
 
+def _overlaps(texts: DataFrame, tests: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+    """Per candidate pair, the ``item_shingles`` and how many of them are ``shared_shingles``.
+
+    A document is cut into shingles once, however many items it may leak, and only the shingles that
+    such an item has are shuffled. A copy of a whole benchmark thus costs no more than its length.
+    """
+    suspected = tests.join(candidates.select("item_key").distinct(), "item_key")
+    wanted = staged_small(
+        suspected.select("item_key", F.array_distinct(_shingles(width)).alias("all"))
+        .select("item_key", F.size("all").cast("long").alias("item_shingles"), "all")
+        .select("item_key", "item_shingles", F.explode("all").alias("shingle"))
+    )
+    suspects = texts.join(_measured(candidates.select("doc_key")), "doc_key", "left_semi")
+    document = ["doc_key", "doc_id", "text_hash"]
+    held = (
+        _worded(suspects.withColumn("text_hash", F.xxhash64("text")))
+        .withColumn("start", F.explode(_starts(width)))
+        .select(*document, F.concat_ws(" ", *_shingle_at(F.col("start"), width)).alias("shingle"))
+        .join(_measured(wanted.select("shingle")), "shingle", "left_semi")
+        .distinct()
+    )
+    return (
+        candidates.join(wanted, "item_key")
+        .join(held, ["doc_key", "shingle"])
+        .groupBy(*document, "item_key", "item_shingles")
+        .agg(F.count("*").alias("shared_shingles"))
+    )
+
+
 def _item_signatures(tests: DataFrame, search: Containment) -> DataFrame:
     """One row per signature ``value`` of an item, with its partition and the collisions needed."""
     width = search.shingle_words
@@ -128,11 +148,10 @@ def _candidates(texts: DataFrame, signatures: DataFrame, search: Containment) ->
         return F.lit(max((highest[p] for p in fitting), default=None)).cast("long")
 
     ceilings = F.array(*map(ceiling, range(_PARTITIONS)))
-    # Generated, so that no inferred filter splits the text into words a second time.
-    worded = texts.select("doc_key", F.explode(F.array(_words())).alias("words"))
-    sized = worded.withColumn("ceiling", F.get(ceilings, _partition(F.size("words") - width + 1)))
     values = (
-        sized.select("*", F.explode(_starts(width)).alias("start"))
+        _worded(texts)
+        .withColumn("ceiling", F.get(ceilings, _partition(F.size("words") - width + 1)))
+        .withColumn("start", F.explode(_starts(width)))
         .withColumn("value", F.xxhash64(*_shingle_at(F.col("start"), width)))
         .where(F.col("value") <= F.col("ceiling"))
         .select("doc_key", "value")
@@ -147,6 +166,11 @@ def _measured(table: DataFrame) -> DataFrame:
     return broadcast_if_small(table, table.agg(broadcast_size(table)).first()[0])
 
 
+def _worded(texts: DataFrame) -> DataFrame:
+    # Generated, so that no inferred filter splits the text into words a second time.
+    return texts.withColumn("words", F.explode(F.array(_words()))).drop("text")
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
