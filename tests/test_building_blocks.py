@@ -110,3 +110,9 @@ def test_fill_periods_adds_only_inner_gaps(spark):
         6: None,
         7: "c",
     }
+
+
+def test_ranks_of_columns_with_different_types(spark):
+    df = from_rows(spark, [(1, 2.5), (2, 0.5), (2, 1.0)], "a long, b double")
+    ranked = ordering.with_descending_ranks(df, {"rank_a": "a", "rank_b": "b"})
+    assert sorted(ranked.collect()) == [(1, 2.5, 3, 1), (2, 0.5, 1, 3), (2, 1.0, 1, 2)]

@@ -81,7 +81,7 @@ def with_position(
 def with_descending_ranks(df: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
     """Add ranks, given as ``{rank name: column}``: 1 plus the rows with a greater value.
 
-    The columns must share one type and hold no nulls.
+    The columns are compared in their widest type, and must hold no nulls.
     """
     values = df.unpivot([], list(ranks.values()), "_column", "_value")
     ranked = running_totals(
@@ -92,6 +92,7 @@ def with_descending_ranks(df: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
     )
     rank = (F.col("_at_least") - F.col("count") + 1).cast("int")
     for name, column in ranks.items():
-        of_column = ranked.where(F.col("_column") == column)
-        df = lookup(df, of_column.select(F.col("_value").alias(column), rank.alias(name)), column)
+        of_column = ranked.where(F.col("_column") == column).select("_value", rank.alias(name))
+        widened = df.withColumn("_value", F.col(column).cast(values.schema["_value"].dataType))
+        df = lookup(widened, of_column, "_value").drop("_value")
     return df
