@@ -1,6 +1,9 @@
 """The gold layer: fact tables and summaries that reports and models read.
 
 Detail tables are aggregated before they are joined, so no join multiplies rows.
+
+``compact`` gives the same table through smaller shuffles, at the price of a first pass over a few
+columns. That pays when a table is stored whole, but not for a report that reads only part of it.
 """
 
 from __future__ import annotations
@@ -20,21 +23,35 @@ from wardlens.functions.exact import (
     rounded_mean,
     rounded_stddev,
 )
-from wardlens.operators.joins import lookup, side_by_side
+from wardlens.operators.joins import coded_lookup, lookup, side_by_side, with_known_key
 
 FREQUENT_ED_VISITS = 4
 FREQUENT_ADMISSIONS = 3
 
+# Labels that vary together, and so have few combinations however many rows there are.
+_SETTING = ("encounter_type", "facility_name", "department")
+_DIAGNOSIS = ("primary_diagnosis_code", "primary_diagnosis_description")
+_MONTH = ("encounter_month", "encounter_year")
+_DAY = ("encounter_date", *_MONTH, "encounter_quarter", "day_of_week", "is_weekend")
+_OUTCOME = ("discharge_disposition", "length_of_stay_days", "los_category")
+_DECISION = ("payer", "payer_type", "claim_status", "denial_reason")
+
 
-def encounter_summary(encounters: DataFrame, patients: DataFrame) -> DataFrame:
+def encounter_summary(
+    encounters: DataFrame, patients: DataFrame, compact: bool = False
+) -> DataFrame:
     """Every encounter with its patient's demographics, which are null for an unknown patient."""
     demographics = patients.select(
         "patient_id", "age", "age_group", "gender", "insurance_type", "risk_category", "race"
     )
-    return lookup(encounters.drop("encounter_time", "facility_id"), demographics, "patient_id")
+    visits = encounters.drop("encounter_time", "facility_id")
+    if not compact:
+        return lookup(visits, demographics, "patient_id")
+    labels = [(*_SETTING, *_OUTCOME), _DIAGNOSIS, _DAY, ("attending_provider",)]
+    return coded_lookup(visits, demographics, "patient_id", fact_labels=labels)
 
 
-def financial(claims: DataFrame, encounters: DataFrame) -> DataFrame:
+def financial(claims: DataFrame, encounters: DataFrame, compact: bool = False) -> DataFrame:
     """Every claim with the kind, place, diagnosis and month of its encounter, if that is known."""
     context = encounters.select(
         "encounter_id",
@@ -45,7 +62,10 @@ def financial(claims: DataFrame, encounters: DataFrame) -> DataFrame:
         "encounter_month",
         "encounter_year",
     )
-    return lookup(claims, context, "encounter_id")
+    if not compact:
+        return lookup(claims, context, "encounter_id")
+    labels = [(*_SETTING, *_MONTH), ("primary_diagnosis_description",)]
+    return coded_lookup(claims, context, "encounter_id", [_DECISION], labels)
 
 
 def ed_utilization(
@@ -141,17 +161,19 @@ def patient_encounter_rollup(encounters: DataFrame) -> DataFrame:
     )
 
 
-def patient_claim_rollup(claims: DataFrame, encounters: DataFrame) -> DataFrame:
+def patient_claim_rollup(
+    claims: DataFrame, encounters: DataFrame, compact: bool = False
+) -> DataFrame:
     """Per patient id named on a claim: counts and amounts of the claims with a known encounter."""
-    return (
-        lookup(claims, encounters.select("encounter_id"), "encounter_id", how="left_semi")
-        .groupBy("patient_id")
-        .agg(
-            F.count("*").alias("total_claims"),
-            F.count_if("is_denied").alias("denied_claims"),
-            money_sum("claim_amount").alias("total_billed"),
-            money_sum("paid_amount").alias("total_paid"),
-        )
+    if compact:
+        known = with_known_key(claims, encounters, "encounter_id")
+    else:
+        known = lookup(claims, encounters.select("encounter_id"), "encounter_id", how="left_semi")
+    return known.groupBy("patient_id").agg(
+        F.count("*").alias("total_claims"),
+        F.count_if("is_denied").alias("denied_claims"),
+        money_sum("claim_amount").alias("total_billed"),
+        money_sum("paid_amount").alias("total_paid"),
     )
 
 
@@ -166,13 +188,15 @@ def patient_condition_rollup(conditions: DataFrame) -> DataFrame:
     )
 
 
-def patient_360(population: DataFrame, encounters: DataFrame, claims: DataFrame) -> DataFrame:
+def patient_360(
+    population: DataFrame, encounters: DataFrame, claims: DataFrame, compact: bool = False
+) -> DataFrame:
     """One wide row per patient: demographics, utilization, billing and chronic disease.
 
     Utilization and billing figures stay null for a patient without encounters or claims.
     """
     utilization = patient_encounter_rollup(encounters)
-    billing = patient_claim_rollup(claims, encounters)
+    billing = patient_claim_rollup(claims, encounters, compact)
     disease = ["chronic_condition_count", "multimorbidity", *MAJOR_DISEASES]
     heavy_use = (F.col("ed_count") >= FREQUENT_ED_VISITS) | (
         F.col("inpatient_count") >= FREQUENT_ADMISSIONS

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import or_zero
+from wardlens.session import materialize, run_concurrently
+
+LabelGroups = Sequence[Sequence[str]]
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+MAX_CODEBOOK_BYTES = 16 * 1024 * 1024
 
 _KEY_HASH = "_key_hash"
+_CODE = "_code"
+_LABELS = "_labels"
 _BYTES_PER_HASHED_ROW = 64
 
 
@@ -49,6 +55,67 @@ def broadcast_if_small(df: DataFrame, size: int, among: int = 1) -> DataFrame:
     return F.broadcast(df) if size * among <= MAX_BROADCAST_BYTES else df.hint("merge")
 
 
+def with_known_key(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The facts whose key is in ``table``: a semi join for when nearly all of them are.
+
+    The unknown keys are found at once, from the key columns alone. The facts themselves are
+    shuffled only if those keys are too many to broadcast.
+    """
+    keyed = facts.where(F.col(key).isNotNull())
+    unknown = materialize(keyed.select(key).distinct().join(table.select(key), key, "left_anti"))
+    size = unknown.agg(broadcast_size(unknown)).first()[0]
+    return lookup(keyed, broadcast_if_small(unknown, size), key, how="left_anti")
+
+
+def coded_lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    fact_labels: LabelGroups = (),
+    table_labels: LabelGroups = (),
+    max_bytes: int = MAX_CODEBOOK_BYTES,
+) -> DataFrame:
+    """A left :func:`lookup` in which each group of label columns is shuffled as one number.
+
+    A shuffle would spell out every label in every row. The combinations of each group are listed
+    at once and broadcast instead; a group whose list exceeds ``max_bytes`` travels as it is.
+    """
+    coded_facts, restore_facts = _coded(facts, fact_labels, max_bytes)
+    coded_table, restore_table = _coded(table, table_labels, max_bytes)
+    joined = restore_table(restore_facts(lookup(coded_facts, coded_table, key)))
+    return joined.select(*facts.columns, *table.drop(key).columns)
+
+
+def _coded(
+    df: DataFrame, groups: LabelGroups, max_bytes: int
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with a number in place of each group of columns, and a function that restores them."""
+
+    def list_combinations(labels: Sequence[str]) -> DataFrame | None:
+        numbered = df.select(*labels).distinct().withColumn(_CODE, F.monotonically_increasing_id())
+        book = materialize(numbered)
+        if book.agg(broadcast_size(book)).first()[0] > max_bytes:
+            return None
+        code = F.col(_CODE).alias(f"{_CODE}_{labels[0]}")
+        return F.broadcast(book.select(code, F.struct(*labels).alias(_LABELS)))
+
+    listed = zip(groups, run_concurrently(df.sparkSession, list_combinations, groups), strict=True)
+    books = [(labels, book) for labels, book in listed if book is not None]
+
+    def restore(rows: DataFrame) -> DataFrame:
+        for _, book in books:
+            joined = rows.join(book, book.columns[0], "left")
+            rows = joined.select("*", f"{_LABELS}.*").drop(*book.columns)
+        return rows
+
+    narrow = df
+    for labels, book in books:
+        # Structs are equal where their fields are null alike, so every row finds its number.
+        packed = narrow.withColumn(_LABELS, F.struct(*labels))
+        narrow = packed.join(book, _LABELS, "left").drop(_LABELS, *labels)
+    return narrow, restore
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

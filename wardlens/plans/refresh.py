@@ -77,7 +77,7 @@ def nightly_refresh(
 
     def from_stored(name: str) -> DataFrame:
         inputs = {table.removeprefix("bronze_"): df for table, df in stored.items()}
-        return RECIPES[name].build(inputs)
+        return RECIPES[name].build(inputs, to_store=True)
 
     for names in STEPS:
         stored |= _store_all(target, names, from_stored)

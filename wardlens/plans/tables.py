@@ -18,18 +18,23 @@ from wardlens.streaming import ingest
 
 @dataclass(frozen=True)
 class Recipe:
-    """A transformation and the names of the tables that it takes."""
+    """A transformation and the names of the tables that it takes.
+
+    ``can_compact`` says that it has a ``compact`` form, for when its whole result is stored.
+    """
 
     transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    can_compact: bool = False
 
-    def build(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def build(self, tables: Mapping[str, DataFrame], to_store: bool = False) -> DataFrame:
         """Apply the transformation to its inputs."""
-        return self.transform(*(tables[name] for name in self.inputs))
+        options = {"compact": True} if to_store and self.can_compact else {}
+        return self.transform(*(tables[name] for name in self.inputs), **options)
 
 
-def _recipe(transform: Callable[..., DataFrame], *inputs: str) -> Recipe:
-    return Recipe(transform, inputs)
+def _recipe(transform: Callable[..., DataFrame], *inputs: str, can_compact: bool = False) -> Recipe:
+    return Recipe(transform, inputs, can_compact)
 
 
 RECIPES = {
@@ -44,14 +49,20 @@ RECIPES = {
     "gold_ed_utilization": _recipe(gold.ed_utilization, "silver_encounters", "silver_patients"),
     "gold_alos": _recipe(gold.alos, "silver_encounters"),
     "gold_encounter_summary": _recipe(
-        gold.encounter_summary, "silver_encounters", "silver_patients"
+        gold.encounter_summary, "silver_encounters", "silver_patients", can_compact=True
+    ),
+    "gold_financial": _recipe(
+        gold.financial, "silver_claims", "silver_encounters", can_compact=True
     ),
-    "gold_financial": _recipe(gold.financial, "silver_claims", "silver_encounters"),
     "gold_population_health": _recipe(
         gold.population_health, "silver_patients", "silver_conditions"
     ),
     "gold_patient_360": _recipe(
-        gold.patient_360, "gold_population_health", "silver_encounters", "silver_claims"
+        gold.patient_360,
+        "gold_population_health",
+        "silver_encounters",
+        "silver_claims",
+        can_compact=True,
     ),
     "gold_facility_summary": _recipe(
         gold.facility_summary, "silver_encounters", "gold_readmissions"
@@ -141,4 +152,5 @@ def build_table(
     spark: SparkSession, data_dir: Warehouse | str, name: str, warehouse: Location = None
 ) -> DataFrame:
     """Build a silver or gold table anew, overwrite it in the warehouse and return it as stored."""
-    return Warehouse.at(spark, warehouse).write(name, RECIPES[name].build(Tables(spark, data_dir)))
+    table = RECIPES[name].build(Tables(spark, data_dir), to_store=True)
+    return Warehouse.at(spark, warehouse).write(name, table)

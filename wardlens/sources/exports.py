@@ -48,9 +48,12 @@ def read_csv(
     return text.toDF(*names).select(*(_typed(field).alias(field.name) for field in schema))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV parts that :func:`read_csv` reads back unchanged."""
-    df.write.options(**_DIALECT).csv(
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write a new folder of CSV parts that :func:`read_csv` reads back unchanged.
+
+    With ``compression="gzip"`` the parts are several times smaller, but tasks cannot share one.
+    """
+    df.write.options(**_DIALECT, compression=compression).csv(
         path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

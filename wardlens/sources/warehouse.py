@@ -18,6 +18,8 @@ from wardlens.sources.schemas import INPUT_SCHEMAS
 
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
+_PARQUET_CODEC = "spark.sql.parquet.compression.codec"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -80,11 +82,16 @@ class Warehouse:
         return self.spark.readStream.load(path, self.file_format, schema, **options)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table, make it readable by name and return what was stored."""
+        """Replace a table, make it readable by name and return what was stored.
+
+        Parquet is compressed with Zstandard unless the session names another codec.
+        """
         partition_by = self.partitions.get(name, ())
         writer = df.write.format(self.file_format).mode("overwrite").partitionBy(*partition_by)
         # In dynamic mode, partitions that the new rows do not touch would survive.
         writer = writer.option("partitionOverwriteMode", "static")
+        if self.file_format == "parquet":
+            writer = writer.option("compression", self.spark.conf.get(_PARQUET_CODEC, "zstd"))
         if self.database:
             self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
             # The catalog would resolve a relative path against a folder of its own.
