@@ -55,3 +55,23 @@ def test_a_dense_group_of_near_copies_is_not_compared_pair_by_pair(spark, watch)
     ((all_blocks, pairs),) = candidates
     assert found.select("component_id").distinct().collect() == [(0,)]
     assert pairs.count() < 5 and all_blocks.count() > 40
+
+
+def test_signatures_that_no_other_block_has_are_dropped_before_the_index_is_joined(spark, watch):
+    screens = watch(blocks, "_shared_postings")
+    docs = documents(spark, [(n, edited(prose(n // 2, 400), n % 2, n)) for n in range(100)])
+    found = jaccard.similarity_components(docs, jaccard.JaccardJoin(3, 0.9))
+    ((_, postings),) = screens
+    assert found.where("component_id = doc_id - doc_id % 2").count() == 100
+    assert postings.count() < 0.2 * 50 * 400
+
+
+def test_sets_outside_crowded_families_are_not_shuffled_for_seeding(spark, watch, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    seedings = watch(jaccard, "_seed_links")
+    docs = documents(spark, [(n, edited(prose(0, 400), 1, n)) for n in range(30)])
+    jaccard.similarity_components(docs, jaccard.JaccardJoin(block_shingles=4000))
+    ((_, seeds),) = seedings
+    seeds.explain()
+    assert "hashpartitioning(set_id" not in capsys.readouterr().out
+    assert seeds.count() > 10

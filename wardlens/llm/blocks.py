@@ -7,6 +7,7 @@ A block is one row with its ``block`` id and its ``members``, each a ``doc_id``
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
@@ -16,13 +17,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import find, from_binary, opens_run, owners_of
+from wardlens.llm.arrays import find, from_binary, mix, opens_run, owners_of
 from wardlens.llm.components import spanning_links
-from wardlens.llm.frames import staged_small
+from wardlens.llm.exchange import Records, pack, packed_schema, reduce_groups, repeats
+from wardlens.llm.frames import shuffle_partitions, staged, staged_small
 from wardlens.llm.segments import Segments
 
 _SHINGLES_PER_PRODUCT = 4096
 _ROWS_PER_BATCH = 1 << 16
+_POSTINGS_PER_BATCH = 1 << 18
+_SHINGLE_BYTES_PER_GROUP = 2 << 20
+_POSTING = {
+    "unit": np.int64,
+    "block": np.int64,
+    "signature": np.int64,
+    "whole": np.int32,
+    "deleted": np.int32,
+}
+_DEALT_POSTING = {**_POSTING, "known": np.bool_}
 
 
 def verified_links(blocks: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
@@ -91,49 +103,80 @@ class _Block(NamedTuple):
         return np.triu(counts, 1) if other is self else counts
 
 
+def _expanded(
+    batches: Iterator[pa.RecordBatch], expand: Callable[..., list[np.ndarray]], rows_at_once: int
+) -> Iterator[list[np.ndarray]]:
+    """The columns that ``expand`` makes of each row's cells, about ``rows_at_once`` at a time."""
+    results, rows = [], 0
+    for batch in batches:
+        for cells in zip(*batch.columns, strict=True):
+            results.append(expand(*cells))
+            rows += len(results[-1][0]) + 1
+            if rows >= rows_at_once:
+                yield [np.concatenate(parts) for parts in zip(*results, strict=True)]
+                results, rows = [], 0
+    if results:
+        yield [np.concatenate(parts) for parts in zip(*results, strict=True)]
+
+
 def _flat_map(df: DataFrame, expand: Callable[..., list[np.ndarray]], schema: str) -> DataFrame:
     """Turn the cells of each row into any number of rows, which ``expand`` gives as columns."""
     names = [field.split()[0] for field in schema.split(",")]
 
-    def batch_of(results: list[list[np.ndarray]]) -> pa.RecordBatch:
-        return pa.record_batch([np.concatenate(p) for p in zip(*results, strict=True)], names)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, rows = [], 0
-        for batch in batches:
-            for cells in zip(*batch.columns, strict=True):
-                results.append(expand(*cells))
-                rows += len(results[-1][0]) + 1
-                if rows >= _ROWS_PER_BATCH:
-                    yield batch_of(results)
-                    results, rows = [], 0
-        if results:
-            yield batch_of(results)
+        for columns in _expanded(batches, expand, _ROWS_PER_BATCH):
+            yield pa.record_batch(columns, names)
 
     return df.mapInArrow(run, schema)
 
 
-def _contested_postings(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """The index of segments and one-deletion neighbours, without lists that stay in one unit.
+def _shared_postings(blocks: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings of every signature that one block has as a segment and another has at all.
 
-    ``whole`` and ``deleted`` count a block's sets that have the signature as a segment and as a
-    neighbour of one. ``other_whole`` and ``other_deleted`` count those of all other blocks.
+    Most signatures occur once, so the whole index is shuffled only here, as packed records. One
+    that repeats within a batch is kept in any case: a single record of it goes to its group and
+    the others go by block, so a frequent signature fills no group.
     """
+    sizes = blocks.select(F.explode("members.shingles")).agg(F.sum(F.octet_length("col")))
+    needed = math.ceil((sizes.first()[0] or 0) / _SHINGLE_BYTES_PER_GROUP)
+    groups = max(shuffle_partitions(blocks), needed)
 
     def post(unit: pa.Scalar, block: pa.Scalar, members: pa.ListScalar) -> list[np.ndarray]:
         segments = _Block.of(members).segments(threshold)
         both = np.concatenate([segments.signatures, segments.deletions()]).view(np.int64)
         signatures, lists = np.unique(both, return_inverse=True)
         kinds = np.split(lists, [len(segments.signatures)])
-        counts = [np.bincount(kind, minlength=len(signatures)) for kind in kinds]
-        names = [np.full(len(signatures), name.as_py()) for name in (unit, block)]
+        counts = [np.bincount(kind, minlength=len(signatures)).astype(np.int32) for kind in kinds]
+        names = [np.full(len(signatures), name.as_py(), np.int64) for name in (unit, block)]
         return [*names, signatures, *counts]
 
-    postings = _flat_map(
-        blocks.select("unit", "block", "members"),
-        post,
-        "unit long, block long, signature long, whole long, deleted long",
-    )
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _expanded(batches, post, _POSTINGS_PER_BATCH):
+            records = dict(zip(_POSTING, columns, strict=True))
+            known, surplus = repeats(records["signature"])
+            routes = mix(records["signature"])
+            routes[surplus] ^= mix(records["block"][surplus])
+            yield pack(routes, groups, **records, known=known)
+
+    def keep_shared(records: Records) -> pa.RecordBatch:
+        signatures = records["signature"]
+        is_wanted = records["known"] | (repeats(signatures)[0] & (records["whole"] > 0))
+        kept = find(np.unique(signatures[is_wanted]), signatures) >= 0
+        return pa.record_batch({name: records[name][kept] for name in _POSTING})
+
+    named = blocks.select("unit", "block", "members")
+    dealt = named.mapInArrow(deal, packed_schema(_DEALT_POSTING))
+    schema = "unit long, block long, signature long, whole int, deleted int"
+    return staged(reduce_groups(dealt, groups, _DEALT_POSTING, keep_shared, schema))
+
+
+def _contested_postings(blocks: DataFrame, threshold: Fraction) -> DataFrame:
+    """The index of segments and one-deletion neighbours, without lists that stay in one unit.
+
+    ``whole`` and ``deleted`` count a block's sets that have the signature as a segment and as a
+    neighbour of one. ``other_whole`` and ``other_deleted`` count those of all other blocks.
+    """
+    postings = _shared_postings(blocks, threshold)
     lists = postings.groupBy("signature").agg(
         F.sum("whole").alias("all_whole"),
         F.sum("deleted").alias("all_deleted"),

@@ -86,7 +86,7 @@ def with_shared_positions(texts: DataFrame, keys_of: KeysOf, how: str) -> DataFr
     def deal_by_key(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, counts = keys_of(batch["text"])
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
-        known, surplus = _repeats(keys)
+        known, surplus = repeats(keys)
         routes = keys >> np.uint64(32)
         routes[surplus] = mix(doc_ids[surplus])
         positions = ranges(0, counts).astype(np.int32)
@@ -94,7 +94,7 @@ def with_shared_positions(texts: DataFrame, keys_of: KeysOf, how: str) -> DataFr
         return pack(routes, groups, doc_id=doc_ids, position=positions, key=short_keys, known=known)
 
     def deal_by_document(records: Records) -> pa.RecordBatch:
-        shared = records["known"] | _repeats(records["key"])[0]
+        shared = records["known"] | repeats(records["key"])[0]
         doc_ids = records["doc_id"][shared]
         return pack(mix(doc_ids), groups, doc_id=doc_ids, position=records["position"][shared])
 
@@ -108,7 +108,7 @@ def with_shared_positions(texts: DataFrame, keys_of: KeysOf, how: str) -> DataFr
     return lookup(texts, positions, "doc_id", how=how)
 
 
-def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each key occurs more than once, and the indices of all but one record per key."""
     order = np.argsort(keys)
     followers = np.flatnonzero(~opens_run(keys[order]))

@@ -40,7 +40,7 @@ from wardlens.llm.frames import (
 )
 from wardlens.llm.segments import Segments
 from wardlens.llm.words import ASCII_TO_LOWER, Words
-from wardlens.operators.joins import lookup
+from wardlens.operators.joins import broadcast_if_small, broadcast_size, lookup
 from wardlens.session import materialize
 
 # A set counts as at least this many shingles, which bounds the number of sets in a block too.
@@ -210,7 +210,8 @@ def _seed_links(sets: DataFrame, families: DataFrame, join: JaccardJoin) -> Data
     typical = F.min(F.struct("oddity", "set_id"))["set_id"].alias("cluster")
     totals = families.groupBy("family").agg(F.sum("weight").alias("weight"), typical)
     crowded = totals.where(F.col("weight") > join.block_shingles).drop("weight")
-    pairs = lookup(families, crowded, "family", how="inner").select("set_id", "cluster")
+    in_crowds = lookup(families, crowded, "family", how="inner")
+    pairs = staged_small(in_crowds.select("set_id", "cluster"))
     ratio = join.ratio
 
     def is_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -221,9 +222,11 @@ def _seed_links(sets: DataFrame, families: DataFrame, join: JaccardJoin) -> Data
 
         return pa.array(map(reaches, ones, others), pa.bool_())
 
-    contents = sets.select("set_id", "doc_id", "shingles")
-    own = pairs.join(contents, "set_id")
-    both = lookup(own, contents.toDF("cluster", "other_id", "others"), "cluster", how="inner")
+    # Picked out first, so that the shingles of all other sets stay out of the shuffles.
+    picked = broadcast_if_small(pairs, pairs.agg(broadcast_size(pairs)).first()[0])
+    own = sets.select("set_id", "doc_id", "shingles").join(picked, "set_id")
+    centres = own.where(F.col("set_id") == F.col("cluster")).select("cluster", "doc_id", "shingles")
+    both = lookup(own, centres.toDF("cluster", "other_id", "others"), "cluster", how="inner")
     linked = both.where(F.arrow_udf(is_similar, "boolean")("shingles", "others"))
     return linked.select("set_id", "cluster", "doc_id", "other_id")
 
